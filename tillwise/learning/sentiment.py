@@ -20,7 +20,9 @@ from tillwise.sources.tables import Sources
 
 TRAINING_END = date(2024, 7, 1)
 # Terms are hashed into this many weights, so the model's size doesn't grow with the vocabulary.
-TERM_BUCKETS = 2**17
+BUCKETS = 2**17
+# The ridge penalty on the weights, against the summed loss: it fades as reviews accumulate.
+PENALTY = 4.0
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}']++|\p{So}"
 
@@ -40,12 +42,12 @@ def score_texts(training: DataFrame, reviews: DataFrame) -> DataFrame:
     count, positives = training.agg(F.count("*"), F.count_if("is_positive")).first()
     if not 0 < positives < count:
         return reviews.withColumn("positive_probability", F.lit(base_rate(positives, count)))
-    learner = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True),
-            LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3),
-        ]
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
+    # Unstandardised, the penalty is hardest on rare terms, which would otherwise be learned by heart.
+    regression = LogisticRegression(
+        regParam=PENALTY / count, standardization=False, maxIter=30, tol=1e-4
     )
+    learner = Pipeline(stages=[hashing, regression])
     examples = _with_terms(training).withColumn("label", F.col("is_positive").cast("double"))
     scored = learner.fit(examples).transform(_with_terms(reviews))
     probability = vector_to_array(F.col("probability"))[1]

@@ -102,16 +102,6 @@ class Store:
             if version < commit.versions[-1] and version not in commit.versions
         ]
 
-    def export_csv(self, name: str, path: str) -> None:
-        """Copy a table to a new folder of CSV files with headers, for spreadsheet users."""
-        self.read(name).write.csv(
-            path,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-
     def _versions(self, name: str) -> list[str]:
         return [child for child in (self.root / name).children() if re.fullmatch(r"v\d+", child)]
 

@@ -31,11 +31,7 @@ def timed_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Each order line once: the copy with the lowest id or, in a stream, the first to arrive."""
-    if items.isStreaming:
-        # Stream state compares bytes, and adding 0.0 turns -0.0 into 0.0.
-        unsigned_zeros = {column: F.col(column) + 0.0 for column in ("unit_price", "discount")}
-        return items.withColumns(unsigned_zeros).dropDuplicates(list(LINE_IDENTITY))
+    """Each order line once, under the lowest id among its copies."""
     first = F.min("order_item_id").alias("order_item_id")
     return items.groupBy(*LINE_IDENTITY).agg(first).select(*items.columns)
 

@@ -10,7 +10,6 @@ from tillwise.incremental.backlog import BATCHES, id_ranges
 from tillwise.operators.joins import lookup_join
 from tillwise.session import concurrently
 from tillwise.sources.inbox import LEGACY_FEED, loaded_rows, parse_deliveries
-from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
@@ -71,10 +70,10 @@ def merge_legacy_deliveries(
     the table doesn't exist yet. ``new_rows`` counts an email's rows from delivered files.
     """
     sources, table = Sources(spark, data_dir), LegacyTable(Store(spark, output_dir))
-    parsed = parse_deliveries(table.unmerged(sources["inbox_lines"]), LEGACY_FEED)
+    lines = table.unmerged(sources["inbox_lines"])
     rows, _ = concurrently(
         spark,
-        lambda: materialize(loaded_rows(parsed), "deliveries"),
+        lambda: loaded_rows(parse_deliveries(lines, LEGACY_FEED)),
         lambda: table.exists() or table.start(sources["legacy_customers"]),
     )
     # The order of merging is free, and cutting by a hash of the name keeps each file whole.

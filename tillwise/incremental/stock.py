@@ -9,7 +9,6 @@ from tillwise.cleaning.products import catalog_stock
 from tillwise.incremental.backlog import BATCHES, id_ranges
 from tillwise.session import concurrently
 from tillwise.sources.inbox import CATALOG_FEED, loaded_rows, parse_deliveries
-from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
@@ -75,7 +74,7 @@ def upsert_catalog_deliveries(
     sources, table = Sources(spark, data_dir), StockTable(Store(spark, output_dir))
     updates, _ = concurrently(
         spark,
-        lambda: materialize(stock_updates(sources["inbox_lines"]), "updates"),
+        lambda: stock_updates(sources["inbox_lines"]),
         lambda: table.start(sources["supplier_catalog"]),
     )
     for first, last in id_ranges(updates, "line_id", batches):

@@ -18,7 +18,7 @@ from tillwise.sources.store import Store
 AXES = ("z_recency", "z_frequency", "z_monetary")
 # K-means runs once from each seed, and the tightest clustering is kept.
 SEEDS = (1, 2, 3)
-POINTS_PER_TASK = 1_000_000
+MIN_TASKS, POINTS_PER_TASK = 8, 1_000_000
 
 
 def standardised_buyers(measures: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def find_centres(points: DataFrame, clusters: int) -> list[list[float]]:
     layout = (
         points.groupBy(*AXES)
         .count()
-        .repartition(math.ceil(count / POINTS_PER_TASK), *AXES)
+        .repartition(max(MIN_TASKS, math.ceil(count / POINTS_PER_TASK)), *AXES)
         .sortWithinPartitions(*AXES)
         .select(array_to_vector(F.array(*AXES)).alias("features"), "count")
     )

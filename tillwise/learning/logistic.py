@@ -15,7 +15,7 @@ from tillwise.functions.money import ratio, total
 from tillwise.sources.scratch import literal_rows
 
 # Probabilities are told apart to this many steps when the area under the ROC curve is measured.
-ROC_STEPS = 100_000
+ROC_STEPS = 10_000
 
 
 def base_rate(positives: int, examples: int) -> float:

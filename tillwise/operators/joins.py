@@ -37,6 +37,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join many facts to a table with one or a few rows per key, whatever the skew.
 
@@ -46,66 +47,62 @@ def lookup_join(
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``census`` is a frame with about
     the same keys as ``facts`` that is cheaper to scan, such as the raw table behind them.
+    ``fans_out`` says that a fact turns into many rows. Spark sizes tasks by their input and
+    would use too few, so the join is then held at the full shuffle width.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    ways = shuffle_width(facts.sparkSession)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        spread = facts.repartition(ways, *keys, *spread_by) if fans_out else facts
+        return spread.join(F.broadcast(lookup), keys, how)
 
-    ways = shuffle_width(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     hot_share = max(MIN_HOT_SHARE, 0.25 / ways)
     is_hot = key_hash.isin(_hot_values(facts if census is None else census, key_hash, hot_share))
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), ways)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    salted = facts.withColumn("_salt", salt)
+    spread = salted.repartition(ways, *keys, "_salt") if fans_out else salted
+    return spread.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, events: DataFrame, key: str, time: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Add to each probe, as the struct ``event``, its key's latest event at or before it.
 
     Both frames have the columns ``key`` and ``time``; a null in either matches nothing. Of
     events at the same time, the greatest by their other columns wins.
 
-    No probe is paired with more than one event. Both kinds of rows are merged into timelines
-    of one key and day, so a busy key is split by day, and each day's timeline starts with the
-    last event of the days before it.
+    Probes are never paired with events. Both are reduced to one timeline of distinct instants
+    per key, which is swept a day at a time, and the last event of the earlier days is carried
+    in. However busy a key is, a window holds at most a day's seconds or the calendar's days.
     """
     details = [column for column in events.columns if column not in (key, time)]
     happenings = events.select(key, time, F.struct(time, *details).alias("event"))
-    rows = materialize(
-        probes.withColumn("_is_probe", F.lit(True))
+    instants = materialize(
+        probes.select(key, time, F.lit(True).alias("is_asked"))
         .unionByName(happenings, allowMissingColumns=True)
-        .withColumn("_day", epoch_day(time)),
+        .groupBy(key, time)
+        .agg(F.max("event").alias("event"), F.bool_or("is_asked").alias("is_asked")),
         "timeline",
     )
-    can_match = F.isnotnull(key) & F.isnotnull(time)
+    timeline = instants.dropna(subset=[key, time]).withColumn("day", epoch_day(time))
 
-    earlier_days = (
-        Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        rows.where(can_match)
-        .groupBy(key, "_day")
-        .agg(F.max("event").alias("event"), F.bool_or("_is_probe").alias("_has_probe"))
+        timeline.groupBy(key, "day")
+        .agg(F.max("event").alias("event"), F.bool_or("is_asked").alias("is_needed"))
         .withColumn("event", F.max("event").over(earlier_days))
-        .where(F.col("_has_probe") & F.isnotnull("event"))
-        .drop("_has_probe")
-    )
-    # Nulls sort first: the carried event has no time, and events precede simultaneous probes.
-    so_far = (
-        Window.partitionBy(key, "_day")
-        .orderBy(time, "_is_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .where(F.col("is_needed") & F.isnotnull("event"))
+        .drop("is_needed")
     )
-    return (
-        rows.where(can_match)
-        .unionByName(carried_in, allowMissingColumns=True)
+    # The carried event has no time, and nulls sort first.
+    so_far = Window.partitionBy(key, "day").orderBy(time)
+    answers = (
+        timeline.unionByName(carried_in, allowMissingColumns=True)
         .withColumn("event", F.max("event").over(so_far))
-        .unionByName(rows.where(~can_match))
-        .where("_is_probe")
-        .select(*probes.columns, "event")
+        .where(F.col("is_asked") & F.isnotnull("event"))
+        .select(key, time, "event")
     )
+    return lookup_join(probes, answers, [key, time], spread_by, "left")

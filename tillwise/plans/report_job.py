@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans.run import control_totals
 from tillwise.reports import standing
 from tillwise.session import concurrently
+from tillwise.sources.schemas import SHOP_TABLES
 from tillwise.sources.store import Store
+from tillwise.sources.tables import Sources
 
 # Each report and the column by whose sum it is reconciled.
 REPORTS = {
@@ -33,6 +35,7 @@ def run_business_reports(
 
     Returns each report's row count and control total, as read back from the stored rows.
     """
+    Sources(spark, data_dir).register_views(SHOP_TABLES)
     results = {report.__name__: report(spark, data_dir) for report in REPORTS}
     store = Store(spark, output_dir)
     concurrently(spark, *[partial(store.replace, name, rows) for name, rows in results.items()])

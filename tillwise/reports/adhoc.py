@@ -8,9 +8,10 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.cleaning.orders import SOLD_STATUSES
+from tillwise.cleaning.orders import SOLD_STATUSES, is_sold
 from tillwise.functions.dates import TIME_SHAPE
 from tillwise.functions.money import DISCOUNTED_PRICE, FRACTION, PRICE
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.schemas import SHOP_TABLES
 from tillwise.sources.tables import Sources
 
@@ -33,6 +34,20 @@ SQL_FUNCTIONS = {
 _sessions_with_functions: WeakSet[SparkSession] = WeakSet()
 
 
+def _category_lines(sources: Sources) -> DataFrame:
+    categories = sources["products"].select("product_id", "category")
+    return lookup_join(sources["order_items"], categories, "product_id", ["order_item_id"])
+
+
+def _sold_lines(sources: Sources) -> DataFrame:
+    sold = sources["shop_orders"].where(is_sold()).select("order_id")
+    return lookup_join(sources["order_items"], sold, "order_id", ["order_item_id"], "left_semi")
+
+
+# The two joins that can't be aggregated away in SQL, ready-made so that hot keys are salted.
+JOINED_VIEWS = {"category_lines": _category_lines, "sold_lines": _sold_lines}
+
+
 def statement_text(name: str) -> str:
     """The SQL text of one of the statements that ship with the library."""
     return resources.files(__package__).joinpath(f"statements/{name}.sql").read_text("utf-8")
@@ -48,10 +63,14 @@ def run_sql_statement(
     """Run an analyst's Spark SQL statement over the raw ``tables`` of ``data_dir``.
 
     The statement may call :data:`SQL_FUNCTIONS` and use ``:name`` markers, which are bound from
-    ``parameters``. Without a statement, an example is run: the number and value of the orders
-    per payment method and status.
+    ``parameters``. ``tables`` may also name the views ``category_lines`` (the lines of known
+    products, with their category) and ``sold_lines`` (the lines of sold orders). Without a
+    statement, an example is run: the orders and their value per payment method and status.
     """
-    Sources(spark, data_dir).register_views(tables)
+    sources = Sources(spark, data_dir)
+    for name in tables:
+        view = JOINED_VIEWS[name](sources) if name in JOINED_VIEWS else sources[name]
+        view.createOrReplaceTempView(name)
     if spark not in _sessions_with_functions:
         for signature, body in SQL_FUNCTIONS.items():
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

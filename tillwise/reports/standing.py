@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.reports.adhoc import run_sql_statement, statement_text
 
-_PRODUCT_SALES = ("order_items", "shop_orders", "products")
+_PRODUCT_SALES = ("sold_lines", "products")
 _CUSTOMER_SALES = ("order_items", "shop_orders", "shop_customers")
 _CUSTOMER_ORDERS = ("shop_orders", "shop_customers")
 
@@ -26,12 +26,12 @@ def _report(
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, order count and average order value per category, over sold orders."""
-    return _report(spark, data_dir, "category_revenue", _PRODUCT_SALES)
+    return _report(spark, data_dir, "category_revenue", ("category_lines", "shop_orders"))
 
 
 def category_revenue_all_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked revenue and order count per category, cancelled and pending orders included."""
-    return _report(spark, data_dir, "category_revenue_all_statuses", ("order_items", "products"))
+    return _report(spark, data_dir, "category_revenue_all_statuses", ("category_lines",))
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, customers: int = 20) -> DataFrame:

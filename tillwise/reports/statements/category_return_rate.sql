@@ -1,8 +1,7 @@
 -- Counting per product first makes the join to products one to one, best sellers included.
 WITH product_lines AS (
     SELECT product_id, count(*) AS all_lines, count_if(quantity < 0) AS return_lines
-    FROM order_items
-    WHERE order_id IN (SELECT order_id FROM shop_orders WHERE is_sold(status))
+    FROM sold_lines
     GROUP BY product_id
 )
 SELECT

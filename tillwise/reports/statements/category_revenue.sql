@@ -1,9 +1,8 @@
--- Lines are folded per order and category first, so an order is a few rows in the second
--- join and no distinct count is needed.
+-- Lines are folded per order and category first, so an order is only a few rows when it is
+-- looked up, and no distinct count is needed.
 WITH order_parts AS (
-    SELECT order_id, category, sum(line_revenue(quantity, line.unit_price, discount)) AS revenue
-    FROM order_items AS line
-    JOIN products USING (product_id)
+    SELECT order_id, category, sum(line_revenue(quantity, unit_price, discount)) AS revenue
+    FROM category_lines
     GROUP BY order_id, category
 )
 SELECT

@@ -2,8 +2,7 @@
 -- are ranked within narrow bands, and each band is shifted by the size of the higher bands.
 WITH product_sales AS (
     SELECT product_id, sum(line_revenue(quantity, unit_price, discount)) AS revenue
-    FROM order_items
-    WHERE order_id IN (SELECT order_id FROM shop_orders WHERE is_sold(status))
+    FROM sold_lines
     GROUP BY product_id
 ),
 sold AS (

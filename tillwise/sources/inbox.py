@@ -87,7 +87,8 @@ def parse_deliveries(inbox_lines: DataFrame, feed: Feed) -> DataFrame:
 
     ``outcome`` is the first that applies of 'bad_header', 'malformed', 'bad_value' and
     'loaded'. Only loaded lines carry values. Lines are independent of each other, so one huge
-    file spreads over the cluster like many small ones.
+    file spreads over the cluster like many small ones. The result is a scratch table, since
+    Spark would parse a line again for every mention of a field in a later filter.
     """
     lines = inbox_lines.where(F.col("feed") == feed.name)
     records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
@@ -103,7 +104,7 @@ def parse_deliveries(inbox_lines: DataFrame, feed: Feed) -> DataFrame:
         .when(reduce(or_, unreadable), "bad_value")
         .otherwise(LOADED)
     )
-    return judged.withColumn("outcome", outcome).select(
+    parsed = judged.withColumn("outcome", outcome).select(
         "line_id",
         "file_name",
         "delivered_on",
@@ -111,6 +112,7 @@ def parse_deliveries(inbox_lines: DataFrame, feed: Feed) -> DataFrame:
         "outcome",
         *[F.when(F.col("outcome") == LOADED, F.col(c)).alias(c) for c in feed.columns],
     )
+    return materialize(parsed, "inbox")
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     store = Store(spark, output_dir)
-    parsed = materialize(parse_deliveries(Sources(spark, data_dir)["inbox_lines"], feed), "inbox")
+    parsed = parse_deliveries(Sources(spark, data_dir)["inbox_lines"], feed)
     concurrently(
         spark,
         lambda: store.replace(f"{feed.name}_loaded_rows", loaded_rows(parsed)),

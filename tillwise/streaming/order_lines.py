@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.cleaning.orders import distinct_lines
+from tillwise.cleaning.orders import LINE_IDENTITY
 from tillwise.cleaning.shop import Shop, dated
 from tillwise.functions.dates import is_before, utc_date
 from tillwise.functions.money import as_doubles, total
@@ -18,30 +21,39 @@ from tillwise.streaming.sinks import (
     BATCH_BYTES,
     finish,
     keep_current,
+    keep_summarised,
     read_appended,
     start_appending,
-    start_batches,
 )
 
 
-def customer_totals(shop: Shop, items: DataFrame) -> DataFrame:
-    """Each customer's last order time, number of orders and spend, from a stream of lines.
+def first_arrivals(items: DataFrame) -> DataFrame:
+    """Each order line of a stream once, when its first copy arrives.
 
-    Streams have no exact distinct count, and a set of order ids per customer would grow without
-    bound. So each sold order is passed on once, by itself, and the orders are simply counted.
+    Spark's streaming deduplication shuffles every copy to the task that holds the line's state.
+    A retry storm would swamp that task, so each reader first drops the repeats in its own chunk.
     """
-    amounts = shop.sales_of(distinct_lines(items)).select("customer_id", "order_date", "net_revenue")
-    orders = shop.sales_of(items).select("customer_id", "order_date", "order_id")
-    events = amounts.unionByName(orders.dropDuplicates(["order_id"]), allowMissingColumns=True)
-    return (
-        dated(events)
-        .where(F.isnotnull("customer_id"))
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count("order_id").alias("frequency"),
-            total("net_revenue").alias("monetary"),
-        )
+    identity, columns = list(LINE_IDENTITY), items.columns
+
+    def drop_nearby_repeats(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            copies = pa.table(chunk).group_by(identity, use_threads=False)
+            lines = copies.aggregate([("order_item_id", "min")])
+            lines = lines.rename_columns({"order_item_id_min": "order_item_id"})
+            yield from lines.select(columns).to_batches()
+
+    # Both steps compare bytes, and adding 0.0 turns -0.0 into 0.0.
+    unsigned_zeros = {column: F.col(column) + 0.0 for column in ("unit_price", "discount")}
+    thinned = items.withColumns(unsigned_zeros).mapInArrow(drop_nearby_repeats, items.schema)
+    return thinned.dropDuplicates(identity)
+
+
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Each customer's last order time, number of orders and spend, from a row per order."""
+    return orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        F.sum("net_revenue").alias("monetary"),
     )
 
 
@@ -72,7 +84,7 @@ def stream_dedup_order_items(
 ) -> DataFrame:
     """Stop write retries at the door: append each order line to a table only the first time."""
     store = Store(spark, output_dir)
-    lines = distinct_lines(Sources(spark, data_dir).stream("order_items", batch_bytes))
+    lines = first_arrivals(Sources(spark, data_dir).stream("order_items", batch_bytes))
     finish(start_appending(lines, store, "distinct_order_items"))
     return read_appended(lines, store, "distinct_order_items")
 
@@ -85,7 +97,7 @@ def stream_daily_category_revenue(
 ) -> DataFrame:
     """Keep the cleaned lines, returns and revenue per order day and category current."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    sales = shop.sales_of(distinct_lines(shop.raw.stream("order_items", batch_bytes)))
+    sales = shop.sales_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
     days = (
         dated(sales)
         .groupBy(utc_date("order_date").alias("sale_date"), "category")
@@ -105,10 +117,22 @@ def stream_customer_totals(
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Keep each customer's RFM inputs current, writing only the customers that a batch changes."""
+    """Keep each customer's RFM inputs current, writing only the customers that a batch changes.
+
+    Streams have no exact distinct count, and a set of order ids per customer would grow without
+    bound. So the stream keeps a total per order, and the changed customers are summed from those.
+    """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    totals = customer_totals(shop, shop.raw.stream("order_items", batch_bytes))
-    return as_doubles(keep_current(totals, store, "customer_totals", ["customer_id"]))
+    sales = shop.sales_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
+    orders = (
+        dated(sales)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", "order_id", "order_date")
+        .agg(total("net_revenue").alias("net_revenue"))
+    )
+    keys = ["customer_id", "order_id"]
+    totals = keep_summarised(orders, store, "order_totals", keys, "customer_totals", customer_totals)
+    return as_doubles(totals)
 
 
 def stream_stock_alerts(
@@ -125,14 +149,7 @@ def stream_stock_alerts(
     Demand only grows, so no alert ever has to be withdrawn.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    purchases = shop.purchases_of(distinct_lines(shop.raw.stream("order_items", batch_bytes)))
+    purchases = shop.purchases_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
     daily = daily_demand(purchases.where(~is_before("order_date", stock_date)))
-    products = shop.stock
-
-    def update_alerts(changed_days: DataFrame) -> None:
-        changed = store.upsert("daily_demand", changed_days, ["product_id", "day"])
-        days = store.read("daily_demand").join(changed, "product_id", "left_semi")
-        store.upsert("stock_alerts", stock_alerts(days, products), ["product_id"])
-
-    finish(start_batches(daily, store, "stock_alerts", update_alerts))
-    return store.read_or_create("stock_alerts", stock_alerts(daily, products).schema)
+    keys, alerts = ["product_id", "day"], partial(stock_alerts, products=shop.stock)
+    return keep_summarised(daily, store, "daily_demand", keys, "stock_alerts", alerts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.cleaning.orders import is_sold
 from tillwise.functions.dates import epoch_day, parse_time, utc_hour
 from tillwise.functions.money import exact, ratio
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 from tillwise.streaming.sinks import BATCH_BYTES, finish, keep_current, start_batches
@@ -48,32 +49,36 @@ def customer_events(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def converted_sessions(events: DataFrame) -> DataFrame:
     """The sessions that their customer followed with an order on the same day.
 
-    One customer's day is swept backwards, keeping a count of the orders passed and the earliest
-    of them. Sessions are never paired with orders, which a robot account would make quadratic.
+    A customer's day is reduced to its distinct seconds and swept backwards, keeping a count of
+    the orders passed and the earliest of them. Sessions are never paired with orders, which a
+    robot account would make quadratic, and no window holds more rows than a day has seconds.
     """
-    # On equal times the orders come first, since their null session id sorts first.
-    rest_of_day = (
-        Window.partitionBy(*CUSTOMER_DAY)
-        .orderBy(F.desc("time"), "session_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    order = F.when(F.isnotnull("order_id"), F.struct("time", "order_id"))
-    return (
-        events.withColumns(
-            {
-                "order_count": F.count("order_id").over(rest_of_day),
-                "first": F.min(order).over(rest_of_day),
-            }
+    rest_of_day = Window.partitionBy(*CUSTOMER_DAY).orderBy(F.desc("time"))
+    order = F.when(F.col("orders") > 0, F.struct("time", "order_id"))
+    outlooks = (
+        events.groupBy(*CUSTOMER_DAY, "time")
+        .agg(
+            F.count("session_id").alias("sessions"),
+            F.count("order_id").alias("orders"),
+            F.min("order_id").alias("order_id"),
         )
-        .where(F.isnotnull("session_id") & (F.col("order_count") > 0))
         .select(
-            "session_id",
             "customer_id",
-            "device",
-            "order_count",
-            F.col("first.order_id").alias("first_order_id"),
-            (F.unix_seconds("first.time") - F.unix_seconds("time")).alias("seconds_to_order"),
+            "time",
+            "sessions",
+            F.sum("orders").over(rest_of_day).alias("order_count"),
+            F.min(order).over(rest_of_day).alias("first"),
         )
+        .where((F.col("sessions") > 0) & (F.col("order_count") > 0))
+    )
+    sessions = events.where(F.isnotnull("session_id"))
+    return lookup_join(sessions, outlooks, ["customer_id", "time"], ["session_id"]).select(
+        "session_id",
+        "customer_id",
+        "device",
+        "order_count",
+        F.col("first.order_id").alias("first_order_id"),
+        (F.unix_seconds("first.time") - F.unix_seconds("time")).alias("seconds_to_order"),
     )
 
 
@@ -116,4 +121,6 @@ def stream_session_conversion(
         store.upsert("session_conversions", matches, ["session_id"])
 
     finish(start_batches(events, store, "session_conversions", update_matches))
-    return store.read_or_create("session_conversions", converted_sessions(events).schema)
+    if not store.exists("session_conversions"):
+        update_matches(spark.createDataFrame([], events.schema))
+    return store.read("session_conversions")

@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.store import Store
 
-# Input per micro-batch. It bounds what any one key, however hot, can send to a task at a time.
-BATCH_BYTES = 4 * 2**30
+# Input per micro-batch: enough to keep a large cluster busy, and no more than a stop should lose.
+BATCH_BYTES = 256 * 2**30
 
 # Used for each setting that the session doesn't choose itself.
 STATE_SETTINGS = {
@@ -80,3 +81,26 @@ def keep_current(totals: DataFrame, store: Store, name: str, keys: Sequence[str]
     """Bring the stored table of a streaming aggregate up to date, and return it."""
     finish(start_upserting(totals, store, name, keys))
     return store.read_or_create(name, totals.schema)
+
+
+def keep_summarised(
+    totals: DataFrame,
+    store: Store,
+    name: str,
+    keys: Sequence[str],
+    summary_name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep a streaming aggregate current, and with it a summary per value of its first key.
+
+    This stands in for a second streaming aggregation, which Spark allows only with watermarks.
+    After each batch, just the summaries that it touched are worked out again and upserted.
+    """
+
+    def update(batch: DataFrame) -> None:
+        touched = store.upsert(name, batch, keys).select(keys[0]).distinct()
+        rows = lookup_join(store.read(name), touched, keys[0], keys[1:], "left_semi")
+        store.upsert(summary_name, summarise(rows), keys[:1])
+
+    finish(start_batches(totals, store, summary_name, update))
+    return store.read_or_create(summary_name, summarise(totals).schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import crosscheck
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.scratch import materialize
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -31,37 +32,42 @@ def supplied_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def add_file(folder: Path, table: str, rows: Sequence[tuple]) -> None:
+def add_file(folder: Path, source: str, rows: Sequence[tuple]) -> None:
     """Add a Parquet file to a source; rows may leave off trailing nulls."""
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items()])
-    source = Path(folder) / f"{table}.parquet"
-    source.mkdir(parents=True, exist_ok=True)
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[source].items()])
+    files = Path(folder) / f"{source}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
-    file = source / f"part-{len(list(source.iterdir())):04d}.parquet"
+    file = files / f"part-{len(list(files.iterdir())):04d}.parquet"
     pq.write_table(pa.Table.from_pylist(records, schema), file)
 
 
 def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
     """An input folder with the given rows; the other sources are empty."""
-    for table in SCHEMAS:
-        add_file(folder, table, tables.get(table, []))
+    for source in SCHEMAS:
+        add_file(folder, source, tables.get(source, []))
     return str(folder)
 
 
+def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows as a scratch table of several files."""
+    return materialize(spark.createDataFrame(rows, schema), "test")
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each source."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+    for source in SCHEMAS:
+        path = Path(data_dir) / f"{source}.parquet"
+        connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(source)
     return connection
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
+def _tuples(rows: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return list(zip(*[[plain(value) for value in column.to_pylist()] for column in table.columns]))
+    return list(zip(*[[plain(value) for value in column.to_pylist()] for column in rows.columns]))
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -69,6 +75,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of the DuckDB statement ``name``."""
+    return duckdb_over(data_dir).sql(crosscheck.statement(name)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -93,8 +104,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     got = result.toArrow()
     wanted = duckdb_over(data_dir).sql(crosscheck.statement(name)).to_arrow_table()
     got_types, wanted_types = (
-        [(field.name, str(field.type).split("[")[0]) for field in table.schema]
-        for table in (got, wanted)
+        [(field.name, str(field.type).split("[")[0]) for field in side.schema]
+        for side in (got, wanted)
     )
     assert got_types == wanted_types, f"{got_types} != {wanted_types}"
     assert_same_rows(_tuples(got), _tuples(wanted))

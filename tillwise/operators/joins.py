@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import epoch_day
 from tillwise.sources.scratch import materialize
 
-# Keys rarer than this are never salted; adaptive execution evens out what they leave.
+# A key is hot if it alone fills this much of an average partition...
+HOT_PARTITION_SHARE = 0.25
+# ...and holds this share of all rows. Adaptive execution evens out what rarer keys leave.
 MIN_HOT_SHARE = 0.001
+# Salts fall on partitions at random, so it takes many small pieces to load them evenly.
+SALTS_PER_PARTITION = 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,9 +30,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_values(frame: DataFrame, value: Column, share: float) -> list[int]:
-    """At most ``1 / share`` values, among them all that hold this share of the rows."""
-    return frame.select(value.alias("value")).freqItems(["value"], share).first()[0]
+def _hot_shares(frame: DataFrame, value: Column, least: float) -> dict[int, float]:
+    """The values that hold about ``least`` of the rows or more, by one pass of a sketch."""
+    most = math.ceil(1 / least)
+    frequent = F.call_function("approx_top_k", value, F.lit(most), F.lit(10 * most))
+    leaders, rows = frame.agg(frequent, F.count("*")).first()
+    return {item: count / rows for item, count in leaders if count >= least * rows}
 
 
 def lookup_join(
@@ -42,8 +50,8 @@ def lookup_join(
     """Join many facts to a table with one or a few rows per key, whatever the skew.
 
     A lookup that passes the size check is broadcast. Otherwise one pass finds the hot keys.
-    Their facts are spread over all partitions by a hash of the ``spread_by`` columns, which
-    is the same when a task is retried, and only their lookup rows are copied to each.
+    Their facts are cut into pieces by a hash of the ``spread_by`` columns, which is the same
+    when a task is retried, and only their lookup rows are copied, once for each piece.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``census`` is a frame with about
     the same keys as ``facts`` that is cheaper to scan, such as the raw table behind them.
@@ -52,18 +60,25 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     ways = shuffle_width(facts.sparkSession)
+
+    def spread(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.repartition(ways, *keys, *columns) if fans_out else frame
+
     if fits_broadcast(lookup):
-        spread = facts.repartition(ways, *keys, *spread_by) if fans_out else facts
-        return spread.join(F.broadcast(lookup), keys, how)
+        return spread(facts, *spread_by).join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot_share = max(MIN_HOT_SHARE, 0.25 / ways)
-    is_hot = key_hash.isin(_hot_values(facts if census is None else census, key_hash, hot_share))
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), ways)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    spread = salted.repartition(ways, *keys, "_salt") if fans_out else salted
-    return spread.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
+    hot = _hot_shares(facts if census is None else census, key_hash, least)
+    if not hot:
+        return spread(facts).join(lookup, keys, how)
+
+    pieces = [math.ceil(share * ways * SALTS_PER_PARTITION) for share in hot.values()]
+    pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(pieces))
+    salts = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread(salted, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(

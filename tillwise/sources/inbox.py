@@ -30,7 +30,7 @@ _NUMBER_SHAPES = {
     "bigint": r"\A-?[0-9]++\z",
     "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z",
 }
-_CSV_OPTIONS = {"escape": '"'}
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def _typed(field: Column, kind: str) -> Column:
     if kind == "string":
         return field
     digits = F.trim(field)
-    return finite(F.when(digits.rlike(_NUMBER_SHAPES[kind]), digits.try_cast(kind)))
+    number = F.when(digits.rlike(_NUMBER_SHAPES[kind]), digits.try_cast(kind))
+    return finite(number) if kind == "double" else number
 
 
 def _header_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:

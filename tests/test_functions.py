@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sys
 from datetime import date, datetime
 from decimal import Decimal
@@ -30,7 +31,8 @@ def test_strip_removes_exactly_unicode_white_space(spark):
 
 def test_title_case_agrees_with_python(spark):
     names = ["o'brel-vek", "ÉLVA  öng", "яРА ли", "a1b_c", "x😀y", "mc\tdor\nvek", "", "ab " * 9000]
-    assert evaluate(spark, text.title_case("value"), [*names, None]) == [
+    names += ["O'Brel-Vek", "Яра Ли", "McÖst", "Ana dor", "Ana\n", "Ab " * 9000 + "Ab"]
+    assert evaluate(spark, text.title_case(F.col("value")), [*names, None]) == [
         *[name.title() for name in names],
         None,
     ]
@@ -73,12 +75,22 @@ def test_times_are_utc_in_any_session_time_zone(spark, zone):
     ]
 
 
-def test_line_revenue_is_exact(spark):
+def test_amounts_are_exact_at_every_magnitude(spark):
+    dice = random.Random(1)
     lines = [(3, 19.99, 0.15), (-(2**31), 9_999_999_999.99, 0.05), (1, 1160.35625, 0.33)]
+    lines += [
+        (dice.randrange(-9, 99), dice.randrange(10**digits) / 100, dice.randrange(101) / 100)
+        for digits in range(1, 15)
+        for _ in range(200)
+    ]
     schema = "quantity int, unit_price double, discount double"
-    frame = spark.createDataFrame([*lines, (1, 1.0, None)], schema)
-    wanted = [q * Decimal(str(p)) * (1 - Decimal(str(d))) for q, p, d in lines]
-    assert [row[0] for row in frame.select(money.line_revenue()).collect()] == [*wanted, None]
+    frame = spark.createDataFrame([*lines, (1, 1.0, None), (1, None, 0.0)], schema)
+    got = frame.select(
+        money.exact("unit_price"), money.undiscounted("unit_price"), money.line_revenue()
+    )
+    decimals = [(q, Decimal(str(p)), Decimal(str(d))) for q, p, d in lines]
+    wanted = [(p, q * p, q * p * (1 - d)) for q, p, d in decimals]
+    assert got.collect() == [*wanted, (1, 1, None), (None, None, None)]
 
 
 def test_normal_cdf_is_accurate(spark):

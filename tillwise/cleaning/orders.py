@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.products import PriceFence, capped, priced_products
 from tillwise.functions.dates import parse_time
-from tillwise.functions.money import total
 from tillwise.functions.text import strip
-from tillwise.operators.joins import lookup_join
-from tillwise.session import concurrently
+from tillwise.operators.joins import is_skewed, lookup_join
+from tillwise.operators.reshape import side_by_side
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
@@ -30,10 +29,20 @@ def timed_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_date", parse_time("order_date"))
 
 
+def line_copies(items: DataFrame) -> GroupedData:
+    """The order lines, grouped with their repeats.
+
+    Unless one order is hot, the lines are shuffled by order alone. That brings the copies
+    together just as well, and later joins and counts by order need no shuffle of their own.
+    """
+    by_order = items if is_skewed(items, "order_id") else items.repartition("order_id")
+    return by_order.groupBy(*LINE_IDENTITY)
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Each order line once, under the lowest id among its copies."""
     first = F.min("order_item_id").alias("order_item_id")
-    return items.groupBy(*LINE_IDENTITY).agg(first).select(*items.columns)
+    return line_copies(items).agg(first).select(*items.columns)
 
 
 def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,21 +70,22 @@ def cleaned_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     return capped_lines(distinct_lines(items), products, items).select(*items.columns)
 
 
-def line_cleaning_report(items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: the order lines before and after cleaning, and why the others were dropped."""
-    per_product = (
-        items.groupBy(*LINE_IDENTITY)
-        .count()
-        .groupBy("product_id")
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("lines"))
-    )
-    known = products.select("product_id", F.lit(True).alias("known"))
-    return per_product.join(known, "product_id", "left").agg(
-        total("copies").alias("item_rows_before"),
-        total(F.col("copies") - F.col("lines")).alias("duplicates_removed"),
-        total(F.when(F.isnull("known"), F.col("lines"))).alias("unknown_product_items"),
-        total(F.when(F.col("known"), F.col("lines"))).alias("item_rows_after"),
-    )
+def line_cleaning_report(items: DataFrame, products: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One row: the order lines before and after cleaning, and why the others were dropped.
+
+    Only the lines of unknown products are deduplicated again; the repeats are the remainder.
+    """
+    known = products.select("product_id")
+    strays = lookup_join(items, known, "product_id", ["order_item_id"], "left_anti")
+    counts = {
+        "item_rows_before": items,
+        "unknown_product_items": strays.select(*LINE_IDENTITY).distinct(),
+        "item_rows_after": cleaned,
+    }
+    before, unknown, after = map(F.col, counts)
+    figures = side_by_side(*[rows.agg(F.count("*").alias(name)) for name, rows in counts.items()])
+    repeats = (before - unknown - after).alias("duplicates_removed")
+    return figures.select(before, repeats, unknown, after)
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,14 +104,7 @@ def clean_order_items(
     """
     sources, store = Sources(spark, data_dir), Store(spark, output_dir)
     items, products = sources["order_items"], sources["products"]
-
-    def store_lines() -> DataFrame:
-        priced = priced_products(products, PriceFence.of(products))
-        return store.replace("clean_order_items", cleaned_lines(items, priced))
-
-    stored, _ = concurrently(
-        spark,
-        store_lines,
-        lambda: store.replace("order_item_cleaning_report", line_cleaning_report(items, products)),
-    )
+    priced = priced_products(products, PriceFence.of(products))
+    stored = store.replace("clean_order_items", cleaned_lines(items, priced))
+    store.replace("order_item_cleaning_report", line_cleaning_report(items, products, stored))
     return stored

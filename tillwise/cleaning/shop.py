@@ -8,6 +8,7 @@ the sales with a positive quantity.
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tillwise.cleaning.orders import (
 from tillwise.cleaning.products import PriceFence, priced_products, with_stock
 from tillwise.cleaning.reviews import usable_reviews
 from tillwise.cleaning.sessions import timed_sessions
-from tillwise.functions.money import as_doubles, exact, line_revenue
+from tillwise.functions.money import as_doubles, line_revenue, undiscounted
 from tillwise.functions.text import strip
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.store import Store
@@ -37,6 +38,8 @@ class Shop:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.raw = Sources(spark, data_dir)
+        self._fence: PriceFence | None = None
+        self._fence_lock = Lock()
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -47,9 +50,12 @@ class Shop:
         """The customers' ids and countries, which cleaning leaves alone."""
         return self.raw["shop_customers"].select("customer_id", "country")
 
-    @cached_property
+    @property
     def fence(self) -> PriceFence:
-        return PriceFence.of(self.raw["products"])
+        # Several steps of a job ask at the same time, and one search is enough.
+        with self._fence_lock:
+            self._fence = self._fence or PriceFence.of(self.raw["products"])
+        return self._fence
 
     @cached_property
     def product_ids(self) -> DataFrame:
@@ -100,8 +106,8 @@ class Shop:
 
     def sales_of(self, lines: DataFrame) -> DataFrame:
         """The sales among distinct order lines, a table or a stream, with exact amounts."""
-        revenue, cogs = line_revenue(), F.col("quantity") * exact("cost")
-        return self._sold(capped_lines(lines, self.price_list, self.raw["order_items"])).select(
+        revenue, cogs = line_revenue(), undiscounted("cost")
+        return capped_lines(self._sold(lines), self.price_list, self.raw["order_items"]).select(
             "order_item_id",
             "order_id",
             "customer_id",
@@ -118,11 +124,9 @@ class Shop:
 
     def purchases_of(self, lines: DataFrame) -> DataFrame:
         """The purchases among distinct order lines; without prices, they need no fence."""
-        bought, raw = lines.where(F.col("quantity") > 0), self.raw["order_items"]
+        bought, raw = self._sold(lines.where(F.col("quantity") > 0)), self.raw["order_items"]
         known = lookup_join(bought, self.product_ids, "product_id", LINE_IDENTITY, census=raw)
-        return self._sold(known).select(
-            "order_id", "customer_id", "product_id", "order_date", "quantity"
-        )
+        return known.select("order_id", "customer_id", "product_id", "order_date", "quantity")
 
     def _sold(self, lines: DataFrame) -> DataFrame:
         raw = self.raw["order_items"]

@@ -24,8 +24,9 @@ LEGACY_DATE_FORMS = {
 
 def parse_time(column: str) -> Column:
     """The UTC instant written exactly as ``YYYY-MM-DD HH:MM:SS``; null for anything else."""
-    text = F.col(column)
-    return F.when(text.rlike(TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Clock readings without a zone are subtracted, so the session's time zone plays no part.
+    seconds = F.expr(f"bigint(try_cast({column} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01')")
+    return F.when(F.col(column).rlike(TIME_SHAPE), F.timestamp_seconds(seconds))
 
 
 def parse_date(column: str) -> Column:

@@ -10,13 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# A price capped at an interpolated fence has three more decimals than a list price.
-PRICE = "decimal(21,7)"
-FRACTION = "decimal(9,5)"
-# The widest type whose product with a 32-bit quantity is still exact in 38 digits.
-DISCOUNTED_PRICE = "decimal(27,12)"
 AMOUNT = "decimal(38,12)"
 
+# Prices count to seven decimals, since one capped at an interpolated fence has three more than
+# a list price; discounts count to five. Casting a double to a decimal takes it through text,
+# which costs more than all the rest of a revenue query. So ordinary values are scaled to 64-bit
+# integers, and only those too large for that take the cast. The SQL reports share these texts.
+EXACT_SQL = """if(
+    abs({number}) < 1e8,
+    cast(bigint(rint({number} * 1e7)) * 1e-7BD AS DECIMAL(21, 7)),
+    cast({number} AS DECIMAL(21, 7))
+)"""
+LINE_AMOUNT_SQL = """coalesce(
+    1e-12BD * try_multiply(
+        try_cast(rint({price} * 1e7) AS BIGINT), quantity * bigint(rint((1 - {discount}) * 1e5))
+    ),
+    quantity * cast(
+        cast({price} AS DECIMAL(21, 7)) * (1 - cast({discount} AS DECIMAL(9, 5))) AS DECIMAL(27, 12)
+    )
+)"""
+
 
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
@@ -25,13 +38,17 @@ def finite(number: Column) -> Column:
 
 def exact(column: str) -> Column:
     """The decimal that a stored double stands for."""
-    return F.col(column).cast(PRICE)
+    return F.expr(EXACT_SQL.format(number=column))
 
 
 def line_revenue(price: str = "unit_price") -> Column:
     """``quantity * price * (1 - discount)`` of an order line; null if an operand is."""
-    paid = exact(price) * (1 - F.col("discount").cast(FRACTION))
-    return F.col("quantity") * paid.cast(DISCOUNTED_PRICE)
+    return F.expr(LINE_AMOUNT_SQL.format(price=price, discount="discount"))
+
+
+def undiscounted(price: str) -> Column:
+    """``quantity * price`` of an order line, where the price may also be a cost."""
+    return F.expr(LINE_AMOUNT_SQL.format(price=price, discount="0"))
 
 
 def total(amount: Column | str) -> Column:

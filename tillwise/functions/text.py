@@ -14,6 +14,7 @@ WHITE_SPACE = (
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_OR_GAP = f"[{_CASED}]++|[^{_CASED}]++"
+_CAPITALISED_WORDS = r"\A\p{Lu}\p{Ll}*+(?:[ '-]\p{Lu}\p{Ll}*+)*+\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -31,10 +32,12 @@ def match_key(text: Column | str) -> Column:
     return F.nullif(fold(text), F.lit(""))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Capitalise every run of letters, also after ``'`` and ``-``: O'Brel-Vek."""
     runs = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    recased = F.array_join(F.transform(runs, F.initcap), "")
+    # Nearly all names are right already, and seeing that is much cheaper than rebuilding them.
+    return F.when(text.rlike(_CAPITALISED_WORDS), text).otherwise(recased)
 
 
 def shorten(text: Column | str, width: int) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import shuffle_width
+
 MAX_PIECES = 24
 
 
@@ -23,8 +25,10 @@ def _filed(texts: DataFrame, text: str, block: Sequence[str], length: Column) ->
     start = F.floor(F.col("_piece") * size / pieces).cast("int")
     end = F.floor((F.col("_piece") + 1) * size / pieces).cast("int")
     surroundings = F.left(text, start), F.right(text, (size - end).cast("int"))
+    # The width is fixed because filing is far more work than the size of the texts suggests.
     return (
-        texts.withColumn("_length", length)
+        texts.repartition(shuffle_width(texts.sparkSession), *texts.columns)
+        .withColumn("_length", length)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .select(*texts.columns, F.xxhash64(*block, size, "_piece", *surroundings).alias("_key"))
     )

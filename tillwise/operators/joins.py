@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ HOT_PARTITION_SHARE = 0.25
 MIN_HOT_SHARE = 0.001
 # Salts fall on partitions at random, so it takes many small pieces to load them evenly.
 SALTS_PER_PARTITION = 16
+# Hot keys are looked for among this share of the rows. They steer the plan, never the result.
+CENSUS_FRACTION = 0.05
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -30,14 +33,27 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_shares(frame: DataFrame, value: Column, least: float) -> dict[int, float]:
-    """The values that hold about ``least`` of the rows or more, by one pass of a sketch."""
+def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same in every table, whatever the width of its integers."""
+    return F.xxhash64(*[F.col(key).cast(frame.schema[key].dataType) for key in keys])
+
+
+@lru_cache(maxsize=16)
+def _hot_shares(frame: DataFrame, keys: tuple[str, ...], ways: int) -> dict[int, float]:
+    """By key hash, the shares of the rows held by keys that are hot among ``ways`` partitions."""
+    least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
     most = math.ceil(1 / least)
-    frequent = F.call_function("approx_top_k", value, F.lit(most), F.lit(10 * most))
-    leaders, rows = frame.agg(frequent, F.count("*")).first()
+    sketch = F.call_function("approx_top_k", _key_hash(frame, keys), F.lit(most), F.lit(10 * most))
+    leaders, rows = frame.sample(CENSUS_FRACTION, seed=0).agg(sketch, F.count("*")).first()
     return {item: count / rows for item, count in leaders if count >= least * rows}
 
 
+def is_skewed(frame: DataFrame, *keys: str) -> bool:
+    """Whether shuffling the frame by these columns would overload a task."""
+    ways = shuffle_width(frame.sparkSession)
+    return not fits_broadcast(frame) and bool(_hot_shares(frame, keys, ways))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -62,23 +78,23 @@ def lookup_join(
     ways = shuffle_width(facts.sparkSession)
 
     def spread(frame: DataFrame, *columns: str) -> DataFrame:
-        return frame.repartition(ways, *keys, *columns) if fans_out else frame
+        return frame.repartition(ways, *columns) if fans_out else frame
 
     if fits_broadcast(lookup):
-        return spread(facts, *spread_by).join(F.broadcast(lookup), keys, how)
+        return spread(facts, *keys, *spread_by).join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
-    hot = _hot_shares(facts if census is None else census, key_hash, least)
+    census = facts if census is None else census
+    hot = _hot_shares(census, tuple(keys), ways) if fans_out or is_skewed(census, *keys) else {}
     if not hot:
-        return spread(facts).join(lookup, keys, how)
+        return spread(facts, *keys).join(lookup, keys, how)
 
+    key_hash = _key_hash(census, keys)
     pieces = [math.ceil(share * ways * SALTS_PER_PARTITION) for share in hot.values()]
     pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(pieces))
     salts = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread(salted, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread(salted, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(

@@ -9,6 +9,7 @@ from tillwise.cleaning.shop import Shop
 from tillwise.customers.rfm import Segmentation, rfm_measures
 from tillwise.functions.money import ratio, total
 from tillwise.operators.regression import line_value
+from tillwise.operators.reshape import side_by_side
 from tillwise.revenue.forecast import trend_fit
 from tillwise.revenue.margins import margins_by_category
 from tillwise.revenue.monthly import monthly_revenue
@@ -34,11 +35,7 @@ def headline_figures(scores: DataFrame, fit: DataFrame, margins: DataFrame) -> D
         F.min_by("category", F.struct("margin", "category")).alias("worst_category"),
         F.min("margin").alias("worst_margin"),
     )
-    return champions.select(
-        "*",
-        trend.select(F.struct("*")).scalar().alias("trend"),
-        extremes.select(F.struct("*")).scalar().alias("extremes"),
-    ).select(*champions.columns, "trend.*", "extremes.*")
+    return side_by_side(champions, trend, extremes)
 
 
 def executive_summary_figures(spark: SparkSession, data_dir: str) -> DataFrame:

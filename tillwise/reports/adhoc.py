@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.cleaning.orders import SOLD_STATUSES, is_sold
 from tillwise.functions.dates import TIME_SHAPE
-from tillwise.functions.money import DISCOUNTED_PRICE, FRACTION, PRICE
+from tillwise.functions.money import EXACT_SQL, LINE_AMOUNT_SQL
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.schemas import SHOP_TABLES
 from tillwise.sources.tables import Sources
 
 # Signature -> body. Spark inlines the bodies, so the functions cost nothing at run time.
 SQL_FUNCTIONS = {
+    "exact(number DOUBLE)": EXACT_SQL.format(number="number"),
     "line_revenue(quantity INT, price DOUBLE, discount DOUBLE)": (
-        f"quantity * cast(cast(price AS {PRICE}) * (1 - cast(discount AS {FRACTION}))"
-        f" AS {DISCOUNTED_PRICE})"
+        LINE_AMOUNT_SQL.format(price="price", discount="discount")
     ),
     "is_sold(status STRING)": f"status IN {SOLD_STATUSES}",
     "is_valid_time(text STRING)": (

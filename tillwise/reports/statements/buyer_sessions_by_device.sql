@@ -4,7 +4,7 @@ WITH visitors AS (
         customer_id,
         device,
         count(*) AS visits,
-        sum(cast(duration_minutes AS DECIMAL(27, 12))) AS minutes_spent,
+        sum(exact(duration_minutes)) AS minutes_spent,
         count(duration_minutes) AS timed_visits,
         sum(pages_viewed) AS pages,
         count(pages_viewed) AS paged_visits

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql_rows, supplied_data, table
-from tillwise.operators.cooccurrence import Cooccurrence
+from tillwise.operators.cooccurrence import Cooccurrence, Cosines
 from tillwise.recommend import recommender, similarity
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 
 
@@ -36,8 +39,10 @@ def history_of(spark, quantities):
 
 
 def cosines(quantities) -> np.ndarray:
-    dots = quantities.T.astype(float) @ quantities
-    result = dots / np.sqrt(np.maximum(np.outer(dots.diagonal(), dots.diagonal()), 1))
+    """As decimals, because doubles can fall on the wrong side of a rounding boundary."""
+    dots = (quantities.T @ quantities).astype(object)
+    lengths = np.array([Decimal(max(mass, 1)).sqrt() for mass in dots.diagonal()])
+    result = dots / np.outer(lengths, lengths)
     np.fill_diagonal(result, 0)
     return result
 
@@ -65,15 +70,17 @@ def test_tiles_and_groups_set_aside_lose_no_pair(spark, quantities, min_shared):
 
 
 def test_nearest_is_exact_without_pairing_the_widest_group(spark, without_broadcasts, quantities):
-    nearest = Cooccurrence(history_of(spark, quantities), tile=8).nearest(4)
+    nearest = Cooccurrence(history_of(spark, quantities), tile=8).cosines().nearest(4)
     assert_same_rows(nearest.select("item", "rank", "other", "similarity"), best(cosines(quantities), 4))
 
 
-@pytest.mark.parametrize("head", [3, 12])
-def test_shortlists_never_lose_a_winner(spark, quantities, head):
+@pytest.mark.parametrize(("head", "tile"), [(3, 100), (12, 100), (3, 8), (12, 8)])
+def test_shortlists_never_lose_a_winner(spark, quantities, head, tile):
     history = history_of(spark, quantities)
-    pairs = Store(spark).replace("pairs", similarity.similarities(history))
-    scores = recommender.contender_scores(history, pairs, 3, head=head, long_history=6)
+    found = Cooccurrence(history, tile).cosines()
+    assert (found.giant is None) == ((quantities > 0).sum(axis=1).max() <= tile)
+    found = Cosines(materialize(found.pairs, "pairs"), found.giant)
+    scores = recommender.contender_scores(history, found, 3, head=head, long_history=6)
     wanted = best(np.where(quantities > 0, 0, quantities @ cosines(quantities)), 3)
     assert_same_rows(recommender.best_offers(scores), wanted)
 
@@ -93,7 +100,7 @@ def test_first_unbought_skips_runs_of_purchases(spark):
 
 def test_approximate_neighbours_report_true_similarities(spark, quantities):
     found = Cooccurrence(history_of(spark, quantities)).approximate_nearest(3, leaders=4)
-    true, rows = cosines(quantities), rows_of(found)
+    true, rows = cosines(quantities).astype(float), rows_of(found)
     assert {row[0] for row in rows} == set(np.flatnonzero(true.any(axis=1)))
     assert [row[2] for row in rows] == pytest.approx([true[row[0], row[1]] for row in rows])
 

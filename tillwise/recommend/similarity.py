@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.cleaning.shop import Shop
 from tillwise.functions.money import or_zero
 from tillwise.operators.components import label_components
-from tillwise.operators.cooccurrence import RANK_DECIMALS, Cooccurrence
+from tillwise.operators.cooccurrence import RANK_DECIMALS, Cooccurrence, Cosines
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
@@ -40,6 +40,14 @@ def similarities(history: DataFrame) -> DataFrame:
     )
 
 
+def cosine_tables(history: DataFrame) -> Cosines:
+    """The same similarities as scratch tables, without the pairs of the widest history."""
+    cosines = Cooccurrence(history).cosines()
+    if cosines.giant is None:
+        return Cosines.of_all_pairs(materialize(cosines.pairs.drop("rest"), "similarities"))
+    return Cosines(materialize(cosines.pairs, "similarities"), cosines.giant)
+
+
 def affinity_groups(
     history: DataFrame, product_ids: DataFrame, min_buyers: int, min_similarity: float
 ) -> DataFrame:

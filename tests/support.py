@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import crosscheck
-from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.files import Location
+from tillwise.sources.schemas import SCHEMAS, arrow_schema
 from tillwise.sources.scratch import materialize
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-}
-
 
 def supplied_data(scale: str) -> str:
     """The folder of the supplied tables at a scale such as 'sf0.01'."""
@@ -34,7 +31,7 @@ def supplied_data(scale: str) -> str:
 
 def add_file(folder: Path, source: str, rows: Sequence[tuple]) -> None:
     """Add a Parquet file to a source; rows may leave off trailing nulls."""
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[source].items()])
+    schema = arrow_schema(SCHEMAS[source])
     files = Path(folder) / f"{source}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -125,3 +122,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(table_name: str, committed: bool, write: int = 1) -> Iterator[None]:
+    """Expect the block to die at a write of a table, just before or after the write counts."""
+    publish, writes = Location.publish_text, itertools.count(1)
+
+    def publish_or_die(location: Location, text: str) -> None:
+        dies = f"/{table_name}/" in location.path and next(writes) == write
+        if committed or not dies:
+            publish(location, text)
+        if dies:
+            raise Stopped("stopped for the test")
+
+    with mock.patch.object(Location, "publish_text", publish_or_die):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
+            yield

@@ -1,8 +1,7 @@
-"""Loading, storing and exchanging data. The people and the damaged CSV lines are made up."""
+"""Loading and storing data. The people and the damaged CSV lines are made up."""
 
 from __future__ import annotations
 
-import csv
 import itertools
 import re
 from datetime import date
@@ -12,8 +11,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings, table, write_shop
-from tillwise.sources import inbox, scratch, transfer
+from tests.support import assert_same_rows, write_shop
+from tillwise.sources import inbox, scratch
 from tillwise.sources.schemas import RAW_SOURCES
 from tillwise.sources.store import COMPACT_AT, Store
 from tillwise.sources.tables import SourceError, Sources, load_raw_sources
@@ -77,33 +76,6 @@ def test_catalog_numbers_must_be_plain_and_fit(spark, tmp_path):
     assert_same_rows(refused, [(line, "bad_value") for line in bad])
 
 
-def test_a_csv_export_read_in_blocks_keeps_its_row_order(spark, tmp_path):
-    people = [(f" Person {n}", f"p{n}@x.example", "March 5, 2021", None, "Gold") for n in range(900)]
-    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([LEGACY_HEADER.split(","), *people])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        rows = transfer.read_legacy_export(spark, str(tmp_path / "export.csv"))
-    assert rows.dtypes == list(RAW_SOURCES["legacy_customers"].items())
-    assert [row[1:] for row in sorted(rows_of(rows))] == people
-
-
-def test_a_csv_catalog_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "good.csv").write_text(f"{CATALOG_HEADER}\n1,Kettle,Home,9.5,4,12\n")
-    catalog = transfer.read_supplier_catalog(spark, str(tmp_path))
-    assert rows_of(catalog) == [(1, "Kettle", "Home", 9.5, 4.0, 12)]
-    (tmp_path / "other.csv").write_text("a,b,c,d,e,f\n1,Kettle,Home,9.5,4,12\n")
-    with pytest.raises(ValueError, match="other.csv lacks the header"):
-        transfer.read_supplier_catalog(spark, str(tmp_path))
-
-
-def test_exported_csv_reads_back_unchanged(spark, tmp_path):
-    rows = [(" padded\t", 'a "quote", and\na break')]
-    transfer.export_csv(table(spark, rows, "a string, b string").coalesce(1), str(tmp_path / "out"))
-    (file,) = (tmp_path / "out").glob("*.csv")
-    with open(file, newline="", encoding="utf-8") as text:
-        assert list(map(tuple, csv.reader(text))) == [("a", "b"), *rows]
-
-
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace("t", spark.range(3), {"progress": 1})

@@ -6,12 +6,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame
 
 from tillwise.jobs import available_jobs
 from tillwise.session import build_session
-from tillwise.sources.transfer import export_csv
+from tillwise.sources.transfer import export_csv, import_sources
 
 
 def _optional_date(text: str) -> date | None:
@@ -33,23 +36,30 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
-        text = inspect.getdoc(job)
-        summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder with the source tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+def _add_command(commands: Any, job: Callable[..., DataFrame]) -> None:
+    """Parameters without a default become arguments, and the others options."""
+    text = inspect.getdoc(job)
+    summary = text.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(job.__name__, help=summary, description=text)
+    command.set_defaults(job=job)
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
             flag = "--" + parameter.name.replace("_", "-")
             reading = _OPTION_TYPES[parameter.annotation]
             command.add_argument(flag, default=parameter.default, **reading)
-        result = command.add_mutually_exclusive_group()
-        result.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
-        result.add_argument("--csv", metavar="FOLDER", help="likewise, as CSV files")
-        result.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print rows")
+    result = command.add_mutually_exclusive_group()
+    result.add_argument("--parquet", metavar="FOLDER", help="write the result to a new folder")
+    result.add_argument("--csv", metavar="FOLDER", help="likewise, as CSV files")
+    result.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print rows")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in [import_sources, *available_jobs().values()]:
+        _add_command(commands, job)
     return parser
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+
 SHOP_TABLES = {
     "shop_customers": {
         "customer_id": "bigint",
@@ -89,7 +91,20 @@ INBOX = {
 RAW_SOURCES = {**SHOP_TABLES, **EXPORTS}
 SCHEMAS = {**RAW_SOURCES, **INBOX}
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as the schema text that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
+    """The same for Arrow."""
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_date
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.ranking import running_sums
-from tillwise.sources.inbox import CATALOG_FEED, LEGACY_FEED, Feed, loaded_rows, parse_deliveries
-from tillwise.sources.schemas import SHOP_TABLES
-
-
-def read_database_table(
-    spark: SparkSession, name: str, url: str, table: str, connections: int = 8, **properties: str
-) -> DataFrame:
-    """The shop table ``name`` under its declared schema, from ``table`` of a JDBC database.
-
-    The table is read over several connections, each taking a range of the primary key.
-    """
-    columns = SHOP_TABLES[name]
-    key = next(iter(columns))
-    extent = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}) extent"
-    bounds = spark.read.jdbc(url, extent, properties=properties).first()
-    lowest, highest = (int(bound or 0) for bound in bounds)
-    rows = spark.read.jdbc(url, table, key, lowest, highest, connections, properties=properties)
-    return rows.select(*[F.col(column).cast(kind) for column, kind in columns.items()])
+from tillwise.session import concurrently
+from tillwise.sources.database import read_database_table
+from tillwise.sources.files import Location
+from tillwise.sources.inbox import (
+    CATALOG_FEED,
+    LEGACY_FEED,
+    Feed,
+    loaded_rows,
+    parse_deliveries,
+    refused_lines,
+)
+from tillwise.sources.schemas import RAW_SOURCES, SHOP_TABLES
+from tillwise.sources.tables import SourceError, load_raw_sources
 
 
 def read_delivered_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -53,22 +50,37 @@ def read_delivered_files(spark: SparkSession, path: str, feed: Feed) -> DataFram
     )
 
 
-def _read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def parse_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Judge and split the lines of a full CSV export; a wrong header here is an error."""
+    if not Location(spark, path).exists():
+        raise SourceError(f"the {feed.name} export is missing: nothing at {path}")
     parsed = parse_deliveries(read_delivered_files(spark, path, feed), feed)
     for row in parsed.where(F.col("outcome") == "bad_header").take(1):
-        raise ValueError(f"{row.file_name} lacks the header {', '.join(feed.header)}")
-    return loaded_rows(parsed)
-
+        raise SourceError(f"{row.file_name} lacks the header {', '.join(feed.header)}")
+    return parsed
 
-def read_legacy_export(spark: SparkSession, path: str) -> DataFrame:
-    """The sound lines of the legacy system's CSV export, as the source ``legacy_customers``."""
-    rows = _read_export(spark, path, LEGACY_FEED)
-    return rows.select(F.col("line_id").alias("row_id"), *LEGACY_FEED.columns)
 
+def import_sources(
+    spark: SparkSession, database: str, legacy_csv: str, catalog_csv: str, data_dir: str
+) -> DataFrame:
+    """Turn the shop's database and the two CSV exports into a new input folder for the jobs.
 
-def read_supplier_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The sound lines of the supplier's CSV catalog, as the source ``supplier_catalog``."""
-    return _read_export(spark, path, CATALOG_FEED).select(*CATALOG_FEED.columns)
+    ``database`` is a SQLite file or a JDBC URL. Nothing is written unless all inputs are usable.
+    Damaged CSV lines go to ``refused_lines.parquet``. Returns what arrived, column by column.
+    """
+    tables = {name: read_database_table(spark, database, name) for name in SHOP_TABLES}
+    legacy = parse_export(spark, legacy_csv, LEGACY_FEED)
+    catalog = parse_export(spark, catalog_csv, CATALOG_FEED)
+    tables["legacy_customers"] = loaded_rows(legacy).withColumnRenamed("line_id", "row_id")
+    tables["supplier_catalog"] = loaded_rows(catalog)
+
+    outputs = {name: rows.select(*RAW_SOURCES[name]) for name, rows in tables.items()}
+    outputs["refused_lines"] = refused_lines(legacy).union(refused_lines(catalog))
+    concurrently(
+        spark,
+        *[partial(rows.write.parquet, f"{data_dir}/{n}.parquet") for n, rows in outputs.items()],
+    )
+    return load_raw_sources(spark, data_dir)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:

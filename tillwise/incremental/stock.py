@@ -25,6 +25,7 @@ class StockTable:
     """One stored row per SKU, which remembers the delivery that its stock comes from.
 
     An update wins only over an older delivery, so files may be merged in any order, or twice.
+    Each commit also notes how far the inbox has been read, which spares later runs the old files.
     """
 
     def __init__(self, store: Store):
@@ -43,7 +44,14 @@ class StockTable:
             )
             self.store.replace(TABLE, opening)
 
-    def merge(self, updates: DataFrame) -> None:
+    def unread(self, inbox_lines: DataFrame) -> DataFrame:
+        """The inbox lines picked up since the last merge, and the headers to judge them by."""
+        read = self.store.note(TABLE).get("read_through")
+        if read is None:
+            return inbox_lines
+        return inbox_lines.where((F.col("line_id") > read) | (F.col("line_no") == 1))
+
+    def merge(self, updates: DataFrame, read_through: int | None = None) -> None:
         """Apply :func:`stock_updates` in one commit, writing only the SKUs that change."""
         update = F.struct("delivered_on", "line_id", "in_stock_units", "file_name")
         held = self.store.read(TABLE).select("sku", update.alias("held"), "merge_action")
@@ -56,7 +64,7 @@ class StockTable:
             .withColumn("merge_action", F.when(was_in_catalog, "updated").otherwise("inserted"))
             .select("sku", "offered.*", "merge_action")
         )
-        self.store.upsert(TABLE, changes, ["sku"])
+        self.store.upsert(TABLE, changes, ["sku"], {"read_through": read_through})
 
     def read(self) -> DataFrame:
         columns = ["sku", "in_stock_units", "delivered_on", "file_name", "merge_action"]
@@ -74,9 +82,9 @@ def upsert_catalog_deliveries(
     sources, table = Sources(spark, data_dir), StockTable(Store(spark, output_dir))
     updates, _ = concurrently(
         spark,
-        lambda: stock_updates(sources["inbox_lines"]),
+        lambda: stock_updates(table.unread(sources["inbox_lines"])),
         lambda: table.start(sources["supplier_catalog"]),
     )
     for first, last in id_ranges(updates, "line_id", batches):
-        table.merge(updates.where(F.col("line_id").between(first, last)))
+        table.merge(updates.where(F.col("line_id").between(first, last)), read_through=last)
     return table.read()

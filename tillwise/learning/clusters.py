@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,13 +11,22 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.shop import Shop
 from tillwise.customers.rfm import rfm_measures
+from tillwise.functions.money import or_zero
 from tillwise.session import concurrently
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 
 AXES = ("z_recency", "z_frequency", "z_monetary")
 # K-means runs once from each seed, and the tightest clustering is kept.
 SEEDS = (1, 2, 3)
-MIN_TASKS, POINTS_PER_TASK = 8, 1_000_000
+# K-means sees the points per cell of a grid with this many cells to a standard deviation.
+CELLS_PER_UNIT = 32
+TRAINING_TASKS = 4
+
+
+def _mean(value: Column) -> Column:
+    """A mean that doesn't depend on the order of the rows, because it is summed in decimals."""
+    return F.try_divide(F.sum(value.cast("decimal(38,16)")).cast("double"), F.count("*"))
 
 
 def standardised_buyers(measures: DataFrame) -> DataFrame:
@@ -30,41 +38,59 @@ def standardised_buyers(measures: DataFrame) -> DataFrame:
         F.log1p(F.greatest("monetary", F.lit(0))).alias("z_monetary"),
     )
 
-    # Decimal sums don't depend on the order of the rows, so every run gives the same points.
-    def mean(value: Column) -> Column:
-        return F.try_divide(F.sum(value.cast("decimal(38,16)")).cast("double"), F.count("*"))
-
     def spread(axis: str) -> Column:
-        return F.when(F.min(axis) < F.max(axis), F.sqrt(mean(F.col(axis) ** 2)))
+        return F.when(F.min(axis) < F.max(axis), F.sqrt(_mean(F.col(axis) ** 2))).alias(axis)
 
-    means = buyers.agg(*[mean(F.col(axis)) for axis in AXES]).first()
-    centred = buyers.withColumns({a: F.col(a) - (m or 0.0) for a, m in zip(AXES, means)})
+    means = buyers.agg(*[or_zero(_mean(F.col(axis))).alias(axis) for axis in AXES]).first()
+    centred = buyers.withColumns({axis: F.col(axis) - means[axis] for axis in AXES})
     spreads = centred.agg(*map(spread, AXES)).first()
-    return centred.withColumns({a: F.col(a) / s if s else F.lit(0.0) for a, s in zip(AXES, spreads)})
+    return centred.withColumns(
+        {axis: F.col(axis) / spreads[axis] if spreads[axis] else F.lit(0.0) for axis in AXES}
+    )
 
 
-def find_centres(points: DataFrame, clusters: int) -> list[list[float]]:
-    """K-means centres of the points, in rising order of spend.
+def _grid_cells(points: DataFrame, at_least: int) -> DataFrame:
+    """The ``count`` and mean of the points per grid cell; per point if too few cells are filled.
+
+    Z-scores stay near 0, so the filled cells soon stop growing with the number of points.
+    """
+    cell = [F.floor(F.col(axis) * CELLS_PER_UNIT) for axis in AXES]
+    means = [_mean(F.col(axis)).alias(axis) for axis in AXES]
+    cells = points.groupBy(*cell).agg(F.count("*").alias("count"), *means)
+    cells = materialize(cells.select(*AXES, "count"), "cells")
+    return cells if cells.count() >= at_least else points.groupBy(*AXES).count()
 
-    MLlib draws its starting points partition by partition. The distinct points are therefore
-    laid out in a way that depends on nothing but their values, which makes the result repeatable.
+
+def _k_means(cells: DataFrame, clusters: int) -> list[list[float]]:
+    """The centres of the tightest of several k-means runs over weighted cells.
+
+    MLlib draws its starting points partition by partition. The cells are therefore laid out in a
+    way that depends on nothing but their values, which makes the result repeatable.
     """
-    count = points.count()
-    if count == 0:
-        return []
     layout = (
-        points.groupBy(*AXES)
-        .count()
-        .repartition(max(MIN_TASKS, math.ceil(count / POINTS_PER_TASK)), *AXES)
+        cells.repartition(TRAINING_TASKS, *AXES)
         .sortWithinPartitions(*AXES)
         .select(array_to_vector(F.array(*AXES)).alias("features"), "count")
     )
-    learner = KMeans(k=clusters, weightCol="count", initSteps=clusters, maxIter=100, tol=5e-3)
+    # Unlike the block solver, the row solver copes with fewer starting points than clusters.
+    learner = KMeans(k=clusters, weightCol="count", initSteps=clusters, solver="row")
+    learner.setParams(maxIter=100, tol=5e-3)
     models = concurrently(
-        points.sparkSession, *[partial(learner.fit, layout, {learner.seed: s}) for s in SEEDS]
+        cells.sparkSession, *[partial(learner.fit, layout, {learner.seed: s}) for s in SEEDS]
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def find_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """K-means centres of the points, in rising order of spend.
+
+    The points are read once; the many passes of k-means run over weighted grid cells.
+    """
+    cells = _grid_cells(points, at_least=100 * clusters)
+    first_few = [list(cell) for cell in cells.select(*AXES).take(clusters + 1)]
+    centres = first_few if len(first_few) <= clusters else _k_means(cells, clusters)
+    return sorted(centres, key=lambda centre: centre[::-1])
 
 
 def nearest_centre(centres: list[list[float]]) -> Column:

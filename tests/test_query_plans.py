@@ -38,6 +38,11 @@ def test_a_hot_order_is_deduplicated_first_and_then_salted(spark, awkward_shop,
     assert "order_id" not in keys and keys.count("order_id, _salt") == 2
 
 
+def test_no_report_shuffles_the_raw_lines_of_a_hot_order_to_one_task(spark, awkward_shop, plan_of):
+    for report in (standing.category_revenue, standing.category_return_rate):
+        assert "order_id" not in shuffle_keys(plan_of(report(spark, awkward_shop)))
+
+
 def test_scans_read_only_what_a_margin_needs(spark, plan_of):
     plan = plan_of(category_margin(spark, supplied_data("sf0.01")))
     assert "In(status, [completed,returned])" in plan

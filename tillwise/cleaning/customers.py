@@ -28,12 +28,17 @@ def normalised_accounts(customers: DataFrame) -> DataFrame:
     )
 
 
+def with_legacy_segment(accounts: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Add the ``marketing_segment`` that the legacy export has for each normalised email."""
+    segments = legacy_records(legacy).select("email", "marketing_segment")
+    return lookup_join(accounts, segments, "email", ["customer_id"], "left")
+
+
 def customer_master(customers: DataFrame, legacy: DataFrame) -> DataFrame:
     """Normalised accounts with their legacy marketing segment and without gaps."""
-    segments = legacy_records(legacy).select("email", "marketing_segment")
     median_age = F.lit(whole_median(customers, "age")).cast("int")
     return (
-        lookup_join(normalised_accounts(customers), segments, "email", ["customer_id"], "left")
+        with_legacy_segment(normalised_accounts(customers), legacy)
         .fillna(PLACEHOLDERS)
         .withColumn("age", F.coalesce("age", median_age))
         .select(*customers.columns, "marketing_segment")

@@ -63,11 +63,16 @@ def catalog_stock(catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_quoted_stock(products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``in_stock_units``; null where the supplier gives none."""
+    stock = catalog_stock(catalog).select(F.col("sku").alias("product_id"), "in_stock_units")
+    return products.join(stock, "product_id", "left")
+
+
 def with_stock(products: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``in_stock_units``; where the supplier gives none, the whole catalog's median."""
-    stock = catalog_stock(catalog).select(F.col("sku").alias("product_id"), "in_stock_units")
     median_stock = F.lit(whole_median(catalog, "in_stock_units")).cast("int")
-    return products.join(stock, "product_id", "left").withColumn(
+    return with_quoted_stock(products, catalog).withColumn(
         "in_stock_units", F.coalesce("in_stock_units", median_stock)
     )
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.shop import Shop
+from tillwise.functions.money import exact
 from tillwise.inventory.demand import daily_demand, trading_days
 from tillwise.inventory.risk import LEAD_TIME_DAYS, SERVICE_LEVEL
 from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import Sources
 
 
 def window_demand(daily: DataFrame, product_ids: DataFrame, days: int) -> DataFrame:
@@ -70,3 +72,19 @@ def reorder_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFrame
         spark, lambda: materialize(daily_demand(shop.purchases), "demand"), lambda: shop.stock
     )
     return reorder_alerts(daily, products)
+
+
+def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products stocked beyond their reorder point, and what the surplus cost to buy.
+
+    The reorder points are those of :func:`reorder_alerts_from_history`, rounded up to whole units.
+    """
+    costs = Sources(spark, data_dir)["products"].select("product_id", "cost")
+    surplus = (
+        reorder_alerts_from_history(spark, data_dir)
+        .select("product_id", "in_stock_units", "reorder_point")
+        .withColumn("excess_units", F.col("in_stock_units") - F.ceil("reorder_point"))
+        .where(F.col("excess_units") > 0)
+    )
+    capital = (F.col("excess_units") * exact("cost")).cast("double").alias("tied_up_capital")
+    return surplus.join(costs, "product_id").select(*surplus.columns, capital)

@@ -39,13 +39,18 @@ def _category_lines(sources: Sources) -> DataFrame:
     return lookup_join(sources["order_items"], categories, "product_id", ["order_item_id"])
 
 
-def _sold_lines(sources: Sources) -> DataFrame:
+def _sold(lines: DataFrame, sources: Sources) -> DataFrame:
     sold = sources["shop_orders"].where(is_sold()).select("order_id")
-    return lookup_join(sources["order_items"], sold, "order_id", ["order_item_id"], "left_semi")
+    items = sources["order_items"]
+    return lookup_join(lines, sold, "order_id", ["order_item_id"], "left_semi", census=items)
 
 
-# The two joins that can't be aggregated away in SQL, ready-made so that hot keys are salted.
-JOINED_VIEWS = {"category_lines": _category_lines, "sold_lines": _sold_lines}
+# The joins that can't be aggregated away in SQL, ready-made so that hot keys are salted.
+JOINED_VIEWS = {
+    "category_lines": _category_lines,
+    "sold_lines": lambda sources: _sold(sources["order_items"], sources),
+    "sold_category_lines": lambda sources: _sold(_category_lines(sources), sources),
+}
 
 
 def statement_text(name: str) -> str:
@@ -64,8 +69,9 @@ def run_sql_statement(
 
     The statement may call :data:`SQL_FUNCTIONS` and use ``:name`` markers, which are bound from
     ``parameters``. ``tables`` may also name the views ``category_lines`` (the lines of known
-    products, with their category) and ``sold_lines`` (the lines of sold orders). Without a
-    statement, an example is run: the orders and their value per payment method and status.
+    products, with their category), ``sold_lines`` (the lines of sold orders) and
+    ``sold_category_lines`` (both). Without a statement, an example is run: the orders and their
+    value per payment method and status.
     """
     sources = Sources(spark, data_dir)
     for name in tables:

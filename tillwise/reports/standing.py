@@ -26,7 +26,7 @@ def _report(
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, order count and average order value per category, over sold orders."""
-    return _report(spark, data_dir, "category_revenue", ("category_lines", "shop_orders"))
+    return _report(spark, data_dir, "category_revenue", ("sold_category_lines",))
 
 
 def category_revenue_all_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
--- Lines are folded per order and category first, so an order is only a few rows when it is
--- looked up, and no distinct count is needed.
+-- Lines are folded per order and category first, so no distinct count is needed.
 WITH order_parts AS (
     SELECT order_id, category, sum(line_revenue(quantity, unit_price, discount)) AS revenue
-    FROM category_lines
+    FROM sold_category_lines
     GROUP BY order_id, category
 )
 SELECT
@@ -11,6 +10,5 @@ SELECT
     count(*) AS order_count,
     to_hundredths(sum(revenue) / count(*)) AS average_order_value
 FROM order_parts
-WHERE order_id IN (SELECT order_id FROM shop_orders WHERE is_sold(status))
 GROUP BY category
 ORDER BY total_revenue DESC, category

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -35,15 +33,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and change times of all files at or below this path."""
-        entries = []
-        listing = self._fs.listFiles(self._hadoop_path, True)
-        while listing.hasNext():
-            file = listing.next()
-            entries.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:

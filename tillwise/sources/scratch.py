@@ -39,7 +39,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
-    frame.write.mode("append").parquet(path)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

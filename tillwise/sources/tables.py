@@ -60,9 +60,14 @@ class Sources:
             self[name].createOrReplaceTempView(name)
         return self
 
-    def fingerprint(self, names: Iterable[str] = RAW_SOURCES) -> dict[str, str]:
-        """A digest per source that changes whenever its files do."""
-        return {name: self._locate(name).fingerprint() for name in names}
+    def fingerprint(self, names: Iterable[str] = RAW_SOURCES) -> dict[str, int | None]:
+        """Per source, a digest of its files' names, sizes and times. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = {name: reader.load(self._locate(name).path) for name in names}
+        listings = [listing.withColumn("source", F.lit(name)) for name, listing in files.items()]
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        digests = reduce(DataFrame.union, listings).groupBy("source").agg(digest)
+        return {**dict.fromkeys(files), **dict(digests.collect())}
 
     def _locate(self, name: str) -> Location:
         location = self.folder / f"{name}.parquet"

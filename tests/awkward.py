@@ -62,7 +62,8 @@ class _Dice(random.Random):
 
     def key_of(self, ids: Sequence[int]) -> int:
         """A foreign key: the first id a third of the time, and now and then an unknown one."""
-        return self.choices([ids[0], self.choice(ids), 9_000_000 + self.randrange(3)], [7, 13, 1])[0]
+        keys = [ids[0], self.choice(ids), 9_000_000 + self.randrange(3)]
+        return self.choices(keys, [7, 13, 1])[0]
 
     def number(self, values: Sequence[float]) -> float:
         return self.choice(ODD_NUMBERS if self.random() < 0.04 else values)
@@ -72,10 +73,13 @@ class _Dice(random.Random):
         usual = f"{day} {self.choice(['00:00:00', '09:15:00', '09:45:30', '23:59:59'])}"
         return self.choices([usual, self.choice(EDGE_TIMES), self.choice(BAD_TIMES)], [15, 4, 1])[0]
 
+    def email(self) -> str:
+        return self.choice(["", "hub@mail.example", *[f"p{self.randrange(90)}@x.example"] * 5])
+
     def person(self) -> tuple[str, str, date, str]:
         return (
             self.messy(f"{self.choice(GIVEN_NAMES)} {self.choice(SURNAMES)}"),
-            self.messy(self.choice(["", "hub@mail.example", *[f"p{self.randrange(90)}@x.example"] * 5])),
+            self.messy(self.email()),
             self.choice([date(2021, 3, 4), date(2021, 4, 3), date(2023, 5, 31), date(2024, 2, 29)]),
             self.messy(self.choice(CITIES)),
         )
@@ -83,7 +87,8 @@ class _Dice(random.Random):
     def legacy_row(self) -> tuple:
         name, email, day, city = self.person()
         written = self.messy(day.strftime(self.choice(LEGACY_FORMS)))
-        return self.gappy(name, email, written, city, self.messy(self.choice(["Gold", "Émail", ""])))
+        segment = self.messy(self.choice(["Gold", "Émail", ""]))
+        return self.gappy(name, email, written, city, segment)
 
     def catalog_row(self, product_ids: Sequence[int]) -> tuple:
         texts = self.messy("Crème Kettle"), self.messy(self.choice(CATEGORIES))
@@ -92,7 +97,8 @@ class _Dice(random.Random):
 
     def csv_line(self, values: Sequence[object]) -> str:
         texts = ["" if value is None else str(value) for value in values]
-        line = ",".join(f'"{text}"' if "," in text or self.random() < 0.2 else text for text in texts)
+        fields = [f'"{text}"' if "," in text or self.random() < 0.2 else text for text in texts]
+        line = ",".join(fields)
         damaged = ["", " ", line + ",", '"' + line, line[: len(line) // 2], "$" + line]
         return self.choice(damaged) if self.random() < 0.15 else line
 
@@ -106,7 +112,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     for customer_id in customer_ids:
         name, email, day, city = dice.person()
         signup = dice.choice([str(day)] * 9 + ["2023-02-30", "2023-2-3"])
-        country, gender = dice.choice(["Orv", "Orv", "orv", "Zé"]), dice.choice(["F", "M", "Other", ""])
+        country = dice.choice(["Orv", "Orv", "orv", "Zé"])
+        gender = dice.choice(["F", "M", "Other", ""])
         age = dice.choice([24, 25, 40, 41, 60, 61])
         details = dice.gappy(name, email, signup, city, country, age, dice.messy(gender))
         customers.append((customer_id, *details))
@@ -142,7 +149,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     for review_id in dice.ids(500):
         keys = dice.key_of(product_ids[:12]), dice.key_of(customer_ids)
         text = dice.choice(["", " \n", "Great 👍", "GREAT 👍", 'Not "good",\nat all', "?!"])
-        reviews.append((review_id, *dice.gappy(*keys, dice.randrange(-1, 8), dice.time()[:10], text)))
+        rating, day = dice.randrange(-1, 8), dice.time()[:10]
+        reviews.append((review_id, *dice.gappy(*keys, rating, day, text)))
 
     sessions = []
     for session_id in dice.ids(600):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+from collections import namedtuple
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -64,17 +65,22 @@ def _tuples(rows: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return list(zip(*[[plain(value) for value in column.to_pylist()] for column in rows.columns]))
+    record = namedtuple("record", rows.column_names, rename=True)
+    return list(map(record, *[map(plain, column.to_pylist()) for column in rows.columns]))
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows as tuples, with times in UTC whatever the machine's time zone."""
+    """A frame's rows as named tuples, with times in UTC whatever the machine's time zone."""
     return _tuples(frame.toArrow())
 
 
+def _sql_table(name: str, data_dir: str) -> pa.Table:
+    return duckdb_over(data_dir).sql(crosscheck.statement(name)).to_arrow_table()
+
+
 def sql_rows(name: str, data_dir: str) -> list[tuple]:
-    """The rows of the DuckDB statement ``name``."""
-    return duckdb_over(data_dir).sql(crosscheck.statement(name)).fetchall()
+    """The rows of the DuckDB statement ``name``, as named tuples."""
+    return _tuples(_sql_table(name, data_dir))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -96,10 +102,10 @@ def assert_same_rows(got: Sequence[tuple] | DataFrame, wanted: Sequence[tuple] |
         assert len(left) == len(right) and all(map(_is_same, left, right)), f"{left} != {right}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of the DuckDB statement ``name``."""
-    got = result.toArrow()
-    wanted = duckdb_over(data_dir).sql(crosscheck.statement(name)).to_arrow_table()
+    got = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = _sql_table(name, data_dir)
     got_types, wanted_types = (
         [(field.name, str(field.type).split("[")[0]) for field in side.schema]
         for side in (got, wanted)

@@ -52,7 +52,8 @@ def test_customers_get_segment_median_age_and_placeholders(spark, tmp_path):
 def test_products_are_capped_and_stocked(spark, tmp_path):
     stock = [(1, 9), (1, 2), (2, None), (99, 20), (None, 50)]
     catalog = [(sku, "Kettle", "Home", 9.0, 4.0, units) for sku, units in stock]
-    master = clean_products(spark, write_shop(tmp_path, products=PRODUCTS, supplier_catalog=catalog))
+    data_dir = write_shop(tmp_path, products=PRODUCTS, supplier_catalog=catalog)
+    master = clean_products(spark, data_dir)
     assert_same_rows(
         master.select("product_id", "unit_price", "in_stock_units"),
         [(1, 10.0, 2), (2, 20.0, 14), (3, 30.0, 14), (4, 40.0, 14), (5, 70.0, 14), (6, None, 14)],

@@ -26,9 +26,9 @@ def shop_with_revenues(folder, revenues: dict[int, float]) -> str:
 def test_the_line_ignores_old_months_and_runs_into_the_new_year(spark, tmp_path):
     revenues = {month: 9_999.0 if month < 12 else 10.0 * month for month in range(36)}
     rows = rows_of(revenue_forecast(spark, shop_with_revenues(tmp_path, revenues)))
-    assert [row[1] for row in rows] == [label(month) for month in range(12, 38)]
-    assert [row[3] for row in rows] == pytest.approx([10 * month for month in range(12, 38)])
-    assert [row[0] for row in rows if row[4] is not None] == [24, 25, 26]
+    line = [(row.order_month, row.predicted_revenue) for row in rows]
+    assert line == [(label(month), pytest.approx(10 * month)) for month in range(12, 38)]
+    assert [row.month_index for row in rows if row.lower_bound is not None] == [24, 25, 26]
 
 
 def test_growth_and_seasons_are_told_apart_despite_gaps(spark, tmp_path):

@@ -32,24 +32,27 @@ def roc_auc(labels, scores) -> float:
 
 
 def shop_with_another_future(folder, start: datetime) -> str:
-    """The awkward shop with other buyers, quantities, ratings and visitors from ``start`` on."""
+    """The awkward shop with other buyers, quantities, ratings and visits from ``start`` on."""
     tables, day = awkward_tables(), str(start.date())
-    later = {order[0] for order in tables["shop_orders"] if (order[2] or "") >= day}
 
-    def changed(name, place, is_later, change):
-        return [
-            (*row[:place], change(row[place]), *row[place + 1 :]) if is_later(row) else row
-            for row in tables[name]
-        ]
+    def is_later(time: str | None) -> bool:
+        return time is not None and time >= day
 
-    changes = {
-        "order_items": changed("order_items", 3, lambda r: r[1] in later, lambda q: q and -q),
-        "reviews": changed("reviews", 3, lambda r: (r[4] or "") >= day, lambda _: 1),
-        "web_sessions": changed("web_sessions", 1, lambda r: (r[2] or "") >= day, lambda _: None),
-        "shop_orders": tables["shop_orders"]
-        + [(2**61 + c[0] % 2**60, c[0], f"{day} 08:00:00", "returned") for c in tables["shop_customers"]],
-    }
-    return write_shop(folder, **{**tables, **changes})
+    later_orders = {order for order, _, time, *_ in tables["shop_orders"] if is_later(time)}
+    tables["order_items"] = [
+        (line, order, product, -quantity if quantity and order in later_orders else quantity, *rest)
+        for line, order, product, quantity, *rest in tables["order_items"]
+    ]
+    tables["reviews"] = [
+        (*keys, 1 if is_later(written) else rating, written, text)
+        for *keys, rating, written, text in tables["reviews"]
+    ]
+    tables["web_sessions"] = [visit for visit in tables["web_sessions"] if not is_later(visit[2])]
+    tables["shop_orders"] += [
+        (2**61 + n, customer, f"{day} 08:00:00", "returned")
+        for n, (customer, *_) in enumerate(tables["shop_customers"])
+    ]
+    return write_shop(folder, **tables)
 
 
 @pytest.mark.parametrize(
@@ -62,7 +65,8 @@ def shop_with_another_future(folder, start: datetime) -> str:
     ],
 )
 def test_the_future_never_changes_a_prediction(spark, tmp_path, awkward_shop, job, start, outcome):
-    original, other = job(spark, awkward_shop), job(spark, shop_with_another_future(tmp_path, start))
+    original = job(spark, awkward_shop)
+    other = job(spark, shop_with_another_future(tmp_path, start))
     predictions = [column for column in original.columns if column != outcome]
     assert_same_rows(other.select(*predictions), original.select(*predictions))
     assert rows_of(original) and all(0 <= row[-1] <= 1 for row in rows_of(original))
@@ -73,7 +77,7 @@ def test_the_future_never_changes_a_prediction(spark, tmp_path, awkward_shop, jo
 def test_churn_is_predicted_at_least_as_well_as_by_recency(spark, tmp_path):
     data_dir = supplied_data("sf0.01")
     rows = rows_of(churn_prediction(spark, data_dir, str(tmp_path)))
-    days = {row[0]: [] for row in sql_rows("normalised_accounts", data_dir)}
+    days = {row.customer_id: [] for row in sql_rows("normalised_accounts", data_dir)}
     for _, customer, time in sql_rows("sold_orders", data_dir):
         if time and customer in days:
             days[customer].append((time - MID_YEAR).days)
@@ -95,7 +99,7 @@ def test_churn_is_predicted_at_least_as_well_as_by_recency(spark, tmp_path):
 
 def test_sentiment_on_the_supplied_reviews(spark):
     rows = rows_of(review_sentiment(spark, supplied_data("sf0.01")))
-    _, labels, chances = zip(*[row for row in rows if row[1] is not None])
+    _, labels, chances = zip(*[row for row in rows if row.is_positive is not None])
     assert roc_auc(labels, chances) >= 0.8
 
 
@@ -108,33 +112,31 @@ def test_sentiment_reads_negation_case_and_the_end_of_long_texts(spark, tmp_path
     scored = sorted(rows_of(review_sentiment(spark, write_shop(tmp_path, reviews=rows))))
 
     assert [row[:2] for row in scored] == [(n, None) for n in range(6)]
-    assert [row[2] > 0.5 for row in scored[:5]] == [True, False, True, True, False]
-    assert scored[2][2] == scored[3][2]
+    chances = [row.positive_probability for row in scored]
+    assert [chance > 0.5 for chance in chances[:5]] == [True, False, True, True, False]
+    assert chances[2] == chances[3]
 
 
 def test_returns_are_predicted_as_well_as_by_category(spark):
     data_dir = supplied_data("sf0.01")
-    sales = [row for row in sql_rows("build_sales_fact", data_dir) if row[4] and row[6]]
-    lines = pd.DataFrame(
-        [(row[0], row[4].date() < MID_YEAR.date(), str(row[5]), row[6] < 0) for row in sales],
-        columns=["id", "is_past", "category", "is_return"],
-    ).sort_values("id")
-    rates = lines[lines.is_past].groupby("category").is_return.mean()
-    held_out = lines[~lines.is_past]
+    sales = [sale for sale in sql_rows("sales", data_dir) if sale.order_date and sale.quantity]
+    lines = pd.DataFrame(sorted(sales)).astype({"category": str}).eval("is_return = quantity < 0")
+    rates = lines[lines.order_date < MID_YEAR].groupby("category").is_return.mean()
+    held_out = lines[lines.order_date >= MID_YEAR]
 
     ids, returned, chance = zip(*sorted(rows_of(return_risk_prediction(spark, data_dir))))
-    assert (list(ids), list(returned)) == (list(held_out.id), list(held_out.is_return))
+    assert (list(ids), list(returned)) == (list(held_out.order_item_id), list(held_out.is_return))
     assert roc_auc(returned, chance) >= roc_auc(returned, held_out.category.map(rates)) - 0.02
     assert np.mean(chance) == pytest.approx(np.mean(returned), rel=0.25)
 
 
 def test_learned_offers_are_new_varied_and_hit(spark, tmp_path):
     data_dir = supplied_data("sf0.01")
-    accounts = {row[0] for row in sql_rows("normalised_accounts", data_dir)}
+    accounts = {row.customer_id for row in sql_rows("normalised_accounts", data_dir)}
     past, future, offered = defaultdict(set), defaultdict(set), defaultdict(set)
-    for _, _, customer, product, time, _, quantity, *_ in sql_rows("build_sales_fact", data_dir):
-        if time and customer in accounts and (quantity or 0) > 0:
-            (past if time.date() < LAST_QUARTER.date() else future)[customer].add(product)
+    for _, customer, product, time, _ in sql_rows("purchases", data_dir):
+        if time and customer in accounts:
+            (past if time < LAST_QUARTER else future)[customer].add(product)
     offers = sorted(rows_of(learned_recommendations(spark, data_dir, str(tmp_path))))
     for customer, _, product, _ in offers:
         offered[customer].add(product)
@@ -155,6 +157,10 @@ def test_learned_offers_are_new_varied_and_hit(spark, tmp_path):
     assert_same_rows(reported, [("learned", hits), ("popularity", popular_hits)])
 
 
+def points_of(rows) -> np.ndarray:
+    return np.array([(row.z_recency, row.z_frequency, row.z_monetary) for row in rows])
+
+
 def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -162,7 +168,7 @@ def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def test_clusters_are_as_tight_as_plain_k_means(spark):
     rows = rows_of(customer_behaviour_clusters(spark, supplied_data("sf0.01")))
-    points, labels = np.array([row[1:4] for row in rows]), np.array([row[4] - 1 for row in rows])
+    points, labels = points_of(rows), np.array([row.cluster_id - 1 for row in rows])
     distances = squared_distances(points, labels)
     assert set(labels) == set(range(5))
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.98
@@ -181,14 +187,15 @@ def test_clusters_are_repeatable_and_standardised(spark, awkward_shop):
     with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
         assert sorted(rows_of(customer_behaviour_clusters(spark, awkward_shop))) == rows
 
-    buyers = sorted(row for row in sql_rows("rfm_scores_documented_scale", awkward_shop) if row[2])
+    scores = sorted(sql_rows("rfm_scores_documented_scale", awkward_shop))
+    buyers = [customer for customer in scores if customer.frequency]
     raw = np.array([(r, np.log(f), np.log1p(max(m, 0))) for _, r, f, m, *_ in buyers])
-    assert [row[0] for row in rows] == [row[0] for row in buyers]
-    assert np.allclose([row[1:4] for row in rows], (raw - raw.mean(axis=0)) / raw.std(axis=0))
+    assert [row.customer_id for row in rows] == [buyer.customer_id for buyer in buyers]
+    assert np.allclose(points_of(rows), (raw - raw.mean(axis=0)) / raw.std(axis=0))
 
 
-@pytest.mark.parametrize(("prices", "clusters"), [([5.0] * 3, 1), ([1.0, 1.01, 1.02, 1.03, 9e3], 5)])
-def test_few_distinct_buyers_get_a_cluster_each(spark, tmp_path, prices, clusters):
+@pytest.mark.parametrize("prices", [[5.0] * 3, [1.0, 1.01, 1.02, 1.03, 9e3], [*range(1, 7)]])
+def test_few_distinct_buyers_use_as_many_clusters_as_they_can(spark, tmp_path, prices):
     data_dir = write_shop(
         tmp_path,
         products=[(1,)],
@@ -197,7 +204,7 @@ def test_few_distinct_buyers_get_a_cluster_each(spark, tmp_path, prices, cluster
         order_items=[(n, n, 1, 1, price, 0.0) for n, price in enumerate(prices)],
     )
     found = {row.cluster_id for row in customer_behaviour_clusters(spark, data_dir).collect()}
-    assert found == set(range(1, clusters + 1))
+    assert found == set(range(1, min(len(set(prices)), 5) + 1))
 
 
 def test_matching_sees_through_typos_moves_and_other_dates(spark, tmp_path):

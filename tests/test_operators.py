@@ -51,7 +51,8 @@ def facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("fans_out", [False, True])
 def test_salted_join_equals_plain_join(spark, without_broadcasts, facts, how, fans_out):
-    lookup = table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (999, "e")], "key int, v string")
+    entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (999, "e")]
+    lookup = table(spark, entries, "key int, v string")
     salted = lookup_join(facts, lookup, "key", ["id"], how, fans_out=fans_out)
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
@@ -133,7 +134,8 @@ def test_running_sums_across_many_slices(spark):
         got = running_sums(frame, [F.desc("v"), "id"], sums)
     rows.sort(key=lambda row: (-row[1], row[0]))
     so_far = list(itertools.accumulate(value for _, value in rows))
-    assert_same_rows(got, [(*row, n + 1, so_far[n], 2000, so_far[-1]) for n, row in enumerate(rows)])
+    wanted = [(*row, n + 1, so_far[n], 2000, so_far[-1]) for n, row in enumerate(rows)]
+    assert_same_rows(got, wanted)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, without_broadcasts):
@@ -154,7 +156,8 @@ def test_within_one_edit_misses_nothing(spark):
     for length in (23, 24, 25, 70):
         base = "".join(dice.choices("aé😀", k=length))
         for at in range(0, length + 1, 1 + length // 30):
-            texts |= {base, base[:at] + dice.choice(["", "x", "é"]) + base[at + dice.randrange(2) :]}
+            edited = base[:at] + dice.choice(["", "x", "é"]) + base[at + dice.randrange(2) :]
+            texts |= {base, edited}
     frame = table(spark, [("here", text) for text in [*texts, None]], "city string, name string")
     elsewhere = frame.withColumn("city", F.lit("there"))
 
@@ -196,6 +199,7 @@ def test_grid_keeps_clashing_labels_apart(spark):
 
 
 def test_grid_refuses_too_many_columns(spark):
-    cells = table(spark, [("x", str(n), 1.0) for n in range(3)], "row string, label string, v double")
+    rows = [("x", str(n), 1.0) for n in range(3)]
+    cells = table(spark, rows, "row string, label string, v double")
     with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(ValueError, match="label"):
         Grid(cells, "row", "label")

@@ -61,7 +61,8 @@ def best(scores: np.ndarray, k: int) -> list[tuple]:
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_tiles_and_groups_set_aside_lose_no_pair(spark, quantities, min_shared):
     pairs = Cooccurrence(history_of(spark, quantities), tile=4).pairs(min_shared)
-    shared, cosine = np.triu((quantities.T > 0).astype(int) @ (quantities > 0), 1), cosines(quantities)
+    bought = (quantities > 0).astype(int)
+    shared, cosine = np.triu(bought.T @ bought, 1), cosines(quantities)
     wanted = [
         (int(a), int(b), int(shared[a, b]), float(cosine[a, b]))
         for a, b in np.argwhere(shared >= min_shared)
@@ -71,7 +72,8 @@ def test_tiles_and_groups_set_aside_lose_no_pair(spark, quantities, min_shared):
 
 def test_nearest_is_exact_without_pairing_the_widest_group(spark, without_broadcasts, quantities):
     nearest = Cooccurrence(history_of(spark, quantities), tile=8).cosines().nearest(4)
-    assert_same_rows(nearest.select("item", "rank", "other", "similarity"), best(cosines(quantities), 4))
+    wanted = best(cosines(quantities), 4)
+    assert_same_rows(nearest.select("item", "rank", "other", "similarity"), wanted)
 
 
 @pytest.mark.parametrize(("head", "tile"), [(3, 100), (12, 100), (3, 8), (12, 8)])
@@ -101,8 +103,8 @@ def test_first_unbought_skips_runs_of_purchases(spark):
 def test_approximate_neighbours_report_true_similarities(spark, quantities):
     found = Cooccurrence(history_of(spark, quantities)).approximate_nearest(3, leaders=4)
     true, rows = cosines(quantities).astype(float), rows_of(found)
-    assert {row[0] for row in rows} == set(np.flatnonzero(true.any(axis=1)))
-    assert [row[2] for row in rows] == pytest.approx([true[row[0], row[1]] for row in rows])
+    assert {row.item for row in rows} == set(np.flatnonzero(true.any(axis=1)))
+    assert all(row.similarity == pytest.approx(true[row.item, row.other]) for row in rows)
 
 
 def test_approximate_neighbours_hold_nearly_all_the_similarity(spark):
@@ -112,25 +114,22 @@ def test_approximate_neighbours_hold_nearly_all_the_similarity(spark):
         true.setdefault(product, {})[other] = cosine
     found = sorted(rows_of(similarity.approx_similar_products(spark, data_dir)))
 
-    assert [row[3] for row in found] == pytest.approx([true[row[0]][row[2]] for row in found])
-    assert found == sorted(found, key=lambda row: (row[0], -row[3], -row[2]))
+    assert all(value == pytest.approx(true[product][other]) for product, _, other, value in found)
+    places = [(row.product_id, -row.similarity, -row.similar_product_id) for row in found]
+    assert places == sorted(places)
     attainable = sum(sum(sorted(others.values())[-10:]) for others in true.values())
-    assert sum(row[3] for row in found) >= 0.98 * attainable
+    assert sum(row.similarity for row in found) >= 0.98 * attainable
 
 
 def test_chosen_customers_get_the_same_offers_as_among_all(spark, awkward_shop, tmp_path):
-    everyone = sql_rows("recommend_products", awkward_shop)
-    chosen = sorted({row[0] for row in everyone})[::9]
+    everyone = sorted(sql_rows("recommend_products", awkward_shop))
+    chosen = sorted({offer.customer_id for offer in everyone})[::9]
     offers = recommender.recommend_products(spark, awkward_shop, str(tmp_path), [*chosen, 12345678])
-    assert_same_rows(offers, [row for row in everyone if row[0] in chosen])
+    assert_same_rows(offers, [offer for offer in everyone if offer.customer_id in chosen])
 
-    history = sql_rows("purchase_history", awkward_shop)
-    wanted = [
-        (
-            customer,
-            ", ".join(map(str, sorted(row[1] for row in history if row[0] == customer)[:10])),
-            ", ".join(str(row[2]) for row in sorted(everyone) if row[0] == customer),
-        )
-        for customer in chosen
-    ]
+    def listed(rows, customer) -> str:
+        return ", ".join([str(row.product_id) for row in rows if row.customer_id == customer][:10])
+
+    history = sorted(sql_rows("purchase_history", awkward_shop))
+    wanted = [(one, listed(history, one), listed(everyone, one)) for one in chosen]
     assert_same_rows(Store(spark, str(tmp_path)).read("recommendation_lists"), wanted)

@@ -41,7 +41,8 @@ def test_the_period_decides_how_many_quarters_count(spark, data_dir, before, qua
 
 
 def test_a_shorter_top_list_is_the_start_of_the_longer(spark, awkward_shop):
-    ranked = sorted(sql_rows("top_customers_by_spend", awkward_shop), key=lambda r: (-r[5], r[0]))
+    ranked = sql_rows("top_customers_by_spend", awkward_shop)
+    ranked.sort(key=lambda row: (-row.lifetime_spend, row.customer_id))
     assert rows_of(standing.top_customers_by_spend(spark, awkward_shop, customers=5)) == ranked[:5]
 
 
@@ -54,6 +55,16 @@ def test_own_statements_get_parameters_and_the_shop_functions(spark, data_dir):
     assert rows_of(run_sql_statement(spark, data_dir, statement, {"since": "2023"})) == [(2, 2.01)]
 
 
+def test_statements_written_for_the_database_keep_their_table_names_and_dates(spark, data_dir):
+    statement = """
+        SELECT STRFTIME('%Y-%m', o.order_date), STRFTIME('%d at %H:%M:%S', o.order_date)
+        FROM orders o JOIN customers c ON o.customer_id = c.customer_id
+        WHERE o.order_id IN (0, 3)
+    """
+    got = run_sql_statement(spark, data_dir, statement)
+    assert_same_rows(got, [("2022-12", "31 at 23:59:59"), (None, None)])
+
+
 def test_the_command_line_knows_every_job():
     parser = cli.build_parser()
     for name, job in available_jobs().items():

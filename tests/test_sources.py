@@ -9,7 +9,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, write_shop
 from tillwise.sources import inbox, scratch
@@ -54,7 +53,8 @@ def test_every_short_field_is_split_as_the_csv_grammar_says(spark, tmp_path):
             return "malformed", *[None] * 5
         return "loaded", *[(f[1:-1].replace('""', '"') if '"' in f else f) or None for f in fields]
 
-    got = inbox.load_legacy_export_files(spark, delivery(tmp_path, "legacy", [LEGACY_HEADER, *lines]))
+    data_dir = delivery(tmp_path, "legacy", [LEGACY_HEADER, *lines])
+    got = inbox.load_legacy_export_files(spark, data_dir)
     wanted = [(n, "a.csv", *expected(line)) for n, line in enumerate(lines, start=2)]
     assert_same_rows(got, wanted)
 
@@ -64,10 +64,10 @@ def test_catalog_numbers_must_be_plain_and_fit(spark, tmp_path):
     bad = [f"{sku},a,b,1,1,1" for sku in ("9223372036854775808", "+1", "1.0", "\t1", " ", "١")]
     bad += [f"1,a,b,{price},1,1" for price in ("$12.50", ".5", "5.", "1e3", "NaN", "9" * 400)]
     bad += [f"1,a,b,1,1,{stock}" for stock in ("2147483648", "sold out", "-")]
-    data_dir, output = delivery(tmp_path, "catalog", [CATALOG_HEADER, *good, "", *bad]), tmp_path / "o"
-    inbox.load_catalog_files(spark, data_dir, str(output))
+    data_dir = delivery(tmp_path, "catalog", [CATALOG_HEADER, *good, "", *bad])
+    store = Store(spark, str(tmp_path / "out"))
+    inbox.load_catalog_files(spark, data_dir, store.root.path)
 
-    store = Store(spark, str(output))
     assert_same_rows(
         store.read("catalog_loaded_rows").select(*inbox.CATALOG_FEED.columns),
         [(-(2**63), " a ", None, 1.5, 2.0, 2**31 - 1), (None,) * 6],
@@ -79,7 +79,7 @@ def test_catalog_numbers_must_be_plain_and_fit(spark, tmp_path):
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace("t", spark.range(3), {"progress": 1})
-    failing = spark.range(8).withColumn("id", F.when(F.col("id") < 7, 0).otherwise(F.raise_error("x")))
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('the last task fails')) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.replace("t", failing, {"progress": 2})
     assert (store.read("t").count(), store.note("t")) == (3, {"progress": 1})

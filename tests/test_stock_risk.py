@@ -30,8 +30,13 @@ def lead_time_cdf(mean: float, std: float):
     return lambda units: float(np.interp(units, (np.arange(size) + 0.5) * step, chances, left=0))
 
 
+def demand_profiles(data_dir: str) -> dict[int, tuple[float, float]]:
+    rows = sql_rows("daily_demand_profile", data_dir)
+    return {row.product_id: (row.mean_daily_demand, row.std_daily_demand) for row in rows}
+
+
 def top_earners(data_dir: str, count: int) -> list[int]:
-    revenue = {row[0]: row[6] for row in sql_rows("product_scorecard", data_dir)}
+    revenue = {row.product_id: row.net_revenue for row in sql_rows("product_scorecard", data_dir)}
     return sorted(revenue, key=lambda product: (-revenue[product], product))[:count]
 
 
@@ -60,9 +65,9 @@ def test_constant_demand_and_unknown_stock(spark):
 
 def test_every_product_gets_the_risk_of_its_own_profile(spark, awkward_shop):
     risks = rows_of(risk.stockout_risk(spark, awkward_shop))
-    profiles = {row[0]: row[4:] for row in sql_rows("daily_demand_profile", awkward_shop)}
+    profiles = demand_profiles(awkward_shop)
     products = sql_rows("clean_products", awkward_shop)
-    wanted = [(*row[:2], row[6], *profiles[row[0]]) for row in products]
+    wanted = [(p.product_id, p.name, p.in_stock_units, *profiles[p.product_id]) for p in products]
     assert_same_rows([row[:5] for row in risks], wanted)
     for _, _, stock, mean, std, chance, *_ in risks:
         exceeded = 1 - lead_time_cdf(mean, std)(stock) if std else float(stock < 0)
@@ -70,12 +75,12 @@ def test_every_product_gets_the_risk_of_its_own_profile(spark, awkward_shop):
 
     leaders = top_earners(awkward_shop, 4)
     only = risk.stockout_risk(spark, awkward_shop, top_products=4)
-    assert_same_rows(only, [row for row in risks if row[0] in leaders])
+    assert_same_rows(only, [row for row in risks if row.product_id in leaders])
 
 
 def test_histograms_of_the_top_earners(spark, awkward_shop):
     bins = sorted(rows_of(risk.lead_time_demand_histogram(spark, awkward_shop)))
-    profiles = {row[0]: row[4:] for row in sql_rows("daily_demand_profile", awkward_shop)}
+    profiles = demand_profiles(awkward_shop)
     leaders = sorted(top_earners(awkward_shop, 3))
     assert [row[:2] for row in bins] == [(p, number) for p in leaders for number in range(1, 25)]
     for product, number, low, high, chance, point in bins:
@@ -84,4 +89,4 @@ def test_histograms_of_the_top_earners(spark, awkward_shop):
         assert (low, high) == pytest.approx((30 * mean + (2 * number - 22) * std, low + 2 * std))
         assert chance >= 0 and chance == pytest.approx(cdf(high) - cdf(low), abs=0.004)
         assert cdf(point) == pytest.approx(0.95, abs=0.002)
-    assert sum(row[4] for row in bins) == pytest.approx(3)
+    assert sum(row.probability for row in bins) == pytest.approx(3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.awkward import awkward_tables
@@ -89,6 +91,6 @@ def test_a_late_line_moves_only_its_own_alert(spark, tmp_path):
     add_file(data_dir, "order_items", [(3, 1, 1, 8), (4, 9, 2, 6)])
     alerts = order_lines.stream_stock_alerts(spark, data_dir, output_dir)
 
-    assert sorted((*row[:3], row[3].day) for row in rows_of(alerts)) == [(1, 5, 14, 1), (2, 5, 6, 9)]
+    assert_same_rows(alerts, [(1, 5, 14, date(2024, 3, 1)), (2, 5, 6, date(2024, 3, 9))])
     latest = Store(spark, output_dir).commit("stock_alerts").versions[-1]
     assert spark.read.parquet(f"{output_dir}/stock_alerts/{latest}").count() == 1

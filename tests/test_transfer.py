@@ -11,8 +11,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of, settings, table
 from tillwise.sources import transfer
-from tillwise.sources.database import TABLE_NAMES
-from tillwise.sources.schemas import SHOP_TABLES
+from tillwise.sources.schemas import DATABASE_NAMES, SHOP_TABLES
 from tillwise.sources.tables import SourceError, Sources
 
 LEGACY_HEADER = [" Customer Name", "EMAIL_ADDR ", " Signup_Dt", "Home City", "Marketing Segment"]
@@ -26,7 +25,7 @@ def raw_files(tmp_path) -> list[str]:
     tables = awkward_tables()
     with closing(sqlite3.connect(tmp_path / "shop.db")) as connection, connection:
         for source, (key, *others) in SHOP_TABLES.items():
-            name, marks = TABLE_NAMES.get(source, source), "?" + ", ?" * len(others)
+            name, marks = DATABASE_NAMES.get(source, source), "?" + ", ?" * len(others)
             columns = ", ".join([f"{key} INTEGER PRIMARY KEY", *others])
             connection.execute(f"CREATE TABLE {name} ({columns})")
             connection.executemany(f"INSERT INTO {name} VALUES ({marks})", tables[source])

@@ -57,6 +57,7 @@ def _add_command(commands: Any, job: Callable[..., DataFrame]) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on Spark.")
+    parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in [import_sources, *available_jobs().values()]:
         _add_command(commands, job)
@@ -69,7 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    result = job(build_session(settings=settings), **options)
     if parquet:
         result.write.parquet(parquet)
     elif csv:

@@ -1,6 +1,9 @@
 -- uses: load_catalog_files
 WITH opening AS (
-    SELECT sku, min(in_stock_units) AS units FROM supplier_catalog WHERE sku IS NOT NULL GROUP BY ALL
+    SELECT sku, min(in_stock_units) AS units
+    FROM supplier_catalog
+    WHERE sku IS NOT NULL
+    GROUP BY sku
 ),
 winners AS (
     SELECT sku, in_stock_units AS units, delivered_on, file_name

@@ -60,7 +60,7 @@ class LogisticModel:
 
     def influences(self, spark: SparkSession) -> DataFrame:
         """Each feature's weight, and its ``effect`` on the log-odds per standard deviation."""
-        rows = [(name, weight, weight * self.spreads[name]) for name, weight in self.weights.items()]
+        rows = [(name, value, value * self.spreads[name]) for name, value in self.weights.items()]
         rows.sort(key=lambda row: -abs(row[2]))
         return literal_rows(spark, rows, "feature: string, weight: double, effect: double")
 

@@ -44,7 +44,7 @@ def _with_return_rate(lines: DataFrame, table: DataFrame, key: str, prior: Colum
         for count in ("lines", "returns")
     )
     rate = (returned + PRIOR_LINES * prior) / (seen + PRIOR_LINES)
-    joined = lookup_join(lines, records, key, ["order_item_id"], "left", table)
+    joined = lookup_join(lines, records, key, ["order_item_id"], "left", census=table)
     return joined.select(*lines.columns, rate.alias(f"{key}_rate"))
 
 

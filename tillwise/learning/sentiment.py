@@ -43,7 +43,7 @@ def score_texts(training: DataFrame, reviews: DataFrame) -> DataFrame:
     if not 0 < positives < count:
         return reviews.withColumn("positive_probability", F.lit(base_rate(positives, count)))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
-    # Unstandardised, the penalty is hardest on rare terms, which would otherwise be learned by heart.
+    # Unstandardised, the penalty is hardest on rare terms, so they aren't learned by heart.
     regression = LogisticRegression(
         regParam=PENALTY / count, standardization=False, maxIter=30, tol=1e-4
     )
@@ -69,7 +69,8 @@ def review_sentiment(
         .withColumn("is_positive", F.when(rating != 3, rating > 3))
     )
     is_past = parse_date("review_date") < day_literal(day)
-    scored = score_texts(reviews.where(is_past & F.isnotnull("is_positive")), reviews.where(~is_past))
+    training = reviews.where(is_past & F.isnotnull("is_positive"))
+    scored = score_texts(training, reviews.where(~is_past))
     store = Store(spark, output_dir)
     stored = store.replace(
         "review_sentiment", scored.select("review_id", "is_positive", "positive_probability")

@@ -18,8 +18,6 @@ HOT_PARTITION_SHARE = 0.25
 MIN_HOT_SHARE = 0.001
 # Salts fall on partitions at random, so it takes many small pieces to load them evenly.
 SALTS_PER_PARTITION = 16
-# Hot keys are looked for among this share of the rows. They steer the plan, never the result.
-CENSUS_FRACTION = 0.05
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -44,7 +42,7 @@ def _hot_shares(frame: DataFrame, keys: tuple[str, ...], ways: int) -> dict[int,
     least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
     most = math.ceil(1 / least)
     sketch = F.call_function("approx_top_k", _key_hash(frame, keys), F.lit(most), F.lit(10 * most))
-    leaders, rows = frame.sample(CENSUS_FRACTION, seed=0).agg(sketch, F.count("*")).first()
+    leaders, rows = frame.agg(sketch, F.count("*")).first()
     return {item: count / rows for item, count in leaders if count >= least * rows}
 
 
@@ -60,6 +58,7 @@ def lookup_join(
     on: str | Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    *,
     census: DataFrame | None = None,
     fans_out: bool = False,
 ) -> DataFrame:

@@ -13,7 +13,8 @@ UNION ALL SELECT 'db_only_count', db_only_count FROM catalog_overlap_stats
 UNION ALL SELECT 'catalog_only_count', catalog_only_count FROM catalog_overlap_stats
 UNION ALL SELECT 'item_rows_before', count(*) FROM order_items
 UNION ALL
-SELECT 'duplicates_removed', count(*) FROM order_items ANTI JOIN distinct_lines USING (order_item_id)
+SELECT 'duplicates_removed', count(*)
+FROM order_items ANTI JOIN distinct_lines USING (order_item_id)
 UNION ALL
 SELECT 'unknown_product_items', count(*) FROM distinct_lines ANTI JOIN products USING (product_id)
 UNION ALL

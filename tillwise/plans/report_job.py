@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,10 @@ def run_business_reports(
     Returns each report's row count and control total, as read back from the stored rows.
     """
     Sources(spark, data_dir).register_views(SHOP_TABLES)
-    results = {report.__name__: report(spark, data_dir) for report in REPORTS}
     store = Store(spark, output_dir)
-    concurrently(spark, *[partial(store.replace, name, rows) for name, rows in results.items()])
+
+    def store_report(report: Callable[[SparkSession, str], DataFrame]) -> None:
+        store.replace(report.__name__, report(spark, data_dir))
+
+    concurrently(spark, *[partial(store_report, report) for report in REPORTS])
     return control_totals(store, {report.__name__: c for report, c in REPORTS.items()}, "report")

@@ -58,7 +58,8 @@ counts AS (
         (SELECT count(DISTINCT customer_id) FROM targets) AS test_customers,
         count(DISTINCT customer_id) AS hit_customers
     FROM unnest(['similarity', 'popularity']) AS methods (method_name)
-    LEFT JOIN (SELECT * FROM offers JOIN targets USING (customer_id, product_id)) USING (method_name)
+    LEFT JOIN (SELECT * FROM offers JOIN targets USING (customer_id, product_id))
+        USING (method_name)
     GROUP BY method_name
 )
 SELECT *, hit_customers / nullif(test_customers, 0) AS hit_rate FROM counts

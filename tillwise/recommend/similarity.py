@@ -74,7 +74,8 @@ def basket_contents(shop: Shop) -> DataFrame:
     wanted = items.where(F.col("quantity") > 0).select("order_id", "product_id").distinct()
     known = lookup_join(wanted, shop.product_ids, "product_id", ["order_id"], census=items)
     sold = shop.sold_orders.select("order_id")
-    return materialize(lookup_join(known, sold, "order_id", ["product_id"], census=items), "baskets")
+    baskets = lookup_join(known, sold, "order_id", ["product_id"], census=items)
+    return materialize(baskets, "baskets")
 
 
 def basket_rules(baskets: DataFrame, min_orders: int) -> DataFrame:

@@ -4,34 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from importlib import resources
-from weakref import WeakSet
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.cleaning.orders import SOLD_STATUSES, is_sold
-from tillwise.functions.dates import TIME_SHAPE
-from tillwise.functions.money import EXACT_SQL, LINE_AMOUNT_SQL
+from tillwise.cleaning.orders import is_sold
 from tillwise.operators.joins import lookup_join
-from tillwise.sources.schemas import SHOP_TABLES
+from tillwise.reports.sql_functions import register_functions
+from tillwise.sources.schemas import DATABASE_NAMES, SHOP_TABLES
 from tillwise.sources.tables import Sources
 
-# Signature -> body. Spark inlines the bodies, so the functions cost nothing at run time.
-SQL_FUNCTIONS = {
-    "exact(number DOUBLE)": EXACT_SQL.format(number="number"),
-    "line_revenue(quantity INT, price DOUBLE, discount DOUBLE)": (
-        LINE_AMOUNT_SQL.format(price="price", discount="discount")
-    ),
-    "is_sold(status STRING)": f"status IN {SOLD_STATUSES}",
-    "is_valid_time(text STRING)": (
-        f"text RLIKE r'{TIME_SHAPE}' AND try_cast(text AS TIMESTAMP_NTZ) IS NOT NULL"
-    ),
-    "to_hundredths(amount DECIMAL(38, 12))": "cast(round(amount, 2) AS DOUBLE)",
-    "percent_of(part DECIMAL(19, 0), whole DECIMAL(19, 0))": (
-        "cast(round(try_divide(100 * part, whole), 2) AS DOUBLE)"
-    ),
-}
-
-_sessions_with_functions: WeakSet[SparkSession] = WeakSet()
+_SOURCE_NAMES = {table: source for source, table in DATABASE_NAMES.items()}
+# Views belong to the session, so one statement's must stay in place until it has been resolved.
+_views_lock = Lock()
 
 
 def _category_lines(sources: Sources) -> DataFrame:
@@ -53,6 +38,12 @@ JOINED_VIEWS = {
 }
 
 
+def _view(sources: Sources, name: str) -> DataFrame:
+    if name in JOINED_VIEWS:
+        return JOINED_VIEWS[name](sources)
+    return sources[_SOURCE_NAMES.get(name, name)]
+
+
 def statement_text(name: str) -> str:
     """The SQL text of one of the statements that ship with the library."""
     return resources.files(__package__).joinpath(f"statements/{name}.sql").read_text("utf-8")
@@ -63,23 +54,22 @@ def run_sql_statement(
     data_dir: str,
     statement: str | None = None,
     parameters: Mapping[str, object] | None = None,
-    tables: Iterable[str] = SHOP_TABLES,
+    tables: Iterable[str] = (*SHOP_TABLES, *_SOURCE_NAMES),
 ) -> DataFrame:
     """Run an analyst's Spark SQL statement over the raw ``tables`` of ``data_dir``.
 
-    The statement may call :data:`SQL_FUNCTIONS` and use ``:name`` markers, which are bound from
+    The tables also go by their names in the shop's database. The statement may call the functions
+    of :mod:`tillwise.reports.sql_functions` and use ``:name`` markers, which are bound from
     ``parameters``. ``tables`` may also name the views ``category_lines`` (the lines of known
     products, with their category), ``sold_lines`` (the lines of sold orders) and
     ``sold_category_lines`` (both). Without a statement, an example is run: the orders and their
     value per payment method and status.
     """
     sources = Sources(spark, data_dir)
-    for name in tables:
-        view = JOINED_VIEWS[name](sources) if name in JOINED_VIEWS else sources[name]
-        view.createOrReplaceTempView(name)
-    if spark not in _sessions_with_functions:
-        for signature, body in SQL_FUNCTIONS.items():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-        _sessions_with_functions.add(spark)
+    views = {name: _view(sources, name) for name in tables}
     text = statement or statement_text("order_outcomes_by_payment")
-    return spark.sql(text, args=dict(parameters or {}))
+    with _views_lock:
+        register_functions(spark)
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
+        return spark.sql(text, args=dict(parameters or {}))

@@ -11,16 +11,36 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; they only make the jobs faster. The first group
+# must be known when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, even small tables should be spread over all cores.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session hasn't chosen itself, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def build_session(
@@ -30,7 +50,12 @@ def build_session(
     builder = SparkSession.builder.appName("tillwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, RECOMMENDED_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        cores = str(spark.sparkContext.defaultParallelism)
+        apply_defaults(spark, {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores})
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import shuffle_width
-from tillwise.sources.schemas import SHOP_TABLES, arrow_schema, ddl
+from tillwise.sources.schemas import DATABASE_NAMES, SHOP_TABLES, arrow_schema, ddl
 from tillwise.sources.tables import SourceError
 
-# The sources whose table has another name in the database.
-TABLE_NAMES = {"shop_customers": "customers", "shop_orders": "orders"}
-
 
 def read_database_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """The shop table ``name`` under its declared schema.
@@ -25,7 +22,7 @@ def read_database_table(spark: SparkSession, database: str, name: str) -> DataFr
     ``database`` is a JDBC URL, or the path of a SQLite file that every executor has mounted.
     """
     read = _read_jdbc if database.startswith("jdbc:") else _read_sqlite
-    return read(spark, database, TABLE_NAMES.get(name, name), SHOP_TABLES[name])
+    return read(spark, database, DATABASE_NAMES.get(name, name), SHOP_TABLES[name])
 
 
 def _read_jdbc(

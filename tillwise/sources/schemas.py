@@ -58,6 +58,9 @@ SHOP_TABLES = {
     },
 }
 
+# The shop tables that have another name in the shop's database.
+DATABASE_NAMES = {"shop_customers": "customers", "shop_orders": "orders"}
+
 EXPORTS = {
     "legacy_customers": {
         "row_id": "bigint",

@@ -131,8 +131,9 @@ def stream_customer_totals(
         .agg(total("net_revenue").alias("net_revenue"))
     )
     keys = ["customer_id", "order_id"]
-    totals = keep_summarised(orders, store, "order_totals", keys, "customer_totals", customer_totals)
-    return as_doubles(totals)
+    return as_doubles(
+        keep_summarised(orders, store, "order_totals", keys, "customer_totals", customer_totals)
+    )
 
 
 def stream_stock_alerts(

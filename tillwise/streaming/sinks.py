@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.operators.joins import lookup_join
+from tillwise.session import apply_defaults
 from tillwise.sources.store import Store
 
 # Input per micro-batch: enough to keep a large cluster busy, and no more than a stop should lose.
@@ -21,21 +23,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
 
 
 def _start(writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
     """Start a stream that ends when it has caught up, with its checkpoint beside its output."""
-    conf = store.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STATE_SETTINGS[key])
-    try:
-        # A stream copies the session's settings as it starts.
-        checkpoint = f"{store.root.path}/_checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    writer = writer.option("checkpointLocation", f"{store.root.path}/_checkpoints/{name}")
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    with _settings_lock:
+        borrowed = apply_defaults(store.spark, STATE_SETTINGS)
+        try:
+            return writer.trigger(availableNow=True).start()
+        finally:
+            for key in borrowed:
+                store.spark.conf.unset(key)
 
 
 def start_appending(rows: DataFrame, store: Store, name: str) -> StreamingQuery:

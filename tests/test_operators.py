@@ -121,7 +121,9 @@ def test_exact_quantiles_of_several_columns_at_once(spark):
     }
 
 
-@pytest.mark.parametrize(("values", "median"), [([1, 2], 1), ([-1, -2], -1), ([None], None)])
+@pytest.mark.parametrize(
+    ("values", "median"), [([1, 2], 1), ([-1, -2], -1), ([-(2**31), 2**31 - 1], 0), ([None], None)]
+)
 def test_whole_median_truncates_toward_zero(spark, values, median):
     assert whole_median(table(spark, [(value,) for value in values], "v int"), "v") == median
 

@@ -79,3 +79,8 @@ def test_the_command_line_passes_options_and_writes_results(spark, data_dir, tmp
     assert_same_rows(written, [("2023-03", 1.01, None, None, 1.01)])
     cli.main(arguments)
     assert "2023-03" in capsys.readouterr().out
+
+
+def test_the_command_line_names_a_missing_source(spark, tmp_path):
+    with pytest.raises(SystemExit, match="source reviews is missing"):
+        cli.main(["clean_reviews", str(tmp_path)])

@@ -104,10 +104,14 @@ class Shop:
     def purchases(self) -> DataFrame:
         return self.purchases_of(distinct_lines(self.raw["order_items"]))
 
-    def sales_of(self, lines: DataFrame) -> DataFrame:
-        """The sales among distinct order lines, a table or a stream, with exact amounts."""
+    def sales_of(self, lines: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """The sales among distinct order lines, a table or a stream, with exact amounts.
+
+        Hot keys are looked for in ``census``, the raw lines behind them; by default, in all.
+        """
+        census = self.raw["order_items"] if census is None else census
         revenue, cogs = line_revenue(), undiscounted("cost")
-        return capped_lines(self._sold(lines), self.price_list, self.raw["order_items"]).select(
+        return capped_lines(self._sold(lines, census), self.price_list, census).select(
             "order_item_id",
             "order_id",
             "customer_id",
@@ -124,13 +128,13 @@ class Shop:
 
     def purchases_of(self, lines: DataFrame) -> DataFrame:
         """The purchases among distinct order lines; without prices, they need no fence."""
-        bought, raw = self._sold(lines.where(F.col("quantity") > 0)), self.raw["order_items"]
-        known = lookup_join(bought, self.product_ids, "product_id", LINE_IDENTITY, census=raw)
+        census = self.raw["order_items"]
+        bought = self._sold(lines.where(F.col("quantity") > 0), census)
+        known = lookup_join(bought, self.product_ids, "product_id", LINE_IDENTITY, census=census)
         return known.select("order_id", "customer_id", "product_id", "order_date", "quantity")
 
-    def _sold(self, lines: DataFrame) -> DataFrame:
-        raw = self.raw["order_items"]
-        return lookup_join(lines, self.sold_orders, "order_id", LINE_IDENTITY, census=raw)
+    def _sold(self, lines: DataFrame, census: DataFrame) -> DataFrame:
+        return lookup_join(lines, self.sold_orders, "order_id", LINE_IDENTITY, census=census)
 
 
 def _stored(table: str, *columns: str) -> cached_property:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.jobs import available_jobs
 from tillwise.session import build_session
+from tillwise.sources.tables import SourceError
 from tillwise.sources.transfer import export_csv, import_sources
 
 
@@ -71,7 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwise").setLevel(logging.INFO)
 
     settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
-    result = job(build_session(settings=settings), **options)
+    try:
+        result = job(build_session(settings=settings), **options)
+    except SourceError as error:
+        raise SystemExit(f"tillwise: {error}") from error
     if parquet:
         result.write.parquet(parquet)
     elif csv:

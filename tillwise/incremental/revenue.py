@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.cleaning.orders import distinct_lines
 from tillwise.cleaning.shop import Shop, dated
 from tillwise.functions.dates import month_label, utc_month
 from tillwise.functions.money import as_doubles, total
@@ -74,6 +75,8 @@ def incremental_monthly_revenue(
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     table = MonthlyRevenueTable(store)
+    lines = table.unapplied(shop.raw["order_items"])
+    sales = shop.sales_of(distinct_lines(lines), census=lines)
     for _, last in id_ranges(table.unapplied(shop.orders), "order_id", batches):
-        table.apply(shop.sales, last)
-    return as_doubles(store.read_or_create(TABLE, monthly_cells(shop.sales).schema))
+        table.apply(sales, last)
+    return as_doubles(store.read_or_create(TABLE, monthly_cells(sales).schema))

@@ -55,7 +55,7 @@ class _Search:
         """A number that never falls as the value rises; null outside the search."""
         value = F.col(self.column)
         if self.within is None:
-            scaled = F.signum(value) * F.log1p(F.abs(value))
+            scaled = F.signum(value) * F.log1p(F.abs(value.cast("double")))
             return F.floor(scaled * CELLS)
         low, high = self.within.low, self.within.high
         offset = value - F.lit(Decimal(low))

@@ -49,7 +49,7 @@ def price_corrections(shop: Shop) -> DataFrame:
     proposals, items = outliers.select("product_id", "supplier_price"), shop.raw["order_items"]
     lines = lookup_join(items, proposals, "product_id", ["order_item_id"], "left_semi")
     lines = materialize(lines, "lines")
-    sales = shop.sales_of(distinct_lines(lines))
+    sales = shop.sales_of(distinct_lines(lines), census=lines)
     revenues = (
         lookup_join(sales, proposals, "product_id", ["order_item_id"], census=lines)
         .withColumn("corrected_price", capped("unit_price", F.col("supplier_price")))

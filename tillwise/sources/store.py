@@ -10,6 +10,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from tillwise.sources.files import Location
 from tillwise.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 # An upserted table is rewritten as one folder when it is spread over this many.
 COMPACT_AT = 16
@@ -114,6 +117,7 @@ class Store:
         rows.write.parquet(folder.path)
         commit = Commit([*base, version], rows.schema.jsonValue(), list(keys), note or self.stamp)
         (folder / COMMIT_FILE).publish_text(json.dumps(asdict(commit)))
+        log.info("stored %s", folder.path)
         return commit
 
     def _part(self, name: str, commit: Commit, version: str) -> DataFrame:
@@ -121,14 +125,25 @@ class Store:
         return reader.parquet(f"{self.root.path}/{name}/{version}")
 
     def _rows(self, name: str, commit: Commit) -> DataFrame:
-        parts = [self._part(name, commit, version) for version in commit.versions]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = [part.withColumn("_version", F.lit(n)) for n, part in enumerate(parts)]
-        newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc("_version"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_version", "_age")
-        )
+        base, *changes = [self._part(name, commit, version) for version in commit.versions]
+        if not changes:
+            return base
+        # Only the changes are shuffled. While they are few, Spark just filters the base by them.
+        changed = reduce(DataFrame.union, [change.select(*commit.keys) for change in changes])
+        is_changed = [base[key].eqNullSafe(changed[key]) for key in commit.keys]
+        kept = base.join(changed, is_changed, "left_anti")
+        return kept.unionByName(_latest(changes, commit.keys))
+
+
+def _latest(changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the last of the frames that has one."""
+    if len(changes) == 1:
+        return changes[0]
+    numbered = [change.withColumn("_version", F.lit(n)) for n, change in enumerate(changes)]
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(F.col("_age") == 1)
+        .drop("_version", "_age")
+    )

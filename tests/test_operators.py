@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings, table
+from tillwise.operators.as_of import as_of_join
 from tillwise.operators.components import connected_components
 from tillwise.operators.fuzzy import within_one_edit
-from tillwise.operators.joins import as_of_join, lookup_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.quantiles import exact_quantiles, whole_median
 from tillwise.operators.ranking import running_sums
 from tillwise.operators.regression import fit_lines, fit_sparse_lines
@@ -73,13 +74,16 @@ def test_lookup_is_broadcast_only_within_the_size_limit(spark, facts, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-def test_as_of_join_finds_the_latest_event(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1], ids=["small", "large"])
+def test_as_of_join_finds_the_latest_event(spark, broadcast_limit):
     dice = random.Random(1)
     moments = [None, *[day * 86_400 + s for day in (-1, 0, 1, 40, 900) for s in (0, 1, 86_399)]]
     probes, events = (
         [(n, dice.choice([1, 1, 2, 3, 4, 5, None]), dice.choice(moments)) for n in range(count)]
         for count in (300, 40)
     )
+    for rows in (probes, events):  # Keys too rare to be hot.
+        rows += [(1000 + n, 10 + n % 30, dice.choice(moments)) for n in range(150)]
 
     def timed(rows, name):
         frame = table(spark, rows, f"{name} bigint, key bigint, time bigint")
@@ -89,7 +93,8 @@ def test_as_of_join_finds_the_latest_event(spark):
         comparable = [(t, n) for n, k, t in events if k == key and None not in (key, time, t)]
         return max((event for event in comparable if event[0] <= time), default=(None, None))[1]
 
-    joined = as_of_join(timed(probes, "probe"), timed(events, "id"), "key", "time", ["probe"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = as_of_join(timed(probes, "probe"), timed(events, "id"), "key", "time", ["probe"])
     wanted = [(n, latest(key, time)) for n, key, time in probes]
     assert_same_rows(joined.select("probe", "event.id"), wanted)
 

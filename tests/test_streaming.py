@@ -94,3 +94,12 @@ def test_a_late_line_moves_only_its_own_alert(spark, tmp_path):
     assert_same_rows(alerts, [(1, 5, 14, date(2024, 3, 1)), (2, 5, 6, date(2024, 3, 9))])
     latest = Store(spark, output_dir).commit("stock_alerts").versions[-1]
     assert spark.read.parquet(f"{output_dir}/stock_alerts/{latest}").count() == 1
+
+
+def test_a_robot_day_is_matched_like_any_other(spark, without_broadcasts, tmp_path):
+    times = [f"2024-05-05 10:{n * n % 60:02d}:00" for n in range(300)]
+    visits = TABLES["web_sessions"] + [(10**6 + n, 5, time) for n, time in enumerate(times)]
+    orders = TABLES["shop_orders"] + [(10**6 + n, 5, times[n], "returned") for n in (2, 4, 8)]
+    data_dir = write_shop(tmp_path, web_sessions=visits, shop_orders=orders)
+    result = sessions.stream_session_conversion(spark, data_dir)
+    assert_matches_sql(result, "stream_session_conversion", data_dir)

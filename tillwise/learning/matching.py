@@ -43,15 +43,19 @@ MAX_EDITS = 4
 HELD_OUT_ABOVE = 2**62
 
 
-def _with_clues(people: DataFrame) -> DataFrame:
-    """A row per person and complete clue."""
+def _clues(people: DataFrame, key: str) -> DataFrame:
+    """A row of (``key``, clue) per person and complete clue."""
     words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}']++"), 0)
     clues = [
         F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
         for number, fields in enumerate(CLUES)
     ]
-    return people.withColumns({"given_name": F.get(words, 0), "surname": F.get(words, 1)}).select(
-        *people.columns, F.explode(F.array_compact(F.array(*clues))).alias("clue")
+    return (
+        people.withColumns({"given_name": F.get(words, 0), "surname": F.get(words, 1)})
+        .select(key, *[clue.alias(f"clue_{number}") for number, clue in enumerate(clues)])
+        .unpivot(key, None, "kind", "clue")
+        .select(key, "clue")
+        .where(F.isnotnull("clue"))
     )
 
 
@@ -60,17 +64,21 @@ def candidate_pairs(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Each row is also tried under the account names that are one edit away from its own.
     """
-    respellings = within_one_edit(rows, accounts, "name").where(F.col("edits") > 0)
-    respelt = lookup_join(rows, materialize(respellings, "names"), "name", ["row_id"])
-    variants = rows.union(respelt.withColumn("name", F.col("near_text")).select(*rows.columns))
+
+    def row_clues() -> DataFrame:
+        respellings = within_one_edit(rows, accounts, "name").where(F.col("edits") > 0)
+        respelt = lookup_join(rows, materialize(respellings, "names"), "name", ["row_id"])
+        variants = rows.union(respelt.withColumn("name", F.col("near_text")).select(*rows.columns))
+        return materialize(_clues(variants, "row_id"), "clues")
+
     telling = (
-        _with_clues(accounts)
+        _clues(accounts, "customer_id")
         .groupBy("clue")
         .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("accounts"))
         .where(F.col("accounts") == 1)
     )
-    found = lookup_join(_with_clues(variants), telling, "clue", ["row_id"])
-    return found.select("row_id", "customer_id").distinct()
+    asked, known = concurrently(rows.sparkSession, row_clues, lambda: materialize(telling, "clues"))
+    return lookup_join(asked, known, "clue", ["row_id"]).select("row_id", "customer_id").distinct()
 
 
 def _comparisons() -> dict[str, Column]:

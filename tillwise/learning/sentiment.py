@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillwise.cleaning.reviews import repaired_rating
 from tillwise.functions.dates import day_literal, parse_date
 from tillwise.functions.text import strip
 from tillwise.learning.logistic import base_rate, prediction_quality
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
@@ -27,29 +27,28 @@ PENALTY = 4.0
 _TOKEN = r"[\p{L}\p{M}\p{N}']++|\p{So}"
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add the whole text's words and word pairs; the pairs tell "not bad" from "bad"."""
-    words = F.col("words")
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda first, second: F.concat_ws(" ", first, second))
-    return reviews.withColumn(
-        "words", F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
-    ).withColumn("terms", F.concat(words, pairs))
+def _with_features(reviews: DataFrame) -> DataFrame:
+    """Add the whole text's hashed words and word pairs; the pairs tell "not bad" from "bad"."""
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(_TOKEN), 0)
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    paired = pairing.transform(reviews.withColumn("words", words))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
+    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
 def score_texts(training: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``positive_probability`` to ``reviews``, as learned from the labelled ``training``."""
-    count, positives = training.agg(F.count("*"), F.count_if("is_positive")).first()
+    # MLlib reads its input twice, and splitting the texts is the dearest step.
+    label = F.col("is_positive").cast("double").alias("label")
+    examples = materialize(_with_features(training).select("features", label), "examples")
+    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < positives < count:
         return reviews.withColumn("positive_probability", F.lit(base_rate(positives, count)))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=BUCKETS, binary=True)
     # Unstandardised, the penalty is hardest on rare terms, so they aren't learned by heart.
-    regression = LogisticRegression(
+    learner = LogisticRegression(
         regParam=PENALTY / count, standardization=False, maxIter=30, tol=1e-4
     )
-    learner = Pipeline(stages=[hashing, regression])
-    examples = _with_terms(training).withColumn("label", F.col("is_positive").cast("double"))
-    scored = learner.fit(examples).transform(_with_terms(reviews))
+    scored = learner.fit(examples).transform(_with_features(reviews))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*reviews.columns, probability.alias("positive_probability"))
 

@@ -47,12 +47,11 @@ def within_one_edit(
     offered = targets.select(*block, F.col(text).alias("near_text")).dropna().distinct()
     own_length = F.length(text).cast("bigint")
     near_lengths = F.explode(F.sequence(own_length - 1, own_length + 1))
+    filed = _filed(offered, "near_text", block, F.length("near_text").cast("bigint"))
+    # Spark's size estimate misses that a text becomes many rows, and would have a side broadcast.
     return (
         _filed(wanted, text, block, near_lengths)
-        .join(
-            _filed(offered, "near_text", block, F.length("near_text").cast("bigint")),
-            ["_key", *block],
-        )
+        .join(filed.hint("merge"), ["_key", *block])
         .select(*block, text, "near_text", F.levenshtein(text, "near_text", 1).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()

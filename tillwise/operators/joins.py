@@ -6,12 +6,9 @@ import math
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import epoch_day
-from tillwise.sources.scratch import materialize
-
 # A key is hot if it alone fills this much of an average partition...
 HOT_PARTITION_SHARE = 0.25
 # ...and holds this share of all rows. Adaptive execution evens out what rarer keys leave.
@@ -52,6 +49,12 @@ def is_skewed(frame: DataFrame, *keys: str) -> bool:
     return not fits_broadcast(frame) and bool(_hot_shares(frame, keys, ways))
 
 
+def has_hot_key(frame: DataFrame, *keys: str) -> Column:
+    """Whether a row, of this frame or another, has one of the keys that skew this frame."""
+    ways = shuffle_width(frame.sparkSession)
+    return _key_hash(frame, keys).isin(*_hot_shares(frame, keys, ways))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -94,45 +97,3 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread(salted, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def as_of_join(
-    probes: DataFrame, events: DataFrame, key: str, time: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add to each probe, as the struct ``event``, its key's latest event at or before it.
-
-    Both frames have the columns ``key`` and ``time``; a null in either matches nothing. Of
-    events at the same time, the greatest by their other columns wins.
-
-    Probes are never paired with events. Both are reduced to one timeline of distinct instants
-    per key, which is swept a day at a time, and the last event of the earlier days is carried
-    in. However busy a key is, a window holds at most a day's seconds or the calendar's days.
-    """
-    details = [column for column in events.columns if column not in (key, time)]
-    happenings = events.select(key, time, F.struct(time, *details).alias("event"))
-    instants = materialize(
-        probes.select(key, time, F.lit(True).alias("is_asked"))
-        .unionByName(happenings, allowMissingColumns=True)
-        .groupBy(key, time)
-        .agg(F.max("event").alias("event"), F.bool_or("is_asked").alias("is_asked")),
-        "timeline",
-    )
-    timeline = instants.dropna(subset=[key, time]).withColumn("day", epoch_day(time))
-
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(key, "day")
-        .agg(F.max("event").alias("event"), F.bool_or("is_asked").alias("is_needed"))
-        .withColumn("event", F.max("event").over(earlier_days))
-        .where(F.col("is_needed") & F.isnotnull("event"))
-        .drop("is_needed")
-    )
-    # The carried event has no time, and nulls sort first.
-    so_far = Window.partitionBy(key, "day").orderBy(time)
-    answers = (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("event", F.max("event").over(so_far))
-        .where(F.col("is_asked") & F.isnotnull("event"))
-        .select(key, time, "event")
-    )
-    return lookup_join(probes, answers, [key, time], spread_by, "left")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillwise.cleaning.orders import is_sold
 from tillwise.functions.dates import epoch_day, parse_time, utc_hour
 from tillwise.functions.money import exact, ratio
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import has_hot_key, is_skewed, lookup_join
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 from tillwise.streaming.sinks import BATCH_BYTES, finish, keep_current, start_batches
 
-CUSTOMER_DAY = ["day", "customer_id"]
+CUSTOMER_DAY = ["customer_id", "day"]
+EVENT_IDS = ["session_id", "order_id"]
 
 
 def hourly_traffic(sessions: DataFrame) -> DataFrame:
@@ -46,33 +47,48 @@ def customer_events(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def converted_sessions(events: DataFrame) -> DataFrame:
-    """The sessions that their customer followed with an order on the same day.
-
-    A customer's day is reduced to its distinct seconds and swept backwards, keeping a count of
-    the orders passed and the earliest of them. Sessions are never paired with orders, which a
-    robot account would make quadratic, and no window holds more rows than a day has seconds.
-    """
+def _with_outlook(moments: DataFrame) -> DataFrame:
+    """Add the ``order_count`` from each moment to the end of its day, and the ``first`` of them."""
     rest_of_day = Window.partitionBy(*CUSTOMER_DAY).orderBy(F.desc("time"))
     order = F.when(F.col("orders") > 0, F.struct("time", "order_id"))
-    outlooks = (
-        events.groupBy(*CUSTOMER_DAY, "time")
-        .agg(
-            F.count("session_id").alias("sessions"),
-            F.count("order_id").alias("orders"),
-            F.min("order_id").alias("order_id"),
-        )
-        .select(
-            "customer_id",
-            "time",
-            "sessions",
-            F.sum("orders").over(rest_of_day).alias("order_count"),
-            F.min(order).over(rest_of_day).alias("first"),
-        )
-        .where((F.col("sessions") > 0) & (F.col("order_count") > 0))
+    return moments.withColumns(
+        {"order_count": F.sum("orders").over(rest_of_day), "first": F.min(order).over(rest_of_day)}
+    ).where(F.col("order_count") > 0)
+
+
+def _followed_sessions(events: DataFrame) -> DataFrame:
+    moments = events.withColumn("orders", F.isnotnull("order_id").cast("int"))
+    return _with_outlook(moments).where(F.isnotnull("session_id")).drop("orders")
+
+
+def _followed_sessions_of_busy_days(events: DataFrame) -> DataFrame:
+    """The same by way of each day's distinct seconds, so that no window holds more than those."""
+    seconds = events.groupBy(*CUSTOMER_DAY, "time").agg(
+        F.count("order_id").alias("orders"), F.min("order_id").alias("order_id")
     )
+    outlooks = _with_outlook(seconds).select("customer_id", "time", "order_count", "first")
     sessions = events.where(F.isnotnull("session_id"))
-    return lookup_join(sessions, outlooks, ["customer_id", "time"], ["session_id"]).select(
+    return lookup_join(sessions, outlooks, ["customer_id", "time"], ["session_id"])
+
+
+def converted_sessions(events: DataFrame, customer_days: DataFrame) -> DataFrame:
+    """The sessions of some ``customer_days`` that their customer followed with an order that day.
+
+    Each day is swept backwards, keeping a count of the orders passed and the earliest of them.
+    Sessions are never paired with orders, which a robot account would make quadratic.
+    """
+
+    def of_those_days(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, customer_days, CUSTOMER_DAY, EVENT_IDS, "left_semi")
+
+    if is_skewed(events, *CUSTOMER_DAY):
+        is_busy = has_hot_key(events, *CUSTOMER_DAY)
+        followed = _followed_sessions(of_those_days(events.where(~is_busy))).unionByName(
+            _followed_sessions_of_busy_days(of_those_days(events.where(is_busy)))
+        )
+    else:
+        followed = _followed_sessions(of_those_days(events))
+    return followed.select(
         "session_id",
         "customer_id",
         "device",
@@ -111,14 +127,12 @@ def stream_session_conversion(
     )
 
     def update_matches(batch: DataFrame) -> None:
-        keys = [*CUSTOMER_DAY, "session_id", "order_id"]
-        arrived = store.upsert("customer_events", batch, keys)
+        arrived = store.upsert("customer_events", batch, [*CUSTOMER_DAY, *EVENT_IDS])
         touched = arrived.select(*CUSTOMER_DAY).distinct()
         # The bound lets Parquet statistics skip the log's older files.
         earliest = F.lit(arrived.agg(F.min("day")).first()[0])
         recent = store.read("customer_events").where(F.col("day") >= earliest)
-        matches = converted_sessions(recent.join(touched, CUSTOMER_DAY, "left_semi"))
-        store.upsert("session_conversions", matches, ["session_id"])
+        store.upsert("session_conversions", converted_sessions(recent, touched), ["session_id"])
 
     finish(start_batches(events, store, "session_conversions", update_matches))
     if not store.exists("session_conversions"):

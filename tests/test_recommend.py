@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql_rows, supplied_data, table
+from tillwise.cleaning.shop import Shop
 from tillwise.operators.cooccurrence import Cooccurrence, Cosines
-from tillwise.recommend import recommender, similarity
+from tillwise.recommend import recommender
+from tillwise.recommend.shortlist import shortlists
+from tillwise.recommend.similarity import approx_similar_products, cosine_tables, purchase_history
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 
@@ -76,17 +79,27 @@ def test_nearest_is_exact_without_pairing_the_widest_group(spark, without_broadc
     assert_same_rows(nearest.select("item", "rank", "other", "similarity"), wanted)
 
 
-@pytest.mark.parametrize(("head", "tile"), [(3, 100), (12, 100), (3, 8), (12, 8)])
-def test_shortlists_never_lose_a_winner(spark, quantities, head, tile):
+@pytest.mark.parametrize(
+    ("heads", "tile"), [([3], 100), ([12], 100), ([3], 8), ([12], 8), ([3, 30], 8)], ids=str
+)
+def test_shortlists_never_lose_a_winner(spark, quantities, heads, tile):
     history = history_of(spark, quantities)
     found = Cooccurrence(history, tile).cosines()
     assert (found.giant is None) == ((quantities > 0).sum(axis=1).max() <= tile)
     found = Cosines(materialize(found.pairs, "pairs"), found.giant)
-    scores = recommender.contender_scores(history, found, 3, head=head, long_history=6)
+    verdicts = shortlists(history, found, 3, heads, long_history=6, few_undecided=0)
+    scores = recommender.contender_scores(history, found, verdicts)
     wanted = best(np.where(quantities > 0, 0, quantities @ cosines(quantities)), 3)
     assert_same_rows(recommender.best_offers(scores), wanted)
 
 
+def test_bounds_rule_out_nearly_all_products_for_nearly_everyone(spark):
+    history = purchase_history(Shop(spark, supplied_data("sf0.01")))
+    lists = [row.shortlist for row in rows_of(shortlists(history, cosine_tables(history), 3))]
+    assert lists.count(None) < 0.01 * len(lists)
+    assert np.mean([len(shortlist) for shortlist in lists if shortlist is not None]) < 6
+
+
 def test_first_unbought_skips_runs_of_purchases(spark):
     bought = {1: [], 2: [9, 8, 7, 5], 3: [8, 0], 4: range(2, 10), 5: range(10)}
     history = [(customer, product) for customer, own in bought.items() for product in own]
@@ -112,7 +125,7 @@ def test_approximate_neighbours_hold_nearly_all_the_similarity(spark):
     true: dict[int, dict[int, float]] = {}
     for product, other, _, cosine in sql_rows("product_cosines", data_dir):
         true.setdefault(product, {})[other] = cosine
-    found = sorted(rows_of(similarity.approx_similar_products(spark, data_dir)))
+    found = sorted(rows_of(approx_similar_products(spark, data_dir)))
 
     assert all(value == pytest.approx(true[product][other]) for product, _, other, value in found)
     places = [(row.product_id, -row.similarity, -row.similar_product_id) for row in found]

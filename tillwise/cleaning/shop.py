@@ -28,6 +28,7 @@ from tillwise.cleaning.sessions import timed_sessions
 from tillwise.functions.money import as_doubles, line_revenue, undiscounted
 from tillwise.functions.text import strip
 from tillwise.operators.joins import lookup_join
+from tillwise.session import concurrently
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
@@ -98,11 +99,17 @@ class Shop:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self.sales_of(distinct_lines(self.raw["order_items"]))
+        # The search for the fence and the one for hot orders don't wait for each other.
+        lines, _ = concurrently(self.spark, lambda: self._distinct_lines, lambda: self.price_list)
+        return self.sales_of(lines)
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return self.purchases_of(distinct_lines(self.raw["order_items"]))
+        return self.purchases_of(self._distinct_lines)
+
+    @cached_property
+    def _distinct_lines(self) -> DataFrame:
+        return distinct_lines(self.raw["order_items"])
 
     def sales_of(self, lines: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """The sales among distinct order lines, a table or a stream, with exact amounts.

@@ -27,7 +27,7 @@ def _filed(texts: DataFrame, text: str, block: Sequence[str], length: Column) ->
     surroundings = F.left(text, start), F.right(text, (size - end).cast("int"))
     # The width is fixed because filing is far more work than the size of the texts suggests.
     return (
-        texts.repartition(shuffle_width(texts.sparkSession), *texts.columns)
+        texts.repartition(shuffle_width(texts.sparkSession), F.xxhash64(*texts.columns))
         .withColumn("_length", length)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .select(*texts.columns, F.xxhash64(*block, size, "_piece", *surroundings).alias("_key"))

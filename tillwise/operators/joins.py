@@ -29,13 +29,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys that is the same in every table, whatever the width of its integers."""
+    """A hash of the keys in this frame's types, so that it is the same in every other table."""
     return F.xxhash64(*[F.col(key).cast(frame.schema[key].dataType) for key in keys])
 
 
 @lru_cache(maxsize=16)
 def _hot_shares(frame: DataFrame, keys: tuple[str, ...], ways: int) -> dict[int, float]:
-    """By key hash, the shares of the rows held by keys that are hot among ``ways`` partitions."""
+    """By key hash, the shares of the rows held by keys that are hot among ``ways`` partitions.
+
+    They come from one pass of a sketch, and are remembered for further joins of the same frame.
+    """
     least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
     most = math.ceil(1 / least)
     sketch = F.call_function("approx_top_k", _key_hash(frame, keys), F.lit(most), F.lit(10 * most))
@@ -45,14 +48,12 @@ def _hot_shares(frame: DataFrame, keys: tuple[str, ...], ways: int) -> dict[int,
 
 def is_skewed(frame: DataFrame, *keys: str) -> bool:
     """Whether shuffling the frame by these columns would overload a task."""
-    ways = shuffle_width(frame.sparkSession)
-    return not fits_broadcast(frame) and bool(_hot_shares(frame, keys, ways))
+    return bool(_hot_shares(frame, keys, shuffle_width(frame.sparkSession)))
 
 
 def has_hot_key(frame: DataFrame, *keys: str) -> Column:
     """Whether a row, of this frame or another, has one of the keys that skew this frame."""
-    ways = shuffle_width(frame.sparkSession)
-    return _key_hash(frame, keys).isin(*_hot_shares(frame, keys, ways))
+    return _key_hash(frame, keys).isin(*_hot_shares(frame, keys, shuffle_width(frame.sparkSession)))
 
 
 def lookup_join(
@@ -86,7 +87,7 @@ def lookup_join(
         return spread(facts, *keys, *spread_by).join(F.broadcast(lookup), keys, how)
 
     census = facts if census is None else census
-    hot = _hot_shares(census, tuple(keys), ways) if fans_out or is_skewed(census, *keys) else {}
+    hot = _hot_shares(census, tuple(keys), ways)
     if not hot:
         return spread(facts, *keys).join(lookup, keys, how)
 

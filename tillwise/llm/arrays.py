@@ -40,7 +40,7 @@ def text_chunks(
 
 def map_texts(
     function: Callable[[pa.Array], pa.Array],
-    text: Column,
+    text: Column | str,
     returns: str,
     size: int = CHUNK_BYTES,
     row_cost: int = 16,

@@ -60,6 +60,9 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return concerned.join(unwanted, "key", "left_anti").unionByName(others).select("doc.*")
 
 
-def rewritten(found: DataFrame, text: Column) -> DataFrame:
-    """The documents of :func:`with_findings` in their own columns, with a new text."""
-    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+def rewritten(found: DataFrame, **columns: Column) -> DataFrame:
+    """The documents of :func:`with_findings` in their own columns, some with new values."""
+    doc = F.col("doc")
+    for name, value in columns.items():
+        doc = doc.withField(name, value)
+    return found.select(doc.alias("doc")).select("doc.*")

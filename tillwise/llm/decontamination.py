@@ -199,4 +199,4 @@ def decontaminate(
     if remove == "documents":
         return without_documents(docs, hits)
     rest = without_spans(F.col("doc.text"), or_no_spans(F.col("spans")))
-    return rewritten(with_findings(docs, hits), rest.cast("string"))
+    return rewritten(with_findings(docs, hits), text=rest.cast("string"))

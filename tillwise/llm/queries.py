@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import in_fold, read_table
 from tillwise.llm.decontamination import benchmark_overlap
+from tillwise.llm.expressions import total_length
 from tillwise.llm.language import identify_languages, train_language_model
+from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.packing import pack_batches
+from tillwise.llm.pii import pseudonymisation_report
+from tillwise.llm.quality_classifier import score_quality, train_quality_model
 from tillwise.llm.quality_rules import judge_quality
+from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.tokens import count_tokens
+from tillwise.llm.toxicity import score_toxicity, train_toxicity_model
 
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.7
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +30,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict; a third is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and what was replaced."""
+    report = pseudonymisation_report(read_table(spark, data_dir, "documents"))
+    return report.withColumn("n_replaced", F.size("kinds").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier ones in repeated passages, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -68,3 +108,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier that is trained on weak labels, and the verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs)).withColumn("kept", F.col("score") >= 0.5)

@@ -1,4 +1,4 @@
-"""The library's jobs by name: its public functions that start with ``(spark, data_dir)``."""
+"""The shop's jobs by name: the public functions that start with ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -6,19 +6,42 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tillwise
+JOB_PACKAGES = (
+    "cleaning",
+    "customers",
+    "incremental",
+    "inventory",
+    "learning",
+    "plans",
+    "quality",
+    "recommend",
+    "reports",
+    "revenue",
+    "sources",
+    "streaming",
+)
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that a module defines itself."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs, grouped by the module that defines them."""
     jobs = {}
-    for found in pkgutil.walk_packages(tillwise.__path__, "tillwise."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            is_public = inspect.isfunction(member) and not name.startswith("_")
-            if is_public and member.__module__ == found.name:
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
+    for package in (importlib.import_module(f"tillwise.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs.update(jobs_of(importlib.import_module(found.name)))
     return jobs

@@ -2,8 +2,12 @@
 
 A subword tokenizer first cuts text into pre-tokens (roughly words and punctuation) and then
 encodes each by itself. So a document's count is the sum, over its pre-tokens, of frequency
-times pieces, and no document is ever turned into ids. The commonest pre-tokens, a bounded
-table, are joined inside the scan. Only the rare ones are shuffled, so that join has no hot key.
+times pieces, and no document is ever turned into ids.
+
+The corpus is read once, into blocks of a few thousand documents: a vocabulary and the matrix
+of frequencies. The vocabularies meet in shards, where each distinct pre-token is counted once,
+and the counts are joined back to the matrices. However common a pre-token is, it travels once
+per block, so there is no hot key and nothing to broadcast.
 """
 
 from __future__ import annotations
@@ -11,36 +15,44 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import (
+    binaries,
+    chunk_slices,
     excerpts,
     flat_bytes,
+    group_offsets,
     lists,
+    offsets_of,
     owners,
+    range_hashes,
     runs,
     structs,
-    sums,
     text_chunks,
 )
+from tillwise.llm.compression import compress, decompress
+from tillwise.operators.joins import shuffle_width
 from tillwise.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Large chunks hold each of their pre-tokens more often, which saves lookups.
-CHUNK_BYTES = 4 << 20
+# Bytes of text behind a block, and behind a shard of the vocabularies.
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 64 << 20
 # Tokenizers whose pieces reach across the cuts made here give themselves away on this text.
 _PROBE = "It's  a well-known fact:\n\n\tx=1, isn't it?  Café (déjà vu)... 2024 of the end. "
 _SPACE, _LETTER, _PUNCTUATION, _PRINTABLE = 1, 2, 4, 8
-_FREQUENCIES = """doc_id long, n_bytes long, common_tokens long,
-    rare array<struct<pre_token: binary, frequency: bigint>>"""
+_BLOCKS = """doc_ids array<bigint>, n_bytes array<bigint>, frequencies binary,
+    vocabulary array<struct<shard: int, pre_tokens: binary>>"""
 
 
 class PreTokenizer(NamedTuple):
@@ -81,9 +93,12 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _piece_counts(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
-    spelled = [pre_token.decode(errors="replace") for pre_token in pre_tokens.to_pylist()]
-    source = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False).word_ids
-    return np.bincount(np.array(source, np.int64), minlength=len(spelled))
+    counts = np.zeros(len(pre_tokens), np.int32)
+    for some in chunk_slices(pre_tokens, 1 << 13):
+        spelled = [pre_token.decode(errors="replace") for pre_token in pre_tokens[some].to_pylist()]
+        source = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False).word_ids
+        counts[some] = np.bincount(np.array(source, np.int64), minlength=len(spelled))
+    return counts
 
 
 def _pre_tokenizer_for(tokenizer: Tokenizer) -> PreTokenizer:
@@ -104,94 +119,88 @@ def _pre_tokenizer_for(tokenizer: Tokenizer) -> PreTokenizer:
     return cutter
 
 
-def _pieces(definition: str) -> Column:
-    """The number of pieces of the column ``pre_token``."""
-
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _load(definition)
-        for pre_tokens in batches:
-            yield pa.array(_piece_counts(tokenizer, pre_tokens))
-
-    return F.arrow_udf(count, "long")("pre_token").alias("pieces")
-
-
-def _commonest(texts: DataFrame, cutter: PreTokenizer, limit: int) -> DataFrame:
-    """About the ``limit`` most used pre-tokens. The choice affects speed only."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = pa.schema({"pre_token": pa.binary(), "n": pa.int64()}).empty_table()
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            pre_tokens, _ = cutter.split(chunk["text"])
-            counts = pa.table(pre_tokens.value_counts().flatten(), leaders.schema)
-            both = pa.concat_tables([leaders, counts]).group_by("pre_token", use_threads=False)
-            leaders = both.aggregate([("n", "sum")]).rename_columns(leaders.column_names)
-            if len(leaders) > 2 * limit:
-                leaders = leaders.take(np.argpartition(-leaders["n"].to_numpy(), limit)[:limit])
-        yield from leaders.filter(pc.greater(leaders["n"], 1)).to_batches()
-
+def _block(chunk: pa.RecordBatch, cutter: PreTokenizer, shards: int) -> pa.RecordBatch:
+    """A row of ``_BLOCKS``. The matrix has a line per pre-token, in the order of their shards."""
+    pre_tokens, first = cutter.split(chunk["text"])
+    coded = pre_tokens.dictionary_encode()
+    data, offsets = flat_bytes(coded.dictionary)
+    shard = (range_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int64)
+    shard, order = np.divmod(np.sort(shard << 32 | np.arange(len(shard))), 1 << 32)
+    line = np.empty_like(order)
+    line[order] = np.arange(len(order))
+    cells = np.sort(line[coded.indices.to_numpy()] * len(chunk) + owners(first))
+    filled = group_offsets(cells)
+
+    data, offsets = flat_bytes(coded.dictionary.take(order))
+    lengths, bounds = np.diff(offsets).astype(np.int32), group_offsets(shard)
+    parts = [compress(lengths[a:b], data[offsets[a] : offsets[b]]) for a, b in pairwise(bounds)]
+    addressed = shard[bounds[:-1]].astype(np.int32)
+    vocabulary = structs(shard=addressed, pre_tokens=pa.array(parts, pa.binary()))
+    n_bytes = pc.binary_length(chunk["text"]).fill_null(0).cast(pa.int64())
+    columns = {
+        "doc_ids": lists(chunk["doc_id"], [0, len(chunk)]),
+        "n_bytes": lists(n_bytes, [0, len(chunk)]),
+        "frequencies": [compress(np.diff(cells[filled[:-1]], prepend=0), np.diff(filled))],
+        "vocabulary": lists(vocabulary, [0, len(parts)]),
+    }
+    return pa.record_batch(columns)
+
+
+def _counted_vocabularies(blocks: DataFrame, definition: str) -> DataFrame:
+    """Per ``block``, the ``pieces`` of its pre-tokens, shard by shard."""
+
+    def count(requests: pa.Table) -> pa.Table:
+        parts = requests["pre_tokens"].to_pylist()
+        lengths, data = zip(*(decompress(part, np.int32, np.uint8) for part in parts))
+        pre_tokens = binaries(np.concatenate(data), offsets_of(np.concatenate(lengths)))
+        coded = pre_tokens.dictionary_encode()
+        pieces = _piece_counts(_load(definition), coded.dictionary)[coded.indices.to_numpy()]
+        answers = [compress(pieces[a:b]) for a, b in pairwise(offsets_of(list(map(len, lengths))))]
+        return requests.select(["block", "shard"]).append_column("pieces", [answers])
+
+    # The width is fixed because counting is far more work than the size of the requests suggests.
     return (
-        texts.select("text")
-        .mapInArrow(tally, "pre_token binary, n long")
-        .where(F.length("pre_token") <= 64)
-        .groupBy("pre_token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "pre_token")
-        .limit(limit)
-        .select("pre_token")
+        blocks.select("block", F.inline("vocabulary"))
+        .repartitionById(shuffle_width(blocks.sparkSession), "shard")
+        .groupBy("shard")
+        .applyInArrow(count, "block long, shard int, pieces binary")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "pieces")))["pieces"].alias("pieces"))
     )
 
 
-def _frequencies(texts: DataFrame, cutter: PreTokenizer, common: pa.Table) -> DataFrame:
-    """Per row, the tokens of its common pre-tokens and the frequencies of the rare ones."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["pre_token"].combine_chunks().cast(pa.large_binary())
-        pieces = np.append(shared.value["pieces"].to_numpy(), 0)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            pre_tokens, first = cutter.split(chunk["text"])
-            coded = pre_tokens.dictionary_encode()
-            entry = coded.indices.to_numpy()
-            place = pc.index_in(coded.dictionary, known).fill_null(-1).to_numpy()[entry]
-            uses = (owners(first) << 32 | entry)[place < 0]
-            uses, frequency = np.unique(uses, return_counts=True)
-            spelled = coded.dictionary.take(uses & 0xFFFFFFFF).cast(pa.binary())
-            rare_offsets = np.searchsorted(uses >> 32, np.arange(len(first)))
-            columns = {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": pc.binary_length(chunk["text"]).fill_null(0).cast(pa.int64()),
-                "common_tokens": sums(pieces[place], first),
-                "rare": lists(structs(pre_token=spelled, frequency=frequency), rare_offsets),
-            }
-            yield pa.record_batch(columns)
-
-    return texts.mapInArrow(count, _FREQUENCIES)
-
-
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str | None = None, common_pre_tokens: int = 1 << 18
-) -> DataFrame:
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multiply each block's frequencies by its pieces."""
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        answers = [decompress(part, np.int32)[0] for part in block["pieces"].as_py() or []]
+        pieces, doc_ids = np.concatenate([*answers, [0]]), block["doc_ids"].values
+        steps, frequency = decompress(block["frequencies"].as_py(), np.int64, np.int64)
+        line, document = np.divmod(np.cumsum(steps), len(doc_ids))
+        n_tokens = np.bincount(document, frequency * pieces[line], len(doc_ids)).astype(np.int64)
+        columns = {"doc_id": doc_ids, "n_bytes": block["n_bytes"].values, "n_tokens": n_tokens}
+        yield pa.record_batch(columns)
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``; both 0 if null or empty.
 
     The file is in the JSON format of the ``tokenizers`` library and is read only where the
     application starts. Counts equal that library's, without added special tokens, truncation
-    or padding; a special token's string inside a text counts as that token. At most
-    ``common_pre_tokens`` of at most 64 bytes are broadcast, which never changes a count.
+    or padding; a special token's string inside a text counts as that token.
     """
     definition = Path(tokenizer_file(tokenizer_path)).read_text("utf-8")
     cutter = _pre_tokenizer_for(_load(definition))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    common = _commonest(texts, cutter, common_pre_tokens).select("*", _pieces(definition))
-    # Once stored, the row numbers are stable, and they tell rows with equal ids apart.
-    rows = _frequencies(texts, cutter, common.toArrow())
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "pre-tokens")
-
-    rare = rows.select("row", F.inline("rare"))
-    vocabulary = rare.select("pre_token").distinct().select("*", _pieces(definition))
-    rare_tokens = (
-        rare.join(vocabulary, "pre_token")
-        .groupBy("row")
-        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
-    )
-    n_tokens = (F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))).alias("n_tokens")
-    return rows.join(rare_tokens, "row", "left").select("doc_id", "n_bytes", n_tokens)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(shuffle_width(docs.sparkSession), size // SHARD_BYTES)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, BLOCK_BYTES):
+            yield _block(chunk, cutter, shards)
+
+    # Once stored, the blocks and their numbers are the same for every attempt of a later task.
+    blocks = texts.mapInArrow(index, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize(blocks, "frequencies")
+    pieces = _counted_vocabularies(blocks, definition)
+    counted = blocks.drop("vocabulary").join(pieces.hint("merge"), "block", "left")
+    return counted.mapInArrow(_totals, "doc_id long, n_bytes long, n_tokens long")

@@ -8,9 +8,11 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, write_shop
+from tests.support import add_file, assert_same_rows, write_shop
 from tillwise.sources import inbox, scratch
 from tillwise.sources.schemas import RAW_SOURCES
 from tillwise.sources.store import COMPACT_AT, Store
@@ -36,6 +38,22 @@ def test_a_missing_column_is_named(spark, tmp_path):
         Sources(spark, str(tmp_path)).require(["products"])
 
 
+@pytest.mark.parametrize("column", ["customer_id", "device", "duration_minutes", "pages_viewed"])
+def test_a_column_missing_from_one_of_many_files_is_named(spark, tmp_path, column):
+    for n in range(3):
+        add_file(tmp_path, "web_sessions", [(n, 1, "today", "mobile", 1.0, 1)])
+    folder = tmp_path / "web_sessions.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns(column), folder / "part-0001 b.parquet")
+    with pytest.raises(SourceError, match=f"web_sessions lacks the columns {column} in .*1 b"):
+        Sources(spark, str(tmp_path)).require(["web_sessions"])
+
+
+def test_null_and_outlandish_values_are_not_taken_for_missing_columns(spark, tmp_path):
+    for row in [(1,), (2, -(2**63) + 7, "\U0010fffd", None, -1.7e308, -(2**31) + 7)]:
+        add_file(tmp_path, "web_sessions", [row])
+    assert Sources(spark, str(tmp_path))["web_sessions"].count() == 2
+
+
 def test_loaded_sources_are_available_to_sql(spark, awkward_shop):
     report = load_raw_sources(spark, awkward_shop).select("source_name", "row_count").distinct()
     assert_same_rows(report, [(name, spark.table(name).count()) for name in RAW_SOURCES])
@@ -89,6 +107,29 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert [Path(folder).name for folder in store.superseded("t")] == ["v00000001", "v00000002"]
 
 
+def test_any_reader_finds_just_the_current_rows_of_a_replaced_table(spark, tmp_path):
+    for rows in (5, 3):
+        Store(spark, str(tmp_path)).replace("t", spark.range(rows))
+    deep = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t"))
+    assert len(pq.read_table(tmp_path / "t")) == deep.count() == 3
+
+
+def test_someone_elses_folder_is_left_alone(spark, tmp_path):
+    pq.write_to_dataset(pa.table({"id": [7]}), tmp_path / "t")
+    with pytest.raises(FileExistsError):
+        Store(spark, str(tmp_path)).replace("t", spark.range(2))
+    assert pq.read_table(tmp_path / "t").to_pylist() == [{"id": 7}]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), spark.range(50_000).selectExpr("id", "0 AS step")
+    store.upsert("t", rows, ["id"])
+    for step in range(1, COMPACT_AT + 1):
+        store.upsert("t", scratch.literal_rows(spark, [(7, step)], "id: long, step: int"), ["id"])
+    assert store.commit("t").versions == ["v00000001", "v00000017", "v00000018"]
+    assert store.read("t").selectExpr("count(*)", "sum(step)").first() == (50_000, COMPACT_AT)
+
+
 def test_upserts_override_by_key_and_get_compacted(spark, tmp_path):
     store, wanted = Store(spark, str(tmp_path)), {}
     for step in range(COMPACT_AT + 2):

@@ -79,4 +79,4 @@ def incremental_monthly_revenue(
     sales = shop.sales_of(distinct_lines(lines), census=lines)
     for _, last in id_ranges(table.unapplied(shop.orders), "order_id", batches):
         table.apply(sales, last)
-    return as_doubles(store.read_or_create(TABLE, monthly_cells(sales).schema))
+    return as_doubles(store.read_or_create(TABLE, monthly_cells(sales).schema, CELL))

@@ -42,7 +42,7 @@ class StockTable:
                 F.lit(None).cast("string").alias("file_name"),
                 F.lit("kept").alias("merge_action"),
             )
-            self.store.replace(TABLE, opening)
+            self.store.upsert(TABLE, opening, ["sku"])
 
     def unread(self, inbox_lines: DataFrame) -> DataFrame:
         """The inbox lines picked up since the last merge, and the headers to judge them by."""

@@ -27,11 +27,25 @@ class Location:
         """Milliseconds since 1970 at the last change."""
         return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._hadoop_path).getFileCount()
+
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._fs.listStatus(self._hadoop_path, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another name, which must be free."""
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)

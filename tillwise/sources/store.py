@@ -1,18 +1,21 @@
 """Where jobs keep their results: named Parquet tables under one output folder.
 
-Every write goes to a new folder ``<table>/v<number>`` and counts only once a small commit
-file lies beside the data. A job that stops midway therefore leaves the earlier table
-readable, and a job may read a table while it writes the successor. Nothing is deleted;
-:meth:`Store.superseded` tells a retention policy what is no longer needed. A table has one
-writer at a time.
+A table that is replaced as a whole lies directly in the folder ``<table>``, where any tool can
+read it. Its successor is written aside and then takes its place, so a job that stops midway
+leaves the earlier rows. Those are kept under ``_history``.
+
+A table that is kept current by upserts is a series of folders ``<table>/v<number>``, each of
+which counts only once a small commit file lies beside its data. Read it by :meth:`Store.read`.
+
+Nothing is deleted; :meth:`Store.superseded` tells a retention policy what is no longer needed.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -26,13 +29,17 @@ from tillwise.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 COMMIT_FILE = "_commit.json"
-# An upserted table is rewritten as one folder when it is spread over this many.
+HISTORY = "_history"
+# The newer folders of an upserted table are merged when it is spread over this many.
 COMPACT_AT = 16
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders, oldest first, and what its writer noted with it."""
+    """One state of a table: its versions, oldest first, and what its writer noted with it.
+
+    Only upserted tables have ``keys``.
+    """
 
     versions: list[str]
     schema: dict
@@ -53,30 +60,61 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._rows(name, self._write(name, rows, [], [], note))
+        path = self.replace_files(name, rows.write.parquet, rows.schema, note)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def replace_files(
+        self, name: str, write: Callable[[str], None], schema: StructType, note: dict | None = None
+    ) -> str:
+        """Let ``write`` fill a new folder, put it in the table's place, and return that path."""
+        current, earlier = self.root / name, self._commit_in(name)
+        if earlier is None and current.exists():
+            raise FileExistsError(f"{current.path} is not a table that this store may replace")
+        history = f"{HISTORY}/{name}"
+        version = _after([*self._versions(history), *(earlier.versions if earlier else [])])
+        draft = self.root / f"{history}/{version}"
+        write(draft.path)
+        self._commit(draft, Commit([version], schema.jsonValue(), [], note or self.stamp))
+        if earlier:
+            current.move_to(self.root / f"{history}/{earlier.versions[0]}")
+        draft.move_to(current)
+        log.info("stored %s", current.path)
+        return current.path
 
     def upsert(
         self, name: str, changes: DataFrame, keys: Sequence[str], note: dict | None = None
     ) -> DataFrame:
         """Write only ``changes``, which override older rows with their keys, and return them."""
-        commit = self.commit(name)
-        if commit and len(commit.versions) >= COMPACT_AT:
-            commit = self._write(name, self._rows(name, commit), [], keys, commit.note)
-        commit = self._write(name, changes, commit.versions if commit else [], keys, note)
-        return self._part(name, commit, commit.versions[-1])
+        return self.upsert_onto(self.commit(name), name, changes, keys, note)
+
+    def upsert_onto(
+        self,
+        base: Commit | None,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        note: dict | None = None,
+    ) -> DataFrame:
+        """Upsert onto an earlier state of the table, or onto none, disregarding later writes."""
+        if base and not base.keys:
+            raise ValueError(f"{name} is replaced as a whole, and takes no upserts")
+        if base and len(base.versions) >= COMPACT_AT:
+            base = self._compact(name, base)
+        commit = self._add_version(name, changes, base.versions if base else [], keys, note)
+        return self._rows(name, commit, commit.versions[-1:])
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         commit = self.commit(name, version)
         if commit is None:
             raise FileNotFoundError(f"no finished table {name!r} under {self.root.path}")
-        return self._rows(name, commit)
+        return self._rows(name, commit, commit.versions if commit.keys else [""])
 
-    def read_or_create(self, name: str, schema: StructType) -> DataFrame:
-        """The table; if nothing has been written to it yet, it is stored empty first."""
+    def read_or_create(self, name: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """An upserted table; if nothing has been written to it yet, it is stored empty first."""
         if self.exists(name):
             return self.read(name)
-        return self.replace(name, self.spark.createDataFrame([], schema))
+        return self.upsert(name, self.spark.createDataFrame([], schema), keys)
 
     def exists(self, name: str) -> bool:
         return self.commit(name) is not None
@@ -88,44 +126,57 @@ class Store:
 
     def commit(self, name: str, version: str | None = None) -> Commit | None:
         """The table's latest finished write, or the given one; None if there is none."""
-        for candidate in [version] if version else reversed(self._versions(name)):
-            file = self.root / f"{name}/{candidate}/{COMMIT_FILE}"
-            if file.exists():
-                return Commit(**json.loads(file.read_text()))
-        return None
+        candidates = [version] if version else reversed(self._versions(name) or [""])
+        return next(filter(None, (self._commit_in(f"{name}/{one}") for one in candidates)), None)
 
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced or abandoned writes that the current table doesn't use."""
         commit = self.commit(name)
         if commit is None:
             return []
+        folder = name if commit.keys else f"{HISTORY}/{name}"
         return [
-            f"{self.root.path}/{name}/{version}"
-            for version in self._versions(name)
+            f"{self.root.path}/{folder}/{version}"
+            for version in self._versions(folder)
             if version < commit.versions[-1] and version not in commit.versions
         ]
 
-    def _versions(self, name: str) -> list[str]:
-        return [child for child in (self.root / name).children() if re.fullmatch(r"v\d+", child)]
+    def _versions(self, folder: str) -> list[str]:
+        return (self.root / folder).children("v" + "[0-9]" * 8)
 
-    def _write(
+    def _commit_in(self, folder: str) -> Commit | None:
+        file = self.root / f"{folder}/{COMMIT_FILE}"
+        return Commit(**json.loads(file.read_text())) if file.exists() else None
+
+    @staticmethod
+    def _commit(folder: Location, commit: Commit) -> None:
+        (folder / COMMIT_FILE).publish_text(json.dumps(asdict(commit)))
+
+    def _add_version(
         self, name: str, rows: DataFrame, base: list[str], keys: Sequence[str], note: dict | None
     ) -> Commit:
-        highest = max((int(version[1:]) for version in self._versions(name)), default=0)
-        version = f"v{highest + 1:08d}"
+        version = _after(self._versions(name))
         folder = self.root / f"{name}/{version}"
         rows.write.parquet(folder.path)
         commit = Commit([*base, version], rows.schema.jsonValue(), list(keys), note or self.stamp)
-        (folder / COMMIT_FILE).publish_text(json.dumps(asdict(commit)))
+        self._commit(folder, commit)
         log.info("stored %s", folder.path)
         return commit
 
-    def _part(self, name: str, commit: Commit, version: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(f"{self.root.path}/{name}/{version}")
+    def _compact(self, name: str, commit: Commit) -> Commit:
+        """Merge versions from the oldest one on that the later ones together outweigh.
+
+        A large base is therefore rewritten only after as many bytes of changes.
+        """
+        sizes = [(self.root / f"{name}/{version}").size() for version in commit.versions]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        merged = self._rows(name, commit, commit.versions[first:])
+        return self._add_version(name, merged, commit.versions[:first], commit.keys, commit.note)
 
-    def _rows(self, name: str, commit: Commit) -> DataFrame:
-        base, *changes = [self._part(name, commit, version) for version in commit.versions]
+    def _rows(self, name: str, commit: Commit, versions: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        base, *changes = [reader.parquet(f"{self.root.path}/{name}/{one}") for one in versions]
         if not changes:
             return base
         # Only the changes are shuffled. While they are few, Spark just filters the base by them.
@@ -135,6 +186,10 @@ class Store:
         return kept.unionByName(_latest(changes, commit.keys))
 
 
+def _after(versions: Sequence[str]) -> str:
+    return f"v{max((int(version[1:]) for version in versions), default=0) + 1:08d}"
+
+
 def _latest(changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each key, its row from the last of the frames that has one."""
     if len(changes) == 1:

@@ -4,23 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillwise.functions.money import finite
 from tillwise.sources.files import Location
 from tillwise.sources.schemas import RAW_SOURCES, SCHEMAS, ddl
+from tillwise.sources.store import Store
 
 # (path, time of last change) of the sources whose columns this process has verified.
 _verified: set[tuple[str, int]] = set()
+# For each declared type, a value that lies beyond the range of nearly any real file.
+_OUTLANDISH = {
+    "bigint": "-9223372036854775801L",
+    "int": "-2147483641",
+    "double": "-1.7e308D",
+    "string": "'\U0010fffd'",
+    "date": "DATE '9999-12-27'",
+}
 
 
 class SourceError(Exception):
     """An input is missing or lacks a declared column."""
 
 
+def file_stream_options(batch_bytes: int) -> dict[str, object]:
+    """Batches of about this size. By default, files a week older than the newest would be lost."""
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+
+
 class Sources:
     """Gives ``sources["products"]`` for ``<data_dir>/products.parquet``, a file or a folder.
 
@@ -44,8 +61,7 @@ class Sources:
         # The file stream source takes a folder or a glob, but not the path of a single file.
         path = location.path if location.is_folder() else f"{self.folder.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
-        # By default, files a week older than the newest one seen would be skipped.
-        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        reader = reader.options(**file_stream_options(batch_bytes))
         return _finite_doubles(reader.parquet(path), name)
 
     def require(self, names: Iterable[str] = RAW_SOURCES) -> Sources:
@@ -69,6 +85,16 @@ class Sources:
         digests = reduce(DataFrame.union, listings).groupBy("source").agg(digest)
         return {**dict.fromkeys(files), **dict(digests.collect())}
 
+    def stamping_store(self, output_dir: str | None, *names: str) -> Store:
+        """A store that notes these sources' fingerprint, so later jobs can reuse its tables."""
+        stamp = {"inputs": self.fingerprint(names)} if output_dir else None
+        return Store(self.spark, output_dir, stamp)
+
+    def changed_since(self, name: str, millis: int) -> DataFrame:
+        """The rows of the files changed after a time since 1970. Older files aren't opened."""
+        changed = F.col("_metadata.file_modification_time")
+        return self[name].where(changed > F.timestamp_millis(F.lit(millis)))
+
     def _locate(self, name: str) -> Location:
         location = self.folder / f"{name}.parquet"
         if not location.exists():
@@ -76,20 +102,38 @@ class Sources:
         state = (location.path, location.modified())
         if state not in _verified:
             # A declared column that the files lack would silently be read as nulls.
-            stored = self._stored_columns(name, location)
-            missing = [column for column in SCHEMAS[name] if column not in stored]
-            if missing:
-                raise SourceError(f"source {name} lacks the columns {', '.join(missing)}")
+            self._require_columns(name, location.path)
+            if location.file_count() > 1:
+                for (file,) in self._doubtful_files(name, location).toLocalIterator():
+                    self._require_columns(name, unquote(file))
             _verified.add(state)
         return location
 
-    def _stored_columns(self, name: str, location: Location) -> set[str]:
+    def _require_columns(self, name: str, path: str) -> None:
+        """Check the schema of a file, or of any one file of a folder."""
         try:
-            return {column.lower() for column in self.spark.read.parquet(location.path).columns}
+            stored = {column.lower() for column in self.spark.read.parquet(path).columns}
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return set(SCHEMAS[name])  # A folder without files is an empty source.
+            return  # A folder without files is an empty source.
+        if missing := [column for column in SCHEMAS[name] if column not in stored]:
+            raise SourceError(f"source {name} lacks the columns {', '.join(missing)} in {path}")
+
+    def _doubtful_files(self, name: str, location: Location) -> DataFrame:
+        """The files that may lack a column, from a distributed pass over the footers.
+
+        An absent column is read as an outlandish value, which is then searched for. The
+        statistics of a complete file rule that value out, so its rows aren't read.
+        """
+        marks = {column: _OUTLANDISH[kind] for column, kind in SCHEMAS[name].items()}
+        fields = [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marks[field.name]})
+            for field in StructType.fromDDL(ddl(SCHEMAS[name]))
+        ]
+        is_marked = reduce(or_, [F.col(column) == F.expr(mark) for column, mark in marks.items()])
+        rows = self.spark.read.schema(StructType(fields)).parquet(location.path)
+        return rows.where(is_marked).select("_metadata.file_path").distinct()
 
 
 def _finite_doubles(frame: DataFrame, name: str) -> DataFrame:

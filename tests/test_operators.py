@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, settings, table
 from tillwise.operators.as_of import as_of_join
 from tillwise.operators.components import connected_components
 from tillwise.operators.fuzzy import within_one_edit
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import find_hot_keys, lookup_join
 from tillwise.operators.quantiles import exact_quantiles, whole_median
 from tillwise.operators.ranking import running_sums
 from tillwise.operators.regression import fit_lines, fit_sparse_lines
@@ -66,6 +66,13 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, without_broadcasts,
     assert len(loads) == 8 and max(loads.values()) < 1.5 * 9000 / 8
 
 
+def test_a_key_is_hot_by_the_width_of_the_shuffle_alone(spark):
+    rows = spark.range(400_000).selectExpr("greatest(id, 100) AS key", "id % 2 AS parity")
+    for width, hot_keys in [(8, [0, 2]), (5000, [1, 2])]:
+        with settings(spark, {"spark.sql.shuffle.partitions": width}):
+            assert list(map(len, find_hot_keys(rows, ["key"], ["parity"]))) == hot_keys
+
+
 def test_lookup_is_broadcast_only_within_the_size_limit(spark, facts, capsys):
     lookup = table(spark, [(n, n) for n in range(500)], "key bigint, v bigint")
     for limit, is_broadcast in [("10m", True), ("100b", False)]:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
-from tests.support import supplied_data
+from tests.small_shop import TABLES
+from tests.support import supplied_data, write_shop
 from tillwise.cleaning.shop import Shop
 from tillwise.plans.report_job import REPORTS
 from tillwise.reports import standing
@@ -53,6 +55,14 @@ def test_scans_read_only_what_a_margin_needs(spark, plan_of):
     ]
 
 
+def test_the_lines_are_searched_for_hot_keys_once_for_all_queries(spark, tmp_path):
+    data_dir, frame = write_shop(tmp_path, **TABLES), type(spark.range(0))
+    with mock.patch.object(frame, "first", autospec=True, side_effect=frame.first) as first:
+        for _ in range(2):
+            category_margin(spark, data_dir)
+    assert sum("approx_top_k" in str(call.args[0]) for call in first.call_args_list) == 1
+
+
 def test_date_ranges_reach_the_scan(spark, awkward_shop, plan_of):
     plan = plan_of(standing.customers_active_every_quarter(spark, awkward_shop))
     assert "GreaterThanOrEqual(order_date,2024-04-01), LessThan(order_date,2024-12-31)" in plan

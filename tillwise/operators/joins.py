@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it alone fills this much of an average partition...
+# A key is hot if it alone fills this much of an average partition.
 HOT_PARTITION_SHARE = 0.25
-# ...and holds this share of all rows. Adaptive execution evens out what rarer keys leave.
-MIN_HOT_SHARE = 0.001
+# The most keys that Spark's sketch can follow.
+MAX_TRACKED_KEYS = 1_000_000
 # Salts fall on partitions at random, so it takes many small pieces to load them evenly.
 SALTS_PER_PARTITION = 16
 
@@ -22,10 +23,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size, as known from its files, is within the session's limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(frame) <= limit
 
 
 def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
@@ -33,27 +38,38 @@ def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast(frame.schema[key].dataType) for key in keys])
 
 
-@lru_cache(maxsize=16)
-def _hot_shares(frame: DataFrame, keys: tuple[str, ...], ways: int) -> dict[int, float]:
-    """By key hash, the shares of the rows held by keys that are hot among ``ways`` partitions.
+@lru_cache(maxsize=256)
+def _findings(plan_hash: int, size: int, ways: int) -> dict[tuple[str, ...], dict[int, float]]:
+    """What is known about a frame's hot keys. If it is outdated, only the balance suffers."""
+    return {}
+
+
+def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, float]]:
+    """For each set of key columns, the shares of the rows that its hot keys hold, by key hash.
 
-    They come from one pass of a sketch, and are remembered for further joins of the same frame.
+    All sets are sketched in one pass. The result is remembered, also for other frames that
+    read the same files in the same way, until the files change in size.
     """
-    least = max(MIN_HOT_SHARE, HOT_PARTITION_SHARE / ways)
-    most = math.ceil(1 / least)
-    sketch = F.call_function("approx_top_k", _key_hash(frame, keys), F.lit(most), F.lit(10 * most))
-    leaders, rows = frame.agg(sketch, F.count("*")).first()
-    return {item: count / rows for item, count in leaders if count >= least * rows}
+    ways = shuffle_width(frame.sparkSession)
+    known = _findings(frame.semanticHash(), _estimated_bytes(frame), ways)
+    if unknown := [tuple(keys) for keys in key_sets if tuple(keys) not in known]:
+        least = HOT_PARTITION_SHARE / ways
+        sizes = [F.lit(min(math.ceil(room / least), MAX_TRACKED_KEYS)) for room in (1, 10)]
+        sketches = [F.call_function("approx_top_k", _key_hash(frame, k), *sizes) for k in unknown]
+        rows, *leaders = frame.agg(F.count("*"), *sketches).first()
+        for keys, own in zip(unknown, leaders):
+            known[keys] = {item: n / rows for item, n in own if n >= max(least * rows, 2)}
+    return [known[tuple(keys)] for keys in key_sets]
 
 
 def is_skewed(frame: DataFrame, *keys: str) -> bool:
     """Whether shuffling the frame by these columns would overload a task."""
-    return bool(_hot_shares(frame, keys, shuffle_width(frame.sparkSession)))
+    return any(find_hot_keys(frame, keys))
 
 
 def has_hot_key(frame: DataFrame, *keys: str) -> Column:
     """Whether a row, of this frame or another, has one of the keys that skew this frame."""
-    return _key_hash(frame, keys).isin(*_hot_shares(frame, keys, shuffle_width(frame.sparkSession)))
+    return _key_hash(frame, keys).isin(*find_hot_keys(frame, keys)[0])
 
 
 def lookup_join(
@@ -87,14 +103,15 @@ def lookup_join(
         return spread(facts, *keys, *spread_by).join(F.broadcast(lookup), keys, how)
 
     census = facts if census is None else census
-    hot = _hot_shares(census, tuple(keys), ways)
+    (hot,) = find_hot_keys(census, keys)
     if not hot:
         return spread(facts, *keys).join(lookup, keys, how)
 
-    key_hash = _key_hash(census, keys)
-    pieces = [math.ceil(share * ways * SALTS_PER_PARTITION) for share in hot.values()]
-    pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(pieces))
-    salts = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
+    # With pieces in powers of two, a few set lookups serve any number of hot keys.
+    key_hash, by_pieces = _key_hash(census, keys), defaultdict(list)
+    for item, share in hot.items():
+        by_pieces[2 ** math.ceil(math.log2(share * ways * SALTS_PER_PARTITION))].append(item)
+    salts = F.coalesce(*[F.when(key_hash.isin(own), n) for n, own in by_pieces.items()], F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread(salted, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tests.support import assert_same_rows, rows_of, write_shop
 from tillwise.cleaning.customers import clean_customers
 from tillwise.cleaning.legacy import dedup_legacy_customers
@@ -11,6 +13,7 @@ from tillwise.cleaning.orders import clean_order_items
 from tillwise.cleaning.products import clean_products
 from tillwise.cleaning.reviews import clean_reviews
 from tillwise.cleaning.shop import build_sales_fact
+from tillwise.quality.integrity import constraint_violations
 from tillwise.sources.store import Store
 
 # The quartiles of these prices are 20 and 40, so the fence is 70.
@@ -60,6 +63,14 @@ def test_products_are_capped_and_stocked(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("typo", [1e14, 1.7e308])
+def test_any_price_is_capped_and_flagged(spark, tmp_path, typo):
+    data_dir = write_shop(tmp_path, products=[*PRODUCTS[:4], (5, "Pan", "Home", None, typo, 4.0)])
+    prices = sorted(row.unit_price for row in rows_of(clean_products(spark, data_dir)))
+    assert prices == [10, 20, 30, 40, 70]
+    assert rows_of(constraint_violations(spark, data_dir)) == [("price_markup", 5, typo, None)]
+
+
 def test_repeats_are_judged_before_prices_are_capped(spark, tmp_path):
     lines = [(5, 900.0), (5, 900.0), (5, 880.0), (1, 10.5), (6, 900.0), (1, None)] + [(99, 1.0)] * 2
     items = [(n, 1, product, 1, price) for n, (product, price) in enumerate(lines, start=1)]
@@ -70,10 +81,10 @@ def test_repeats_are_judged_before_prices_are_capped(spark, tmp_path):
     assert_same_rows(prices, [(1, 70.0), (3, 70.0), (4, 10.0), (5, 900.0), (6, None)])
     report = Store(spark, str(tmp_path / "out")).read("order_item_cleaning_report")
     assert report.first().asDict() == {
-        "item_rows_before": 8,
+        "rows_before": 8,
         "duplicates_removed": 2,
         "unknown_product_items": 1,
-        "item_rows_after": 5,
+        "rows_after": 5,
     }
 
 

@@ -10,7 +10,6 @@ from tillwise.functions.dates import parse_date
 from tillwise.functions.text import fold, strip, title_case
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.quantiles import whole_median
-from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 # What the master holds in place of missing values.
@@ -52,5 +51,6 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     becomes the median age; a missing segment, city or gender becomes a placeholder.
     """
     sources = Sources(spark, data_dir)
+    store = sources.stamping_store(output_dir, "shop_customers", "legacy_customers")
     master = customer_master(sources["shop_customers"], sources["legacy_customers"])
-    return Store(spark, output_dir).replace("clean_customers", master)
+    return store.replace("clean_customers", master)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.products import PriceFence, capped, priced_products
 from tillwise.functions.dates import parse_time
+from tillwise.functions.money import total
 from tillwise.functions.text import strip
-from tillwise.operators.joins import is_skewed, lookup_join
+from tillwise.operators.joins import find_hot_keys, is_skewed, lookup_join
 from tillwise.operators.reshape import side_by_side
-from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 # Orders in which goods and money changed hands.
@@ -35,6 +35,8 @@ def line_copies(items: DataFrame) -> GroupedData:
     Unless one order is hot, the lines are shuffled by order alone. That brings the copies
     together just as well, and later joins and counts by order need no shuffle of their own.
     """
+    # The lines go on to meet their products, and one scan finds the hot keys of both kinds.
+    find_hot_keys(items, ["order_id"], ["product_id"])
     by_order = items if is_skewed(items, "order_id") else items.repartition("order_id")
     return by_order.groupBy(*LINE_IDENTITY)
 
@@ -78,9 +80,9 @@ def line_cleaning_report(items: DataFrame, products: DataFrame, cleaned: DataFra
     known = products.select("product_id")
     strays = lookup_join(items, known, "product_id", ["order_item_id"], "left_anti")
     counts = {
-        "item_rows_before": items,
+        "rows_before": items,
         "unknown_product_items": strays.select(*LINE_IDENTITY).distinct(),
-        "item_rows_after": cleaned,
+        "rows_after": cleaned,
     }
     before, unknown, after = map(F.col, counts)
     figures = side_by_side(*[rows.agg(F.count("*").alias(name)) for name, rows in counts.items()])
@@ -90,8 +92,9 @@ def line_cleaning_report(items: DataFrame, products: DataFrame, cleaned: DataFra
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all orders with a real UTC timestamp in place of their date text."""
-    orders = timed_orders(Sources(spark, data_dir)["shop_orders"])
-    return Store(spark, output_dir).replace("clean_orders", orders)
+    sources = Sources(spark, data_dir)
+    store = sources.stamping_store(output_dir, "shop_orders")
+    return store.replace("clean_orders", timed_orders(sources["shop_orders"]))
 
 
 def clean_order_items(
@@ -102,9 +105,32 @@ def clean_order_items(
     Repeats are judged before prices are capped. The numbers of rows before and after are
     stored as ``order_item_cleaning_report``.
     """
-    sources, store = Sources(spark, data_dir), Store(spark, output_dir)
+    sources = Sources(spark, data_dir)
+    store = sources.stamping_store(output_dir, "order_items", "products")
     items, products = sources["order_items"], sources["products"]
     priced = priced_products(products, PriceFence.of(products))
     stored = store.replace("clean_order_items", cleaned_lines(items, priced))
     store.replace("order_item_cleaning_report", line_cleaning_report(items, products, stored))
     return stored
+
+
+def order_item_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What :func:`clean_order_items` would do, without doing it: one row of counts.
+
+    The rows before are the repeats, the distinct lines of unknown products and the rows after.
+    """
+    sources = Sources(spark, data_dir)
+    known = sources["products"].select("product_id", F.lit(True).alias("is_known"))
+    return (
+        line_copies(sources["order_items"])
+        .count()
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("lines"))
+        .join(known, "product_id", "left")
+        .agg(
+            total("rows").alias("rows_before"),
+            total(F.col("rows") - F.col("lines")).alias("duplicates_removed"),
+            total(F.when(F.isnull("is_known"), F.col("lines"))).alias("unknown_product_items"),
+            total(F.when(F.col("is_known"), F.col("lines"))).alias("rows_after"),
+        )
+    )

@@ -8,10 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import exact
 from tillwise.functions.text import strip
 from tillwise.operators.quantiles import exact_quantiles, whole_median
-from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 # Tukey's rule: outliers lie more than this many interquartile ranges above the third quartile.
@@ -28,8 +26,7 @@ class PriceFence:
 
     @classmethod
     def of(cls, products: DataFrame) -> PriceFence:
-        prices = products.select(exact("unit_price").alias("price"))
-        quartiles = exact_quantiles(prices, {"price": [0.25, 0.75]})["price"]
+        quartiles = exact_quantiles(products, {"unit_price": [0.25, 0.75]})["unit_price"]
         if not quartiles:
             return cls()
         q1, q3 = quartiles
@@ -83,6 +80,7 @@ def clean_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     A list price above Q3 + 1.5 * IQR is taken for an entry error and lowered to that fence.
     """
     sources = Sources(spark, data_dir)
+    store = sources.stamping_store(output_dir, "products", "supplier_catalog")
     priced = priced_products(sources["products"], PriceFence.of(sources["products"]))
     master = with_stock(priced, sources["supplier_catalog"])
-    return Store(spark, output_dir).replace("clean_products", master)
+    return store.replace("clean_products", master)

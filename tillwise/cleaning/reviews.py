@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.session import concurrently
-from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -55,7 +54,8 @@ def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The number of invalid ratings is stored as ``review_cleaning_report``.
     """
-    reviews, store = Sources(spark, data_dir)["reviews"], Store(spark, output_dir)
+    sources = Sources(spark, data_dir)
+    store, reviews = sources.stamping_store(output_dir, "reviews"), sources["reviews"]
     stored, _ = concurrently(
         spark,
         lambda: store.replace("clean_reviews", usable_reviews(reviews)),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import parse_time
-from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 
@@ -18,5 +17,6 @@ def clean_web_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all web sessions with a real UTC timestamp in place of their date text."""
-    sessions = timed_sessions(Sources(spark, data_dir)["web_sessions"])
-    return Store(spark, output_dir).replace("clean_web_sessions", sessions)
+    sources = Sources(spark, data_dir)
+    store = sources.stamping_store(output_dir, "web_sessions")
+    return store.replace("clean_web_sessions", timed_sessions(sources["web_sessions"]))

@@ -133,9 +133,9 @@ class Shop:
             (revenue - cogs).alias("profit"),
         )
 
-    def purchases_of(self, lines: DataFrame) -> DataFrame:
+    def purchases_of(self, lines: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """The purchases among distinct order lines; without prices, they need no fence."""
-        census = self.raw["order_items"]
+        census = self.raw["order_items"] if census is None else census
         bought = self._sold(lines.where(F.col("quantity") > 0), census)
         known = lookup_join(bought, self.product_ids, "product_id", LINE_IDENTITY, census=census)
         return known.select("order_id", "customer_id", "product_id", "order_date", "quantity")

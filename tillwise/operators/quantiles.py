@@ -28,15 +28,15 @@ class _Cell:
     """The ``size`` values of a column from ``low`` to ``high``, with ``below`` smaller ones."""
 
     column: str
-    low: Decimal | int
-    high: Decimal | int
+    low: Decimal | float
+    high: Decimal | float
     below: int
     size: int
 
     def holds(self, rank: int) -> bool:
         return self.below <= rank < self.below + self.size
 
-    def value_at(self, rank: int) -> Decimal | int | None:
+    def value_at(self, rank: int) -> Decimal | float | None:
         """The value of a rank in the cell, if its bounds alone tell."""
         if rank == self.below or self.low == self.high:
             return self.low
@@ -58,7 +58,7 @@ class _Search:
             scaled = F.signum(value) * F.log1p(F.abs(value.cast("double")))
             return F.floor(scaled * CELLS)
         low, high = self.within.low, self.within.high
-        offset = value - F.lit(Decimal(low))
+        offset = value - F.lit(low if isinstance(low, float) else Decimal(low))
         scaled = offset.cast("double") / float(Fraction(high) - Fraction(low))
         return F.when(value.between(low, high), F.floor(scaled * CELLS))
 
@@ -116,7 +116,7 @@ def _values_at(
             if value is None:
                 unsettled.setdefault(cell, []).append((rank - cell.below) / (cell.size - 1))
             else:
-                found[column, rank] = Fraction(value)
+                found[column, rank] = Fraction(str(value))
         if not unsettled:
             return found
         searches = [_Search(cell.column, levels, cell) for cell, levels in unsettled.items()]
@@ -126,8 +126,9 @@ def _values_at(
 def exact_quantiles(
     frame: DataFrame, levels: Mapping[str, Sequence[float]]
 ) -> dict[str, list[Fraction]]:
-    """Linearly interpolated quantiles of integer or decimal columns, free of rounding error.
+    """Linearly interpolated quantiles of numeric columns, free of rounding error.
 
+    A double must be finite, and stands for the shortest decimal that it can be written as.
     ``levels`` maps each column to levels from 0 to 1. Nulls are skipped, and a column without
     values gives an empty list. The frame is scanned once per pass, so it should be a table.
     """

@@ -27,6 +27,14 @@ FOREIGN_KEYS = (
 MAX_PRICE_TO_COST = 11
 
 
+def is_overpriced() -> Column:
+    """Whether a product's markup exceeds 1000%, judged in decimals wherever the amounts fit."""
+    price, cost = F.col("unit_price"), F.col("cost")
+    in_decimals = exact("unit_price") > MAX_PRICE_TO_COST * exact("cost")
+    fits = F.greatest(F.abs(price), F.abs(cost)) < 1e14
+    return F.when(fits, in_decimals).otherwise(price > MAX_PRICE_TO_COST * cost)
+
+
 def repeated_lines(items: DataFrame) -> DataFrame:
     """Each order line that repeats an earlier one, with the earliest as ``first_row_id``."""
     # In a struct, nulls compare as equal. Adding 0.0 gives -0.0 and 0.0 the same hash.
@@ -57,7 +65,7 @@ def violations(reviews: DataFrame, items: DataFrame, products: DataFrame) -> Dat
             value.cast("double").alias("bad_value"),
         ]
 
-    overpriced = products.where(exact("unit_price") > MAX_PRICE_TO_COST * exact("cost"))
+    overpriced = products.where(is_overpriced())
     bad_values = overpriced.select(*finding("price_markup", "product_id", "unit_price")).union(
         reviews.where(~is_in_range()).select(*finding("rating_range", "review_id", "rating"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -21,6 +22,7 @@ from tillwise.streaming import order_lines, reviews, sessions
 
 TABLES = awkward_tables()
 ONE_FILE_PER_BATCH = 1
+BOTH_STREAMS = "web_sessions shop_orders"
 
 
 def shop_with_first_third(folder, *streamed: str) -> str:
@@ -40,7 +42,7 @@ def deliver_the_rest(folder, *streamed: str) -> None:
         (order_lines.stream_customer_totals, "order_items", "customer_totals", False),
         (order_lines.stream_stock_alerts, "order_items", "stock_alerts", True),
         (sessions.stream_hourly_sessions, "web_sessions", "hourly_sessions", False),
-        (sessions.stream_session_conversion, "web_sessions shop_orders", "customer_events", True),
+        (sessions.stream_session_conversion, BOTH_STREAMS, "session_conversions", False),
         (reviews.stream_review_ratings, "reviews", "product_ratings", True),
     ],
 )
@@ -54,6 +56,25 @@ def test_a_stopped_stream_resumes_exactly(spark, tmp_path, job, streamed, dies_a
     assert_matches_sql(job(*arguments), job.__name__, data_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        order_lines.stream_daily_category_revenue,
+        order_lines.stream_customer_totals,
+        order_lines.stream_stock_alerts,
+    ],
+)
+def test_a_restart_opens_no_old_order_lines(spark, without_broadcasts, awkward_shop, tmp_path, job):
+    arguments = spark, write_shop(tmp_path / "in", **TABLES), str(tmp_path / "out")
+    job(*arguments)
+    # The file is damaged on purpose, so that reading it again would fail.
+    (file,) = (tmp_path / "in/order_items.parquet").iterdir()
+    changed = file.stat().st_mtime
+    file.write_bytes(b"no longer Parquet")
+    os.utime(file, (changed, changed))
+    assert_matches_sql(job(*arguments), job.__name__, awkward_shop)
+
+
 def test_repeats_are_recognised_after_a_restart(spark, tmp_path):
     data_dir = shop_with_first_third(tmp_path / "in", "order_items")
     arguments = spark, data_dir, str(tmp_path / "out"), ONE_FILE_PER_BATCH

@@ -2,58 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
-from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tillwise.cleaning.orders import LINE_IDENTITY
 from tillwise.cleaning.shop import Shop, dated
-from tillwise.functions.dates import is_before, utc_date
+from tillwise.functions.dates import epoch_day, is_before, utc_date
 from tillwise.functions.money import as_doubles, total
-from tillwise.inventory.demand import daily_demand
+from tillwise.operators.joins import lookup_join
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 from tillwise.streaming.sinks import (
     BATCH_BYTES,
+    backlog,
     finish,
     keep_current,
-    keep_summarised,
     read_appended,
     start_appending,
+    start_batches,
 )
 
 
-def first_arrivals(items: DataFrame) -> DataFrame:
-    """Each order line of a stream once, when its first copy arrives.
+def _folded_per_chunk(rows: DataFrame, keys: Sequence[str], column: str, how: str) -> DataFrame:
+    """Aggregate one column within each chunk of rows, before the shuffle.
 
-    Spark's streaming deduplication shuffles every copy to the task that holds the line's state.
-    A retry storm would swamp that task, so each reader first drops the repeats in its own chunk.
+    Spark's deduplication and custom states send every row to the task that holds its key's
+    state, which a retry storm or a best seller would swamp.
     """
-    identity, columns = list(LINE_IDENTITY), items.columns
+    keys, columns = list(keys), rows.columns
 
-    def drop_nearby_repeats(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            copies = pa.table(chunk).group_by(identity, use_threads=False)
-            lines = copies.aggregate([("order_item_id", "min")])
-            lines = lines.rename_columns({"order_item_id_min": "order_item_id"})
-            yield from lines.select(columns).to_batches()
+            groups = pa.table(chunk).group_by(keys, use_threads=False).aggregate([(column, how)])
+            yield from groups.rename_columns([*keys, column]).select(columns).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema)
+
 
+def first_arrivals(items: DataFrame) -> DataFrame:
+    """Each order line of a stream once, when its first copy arrives."""
     # Both steps compare bytes, and adding 0.0 turns -0.0 into 0.0.
-    unsigned_zeros = {column: F.col(column) + 0.0 for column in ("unit_price", "discount")}
-    thinned = items.withColumns(unsigned_zeros).mapInArrow(drop_nearby_repeats, items.schema)
-    return thinned.dropDuplicates(identity)
+    lines = items.withColumns({name: F.col(name) + 0.0 for name in ("unit_price", "discount")})
+    thinned = _folded_per_chunk(lines, LINE_IDENTITY, "order_item_id", "min")
+    return thinned.dropDuplicates(list(LINE_IDENTITY))
+
+
+def customer_totals(shop: Shop, items: DataFrame, census: DataFrame) -> DataFrame:
+    """Each customer's last order time, number of orders and spend, from a stream of raw lines.
+
+    Streams have no exact distinct count, so an order is counted when its first line arrives.
+    """
+    sales = shop.sales_of(first_arrivals(items), census)
+    known = lookup_join(items, shop.product_ids, "product_id", ["order_item_id"], census=census)
+    lines = known.select("order_id", "order_item_id")
+    orders = _folded_per_chunk(lines, ["order_id"], "order_item_id", "min").select("order_id")
+    orders = orders.dropDuplicates().join(shop.sold_orders, "order_id")
+    events = orders.unionByName(sales.drop("order_id"), allowMissingColumns=True)
+    return (
+        dated(events)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count("order_id").alias("frequency"),
+            total("net_revenue").alias("monetary"),
+        )
+    )
+
+
+def demand_so_far(purchases: DataFrame) -> DataFrame:
+    """For each product that a batch of purchases touches, its ``units`` on every ``day`` so far.
 
+    A product's state has an entry per day, so the calendar bounds it.
+    """
 
-def customer_totals(orders: DataFrame) -> DataFrame:
-    """Each customer's last order time, number of orders and spend, from a row per order."""
-    return orders.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count("*").alias("frequency"),
-        F.sum("net_revenue").alias("monetary"),
+    def add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        days, units = (np.array(held, np.int64) for held in state.getOption or ([], []))
+        for chunk in chunks:
+            days, slot = np.unique(np.append(days, chunk["day"]), return_inverse=True)
+            units = np.bincount(slot, np.append(units, chunk["units"])).astype(np.int64)
+        state.update((days.tolist(), units.tolist()))
+        yield pd.DataFrame({"product_id": key[0], "day": days, "units": units})
+
+    day, units = epoch_day("order_date").alias("day"), F.col("quantity").cast("bigint")
+    bought = purchases.select("product_id", day, units.alias("units"))
+    daily = _folded_per_chunk(bought, ["product_id", "day"], "units", "sum")
+    return daily.groupBy("product_id").applyInPandasWithState(
+        add, daily.schema, "days array<int>, units array<bigint>", "update", "NoTimeout"
     )
 
 
@@ -97,18 +140,19 @@ def stream_daily_category_revenue(
 ) -> DataFrame:
     """Keep the cleaned lines, returns and revenue per order day and category current."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    sales = shop.sales_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
-    days = (
-        dated(sales)
-        .groupBy(utc_date("order_date").alias("sale_date"), "category")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("quantity") < 0).alias("return_lines"),
-            total("net_revenue").alias("net_revenue"),
+    lines = first_arrivals(shop.raw.stream("order_items", batch_bytes))
+    name, keys = "daily_category_revenue", ["sale_date", "category"]
+    with backlog(shop.raw, "order_items", store, name) as census:
+        days = (
+            dated(shop.sales_of(lines, census))
+            .groupBy(utc_date("order_date").alias("sale_date"), "category")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_if(F.col("quantity") < 0).alias("return_lines"),
+                total("net_revenue").alias("net_revenue"),
+            )
         )
-    )
-    keys = ["sale_date", "category"]
-    return as_doubles(keep_current(days, store, "daily_category_revenue", keys))
+        return as_doubles(keep_current(days, store, name, keys))
 
 
 def stream_customer_totals(
@@ -117,23 +161,11 @@ def stream_customer_totals(
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Keep each customer's RFM inputs current, writing only the customers that a batch changes.
-
-    Streams have no exact distinct count, and a set of order ids per customer would grow without
-    bound. So the stream keeps a total per order, and the changed customers are summed from those.
-    """
+    """Keep each customer's RFM inputs current, writing only the customers that a batch changes."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    sales = shop.sales_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
-    orders = (
-        dated(sales)
-        .where(F.isnotnull("customer_id"))
-        .groupBy("customer_id", "order_id", "order_date")
-        .agg(total("net_revenue").alias("net_revenue"))
-    )
-    keys = ["customer_id", "order_id"]
-    return as_doubles(
-        keep_summarised(orders, store, "order_totals", keys, "customer_totals", customer_totals)
-    )
+    with backlog(shop.raw, "order_items", store, "customer_totals") as census:
+        totals = customer_totals(shop, shop.raw.stream("order_items", batch_bytes), census)
+        return as_doubles(keep_current(totals, store, "customer_totals", ["customer_id"]))
 
 
 def stream_stock_alerts(
@@ -150,7 +182,15 @@ def stream_stock_alerts(
     Demand only grows, so no alert ever has to be withdrawn.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    purchases = shop.purchases_of(first_arrivals(shop.raw.stream("order_items", batch_bytes)))
-    daily = daily_demand(purchases.where(~is_before("order_date", stock_date)))
-    keys, alerts = ["product_id", "day"], partial(stock_alerts, products=shop.stock)
-    return keep_summarised(daily, store, "daily_demand", keys, "stock_alerts", alerts)
+    lines = first_arrivals(shop.raw.stream("order_items", batch_bytes))
+    name, keys, stock = "stock_alerts", ["product_id"], shop.stock
+
+    def alert(daily: DataFrame) -> None:
+        # Stored first, because a join may skip rows that the state has to see.
+        store.upsert(name, stock_alerts(materialize(daily, "demand"), stock), keys)
+
+    with backlog(shop.raw, "order_items", store, name) as census:
+        purchases = shop.purchases_of(lines, census).where(~is_before("order_date", stock_date))
+        daily = demand_so_far(purchases)
+        finish(start_batches(daily, store, name, alert))
+    return store.read_or_create(name, stock_alerts(daily, stock).schema, keys)

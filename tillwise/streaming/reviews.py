@@ -41,4 +41,4 @@ def stream_review_ratings(
         start_appending(usable_reviews(reviews), store, "accepted_reviews"),
         start_appending(reviews.where(F.isnull(repaired_rating())), store, "quarantined_reviews"),
     )
-    return store.read_or_create("product_ratings", tallies.schema)
+    return store.read_or_create("product_ratings", tallies.schema, ["product_id"])

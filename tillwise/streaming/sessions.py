@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.orders import is_sold
-from tillwise.functions.dates import epoch_day, parse_time, utc_hour
+from tillwise.functions.dates import epoch_day, parse_time, utc_hour, utc_month
 from tillwise.functions.money import exact, ratio
 from tillwise.operators.joins import has_hot_key, is_skewed, lookup_join
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
-from tillwise.sources.tables import Sources
-from tillwise.streaming.sinks import BATCH_BYTES, finish, keep_current, start_batches
+from tillwise.sources.tables import Sources, file_stream_options
+from tillwise.streaming.sinks import (
+    BATCH_BYTES,
+    finish,
+    keep_current,
+    read_appended,
+    start_appending,
+    start_batches,
+)
 
 CUSTOMER_DAY = ["customer_id", "day"]
 EVENT_IDS = ["session_id", "order_id"]
@@ -118,23 +126,28 @@ def stream_session_conversion(
 ) -> DataFrame:
     """Find the visits followed by a purchase that day, whichever stream delivers its half first.
 
-    Both streams feed the stored log ``customer_events``. After each batch, the matches of the
-    customers' days that it touched are worked out again from the log, and upserted.
+    Both streams are appended to the log ``customer_events``, which is partitioned by month. A
+    second stream follows the log. For each of its batches, the matches of the customers' days
+    that it touched are worked out again, from those months of the log alone, and upserted.
     """
     sources, store = Sources(spark, data_dir), Store(spark, output_dir)
     events = customer_events(
         sources.stream("web_sessions", batch_bytes), sources.stream("shop_orders", batch_bytes)
-    )
+    ).withColumn("month", utc_month("time"))
+    finish(start_appending(events, store, "customer_events", "month"))
+    log = read_appended(events, store, "customer_events")
 
     def update_matches(batch: DataFrame) -> None:
-        arrived = store.upsert("customer_events", batch, [*CUSTOMER_DAY, *EVENT_IDS])
-        touched = arrived.select(*CUSTOMER_DAY).distinct()
-        # The bound lets Parquet statistics skip the log's older files.
-        earliest = F.lit(arrived.agg(F.min("day")).first()[0])
-        recent = store.read("customer_events").where(F.col("day") >= earliest)
-        store.upsert("session_conversions", converted_sessions(recent, touched), ["session_id"])
-
-    finish(start_batches(events, store, "session_conversions", update_matches))
+        touched = materialize(batch.select("month", *CUSTOMER_DAY).distinct(), "days")
+        months, earliest = touched.agg(F.collect_set("month"), F.min("day")).first()
+        # Within a month, the day lets Parquet statistics skip the older files.
+        recent = log.where(F.col("month").isin(months) & (F.col("day") >= earliest))
+        matches = converted_sessions(recent, touched.drop("month"))
+        store.upsert("session_conversions", matches, ["session_id"])
+
+    follower = spark.readStream.schema(events.schema).options(**file_stream_options(batch_bytes))
+    logged = follower.parquet(f"{store.root.path}/customer_events")
+    finish(start_batches(logged, store, "session_conversions", update_matches))
     if not store.exists("session_conversions"):
-        update_matches(spark.createDataFrame([], events.schema))
+        update_matches(log)
     return store.read("session_conversions")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.operators.joins import lookup_join
 from tillwise.session import apply_defaults
 from tillwise.sources.store import Store
+from tillwise.sources.tables import Sources
 
 # Input per micro-batch: enough to keep a large cluster busy, and no more than a stop should lose.
 BATCH_BYTES = 256 * 2**30
@@ -39,10 +41,10 @@ def _start(writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
                 store.spark.conf.unset(key)
 
 
-def start_appending(rows: DataFrame, store: Store, name: str) -> StreamingQuery:
+def start_appending(rows: DataFrame, store: Store, name: str, *partitions: str) -> StreamingQuery:
     """Append a stream to a folder by Spark's file sink, whose log hides unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", f"{store.root.path}/{name}")
-    return _start(writer, store, name)
+    return _start(writer.partitionBy(*partitions), store, name)
 
 
 def read_appended(rows: DataFrame, store: Store, name: str) -> DataFrame:
@@ -81,27 +83,16 @@ def finish(*streams: StreamingQuery) -> None:
 def keep_current(totals: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
     """Bring the stored table of a streaming aggregate up to date, and return it."""
     finish(start_upserting(totals, store, name, keys))
-    return store.read_or_create(name, totals.schema)
+    return store.read_or_create(name, totals.schema, keys)
 
 
-def keep_summarised(
-    totals: DataFrame,
-    store: Store,
-    name: str,
-    keys: Sequence[str],
-    summary_name: str,
-    summarise: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Keep a streaming aggregate current, and with it a summary per value of its first key.
+@contextmanager
+def backlog(sources: Sources, source: str, store: Store, name: str) -> Iterator[DataFrame]:
+    """As a table, about the rows that the stream ``name`` will work off inside the block.
 
-    This stands in for a second streaming aggregation, which Spark allows only with watermarks.
-    After each batch, just the summaries that it touched are worked out again and upserted.
+    It serves to find the hot keys of this run without reading the history.
     """
-
-    def update(batch: DataFrame) -> None:
-        touched = store.upsert(name, batch, keys).select(keys[0]).distinct()
-        rows = lookup_join(store.read(name), touched, keys[0], keys[1:], "left_semi")
-        store.upsert(summary_name, summarise(rows), keys[:1])
-
-    finish(start_batches(totals, store, summary_name, update))
-    return store.read_or_create(summary_name, summarise(totals).schema)
+    started, marks = time.time_ns() // 10**6, store.root / f"_checkpoints/{name}-caught-up"
+    earlier = marks.children("*[0-9]")
+    yield sources.changed_since(source, int(earlier[-1])) if earlier else sources[source]
+    (marks / str(started)).publish_text("")

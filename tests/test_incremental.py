@@ -73,6 +73,14 @@ def test_the_old_export_is_not_needed_again(spark, tmp_path, awkward_shop):
     assert_matches_sql(merged, "merge_legacy_deliveries", awkward_shop)
 
 
+def test_a_run_in_the_middle_of_a_pick_up_loses_no_line(spark, tmp_path, awkward_shop):
+    begun = [line for line in TABLES["inbox_lines"] if line[4] in (1, 2, 4)]
+    data_dir = write_shop(tmp_path / "in", **{**TABLES, "inbox_lines": begun})
+    legacy.merge_legacy_deliveries(spark, data_dir, str(tmp_path / "out"), batches=1)
+    merged = legacy.merge_legacy_deliveries(spark, awkward_shop, str(tmp_path / "out"), batches=1)
+    assert_matches_sql(merged, "merge_legacy_deliveries", awkward_shop)
+
+
 def test_a_late_order_rewrites_only_its_month(spark, tmp_path):
     data_dir = write_shop(
         tmp_path / "in",

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning.legacy import claims, merge_claims, settle_claims
 from tillwise.incremental.backlog import BATCHES, id_ranges
-from tillwise.operators.joins import lookup_join
 from tillwise.session import concurrently
 from tillwise.sources.inbox import LEGACY_FEED, loaded_rows, parse_deliveries
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 TABLE = "legacy_records"
-LEDGER = "legacy_merged_files"
+LEDGER = "legacy_merged_lines"
+LINE = ["file_name", "line_no"]
 
 
 class LegacyTable:
     """The winning claims per email. They keep their precedence, so old rows aren't needed again.
 
-    Row counts add up, so a file must be merged only once. The names of the merged files are
-    kept in a ledger, and each commit of the table names the ledger's version that goes with it.
-    A ledger written just before a stop is therefore never taken for true.
+    Row counts add up, so a line must be merged only once. The merged lines are kept in a ledger,
+    since a run may fall in the middle of a file's pick-up. Each commit of the table names the
+    ledger's version that goes with it, so one written just before a stop is never taken for true.
     """
 
     def __init__(self, store: Store):
@@ -33,20 +33,18 @@ class LegacyTable:
 
     def start(self, legacy: DataFrame) -> None:
         """Store the records of the original export."""
-        self.store.replace(TABLE, merge_claims(claims(legacy)))
+        self.store.upsert(TABLE, merge_claims(claims(legacy)), ["email"])
 
     def unmerged(self, lines: DataFrame) -> DataFrame:
-        """The inbox lines, raw or parsed, of files that haven't been merged yet."""
-        ledger = self._ledger()
-        if ledger is None:
-            return lines
-        return lookup_join(lines, ledger, "file_name", ["line_id"], "left_anti")
+        """The inbox lines, raw or parsed, that haven't been merged yet. Headers never are."""
+        version = self._ledger_version()
+        return lines.join(self.store.read(LEDGER, version), LINE, "left_anti") if version else lines
 
     def merge(self, rows: DataFrame) -> None:
-        """Apply the loaded rows of whole files in one commit, writing only their emails."""
-        rows, ledger = self.unmerged(rows), self._ledger()
-        files = rows.select("file_name").distinct()
-        self.store.replace(LEDGER, files if ledger is None else files.union(ledger))
+        """Apply loaded rows, of any files or parts of them, in one commit."""
+        rows, version = self.unmerged(rows), self._ledger_version()
+        merged = self.store.commit(LEDGER, version) if version else None
+        self.store.upsert_onto(merged, LEDGER, rows.select(*LINE), LINE)
 
         arrivals = merge_claims(claims(rows, "line_id", delivered=True))
         touched = self.store.read(TABLE).join(arrivals, "email", "left_semi")
@@ -56,9 +54,8 @@ class LegacyTable:
     def read(self) -> DataFrame:
         return settle_claims(self.store.read(TABLE))
 
-    def _ledger(self) -> DataFrame | None:
-        version = self.store.note(TABLE).get("ledger")
-        return self.store.read(LEDGER, version) if version else None
+    def _ledger_version(self) -> str | None:
+        return self.store.note(TABLE).get("ledger")
 
 
 def merge_legacy_deliveries(
@@ -76,8 +73,6 @@ def merge_legacy_deliveries(
         lambda: loaded_rows(parse_deliveries(lines, LEGACY_FEED)),
         lambda: table.exists() or table.start(sources["legacy_customers"]),
     )
-    # The order of merging is free, and cutting by a hash of the name keeps each file whole.
-    rows = rows.withColumn("file_key", F.xxhash64("file_name"))
-    for first, last in id_ranges(rows, "file_key", batches):
-        table.merge(rows.where(F.col("file_key").between(first, last)))
+    for first, last in id_ranges(rows, "line_id", batches):
+        table.merge(rows.where(F.col("line_id").between(first, last)))
     return table.read()

@@ -109,6 +109,7 @@ def parse_deliveries(inbox_lines: DataFrame, feed: Feed) -> DataFrame:
         "line_id",
         "file_name",
         "delivered_on",
+        "line_no",
         "line_text",
         "outcome",
         *[F.when(F.col("outcome") == LOADED, F.col(c)).alias(c) for c in feed.columns],
@@ -136,7 +137,7 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed
         lambda: store.replace(f"{feed.name}_loaded_rows", loaded_rows(parsed)),
         lambda: store.replace(f"{feed.name}_refused_lines", refused_lines(parsed)),
     )
-    return parsed.drop("delivered_on", "line_text")
+    return parsed.drop("delivered_on", "line_no", "line_text")
 
 
 def load_legacy_export_files(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -65,6 +65,30 @@ def test_statements_written_for_the_database_keep_their_table_names_and_dates(sp
     assert_same_rows(got, [("2022-12", "31 at 23:59:59"), (None, None)])
 
 
+def test_date_codes_mean_what_they_mean_elsewhere(spark, data_dir):
+    pattern = "%w|%j|%W|%U|%V|%u|%F %T|%%Y %%%m"
+    start = datetime(2020, 12, 20, tzinfo=timezone.utc)
+    times = [start + timedelta(hours=29 * n) for n in range(950)]
+    statement = f"SELECT strftime('{pattern}', col), strftime('%s', col) FROM explode(:times)"
+    texts = [f"{time:%F %T}" for time in times]
+    got = run_sql_statement(spark, data_dir, statement, {"times": texts})
+    assert rows_of(got) == [(time.strftime(pattern), f"{time.timestamp():.0f}") for time in times]
+
+
+@pytest.mark.parametrize("pattern", ["%Y-%q", "100%"])
+def test_an_unknown_date_code_is_an_error(spark, data_dir, pattern):
+    statement = f"SELECT strftime('{pattern}', order_date) FROM orders"
+    with pytest.raises(Exception, match="strftime does not know a code"):
+        run_sql_statement(spark, data_dir, statement).collect()
+
+
+@pytest.mark.parametrize(
+    "report", [standing.product_rank_in_category, standing.payment_share_by_country]
+)
+def test_a_limit_keeps_the_first_rows(spark, awkward_shop, report):
+    assert rows_of(report(spark, awkward_shop, limit=5)) == rows_of(report(spark, awkward_shop))[:5]
+
+
 def test_the_command_line_knows_every_job():
     parser = cli.build_parser()
     for name, job in available_jobs().items():

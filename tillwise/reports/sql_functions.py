@@ -10,22 +10,39 @@ from tillwise.cleaning.orders import SOLD_STATUSES
 from tillwise.functions.dates import TIME_SHAPE
 from tillwise.functions.money import EXACT_SQL, LINE_AMOUNT_SQL
 
-# Each strftime code with the start and length of its part in YYYY-MM-DD HH:MM:SS.
-_TIME_PARTS = {
-    "%Y": (1, 4),
-    "%m": (6, 2),
-    "%d": (9, 2),
-    "%H": (12, 2),
-    "%M": (15, 2),
-    "%S": (18, 2),
+_TIME = "try_cast(text AS TIMESTAMP_NTZ)"
+# What each strftime code stands for.
+_TIME_CODES = {
+    "Y": "substr(string({}), 1, 4)",
+    "m": "substr(string({}), 6, 2)",
+    "d": "substr(string({}), 9, 2)",
+    "H": "substr(string({}), 12, 2)",
+    "M": "substr(string({}), 15, 2)",
+    "S": "substr(string({}), 18, 2)",
+    "F": "substr(string({}), 1, 10)",
+    "T": "substr(string({}), 12, 8)",
+    "f": "date_format({}, 'ss.SSS')",
+    "j": "lpad(dayofyear({}), 3, '0')",
+    "w": "string(dayofweek({}) - 1)",
+    "u": "string(weekday({}) + 1)",
+    "W": "lpad((dayofyear({0}) + 6 - weekday({0})) div 7, 2, '0')",
+    "U": "lpad((dayofyear({0}) + 7 - dayofweek({0})) div 7, 2, '0')",
+    "V": "lpad(weekofyear({}), 2, '0')",
+    "s": "string(bigint({} - TIMESTAMP_NTZ '1970-01-01'))",
 }
 
 
 def _strftime() -> str:
-    body, time = "pattern", "string(try_cast(text AS TIMESTAMP_NTZ))"
-    for code, (start, length) in _TIME_PARTS.items():
-        body = f"replace({body}, '{code}', substr({time}, {start}, {length}))"
-    return body
+    """Given a constant pattern, Spark keeps only the parts that occur in it."""
+    body = "replace(pattern, '%%', chr(1))"
+    for code, part in _TIME_CODES.items():
+        wanted = f"if(contains(pattern, '%{code}'), {part.format(_TIME)}, '')"
+        body = f"replace({body}, '%{code}', {wanted})"
+    return f"""CASE
+        WHEN contains(regexp_replace(pattern, '%[%{"".join(_TIME_CODES)}]', ''), '%')
+        THEN raise_error('strftime does not know a code in ' || pattern)
+        WHEN {_TIME} IS NOT NULL THEN replace({body}, chr(1), '%')
+    END"""
 
 
 # Signature -> body.

@@ -84,14 +84,23 @@ def buyer_sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "buyer_sessions_by_device", ("web_sessions", "shop_orders"))
 
 
-def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sold product's dense rank by net revenue within its category."""
-    return _report(spark, data_dir, "product_rank_in_category", _PRODUCT_SALES)
+def product_rank_in_category(
+    spark: SparkSession, data_dir: str, limit: int | None = None
+) -> DataFrame:
+    """Every sold product's dense rank by net revenue within its category, or the first rows."""
+    report = _report(spark, data_dir, "product_rank_in_category", _PRODUCT_SALES)
+    return report if limit is None else report.limit(limit)
+
 
+def payment_share_by_country(
+    spark: SparkSession, data_dir: str, limit: int | None = None
+) -> DataFrame:
+    """Each payment method's count and percentage of a country's orders, of any status.
 
-def payment_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment method's count and percentage of a country's orders, of any status."""
-    return _report(spark, data_dir, "payment_share_by_country", _CUSTOMER_ORDERS)
+    ``limit`` keeps only the first rows of the report.
+    """
+    report = _report(spark, data_dir, "payment_share_by_country", _CUSTOMER_ORDERS)
+    return report if limit is None else report.limit(limit)
 
 
 def age_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,22 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows, supplied_data, table
+from tests.support import assert_same_rows, rows_of, sql_rows, supplied_data, table, write_shop
 from tillwise.cleaning.shop import Shop
-from tillwise.operators.cooccurrence import Cooccurrence, Cosines
+from tillwise.operators.cooccurrence import Cooccurrence
+from tillwise.operators.sparse import SparseProduct, unpacked
+from tillwise.operators.tiles import Tile
 from tillwise.recommend import recommender
 from tillwise.recommend.shortlist import shortlists
-from tillwise.recommend.similarity import approx_similar_products, cosine_tables, purchase_history
-from tillwise.sources.scratch import materialize
+from tillwise.recommend.similarity import approx_similar_products, purchase_history
 from tillwise.sources.store import Store
 
+# Entries per task and per strip: ample, and so few that rows overflow and lists are cut.
+ROOMY, CRAMPED = (10**6, 10**4), (30, 25)
+
 
 def random_quantities(seed: int, giants: int, giant_quantities: list[int]) -> np.ndarray:
     """Customers by products, with a best seller and ``giants`` customers who buy everything."""
@@ -29,8 +34,8 @@ def random_quantities(seed: int, giants: int, giant_quantities: list[int]) -> np
 
 @pytest.fixture(
     scope="module",
-    params=[(0, [1]), (1, [1]), (1, [1, 2, 40]), (1, [10**5, 10**5 + 1]), (3, [0, 1, 1, 3])],
-    ids=["no giant", "all tied", "one giant", "tied after rounding", "three giants"],
+    params=[(0, [1]), (1, [1]), (1, [1, 2, 40]), (1, [10**5, 10**5 + 1]), (5, [0, 1, 1, 3])],
+    ids=["no giant", "all tied", "one giant", "tied after rounding", "five giants"],
 )
 def quantities(request) -> np.ndarray:
     return random_quantities(1, *request.param)
@@ -73,31 +78,54 @@ def test_tiles_and_groups_set_aside_lose_no_pair(spark, quantities, min_shared):
     assert_same_rows(pairs.select("item", "other", "shared", "similarity"), wanted)
 
 
-def test_nearest_is_exact_without_pairing_the_widest_group(spark, without_broadcasts, quantities):
-    nearest = Cooccurrence(history_of(spark, quantities), tile=8).cosines().nearest(4)
-    wanted = best(cosines(quantities), 4)
-    assert_same_rows(nearest.select("item", "rank", "other", "similarity"), wanted)
+def product_of(history, limits) -> SparseProduct:
+    product = Cooccurrence(history).cosines()
+    return SparseProduct(product.left, product.right, *limits)
 
 
-@pytest.mark.parametrize(
-    ("heads", "tile"), [([3], 100), ([12], 100), ([3], 8), ([12], 8), ([3, 30], 8)], ids=str
-)
-def test_shortlists_never_lose_a_winner(spark, quantities, heads, tile):
+@pytest.mark.parametrize("limits", [ROOMY, CRAMPED], ids=str)
+def test_nearest_and_strong_pairs_are_exact(spark, without_broadcasts, quantities, limits):
+    product, cosine = product_of(history_of(spark, quantities), limits), cosines(quantities)
+    nearest = unpacked(product.best(4)).select("row", "rank", "column", "value")
+    assert_same_rows(nearest, best(cosine, 4))
+    bought = (quantities > 0).astype(int)
+    strong = np.argwhere((np.triu(bought.T @ bought, 1) >= 2) & (cosine >= Decimal("0.25")))
+    assert_same_rows(product.at_least(0.25, 2), list(map(tuple, strong.tolist())))
+
+
+@pytest.mark.parametrize(("head", "limits"), [(3, ROOMY), (12, ROOMY), (5, CRAMPED)], ids=str)
+def test_shortlists_never_lose_a_winner(spark, quantities, head, limits):
     history = history_of(spark, quantities)
-    found = Cooccurrence(history, tile).cosines()
-    assert (found.giant is None) == ((quantities > 0).sum(axis=1).max() <= tile)
-    found = Cosines(materialize(found.pairs, "pairs"), found.giant)
-    verdicts = shortlists(history, found, 3, heads, long_history=6, few_undecided=0)
-    scores = recommender.contender_scores(history, found, verdicts)
+    offers = recommender.scored_offers(history, product_of(history, limits), 3, head)
     wanted = best(np.where(quantities > 0, 0, quantities @ cosines(quantities)), 3)
-    assert_same_rows(recommender.best_offers(scores), wanted)
+    assert_same_rows(offers, wanted)
 
 
-def test_bounds_rule_out_nearly_all_products_for_nearly_everyone(spark):
+@pytest.mark.parametrize("levels", [1, 4, 10**6])
+def test_a_wide_buyer_costs_a_few_terms_per_product_even_with_ties(monkeypatch, levels):
+    shares = np.random.default_rng(0).integers(1, levels + 1, 3000) / levels
+    ids = np.lexsort((np.arange(3000), shares))[::-1]
+    tile = Tile(
+        pa.table({"row": ids, "key": [7] * 3000, "weight": shares[ids]}),
+        pa.table({"key": [7], "columns": [ids], "values": [shares[ids]]}),
+    )
+    summed = []
+
+    def is_diagonal(cells):
+        summed.append(len(cells.row))
+        return cells.row == cells.column
+
+    found = pa.concat_tables(map(tile.packed, tile.best(5, is_diagonal, 1.0))).to_pylist()
+    assert sum(summed) < 3000 * 20 and len(found) == 3000
+    assert all(row["columns"] == [n for n in ids[:6] if n != row["row"]][:5] for row in found[:99])
+
+
+def test_bounds_rule_out_nearly_all_products_for_everyone(spark):
     history = purchase_history(Shop(spark, supplied_data("sf0.01")))
-    lists = [row.shortlist for row in rows_of(shortlists(history, cosine_tables(history), 3))]
-    assert lists.count(None) < 0.01 * len(lists)
-    assert np.mean([len(shortlist) for shortlist in lists if shortlist is not None]) < 6
+    listed, set_aside = shortlists(history, Cooccurrence(history).cosines(), 3)
+    lengths = [len(row.shortlist) for row in rows_of(listed)]
+    assert set_aside is None and len(lengths) == history.select("customer_id").distinct().count()
+    assert np.mean(lengths) < 6
 
 
 def test_first_unbought_skips_runs_of_purchases(spark):
@@ -114,10 +142,29 @@ def test_first_unbought_skips_runs_of_purchases(spark):
 
 
 def test_approximate_neighbours_report_true_similarities(spark, quantities):
-    found = Cooccurrence(history_of(spark, quantities)).approximate_nearest(3, leaders=4)
+    found = Cooccurrence(history_of(spark, quantities)).nearest(3, accuracy=0.5)
     true, rows = cosines(quantities).astype(float), rows_of(found)
     assert {row.item for row in rows} == set(np.flatnonzero(true.any(axis=1)))
     assert all(row.similarity == pytest.approx(true[row.item, row.other]) for row in rows)
+    sums = np.bincount([row.item for row in rows], [row.similarity for row in rows], len(true))
+    assert (sums >= 0.5 * np.sort(true)[:, -3:].sum(axis=1)).all()
+
+
+def test_approximate_neighbours_find_bundles_behind_rarer_products(spark, tmp_path):
+    dice, bought = np.random.default_rng(2), np.zeros((240, 2000))
+    for customer, own in enumerate(bought):
+        own[customer % 20 * 40 :][:40] = own[800 + dice.choice(1200, 40, replace=False)] = 1
+    data_dir = write_shop(
+        tmp_path,
+        shop_customers=[(n,) for n in range(240)],
+        products=[(n,) for n in range(2000)],
+        shop_orders=[(n, n, None, "completed") for n in range(240)],
+        order_items=[(n, *cell, 1) for n, cell in enumerate(np.argwhere(bought).tolist())],
+    )
+    units = bought / np.sqrt(np.maximum(bought.sum(axis=0), 1))
+    attainable = np.sort(units.T @ units * (1 - np.eye(2000)))[:, -10:].sum()
+    found = rows_of(approx_similar_products(spark, data_dir))
+    assert sum(row.similarity for row in found) >= 0.9 * attainable
 
 
 def test_approximate_neighbours_hold_nearly_all_the_similarity(spark):

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tillwise.cleaning.shop import Shop
 from tillwise.functions.money import or_zero
 from tillwise.operators.components import label_components
-from tillwise.operators.cooccurrence import RANK_DECIMALS, Cooccurrence, Cosines
+from tillwise.operators.cooccurrence import Cooccurrence
 from tillwise.operators.joins import lookup_join
+from tillwise.operators.sparse import rank_value
+from tillwise.operators.tiles import RANK_DECIMALS
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 
@@ -40,22 +42,12 @@ def similarities(history: DataFrame) -> DataFrame:
     )
 
 
-def cosine_tables(history: DataFrame) -> Cosines:
-    """The same similarities as scratch tables, without the pairs of the widest history."""
-    cosines = Cooccurrence(history).cosines()
-    if cosines.giant is None:
-        return Cosines.of_all_pairs(materialize(cosines.pairs.drop("rest"), "similarities"))
-    return Cosines(materialize(cosines.pairs, "similarities"), cosines.giant)
-
-
 def affinity_groups(
     history: DataFrame, product_ids: DataFrame, min_buyers: int, min_similarity: float
 ) -> DataFrame:
     """The connected components of the graph of strongly similar products."""
-    strong = F.round("similarity", RANK_DECIMALS) >= min_similarity
-    links = materialize(
-        Cooccurrence(history).pairs(min_buyers).where(strong).select("item", "other"), "links"
-    )
+    strong = Cooccurrence(history).cosines().at_least(min_similarity, min_buyers)
+    links = materialize(strong.toDF("item", "other"), "links")
     degrees = (
         links.select(F.explode(F.array("item", "other")).alias("node")).groupBy("node").count()
     )
@@ -113,12 +105,18 @@ def product_similarity(
     return Store(spark, output_dir).replace("product_similarity", pairs)
 
 
-def approx_similar_products(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
-    """About the ten most similar products of each product, in time linear in the purchases."""
+def approx_similar_products(
+    spark: SparkSession, data_dir: str, neighbours: int = 10, accuracy: float = 0.9
+) -> DataFrame:
+    """About the ten most similar products of each product, without comparing all pairs.
+
+    Long histories are read only until a bound proves that the product's similarities add up to
+    ``accuracy`` times its ten highest. Those reported are true to nine decimals.
+    """
     return (
         Cooccurrence(purchase_history(Shop(spark, data_dir)))
-        .approximate_nearest(neighbours)
-        .select("item", "rank", "other", "similarity")
+        .nearest(neighbours, accuracy)
+        .select("item", "rank", "other", rank_value("similarity") / 10.0**RANK_DECIMALS)
         .toDF("product_id", "similar_rank", "similar_product_id", "similarity")
     )
 

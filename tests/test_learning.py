@@ -157,6 +157,34 @@ def test_learned_offers_are_new_varied_and_hit(spark, tmp_path):
     assert_same_rows(reported, [("learned", hits), ("popularity", popular_hits)])
 
 
+def test_learned_offers_are_the_best_of_all_products_by_the_model(spark, awkward_shop, tmp_path):
+    offers = sorted(rows_of(learned_recommendations(spark, awkward_shop, str(tmp_path))))
+    weights = Store(spark, str(tmp_path)).read("learned_ranking_weights").first()
+    accounts = {row.customer_id for row in sql_rows("normalised_accounts", awkward_shop)}
+    past = {
+        (customer, product)
+        for _, customer, product, time, _ in sql_rows("purchases", awkward_shop)
+        if time and time < LAST_QUARTER and customer in accounts
+    }
+    customers, products = (sorted(set(ids)) for ids in zip(*past))
+    bought = np.array([[(c, p) in past for p in products] for c in customers], float)
+    category = {row.product_id: row.category or "" for row in sql_rows("price_list", awkward_shop)}
+    alike = np.array([[category[a] == category[b] for a in products] for b in products])
+
+    def shares(counts: np.ndarray) -> np.ndarray:
+        return counts / counts.sum(axis=-1, keepdims=True)
+
+    buyers = bought.sum(axis=0)
+    affinity = bought.T @ bought / np.sqrt(np.outer(buyers, buyers)) * buyers**weights.trust
+    affinity += weights.taste * shares(alike * buyers) + weights.popularity * shares(buyers)
+    scores = 1 - 1 / (1 + shares(bought) @ affinity)
+    for customer, own, scored in zip(customers, bought, scores):
+        given = [row for row in offers if row.customer_id == customer]
+        best = pytest.approx(sorted(scored[own == 0], reverse=True)[:3], abs=1e-8)
+        assert [row.score for row in given] == best
+        assert [scored[products.index(row.product_id)] for row in given] == best
+
+
 def points_of(rows) -> np.ndarray:
     return np.array([(row.z_recency, row.z_frequency, row.z_monetary) for row in rows])
 
@@ -233,3 +261,19 @@ def test_matching_sees_through_typos_moves_and_other_dates(spark, tmp_path):
     assert correct >= 0.95 * len(links) and correct >= 0.9 * len(people) / 5
     quality = Store(spark, str(tmp_path / "out")).read("matching_model_quality").first()
     assert min(quality.precision, quality.recall) >= 0.9
+    assert quality.held_out_strangers > 10
+
+
+def test_matching_links_people_with_two_accounts_and_reads_whole_names(spark, tmp_path):
+    dice = random.Random(2)
+    words = [["".join(dice.choices("aeioudklmnrs", k=6)) for _ in range(2)] for _ in range(400)]
+    details = [(str(date.fromordinal(738_000 + n)), f"City {n % 7}") for n in range(400)]
+    accounts = [(n, " ".join(words[n]), f"p{n}@x.example", *details[n]) for n in range(400)]
+    accounts += [(1000 + n, name, None, *rest) for n, name, _, *rest in accounts[:20]]
+    rows = [
+        (n, "call back for " * (n % 2) + name, email if n >= 40 else None, *rest)
+        for n, name, email, *rest in accounts[:400]
+    ]
+    data_dir = write_shop(tmp_path, shop_customers=accounts, legacy_customers=rows)
+    links = learned_customer_matching(spark, data_dir).select("row_id", "customer_id")
+    assert_same_rows(links, [(n, n) for n in range(40)])

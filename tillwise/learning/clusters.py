@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -17,11 +18,13 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 
 AXES = ("z_recency", "z_frequency", "z_monetary")
-# K-means runs once from each seed, and the tightest clustering is kept.
-SEEDS = (1, 2, 3)
-# K-means sees the points per cell of a grid with this many cells to a standard deviation.
+# The starting centres come from the points per cell of a grid with this many cells to a standard
+# deviation. K-means runs over the cells once from each seed, and the tightest clustering is kept.
 CELLS_PER_UNIT = 32
-TRAINING_TASKS = 4
+CELLS_PER_TASK = 5_000
+SEEDS = (1, 2, 3)
+# The steps over all points end when no centre moves further than this.
+TOLERANCE = 5e-3
 
 
 def _mean(value: Column) -> Column:
@@ -49,32 +52,34 @@ def standardised_buyers(measures: DataFrame) -> DataFrame:
     )
 
 
-def _grid_cells(points: DataFrame, at_least: int) -> DataFrame:
-    """The ``count`` and mean of the points per grid cell; per point if too few cells are filled.
+def _grid_cells(points: DataFrame) -> DataFrame:
+    """The ``count`` and mean of the points per grid cell.
 
     Z-scores stay near 0, so the filled cells soon stop growing with the number of points.
     """
     cell = [F.floor(F.col(axis) * CELLS_PER_UNIT) for axis in AXES]
     means = [_mean(F.col(axis)).alias(axis) for axis in AXES]
     cells = points.groupBy(*cell).agg(F.count("*").alias("count"), *means)
-    cells = materialize(cells.select(*AXES, "count"), "cells")
-    return cells if cells.count() >= at_least else points.groupBy(*AXES).count()
+    return materialize(cells.select(*AXES, "count"), "cells")
 
 
-def _k_means(cells: DataFrame, clusters: int) -> list[list[float]]:
+def _starting_centres(cells: DataFrame, clusters: int) -> list[list[float]]:
     """The centres of the tightest of several k-means runs over weighted cells.
 
     MLlib draws its starting points partition by partition. The cells are therefore laid out in a
     way that depends on nothing but their values, which makes the result repeatable.
     """
+    count = cells.count()
+    if count <= clusters:
+        return sorted(map(list, cells.select(*AXES).collect()))
     layout = (
-        cells.repartition(TRAINING_TASKS, *AXES)
+        cells.repartition(math.ceil(count / CELLS_PER_TASK), *AXES)
         .sortWithinPartitions(*AXES)
         .select(array_to_vector(F.array(*AXES)).alias("features"), "count")
     )
     # Unlike the block solver, the row solver copes with fewer starting points than clusters.
     learner = KMeans(k=clusters, weightCol="count", initSteps=clusters, solver="row")
-    learner.setParams(maxIter=100, tol=5e-3)
+    learner.setParams(maxIter=100, tol=TOLERANCE)
     models = concurrently(
         cells.sparkSession, *[partial(learner.fit, layout, {learner.seed: s}) for s in SEEDS]
     )
@@ -85,12 +90,24 @@ def _k_means(cells: DataFrame, clusters: int) -> list[list[float]]:
 def find_centres(points: DataFrame, clusters: int) -> list[list[float]]:
     """K-means centres of the points, in rising order of spend.
 
-    The points are read once; the many passes of k-means run over weighted grid cells.
+    Lloyd's steps over all points go on until the centres rest. The many early steps are saved by
+    starting from a clustering of grid cells. While a cluster is missing, the outermost point of
+    one that holds different points starts another.
     """
-    cells = _grid_cells(points, at_least=100 * clusters)
-    first_few = [list(cell) for cell in cells.select(*AXES).take(clusters + 1)]
-    centres = first_few if len(first_few) <= clusters else _k_means(cells, clusters)
-    return sorted(centres, key=lambda centre: centre[::-1])
+    centres, point = _starting_centres(_grid_cells(points), clusters), F.array(*AXES)
+    while centres:
+        centres.sort(key=lambda centre: centre[::-1])
+        mean = F.array(*[_mean(F.col(axis)) for axis in AXES]).alias("mean")
+        ends = F.array_distinct(F.array(F.min(point), F.max(point))).alias("ends")
+        found = sorted(points.groupBy(nearest_centre(centres)).agg(mean, ends).collect())
+        moved = [row.mean for row in found]
+        spare = [(math.dist(e, row.mean), e) for row in found if row.ends[1:] for e in row.ends]
+        if len(moved) < clusters and spare:
+            moved.append(max(spare)[1])
+        elif len(moved) == len(centres) and max(map(math.dist, centres, moved)) <= TOLERANCE:
+            break
+        centres = moved
+    return centres
 
 
 def nearest_centre(centres: list[list[float]]) -> Column:
@@ -109,7 +126,7 @@ def customer_behaviour_clusters(
     Also stores ``behaviour_cluster_centres``, with each cluster's size and mean point.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    points = standardised_buyers(rfm_measures(shop.sales, shop.accounts))
+    points = materialize(standardised_buyers(rfm_measures(shop.sales, shop.accounts)), "points")
     assigned = points.withColumn("cluster_id", nearest_centre(find_centres(points, clusters)))
     stored = store.replace("customer_behaviour_clusters", assigned)
     centres = stored.groupBy("cluster_id").agg(

@@ -4,9 +4,10 @@ Rows whose email does match an account show how names, cities and dates of the s
 differ between the two systems. A logistic model learns that from them, without seeing the
 email, and is then applied to the other rows.
 
-An account is a candidate for a row if some clue, such as name and city, singles it out. A clue
-that fits several accounts identifies nobody, so accounts are counted per clue before any join,
-and a row has at most one candidate per clue however common its name or city is.
+Accounts with the same name, city and signup date are one *person*, known by the lowest id. A row
+meets the persons with whom it shares a clue, such as name and city. Those who share just the
+same clue with it can't be told apart by it, so the lowest stands for them all, and the model is
+told how many they are. A row thus has one candidate per clue, however common its name is.
 """
 
 from __future__ import annotations
@@ -25,104 +26,128 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
-# Field combinations that may single out an account. Between them they survive a move, another
-# date, a changed name and notes pasted after the name.
-CLUES = (
-    ("name",),
-    ("name", "city"),
-    ("name", "signup_date"),
-    ("name", "city", "signup_date"),
-    ("given_name", "surname"),
-    ("given_name", "surname", "city"),
-    ("surname", "signup_date"),
-    ("given_name", "city", "signup_date"),
-)
+PERSON = ["name", "city", "signup_date"]
+# What a name or two of its words, and what a single word, must come with to be a clue. Between
+# them, clues survive a move, another date, a changed name and notes pasted around the name.
+NAME_CONTEXTS = ((), ("city",), ("signup_date",), ("city", "signup_date"))
+WORD_CONTEXTS = (("signup_date",), ("city", "signup_date"))
 # Names further apart than this many edits are simply different.
 MAX_EDITS = 4
 # The emails whose hash is above this, a quarter of all, test the model instead of training it.
 HELD_OUT_ABOVE = 2**62
+# One in so many persons is hidden from the training and test rows, who then are strangers.
+HIDDEN_ONE_IN = 8
 
 
-def _clues(people: DataFrame, key: str) -> DataFrame:
-    """A row of (``key``, clue) per person and complete clue."""
-    words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}']++"), 0)
-    clues = [
-        F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
-        for number, fields in enumerate(CLUES)
-    ]
+def _words(name: Column | str) -> Column:
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}']++"), 0)
+
+
+def _clues(people: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns once for each complete ``clue`` of a person."""
+    words = F.col("words")
+
+    def either_way(word: Column, place: Column) -> Column:
+        following = words[(place + 1) % F.size(words)]
+        return F.concat_ws(" ", F.least(word, following), F.greatest(word, following))
+
+    def with_context(parts: Column, fields: tuple[str, ...]) -> Column:
+        clues = F.transform(parts, lambda part: F.xxhash64(F.lit(str(fields)), part, *fields))
+        return F.when(F.concat("name", *fields).isNotNull(), clues).otherwise(F.array())
+
+    clues = [with_context(F.col("names"), fields) for fields in NAME_CONTEXTS]
+    clues += [with_context(words, fields) for fields in WORD_CONTEXTS]
+    whole_name = F.concat(F.lit("="), "name")
     return (
-        people.withColumns({"given_name": F.get(words, 0), "surname": F.get(words, 1)})
-        .select(key, *[clue.alias(f"clue_{number}") for number, clue in enumerate(clues)])
-        .unpivot(key, None, "kind", "clue")
-        .select(key, "clue")
-        .where(F.isnotnull("clue"))
+        people.withColumn("words", _words("name"))
+        .withColumn("names", F.array_append(F.transform(words, either_way), whole_name))
+        .select(*carried, F.explode(F.array_distinct(F.concat(*clues))).alias("clue"))
     )
 
 
-def candidate_pairs(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct (row_id, customer_id) where a clue of the row singles out the account.
+def _is_hidden() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(HIDDEN_ONE_IN)) == 0
+
 
-    Each row is also tried under the account names that are one edit away from its own.
+def candidate_pairs(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each (row_id, customer_id) with a clue in common, and how few ``namesakes`` fit the best.
+
+    Each row is also tried under the persons' names that are one edit away from its own.
     """
 
     def row_clues() -> DataFrame:
-        respellings = within_one_edit(rows, accounts, "name").where(F.col("edits") > 0)
+        respellings = within_one_edit(rows, persons, "name").where(F.col("edits") > 0)
         respelt = lookup_join(rows, materialize(respellings, "names"), "name", ["row_id"])
         variants = rows.union(respelt.withColumn("name", F.col("near_text")).select(*rows.columns))
-        return materialize(_clues(variants, "row_id"), "clues")
+        return materialize(_clues(variants, "row_id", "role"), "clues")
+
+    def fitting(person: Column) -> Column:
+        return F.struct(F.min(person).alias("customer_id"), F.count(person).alias("namesakes"))
 
-    telling = (
-        _clues(accounts, "customer_id")
-        .groupBy("clue")
-        .agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") == 1)
+    person = F.col("customer_id")
+    bearers = _clues(persons, "customer_id").groupBy("clue")
+    bearers = bearers.agg(
+        fitting(person).alias("all"), fitting(F.when(~_is_hidden(), person)).alias("visible")
+    )
+    asked, known = concurrently(rows.sparkSession, row_clues, lambda: materialize(bearers, "clues"))
+    met = F.when(F.col("role") == "link", F.col("all")).otherwise(F.col("visible"))
+    return (
+        lookup_join(asked, known, "clue", ["row_id"])
+        .groupBy("row_id", met["customer_id"].alias("customer_id"))
+        .agg(F.min(met["namesakes"]).alias("namesakes"))
+        .dropna()
     )
-    asked, known = concurrently(rows.sparkSession, row_clues, lambda: materialize(telling, "clues"))
-    return lookup_join(asked, known, "clue", ["row_id"]).select("row_id", "customer_id").distinct()
 
 
 def _comparisons() -> dict[str, Column]:
     """How a row's fields compare with an account's; a missing value says nothing either way."""
     name, city, signup = F.col("account_name"), F.col("account_city"), F.col("account_signup_date")
     edits = F.levenshtein("name", name, MAX_EDITS)
-    gap = F.abs(F.datediff("signup_date", signup))
+    lacking = F.size(F.array_except(_words(name), _words("name")))
     signals = {
         "same_name": edits == 0,
         "name_one_edit_off": edits == 1,
         "name_a_few_edits_off": edits > 1,
-        "name_extended": (edits < 0) & F.col("name").startswith(name),
+        "name_extended": (edits < 0) & (lacking == 0),
         "same_city": F.col("city") == city,
         "other_city": F.col("city") != city,
-        "same_date": gap == 0,
-        "other_date": gap > 0,
-        "years_apart": gap / 365,
+        "same_date": F.col("signup_date") == signup,
+        "other_date": F.col("signup_date") != signup,
+        "years_apart": F.abs(F.datediff("signup_date", signup)) / 365,
+        "log_namesakes": F.log("namesakes"),
     }
     return {feature: or_zero(signal.cast("double")) for feature, signal in signals.items()}
 
 
-def compared_pairs(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def compared_pairs(rows: DataFrame, persons: DataFrame, addresses: DataFrame) -> DataFrame:
     """The candidate pairs with their features and, as ``is_same``, whether the emails agree."""
-    theirs = accounts.toDF("customer_id", *[f"account_{c}" for c in accounts.columns[1:]])
-    pairs = materialize(candidate_pairs(rows, accounts), "pairs")
-    return (
-        lookup_join(pairs, theirs, "customer_id", ["row_id"])
-        .join(rows, "row_id")
-        .select(
-            "row_id",
-            "customer_id",
-            "role",
-            F.col("email").eqNullSafe(F.col("account_email")).alias("is_same"),
-            *[value.alias(feature) for feature, value in _comparisons().items()],
-        )
+    theirs = persons.select("customer_id", *[F.col(c).alias(f"account_{c}") for c in PERSON])
+    pairs = materialize(candidate_pairs(rows, persons), "pairs")
+    compared = lookup_join(pairs, theirs, "customer_id", ["row_id"]).join(rows, "row_id")
+    owned = addresses.withColumn("is_same", F.lit(True))
+    return compared.join(owned, ["customer_id", "email"], "left").select(
+        "row_id",
+        "customer_id",
+        "role",
+        F.isnotnull("is_same").alias("is_same"),
+        *[value.alias(feature) for feature, value in _comparisons().items()],
     )
 
 
-def _with_roles(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``role``: 'train' or 'test' if the row's email matches an account, else 'link'."""
-    emails = accounts.select("email", F.lit(True).alias("is_known")).distinct()
+def _by_person(accounts: DataFrame) -> DataFrame:
+    """The accounts under their person's id. One that lacks a detail is a person by itself."""
+    firsts = accounts.groupBy(*PERSON).agg(F.min("customer_id").alias("first_id"))
+    named = lookup_join(accounts, firsts, PERSON, ["customer_id"], "left")
+    return named.withColumn("customer_id", F.coalesce("first_id", "customer_id")).drop("first_id")
+
+
+def _with_roles(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add ``role``: 'link' if the email matches no account, else 'train', 'test' or 'stranger'."""
+    emails = addresses.groupBy("email").agg(F.bool_and(_is_hidden()).alias("is_hidden"))
+    held_out = F.when(F.col("is_hidden"), "stranger").otherwise("test")
     role = (
-        F.when(F.isnull("is_known"), "link")
-        .when(F.xxhash64("email") > HELD_OUT_ABOVE, "test")
+        F.when(F.isnull("is_hidden"), "link")
+        .when(F.xxhash64("email") > HELD_OUT_ABOVE, held_out)
         .otherwise("train")
     )
     matched = lookup_join(rows, emails, "email", ["row_id"], "left")
@@ -136,14 +161,18 @@ def learned_customer_matching(
 
     Returns ``row_id``, ``customer_id`` and ``match_probability``. Also stores
     ``matching_model_quality``: precision and recall on email-matched rows that were held out.
+    Among those are strangers, whose accounts were hidden; linking one counts against precision.
     """
     sources, store = Sources(spark, data_dir), Store(spark, output_dir)
-    accounts = comparable_accounts(sources["shop_customers"])
-    rows = _with_roles(comparable_legacy_rows(sources["legacy_customers"]), accounts)
-    rows, accounts = concurrently(
-        spark, lambda: materialize(rows, "rows"), lambda: materialize(accounts, "accounts")
+    accounts = materialize(_by_person(comparable_accounts(sources["shop_customers"])), "accounts")
+    addresses = accounts.select("customer_id", "email").distinct()
+    rows = _with_roles(comparable_legacy_rows(sources["legacy_customers"]), addresses)
+    rows, persons = concurrently(
+        spark,
+        lambda: materialize(rows, "rows"),
+        lambda: materialize(accounts.drop("email").distinct(), "persons"),
     )
-    pairs, role = materialize(compared_pairs(rows, accounts), "examples"), F.col("role")
+    pairs, role = materialize(compared_pairs(rows, persons, addresses), "examples"), F.col("role")
     model = LogisticModel.fit(pairs.where(role == "train"), list(_comparisons()), "is_same")
 
     likely = pairs.withColumn("match_probability", model.probability()).where(
@@ -151,11 +180,15 @@ def learned_customer_matching(
     )
     best = top_k(likely, "row_id", [F.desc("match_probability"), "customer_id"], 1)
     links = best.where(role == "link").select("row_id", "customer_id", "match_probability")
-    tested = rows.agg(F.count_if(role == "test")).scalar()
+    tested, strangers = (rows.agg(F.count_if(role == own)).scalar() for own in ("test", "stranger"))
     quality = (
-        best.where(role == "test")
-        .agg(F.count("*").alias("linked_rows"), F.count_if("is_same").alias("correct_rows"))
-        .withColumn("held_out_rows", tested)
+        best.where(role.isin("test", "stranger"))
+        .agg(
+            F.count("*").alias("linked_rows"),
+            F.count_if("is_same").alias("correct_rows"),
+            F.count_if(role == "stranger").alias("linked_strangers"),
+        )
+        .withColumns({"held_out_rows": tested, "held_out_strangers": strangers})
         .withColumn("precision", ratio("correct_rows", "linked_rows"))
         .withColumn("recall", ratio("correct_rows", "held_out_rows"))
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, write_shop
-from tillwise.revenue.forecast import revenue_forecast
+from tests.support import add_file, assert_same_rows, rows_of, write_shop
+from tillwise.revenue.forecast import forecast_backtest, revenue_forecast
 from tillwise.revenue.seasons import seasonal_revenue_forecast
 
 
@@ -41,3 +41,29 @@ def test_growth_and_seasons_are_told_apart_despite_gaps(spark, tmp_path):
         forecast.select("order_month", "monthly_growth", "predicted_revenue"),
         [(label(month), 3.0, revenue(month)) for month in range(36, 48)],
     )
+
+
+def test_ended_and_new_categories_get_the_same_twelve_months(spark, tmp_path):
+    data_dir = shop_with_revenues(tmp_path, dict.fromkeys(range(36), 50.0))
+    add_file(data_dir, "products", [(2, "Fad", "Ended"), (3, "Novelty", "New")])
+    sales = [(month, 2) for month in range(12, 18)] + [(34, 3), (35, 3)]
+    add_file(data_dir, "order_items", [(100 + m, m, product, 1, 8.0, 0.0) for m, product in sales])
+    forecast = seasonal_revenue_forecast(spark, data_dir)
+    levels = {"Home": 50.0, "Ended": 0.0, "New": 8.0}
+    assert_same_rows(
+        forecast.select("category", "order_month", "predicted_revenue"),
+        [(name, label(month), level) for name, level in levels.items() for month in range(36, 48)],
+    )
+
+
+def test_the_backtest_does_not_see_a_later_jump(spark, tmp_path):
+    # This wobble of 1 is at right angles to every line, so the first fit is exactly 100 + 10 x.
+    revenues = {month: 110.0 + 10 * month + (1, -1, -1, 1)[month % 4] for month in range(25)}
+    rows = rows_of(forecast_backtest(spark, shop_with_revenues(tmp_path, {**revenues, 25: 900.0})))
+    widths = [1.96 * (24 / 22 * (1 + 1 / 24 + (x - 12.5) ** 2 / 1150)) ** 0.5 for x in (25, 26)]
+    wanted = [
+        ("2023-12", 1, "2024-01", 350.0, 351.0, widths[0], True),
+        ("2023-12", 2, "2024-02", 360.0, 900.0, widths[1], False),
+    ]
+    assert_same_rows(sorted(rows)[:2], wanted)
+    assert [row[:3] for row in sorted(rows)[2:]] == [("2024-01", 1, "2024-02")]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from functools import cache
 from statistics import NormalDist
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows, table
+from tests.small_shop import TABLES
+from tests.support import assert_same_rows, rows_of, sql_rows, table, write_shop
 from tillwise.inventory import risk
+from tillwise.inventory.reorder import reorder_point_backtest
 
 PROFILE = (
     "product_id bigint, name string, in_stock_units int,"
@@ -90,3 +93,28 @@ def test_histograms_of_the_top_earners(spark, awkward_shop):
         assert chance >= 0 and chance == pytest.approx(cdf(high) - cdf(low), abs=0.004)
         assert cdf(point) == pytest.approx(0.95, abs=0.002)
     assert sum(row.probability for row in bins) == pytest.approx(3)
+
+
+def test_the_backtest_equals_counting_every_window(spark, without_broadcasts, awkward_shop):
+    purchases = [row for row in sql_rows("purchases", awkward_shop) if row.order_date]
+    days = [(row.order_date.date() - date(2024, 7, 1)).days for row in purchases]
+    rows = rows_of(reorder_point_backtest(spark, awkward_shop))
+    assert sorted(row.product_id for row in rows) == sorted(demand_profiles(awkward_shop))
+    for row in rows:
+        units = [own.quantity * (own.product_id == row.product_id) for own in purchases]
+        past, later = np.split(np.bincount(np.array(days) - min(days), units), [-min(days)])
+        windows = np.convolve(later, np.ones(30), "valid")
+        breaches = (windows > row.reorder_point).sum()
+        assert row[1:3] == pytest.approx((past.mean(), past.std()))
+        assert row[4:] == (len(windows), windows.max(), breaches, 20 * breaches < len(windows))
+        if past.any():
+            assert 0.93 < lead_time_cdf(past.mean(), past.std())(row.reorder_point) < 0.97
+
+
+@pytest.mark.parametrize(
+    ("start", "windows"),
+    [(date(2024, 1, 10), []), (date(2024, 10, 12), [1] * 6), (date(2024, 10, 13), [])],
+)
+def test_the_backtest_needs_a_past_day_and_a_whole_window(spark, tmp_path, start, windows):
+    rows = rows_of(reorder_point_backtest(spark, write_shop(tmp_path, **TABLES), start))
+    assert [row.window_count for row in rows] == windows

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.cleaning.products import with_quoted_stock
 from tillwise.cleaning.shop import Shop
-from tillwise.functions.money import exact
-from tillwise.inventory.demand import daily_demand, trading_days
-from tillwise.inventory.risk import LEAD_TIME_DAYS, SERVICE_LEVEL
+from tillwise.functions.money import exact, total
+from tillwise.inventory.demand import daily_demand, demand_profiles_over, trading_days
+from tillwise.inventory.risk import (
+    LEAD_TIME_DAYS,
+    SERVICE_LEVEL,
+    demand_quantile,
+    with_lead_time_demand,
+)
 from tillwise.session import concurrently
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Sources
 
 
-def window_demand(daily: DataFrame, product_ids: DataFrame, days: int) -> DataFrame:
-    """Every product's demand in all windows of ``days`` consecutive days, as runs.
+def window_demand(daily: DataFrame, products: DataFrame, days: int, calendar: range) -> DataFrame:
+    """Every product's demand in all windows of ``days`` consecutive calendar days, as runs.
 
     A row says that ``windows`` successive windows have the same ``demand``. A day's units enter
     at one window and leave at another, so a product has about two rows per day with purchases
     rather than one per calendar day, and never more than the calendar has days.
     """
-    calendar = trading_days(daily)
     end = calendar.stop - days + 1  # A window is named by its first day; this one is past the last.
     enters = F.greatest(F.col("day") - days + 1, F.lit(calendar.start))
-    steps = daily.select(
+    steps = daily.where(F.col("day") >= calendar.start).select(
         "product_id",
         F.stack(F.lit(2), enters, "units", F.col("day") + 1, -F.col("units")).alias("at", "step"),
     )
-    baseline = product_ids.select("product_id", F.lit(calendar.start), F.lit(0))
+    baseline = products.select("product_id", F.lit(calendar.start), F.lit(0))
     in_time = Window.partitionBy("product_id").orderBy("at")
     return (
         steps.union(baseline)
@@ -49,7 +55,7 @@ def reorder_alerts(daily: DataFrame, products: DataFrame, days: int = LEAD_TIME_
     # Rounding only removes float noise, which could tip the comparison with a whole stock.
     percentile = F.round(F.percentile("demand", SERVICE_LEVEL, F.col("windows")), 6)
     return (
-        window_demand(daily, products, days)
+        window_demand(daily, products, days, trading_days(daily))
         .join(products.select("product_id", "in_stock_units"), "product_id")
         .groupBy("product_id", "in_stock_units")
         .agg(
@@ -78,13 +84,50 @@ def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products stocked beyond their reorder point, and what the surplus cost to buy.
 
     The reorder points are those of :func:`reorder_alerts_from_history`, rounded up to whole units.
+    Where the supplier gives no stock, nothing is guessed: the product is listed with a null
+    stock, surplus and capital.
     """
-    costs = Sources(spark, data_dir)["products"].select("product_id", "cost")
+    shop = Shop(spark, data_dir)
+    costs = shop.raw["products"].select("product_id", "cost")
+    stock = with_quoted_stock(shop.product_ids, shop.raw["supplier_catalog"])
     surplus = (
-        reorder_alerts_from_history(spark, data_dir)
+        reorder_alerts(materialize(daily_demand(shop.purchases), "demand"), stock)
         .select("product_id", "in_stock_units", "reorder_point")
         .withColumn("excess_units", F.col("in_stock_units") - F.ceil("reorder_point"))
-        .where(F.col("excess_units") > 0)
+        .where((F.col("excess_units") > 0) | F.isnull("in_stock_units"))
     )
     capital = (F.col("excess_units") * exact("cost")).cast("double").alias("tied_up_capital")
     return surplus.join(costs, "product_id").select(*surplus.columns, capital)
+
+
+def reorder_point_backtest(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Test whether the modelled reorder points keep their promise of under 5% stockouts.
+
+    Each point is that of :func:`stockout_risk`, from the days before ``start``. It is held against
+    the real demand of all later 30-day windows. Without such days or windows there are no rows.
+    """
+    shop = Shop(spark, data_dir)
+    daily = materialize(daily_demand(shop.purchases), "demand")
+    calendar, split = trading_days(daily), (start - date(1970, 1, 1)).days
+    past, future = range(calendar.start, split), range(split, calendar.stop)
+    products = shop.product_ids.where(F.lit(bool(past)))
+    points = with_lead_time_demand(demand_profiles_over(past, daily, products)).select(
+        "product_id",
+        F.col("mean_daily_demand").alias("past_mean"),
+        F.col("std_daily_demand").alias("past_std"),
+        demand_quantile().alias("reorder_point"),
+    )
+    breaches = total(F.when(F.col("demand") > F.col("reorder_point"), F.col("windows")))
+    return (
+        window_demand(daily, products, LEAD_TIME_DAYS, future)
+        .join(points, "product_id")
+        .groupBy(*points.columns)
+        .agg(
+            F.sum("windows").cast("int").alias("window_count"),
+            F.max("demand").alias("peak_demand"),
+            breaches.cast("int").alias("breach_count"),
+            (breaches / F.sum("windows") < round(1 - SERVICE_LEVEL, 9)).alias("target_met"),
+        )
+    )

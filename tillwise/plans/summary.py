@@ -41,12 +41,9 @@ def headline_figures(scores: DataFrame, fit: DataFrame, margins: DataFrame) -> D
 def executive_summary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Champions' weight, the revenue trend, next month's forecast, best and worst margin."""
     shop = Shop(spark, data_dir)
-    sales = materialize(
-        shop.sales.select(
-            "customer_id", "order_id", "order_date", "category", "net_revenue", "profit"
-        ),
-        "sales",
-    )
+    amounts = [F.sum(column).alias(column) for column in ("net_revenue", "profit")]
+    baskets = shop.sales.groupBy("order_id", "customer_id", "order_date", "category")
+    sales = materialize(baskets.agg(*amounts), "sales")
     return headline_figures(
         Segmentation(rfm_measures(sales, shop.accounts)).scores(),
         trend_fit(monthly_revenue(sales)),

@@ -6,46 +6,64 @@ Here each month of the year has a level of its own, and all twelve share one gro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.cleaning.shop import Shop
-from tillwise.functions.dates import month_label
 from tillwise.functions.money import or_zero, ratio
 from tillwise.revenue.monthly import monthly_revenue
+from tillwise.sources.scratch import materialize
 
 
 def seasonal_forecast(monthly: DataFrame, series: str) -> DataFrame:
-    """Per series, the least-squares forecast for the year after its last month with a sale.
+    """Per named series, the least-squares forecast for the year after the last month of trade.
 
-    Growth is measured only between the same months of different years, and is 0 until some month
-    has been seen twice. A month of the year that never had a sale gets no forecast.
+    From its first sale on, a series counts 0 in the months in which only others sold. Growth is
+    measured between the same months of different years, and is 0 until some month has been seen
+    twice. A month of the year that the series hasn't seen yet gets its average level. No forecast
+    is below 0.
     """
-    x, y = 12 * F.year("month") + F.month("month"), F.col("net_revenue").cast("double")
-    seasons = monthly.groupBy(series, F.month("month")).agg(
-        F.count("*").alias("years_seen"),
-        F.max("month").alias("month"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.regr_sxy(y, x).alias("covariation"),
-        F.regr_sxx(y, x).alias("spread"),
+    x, y = F.col("x"), F.col("y")
+    number = (12 * F.year("month") + F.month("month") - 1).alias("x")
+    sold = materialize(monthly.select(series, number, F.col("net_revenue").alias("y")), "months")
+    calendar = sold.agg(F.collect_set("x")).first()[0]
+    last = max(calendar, default=0)
+    starts = sold.where(F.isnotnull(series)).groupBy(series).agg(F.min("x").alias("first"))
+    every_month = F.explode(F.lit([*calendar, *range(last + 1, last + 13)]))
+    known_x, known_y = F.when(x <= last, x), F.when(x <= last, or_zero(y.cast("double")))
+    seasons = (
+        starts.withColumn("x", every_month)
+        .where(x >= F.col("first"))
+        .join(sold, [series, "x"], "left")
+        .groupBy(series, x % 12)
+        .agg(
+            F.count(known_x).alias("years_seen"),
+            F.max(x).alias("x"),
+            F.sum(known_x).alias("sum_x"),
+            F.sum(known_y).alias("sum_y"),
+            F.regr_sxy(known_y, x).alias("covariation"),
+            F.regr_sxx(known_y, x).alias("spread"),
+        )
     )
-    year = Window.partitionBy(series)
-    growth = or_zero(ratio(F.sum("covariation").over(year), F.sum("spread").over(year)))
-    years_on = (F.floor((F.max(x).over(year) - x) / 12) + 1).cast("int")
-    predicted = F.col("mean_y") + F.col("monthly_growth") * (x - F.col("mean_x"))
-    return seasons.withColumns(
-        {"month": F.add_months("month", 12 * years_on), "monthly_growth": growth}
-    ).select(
+
+    def over_all(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(series))
+
+    def mean(column: str) -> Column:
+        average = ratio(over_all(column), over_all("years_seen"))
+        return F.coalesce(ratio(column, "years_seen"), average)
+
+    growth = or_zero(ratio(over_all("covariation"), over_all("spread")))
+    predicted = F.greatest(mean("sum_y") + growth * (x - mean("sum_x")), F.lit(0.0))
+    return seasons.select(
         series,
-        month_label(F.col("month")).alias("order_month"),
+        F.format_string("%04d-%02d", F.floor(x / 12), x % 12 + 1).alias("order_month"),
         "years_seen",
-        "monthly_growth",
+        growth.alias("monthly_growth"),
         predicted.alias("predicted_revenue"),
     )
 
 
 def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each category's next twelve months from its growth and its seasonal pattern."""
-    sales = Shop(spark, data_dir).sales.where(F.isnotnull("category"))
-    return seasonal_forecast(monthly_revenue(sales, "category"), "category")
+    return seasonal_forecast(monthly_revenue(Shop(spark, data_dir).sales, "category"), "category")

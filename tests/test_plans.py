@@ -7,6 +7,7 @@ import logging
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.small_shop import TABLES
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -18,9 +19,13 @@ from tests.support import (
 )
 from tillwise import crosscheck
 from tillwise.functions.money import as_doubles
+from tillwise.jobs import available_jobs
+from tillwise.plans.analysis_job import run_analysis_job
 from tillwise.plans.cleaning_job import CLEAN_TABLES
 from tillwise.plans.full_refresh import DATASETS, run_full_refresh
+from tillwise.plans.publishing_job import publish_processed_files
 from tillwise.plans.report_job import run_business_reports
+from tillwise.sources.csv_files import read_csv
 from tillwise.sources.schemas import SHOP_TABLES
 from tillwise.sources.store import Store
 from tillwise.sources.tables import SourceError
@@ -43,7 +48,8 @@ def refreshed(spark, tmp_path_factory, awkward_shop) -> Store:
 
 @pytest.mark.parametrize("name", [*filter(crosscheck.has_statement, STORED), *SET_ASIDE])
 def test_stored_rows_are_those_of_the_latest_input(refreshed, awkward_shop, name):
-    assert_matches_sql(as_doubles(refreshed.read(name)), name, awkward_shop)
+    plainly_read = refreshed.spark.read.parquet(f"{refreshed.root.path}/{name}")
+    assert_matches_sql(as_doubles(plainly_read), name, awkward_shop)
 
 
 def test_only_the_stopped_step_was_done_again(refreshed):
@@ -84,6 +90,32 @@ def test_shapes_and_coefficients_describe_the_stored_tables(refreshed):
     assert_same_rows(refreshed.read("regression_coefficients"), coefficients)
 
 
+def test_published_files_hold_the_stored_rows_once(spark, refreshed, awkward_shop):
+    before = [refreshed.commit(name) for name in STORED]
+    publish_processed_files(spark, awkward_shop, refreshed.root.path)
+    report = publish_processed_files(spark, awkward_shop, refreshed.root.path)
+    measures = {name: figures for name, *figures in rows_of(report)}
+    assert [refreshed.commit(name) for name in STORED] == before
+    assert len(measures) == 11 and measures.pop("regression_coefficients") == [2, 2, 0, 32]
+    for name, figures in measures.items():
+        stored = refreshed.read(name.replace("_matrix", "_wide"))
+        rows, folder = rows_of(stored), f"{refreshed.root.path}/published/{name}"
+        assert_same_rows(read_csv(spark, folder, stored.schema), rows)
+        values = [value for row in rows for value in row]
+        length = sum(len(value) for value in values if isinstance(value, str))
+        assert figures == [len(rows), len(stored.columns), values.count(None), length]
+
+
+def test_the_analysis_works_from_what_the_single_cleaning_jobs_stored(spark, tmp_path):
+    arguments = spark, write_shop(tmp_path / "in", **TABLES), str(tmp_path / "out")
+    for name in CLEAN_TABLES[:4]:
+        available_jobs()[name](*arguments)
+    figures = dict(rows_of(run_analysis_job(*arguments)))
+    assert not any(map(Store(spark, arguments[2]).superseded, CLEAN_TABLES))
+    assert (figures["product_similarity_rows"], figures["recommend_products_rows"]) == (3, 12)
+    assert (figures["Champions"], figures["At Risk"], figures["intercept"]) == (1, 0, 49.5)
+
+
 def test_a_missing_source_stops_the_refresh_before_any_write(spark, tmp_path):
     for source in SHOP_TABLES:
         add_file(tmp_path / "in", source, [])

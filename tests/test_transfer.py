@@ -9,7 +9,7 @@ from contextlib import closing
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, rows_of, settings
 from tillwise.sources import transfer
 from tillwise.sources.schemas import DATABASE_NAMES, SHOP_TABLES
 from tillwise.sources.tables import SourceError, Sources
@@ -62,11 +62,3 @@ def test_a_catalog_with_another_header_stops_the_import(spark, raw_files, tmp_pa
     with pytest.raises(SourceError, match="other.csv lacks the header"):
         transfer.import_sources(spark, *raw_files)
     assert not (tmp_path / "data").exists()
-
-
-def test_exported_csv_reads_back_unchanged(spark, tmp_path):
-    rows = [(" padded\t", 'a "quote", and\na break')]
-    transfer.export_csv(table(spark, rows, "a string, b string").coalesce(1), str(tmp_path / "out"))
-    (file,) = (tmp_path / "out").glob("*.csv")
-    with open(file, newline="", encoding="utf-8") as text:
-        assert list(map(tuple, csv.reader(text))) == [("a", "b"), *rows]

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from tillwise.jobs import available_jobs
 from tillwise.session import build_session
+from tillwise.sources.csv_files import export_csv, import_dumps
 from tillwise.sources.tables import SourceError
-from tillwise.sources.transfer import export_csv, import_sources
+from tillwise.sources.transfer import import_sources
 
 
 def _optional_date(text: str) -> date | None:
@@ -56,17 +57,18 @@ def _add_command(commands: Any, job: Callable[..., DataFrame]) -> None:
     result.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on Spark.")
+def build_parser(jobs: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A sub-command for each of the ``jobs``, by default the shop's."""
+    parser = argparse.ArgumentParser(prog="tillwise", description="Analytics on Spark.")
     parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [import_sources, *available_jobs().values()]:
+    for job in jobs or [import_sources, import_dumps, *available_jobs().values()]:
         _add_command(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, parquet, csv, rows = (options.pop(key) for key in ("job", "parquet", "csv", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)

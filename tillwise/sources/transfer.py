@@ -1,4 +1,4 @@
-"""Getting data in and out: the shop's database, delivered CSV files and spreadsheet exports."""
+"""Getting the raw data in: the shop's database and the two delivered CSV exports."""
 
 from __future__ import annotations
 
@@ -81,10 +81,3 @@ def import_sources(
         *[partial(rows.write.parquet, f"{data_dir}/{n}.parquet") for n, rows in outputs.items()],
     )
     return load_raw_sources(spark, data_dir)
-
-
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Write a result to a new folder of standard CSV files with headers, keeping white space."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<doc_id: bigint, variant: int>"
 # The most 64-bit words that a sieve has, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 20
 

@@ -11,11 +11,13 @@ tasks in compressed bundles.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillwise.llm.arrays import (
     binaries,
@@ -28,18 +30,13 @@ from tillwise.llm.arrays import (
     runs,
     window_hashes,
 )
+from tillwise.llm.compression import compress, decompress
 
-BUNDLES = "shard long, pieces long, bytes long, bundle binary"
+BUNDLES = "shard int, bundle binary"
 # With at most this many windows, a piece stays short even in a text that repeats one byte.
 MAX_WINDOWS = 255
-_FIELDS = {
-    "doc_id": np.int64,
-    "variant": np.int32,
-    "start": np.int32,
-    "windows": np.uint8,
-    "settled": np.bool_,
-    "key": np.uint32,
-}
+# The types that the numbers of a piece travel in.
+_KINDS = (np.int64, np.int32, np.int32, np.uint8, np.bool_, np.uint32)
 
 
 class Pieces(NamedTuple):
@@ -59,6 +56,15 @@ class Pieces(NamedTuple):
     def take(self, rows: np.ndarray) -> Pieces:
         return self._make(column.take(rows) for column in self)
 
+    def where(self, is_wanted: np.ndarray) -> Pieces:
+        return self.take(np.flatnonzero(is_wanted))
+
+    def settle(self, is_settled: np.ndarray) -> Pieces:
+        """Mark further pieces as settled, and let go of their text."""
+        settled = self.settled | is_settled
+        text = pc.if_else(settled, pa.scalar(b"", self.text.type), self.text)
+        return self._replace(settled=settled, text=text)
+
     def shard_by_key(self, shards: int) -> np.ndarray:
         """The upper half of the key chooses the shard, and only the lower half is sent there."""
         return ((self.key >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
@@ -67,7 +73,7 @@ class Pieces(NamedTuple):
         return (mix(self.doc_id.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
 
 
-def _joined(parts: Sequence[Sequence]) -> Pieces:
+def joined(parts: Sequence[Sequence]) -> Pieces:
     *numbers, texts = zip(*parts)
     return Pieces(*map(np.concatenate, numbers), pa.concat_arrays(texts))
 
@@ -111,45 +117,26 @@ def cut_pieces(rows: pa.RecordBatch, width: int, gram: int, with_text: bool) ->
             binaries(data[expand(starts, sizes)[1]], offsets_of(sizes)),
         ]
 
-    return _joined([cut(rows[chunk]) for chunk in chunk_slices(rows["text"], 1 << 17)])
+    return joined([cut(rows[chunk]) for chunk in chunk_slices(rows["text"], 1 << 17)])
 
 
 def bundle(pieces: Pieces, shard: np.ndarray) -> pa.RecordBatch:
-    """A row of ``BUNDLES`` per shard. Numbers are laid out byte by byte, which compresses best."""
-    order = np.sort(shard << 32 | np.arange(len(shard))) & 0xFFFFFFFF
-    pieces, shard = pieces.take(order), shard[order]
-    columns = (getattr(pieces, name).astype(kind) for name, kind in _FIELDS.items())
-    planes = np.concatenate([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
-    data, offsets = flat_bytes(pieces.text)
-    bounds, codec = group_offsets(shard), pa.Codec("zstd")
+    """A row of ``BUNDLES`` for each shard that gets a piece."""
+    shard, order = np.divmod(np.sort(shard << 32 | np.arange(len(shard))), 1 << 32)
+    *numbers, text = pieces.take(order)
+    data, offsets = flat_bytes(text)
+    columns = [*map(np.asarray, numbers, _KINDS), np.diff(offsets).astype(np.int32)]
+    bounds = group_offsets(shard)
     packed = [
-        b"".join(
-            codec.compress(part.tobytes(), asbytes=True)
-            for part in (planes[:-4, a:b], planes[-4:, a:b], data[offsets[a] : offsets[b]])
-        )
-        for a, b in zip(bounds, bounds[1:])
+        compress(*(column[a:b] for column in columns), data[offsets[a] : offsets[b]])
+        for a, b in pairwise(bounds)
     ]
-    columns = [shard[bounds[:-1]], np.diff(bounds), np.diff(offsets[bounds])]
-    return pa.record_batch(
-        [*columns, pa.array(packed, pa.binary())], ["shard", "pieces", "bytes", "bundle"]
-    )
-
-
-def unbundle(bundles: pa.Table | pa.RecordBatch, width: int) -> Pieces:
-    """The pieces of some bundles. If a bundle has text, it has that of its unsettled pieces."""
-    sizes = [np.dtype(kind).itemsize for kind in _FIELDS.values()]
-    codec = pa.Codec("zstd")
-
-    def read(count: int, text_bytes: int, packed: bytes) -> Iterable:
-        raw = np.frombuffer(codec.decompress(packed, count * sum(sizes) + text_bytes), np.uint8)
-        planes = np.split(raw[: count * sum(sizes)].reshape(-1, count), np.cumsum(sizes)[:-1])
-        fields = {
-            name: np.ascontiguousarray(own.T).view(kind).ravel()
-            for (name, kind), own in zip(_FIELDS.items(), planes)
-        }
-        has_text = ~fields["settled"] & (text_bytes > 0)
-        lengths = (fields["windows"].astype(np.int64) + width - 1) * has_text
-        return [*fields.values(), binaries(raw[count * sum(sizes) :], offsets_of(lengths))]
-
-    columns = (bundles[name].to_pylist() for name in ("pieces", "bytes", "bundle"))
-    return _joined(list(map(read, *columns)))
+    addressed = shard[bounds[:-1]].astype(np.int32)
+    return pa.record_batch({"shard": addressed, "bundle": pa.array(packed, pa.binary())})
+
+
+def unbundle(bundles: pa.Table) -> Pieces:
+    """The pieces of one or more bundles."""
+    parts = (decompress(own, *_KINDS, np.int32, np.uint8) for own in bundles["bundle"].to_pylist())
+    *numbers, lengths, data = map(np.concatenate, zip(*parts))
+    return Pieces(*numbers, binaries(data, offsets_of(lengths)))

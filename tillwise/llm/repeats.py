@@ -16,12 +16,12 @@ reaches its shard once per task and not once per document.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
@@ -32,11 +32,19 @@ from tillwise.llm.arrays import (
     merge_overlaps,
     owners,
     runs,
+    structs,
     text_chunks,
 )
-from tillwise.llm.corpus import document_key, sift, text_digest, with_findings, without_documents
-from tillwise.llm.expressions import SPANS, byte_range, merged_spans, or_no_spans, without_spans
-from tillwise.llm.pieces import BUNDLES, Pieces, bundle, cut_pieces, unbundle
+from tillwise.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    sift,
+    text_digest,
+    with_findings,
+    without_documents,
+)
+from tillwise.llm.expressions import SPANS, byte_range, or_no_spans, without_spans
+from tillwise.llm.pieces import BUNDLES, Pieces, bundle, cut_pieces, joined, unbundle
 from tillwise.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillwise.operators.joins import lookup_join, shuffle_width
 from tillwise.sources.scratch import materialize
@@ -47,7 +55,6 @@ KEY_SHARD_BYTES = 24 << 20
 TEXT_SHARD_BYTES = 8 << 20
 BUFFER_BYTES = 8 << 20
 ARRAY_BYTES = 1 << 19
-_RANGES = "doc_id long, variant int, starts array<int>, ends array<int>"
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -66,29 +73,32 @@ def _in_two_documents(pieces: Pieces, group: np.ndarray) -> np.ndarray:
     return _least_per_group(group, pieces.doc_id) != ~_least_per_group(group, ~pieces.doc_id)
 
 
-def _ranges(pieces: Pieces, width: int) -> pa.Table:
-    """The bytes that the pieces cover, as a row of ``_RANGES`` per document."""
-    pieces = pieces.take(np.lexsort((pieces.variant, pieces.doc_id)))
-    bounds = group_offsets(pieces.doc_id, pieces.variant)
-    starts = owners(bounds) << 32 | pieces.start
-    starts, ends = merge_overlaps(starts, starts + pieces.windows + width - 1)
-    offsets = np.searchsorted(starts >> 32, np.arange(len(bounds)))
-    columns = {
-        "doc_id": pieces.doc_id[bounds[:-1]],
-        "variant": pieces.variant[bounds[:-1]],
-        "starts": lists(starts.astype(np.int32), offsets),
-        "ends": lists(ends.astype(np.int32), offsets),
-    }
-    return pa.table(columns)
-
-
-def _spans_per_document(ranges: DataFrame) -> DataFrame:
-    starts, ends = (F.flatten(F.collect_list(column)) for column in ("starts", "ends"))
-    return (
-        ranges.groupBy("doc_id", "variant")
-        .agg(merged_spans(starts, ends).alias("spans"))
-        .select(F.struct("doc_id", "variant").alias("key"), "spans")
-    )
+def _spans_found(
+    bundles: DataFrame, find: Callable[[Pieces], Iterator[Pieces]], width: int, shards: int
+) -> DataFrame:
+    """Per document ``key``, the maximal ``spans`` of the pieces that ``find`` gives per shard."""
+
+    def search(own: pa.Table) -> pa.Table:
+        found = joined(list(find(unbundle(own))))
+        return pa.table(bundle(found, found.shard_by_document(shards)))
+
+    def merge(own: pa.Table) -> pa.Table:
+        pieces = unbundle(own)
+        pieces = pieces.take(np.lexsort((pieces.variant, pieces.doc_id)))
+        bounds = group_offsets(pieces.doc_id, pieces.variant)
+        starts = owners(bounds) << 32 | pieces.start
+        # With one byte more, pieces that only touch are merged as well.
+        starts, ends = merge_overlaps(starts, starts + pieces.windows + width)
+        spans = structs(start=starts & 0xFFFFFFFF, end=ends - 1 & 0xFFFFFFFF)
+        key = structs(doc_id=pieces.doc_id[bounds[:-1]], variant=pieces.variant[bounds[:-1]])
+        return pa.table({"key": key, "spans": lists(spans, group_offsets(starts >> 32))})
+
+    def by_shard(frame: DataFrame) -> GroupedData:
+        # The width is fixed because a bundle is far more work than its size suggests.
+        return frame.repartitionById(shuffle_width(frame.sparkSession), "shard").groupBy("shard")
+
+    found = by_shard(by_shard(bundles).applyInArrow(search, BUNDLES))
+    return found.applyInArrow(merge, f"key {DOCUMENT_KEY}, spans {SPANS}")
 
 
 def _suspected_spans(texts: DataFrame, width: int, shards: int) -> DataFrame:
@@ -104,51 +114,56 @@ def _suspected_spans(texts: DataFrame, width: int, shards: int) -> DataFrame:
             shard = np.where(tells, pieces.shard_by_key(shards), pieces.shard_by_document(shards))
             yield bundle(pieces._replace(settled=settled), shard)
 
-    def find_shared(bundles: pa.Table) -> pa.Table:
-        pieces = unbundle(bundles, width)
-        shared = pieces.settled | _in_two_documents(pieces, _groups(pieces.key))
-        return _ranges(pieces.take(np.flatnonzero(shared)), width)
+    def find_shared(pieces: Pieces) -> Iterator[Pieces]:
+        yield pieces.where(pieces.settled | _in_two_documents(pieces, _groups(pieces.key)))
 
     stretches = texts.select(document_key().alias("key"), F.lit(0).alias("start"), "text")
     bundles = stretches.select("key.*", "start", "text").mapInArrow(send_keys, BUNDLES)
-    return _spans_per_document(bundles.groupBy("shard").applyInArrow(find_shared, _RANGES))
+    return _spans_found(bundles, find_shared, width, shards)
 
 
 def _settle_copies(pieces: Pieces) -> Pieces:
-    """Settle the pieces that an earlier document has in full, and let go of their text."""
-    earliest = _least_per_group(_groups(pieces.text), pieces.doc_id)
-    settled = pieces.settled | (pieces.doc_id > earliest)
-    text = pc.if_else(settled, pa.scalar(b"", pieces.text.type), pieces.text)
-    return pieces._replace(settled=settled, text=text)
+    """Settle the pieces that an earlier document has in full."""
+    return pieces.settle(pieces.doc_id > _least_per_group(_groups(pieces.text), pieces.doc_id))
+
 
+def _text_bundles(suspects: DataFrame, width: int, shards: int) -> DataFrame:
+    """The pieces of the suspected stretches with their text, evenly dealt out to the shards.
 
-def _send_text(rows: pa.RecordBatch, width: int, gram: int, shards: int) -> pa.RecordBatch:
-    pieces = _settle_copies(cut_pieces(rows, width, gram, with_text=True))
-    shard = np.where(pieces.settled, pieces.shard_by_document(shards), pieces.shard_by_key(shards))
-    return bundle(pieces, shard)
+    A short, common phrase can be the minimiser of any number of different windows. So the shards
+    are measured first, and the pieces of overfull ones are dealt by the hashes of whole windows.
+    """
 
+    def cut(batches: Iterator[pa.RecordBatch], gram: int, size: int) -> Iterator[Pieces]:
+        for rows in text_chunks(batches, size):
+            yield _settle_copies(cut_pieces(rows, width, gram, with_text=True))
 
-def _balanced(bundles: DataFrame, width: int, shards: int) -> DataFrame:
-    """Deal out overfull shards anew, by the hashes of their whole windows.
+    def cut_by_minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
+        return cut(batches, math.ceil(width * 0.3), BUFFER_BYTES // 2)
 
-    A short, common phrase can be the minimiser of any number of different windows.
-    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(shards)
+        for pieces in cut_by_minimisers(batches):
+            loads += np.bincount(pieces.shard_by_key(shards), pc.binary_length(pieces.text), shards)
+        yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = unbundle(batch, width)
-            settled = pieces.take(np.flatnonzero(pieces.settled))
-            yield bundle(settled, settled.shard_by_document(shards))
-            for rows in text_chunks([pa.record_batch(pieces._asdict())], BUFFER_BYTES // 16):
-                yield _send_text(rows, width, width, shards)
+    measured = suspects.mapInArrow(measure, "shard long, load double")
+    loads = dict(measured.groupBy("shard").sum("load").collect())
+    limit = 2 * sum(loads.values()) / shards + ARRAY_BYTES // 4
+    overfull = [shard for shard, load in loads.items() if load > limit]
 
-    loads = bundles.groupBy("shard").agg(F.sum("bytes").alias("bytes")).toArrow().to_pydict()
-    limit = 2 * sum(loads["bytes"]) / shards + ARRAY_BYTES // 4
-    overfull = [shard for shard, load in zip(loads["shard"], loads["bytes"]) if load > limit]
-    if not overfull:
-        return bundles
-    is_overfull = F.col("shard").isin(overfull)
-    return bundles.where(~is_overfull).union(bundles.where(is_overfull).mapInArrow(deal, BUNDLES))
+    def addressed(pieces: Pieces) -> pa.RecordBatch:
+        anywhere = pieces.shard_by_document(shards)
+        return bundle(pieces, np.where(pieces.settled, anywhere, pieces.shard_by_key(shards)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in cut_by_minimisers(batches):
+            crowded = np.isin(pieces.shard_by_key(shards), overfull) & ~pieces.settled
+            yield addressed(pieces.where(~crowded))
+            stretches = pa.record_batch(pieces.where(crowded)._asdict())
+            yield from map(addressed, cut([stretches], width, BUFFER_BYTES // 16))
+
+    return suspects.mapInArrow(send, BUNDLES)
 
 
 def _repeated_windows(pieces: Pieces, width: int) -> Pieces:
@@ -168,30 +183,23 @@ def _repeated_windows(pieces: Pieces, width: int) -> Pieces:
     is_repeat[window] = earliest[window] < document[window]
     starts, ends = runs(is_repeat, offsets)
     piece = np.searchsorted(offsets, starts, "right") - 1
-    found = pieces.take(piece)
+    found = pieces.take(piece).settle(True)
     return found._replace(start=found.start + starts - offsets[piece], windows=ends - starts)
 
 
 def _confirmed_spans(suspects: DataFrame, width: int, shards: int) -> DataFrame:
     """Per document, the repeated bytes among the suspected stretches of text."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(batches, BUFFER_BYTES // 2):
-            yield _send_text(rows, width, math.ceil(width * 0.3), shards)
-
-    def match(bundles: pa.Table) -> pa.Table:
-        pieces = _settle_copies(unbundle(bundles, width))
+    def match(pieces: Pieces) -> Iterator[Pieces]:
+        pieces = _settle_copies(pieces)
+        yield pieces.where(pieces.settled)
+        pieces = pieces.where(~pieces.settled)
+        pieces = pieces.where(_in_two_documents(pieces, _groups(pieces.key)))
         arrays = pieces.text.nbytes // ARRAY_BYTES + 1
-        array = np.where(pieces.settled, arrays, pieces.key % arrays)
-        found = [_ranges(pieces.take(np.flatnonzero(pieces.settled)), width)]
         for number in range(arrays):
-            own = pieces.take(np.flatnonzero(array == number))
-            found.append(_ranges(_repeated_windows(own, width), width))
-        return pa.concat_tables(found)
+            yield _repeated_windows(pieces.where(pieces.key % arrays == number), width)
 
-    bundles = _balanced(materialize(suspects.mapInArrow(send, BUNDLES), "pieces"), width, shards)
-    by_shard = bundles.repartition(shuffle_width(suspects.sparkSession), "shard").groupBy("shard")
-    return _spans_per_document(by_shard.applyInArrow(match, _RANGES))
+    return _spans_found(_text_bundles(suspects, width, shards), match, width, shards)
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -217,14 +225,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     suspected = materialize(suspected, "suspected")
     keyed = texts.select(key, F.col("text").cast("binary"))
     stretch = byte_range(F.col("text"), F.col("start"), F.col("end"))
-    suspects = (
+    suspects = materialize(
         sift(keyed, suspected, "key")[0]
         .join(suspected, "key")
         .select("key.*", "text", F.inline("spans"))
-        .select("doc_id", "variant", "start", stretch.alias("text"))
+        .select("doc_id", "variant", "start", stretch.alias("text"), F.expr("`end` - start AS size")),
+        "suspects",
     )
-    lengths = suspected.select(F.inline("spans")).selectExpr("`end` - start AS size")
-    return copies.union(_confirmed_spans(suspects, min_bytes, shards(lengths, TEXT_SHARD_BYTES)))
+    return copies.union(_confirmed_spans(suspects, min_bytes, shards(suspects, TEXT_SHARD_BYTES)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:

@@ -6,27 +6,30 @@ Many sequences are kept as one array of values plus ``offsets``: sequence ``i``
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.session import apply_defaults
+
+# Used unless the session chooses a size. An executor holds several copies of a batch per task.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 CHUNK_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES, row_cost: int = 16) -> Iterator[slice]:
-    """Consecutive rows with about ``size`` bytes in all. A longer text is a chunk by itself."""
+    """Consecutive rows with about ``size`` bytes in all. A much longer text ends its chunk."""
     costs = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_cost
-    before, start = offsets_of(costs), 0
-    while start < len(texts):
-        stop = max(int(np.searchsorted(before, before[start] + size, "right")) - 1, start + 1)
-        yield slice(start, stop)
-        start = stop
+    before = offsets_of(costs)
+    chunk = before[:-1] * round(before[-1] / size) // max(before[-1], 1)
+    return itertools.starmap(slice, itertools.pairwise(group_offsets(chunk).tolist()))
 
 
 def text_chunks(
@@ -50,9 +53,16 @@ def map_texts(
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[s]) for s in chunk_slices(texts, size, row_cost)])
 
+    apply_defaults(SparkSession.active(), BATCH_SETTINGS)
     return F.arrow_udf(in_chunks, returns)(text)
 
 
+def map_batches(texts: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` with batches of a size that suits long texts."""
+    apply_defaults(texts.sparkSession, BATCH_SETTINGS)
+    return texts.mapInArrow(function, returns)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

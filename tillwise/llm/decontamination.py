@@ -21,6 +21,7 @@ from tillwise.llm.arrays import (
     excerpts,
     expand,
     lists,
+    map_batches,
     merge_overlaps,
     owners,
     structs,
@@ -126,7 +127,7 @@ def _scan(texts: DataFrame, windows: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_WindowSet(shared.value).hits, text_chunks(batches))
 
-    return texts.mapInArrow(scan, _HITS)
+    return map_batches(texts, scan, _HITS)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) -> DataFrame:

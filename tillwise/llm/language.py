@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import (
     expand,
     lists,
+    map_batches,
     map_texts,
     offsets_of,
     owners,
@@ -112,7 +113,7 @@ def train_language_model(labelled: DataFrame, min_script_share: float = 0.02) ->
     if usable.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     totals = (
-        usable.mapInArrow(_count_features, "lang string, feature long, n double")
+        map_batches(usable, _count_features, "lang string, feature long, n double")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
         .toArrow()

@@ -29,6 +29,7 @@ from tillwise.llm.arrays import (
     flat_bytes,
     group_offsets,
     lists,
+    map_batches,
     merge_overlaps,
     owners,
     runs,
@@ -118,7 +119,7 @@ def _suspected_spans(texts: DataFrame, width: int, shards: int) -> DataFrame:
         yield pieces.where(pieces.settled | _in_two_documents(pieces, _groups(pieces.key)))
 
     stretches = texts.select(document_key().alias("key"), F.lit(0).alias("start"), "text")
-    bundles = stretches.select("key.*", "start", "text").mapInArrow(send_keys, BUNDLES)
+    bundles = map_batches(stretches.select("key.*", "start", "text"), send_keys, BUNDLES)
     return _spans_found(bundles, find_shared, width, shards)
 
 
@@ -147,7 +148,7 @@ def _text_bundles(suspects: DataFrame, width: int, shards: int) -> DataFrame:
             loads += np.bincount(pieces.shard_by_key(shards), pc.binary_length(pieces.text), shards)
         yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
-    measured = suspects.mapInArrow(measure, "shard long, load double")
+    measured = map_batches(suspects, measure, "shard long, load double")
     loads = dict(measured.groupBy("shard").sum("load").collect())
     limit = 2 * sum(loads.values()) / shards + ARRAY_BYTES // 4
     overfull = [shard for shard, load in loads.items() if load > limit]
@@ -163,7 +164,7 @@ def _text_bundles(suspects: DataFrame, width: int, shards: int) -> DataFrame:
             stretches = pa.record_batch(pieces.where(crowded)._asdict())
             yield from map(addressed, cut([stretches], width, BUFFER_BYTES // 16))
 
-    return suspects.mapInArrow(send, BUNDLES)
+    return map_batches(suspects, send, BUNDLES)
 
 
 def _repeated_windows(pieces: Pieces, width: int) -> Pieces:
@@ -229,7 +230,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         sift(keyed, suspected, "key")[0]
         .join(suspected, "key")
         .select("key.*", "text", F.inline("spans"))
-        .select("doc_id", "variant", "start", stretch.alias("text"), F.expr("`end` - start AS size")),
+        .select("doc_id", "variant", "start", stretch.alias("text"))
+        .withColumn("size", size),
         "suspects",
     )
     return copies.union(_confirmed_spans(suspects, min_bytes, shards(suspects, TEXT_SHARD_BYTES)))

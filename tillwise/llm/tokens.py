@@ -33,6 +33,7 @@ from tillwise.llm.arrays import (
     flat_bytes,
     group_offsets,
     lists,
+    map_batches,
     offsets_of,
     owners,
     range_hashes,
@@ -199,8 +200,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
             yield _block(chunk, cutter, shards)
 
     # Once stored, the blocks and their numbers are the same for every attempt of a later task.
-    blocks = texts.mapInArrow(index, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, "frequencies")
+    blocks = map_batches(texts, index, _BLOCKS)
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "frequencies")
     pieces = _counted_vocabularies(blocks, definition)
     counted = blocks.drop("vocabulary").join(pieces.hint("merge"), "block", "left")
     return counted.mapInArrow(_totals, "doc_id long, n_bytes long, n_tokens long")

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import expand, group_offsets, map_texts, owners, text_chunks, top_bits
+from tillwise.llm.arrays import (
+    expand,
+    group_offsets,
+    map_batches,
+    map_texts,
+    owners,
+    text_chunks,
+    top_bits,
+)
 from tillwise.llm.training import SPARSE_ROW, SparseRows, adam, bounded_sample
 from tillwise.llm.words import Spellings, spell_words
 from tillwise.sources.scratch import materialize
@@ -70,7 +78,7 @@ def _telling_subwords(examples: DataFrame, limit: int, min_evidence: float) -> n
         for seen, expected in ((toxic, base), (texts - toxic, 1 - base))
     )
     chosen = (
-        examples.mapInArrow(_subword_presence, "subword long, texts long, toxic long")
+        map_batches(examples, _subword_presence, "subword long, texts long, toxic long")
         .groupBy("subword")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic > base * texts) & (evidence >= min_evidence))

@@ -44,12 +44,15 @@ def test_every_token_is_packed_once_into_full_batches(spark):
     lengths = table(spark, list(enumerate(sizes)), LENGTHS).withColumn("bucket", F.lit("x"))
     rows = pack_batches(lengths, max_length=64, buckets=4, batch_tokens=500).collect()
 
-    wanted = [(n, at, min(64, size - at)) for n, size in enumerate(sizes) for at in range(0, size, 64)]
+    wanted = [
+        (n, at, min(64, size - at)) for n, size in enumerate(sizes) for at in range(0, size, 64)
+    ]
     assert sorted(row[:3] for row in rows) == wanted
     bounds = optimal_bounds(Counter(row.n_tokens for row in rows), 4)
     batches = defaultdict(list)
     for row in rows:
-        assert row.padded_length == bounds[row.bucket] == min(b for b in bounds if b >= row.n_tokens)
+        tightest = min(bound for bound in bounds if bound >= row.n_tokens)
+        assert row.padded_length == bounds[row.bucket] == tightest
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(number for number, _ in batches) == list(range(len(batches)))
     last_batches = {width: number for number, width in sorted(batches)}

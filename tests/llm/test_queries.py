@@ -60,7 +60,8 @@ def test_languages_of_held_out_documents(spark):
     found = result_of(queries.document_languages, spark, "sf0.01")
     docs = stored(supplied_data("sf0.01"), "documents.parquet")
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in found.items())
-    assert share(row.lang_pred == docs[n]["lang"] for n, row in found.items() if row.held_out) > 0.98
+    tested = [row for row in found.values() if row.held_out]
+    assert share(row.lang_pred == docs[row.doc_id]["lang"] for row in tested) > 0.98
 
 
 def test_toxicity_of_held_out_documents(spark, labels):

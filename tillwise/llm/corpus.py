@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENT_KEY = "struct<doc_id: bigint, variant: int>"
+DOCUMENT_KEY = "struct<doc_id: bigint, variant: bigint>"
 # The most 64-bit words that a sieve has, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 20
 
@@ -20,8 +20,13 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def document_key() -> Column:
-    """Identifies a document in joins, even if its id is null or also used for another text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))
+    """Identifies a document in joins, even if its id is null or also used for another text.
+
+    Half a hash tells the texts under one id apart. Without an id, it takes a whole one.
+    """
+    digest = F.xxhash64("text")
+    variant = F.when(F.isnull("doc_id"), digest).otherwise(F.shiftrightunsigned(digest, 32))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant"))
 
 
 def text_digest() -> Column:

@@ -29,15 +29,21 @@ from tillwise.llm.arrays import (
     top_bits,
     window_hashes,
 )
-from tillwise.llm.corpus import document_key, rewritten, with_findings, without_documents
+from tillwise.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    rewritten,
+    with_findings,
+    without_documents,
+)
 from tillwise.llm.expressions import SPANS, merged_spans, or_no_spans, total_length, without_spans
 from tillwise.llm.words import Words, split_words
 from tillwise.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_BROADCAST_BYTES = 128 << 20
-_HITS = f"""key struct<doc_id: bigint, variant: int>, n_words long, word_spans {SPANS},
-    spans {SPANS}, item_ids array<string>"""
+_HITS = f"""key {DOCUMENT_KEY}, n_words long, word_spans {SPANS}, spans {SPANS},
+    item_ids array<string>"""
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:

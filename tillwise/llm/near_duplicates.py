@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import lists, map_texts, offsets_of, salted, structs, sums
-from tillwise.llm.corpus import document_key, sift, text_digest, without_documents
+from tillwise.llm.corpus import DOCUMENT_KEY, document_key, sift, text_digest, without_documents
 from tillwise.llm.darts import dart_signatures
 from tillwise.llm.shingles import (
     SLACK,
@@ -34,7 +34,6 @@ from tillwise.sources.scratch import materialize
 
 # A block holds about this many shingles, and a text counts as a block_rows-th of it at least.
 BLOCK_SHINGLES = 1 << 19
-_NODE = "struct<doc_id: bigint, variant: int>"
 
 
 class Likeness(NamedTuple):
@@ -85,7 +84,7 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
         .agg(
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
-            F.min("node.doc_id").alias("leader"),
+            F.min("node").alias("leader"),
             _blocks(F.col("load")).alias("blocks"),
         )
         .where("members > 1")
@@ -112,13 +111,13 @@ def _links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         seated.select("bucket", F.explode("tiles").alias("tile"), "node", "text")
         .repartition(shuffle_width(seats.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
-        .applyInArrow(compare, f"one {_NODE}, other {_NODE}")
+        .applyInArrow(compare, f"one {DOCUMENT_KEY}, other {DOCUMENT_KEY}")
     )
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Seat each member in one block of its bucket, and the leader in all of them."""
-    is_leader = F.col("node.doc_id") == F.col("leader")
+    is_leader = F.col("node") == F.col("leader")
     tiles = F.when(is_leader, F.sequence(F.lit(0), F.col("blocks") - 1))
     own = F.array(F.pmod(F.hash("node", "bucket"), "blocks"))
     return members.select("node", "bucket", tiles.otherwise(own).alias("tiles"))
@@ -152,7 +151,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     """Seat members such that any two of a bucket meet, unless both are in its largest class.
 
     The members outside that class, the strays, fill the first blocks. Each of those blocks
-    forms a tile with every later block, and a bucket's only block forms one by itself.
+    forms a tile with every later block.
     """
     classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
     stray_load = F.sum("load") - F.max("load")
@@ -211,8 +210,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     copies = lookup_join(sketches.select("key", "digest"), firsts, "digest", ["key"])
     copies = materialize(copies.select("key", "node"), "copies")
 
-    originals = copies.where("key = node").select("key")
-    nodes = sketches.join(originals.distinct(), "key").dropDuplicates(["key"])
+    nodes = sketches.dropDuplicates(["key"]).join(copies.where("key = node"), "key", "left_semi")
     nodes = materialize(nodes.select(F.col("key").alias("node"), "size", "buckets"), "nodes")
     return _with_roots(copies, _roots(docs, nodes, likeness), "key").select("key", "root")
 

@@ -36,7 +36,7 @@ BUNDLES = "shard int, bundle binary"
 # With at most this many windows, a piece stays short even in a text that repeats one byte.
 MAX_WINDOWS = 255
 # The types that the numbers of a piece travel in.
-_KINDS = (np.int64, np.int32, np.int32, np.uint8, np.bool_, np.uint32)
+_KINDS = (np.int64, np.int64, np.int32, np.uint8, np.bool_, np.uint32)
 
 
 class Pieces(NamedTuple):

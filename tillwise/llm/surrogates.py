@@ -65,7 +65,11 @@ def _in_case_of(model: Column, text: Column) -> Column:
 def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate with the mention's separators or capitals."""
     laid_out = interleave(F.split(mention, DIGIT), F.split(surrogate, ""))
-    return F.when(kind.isin(*NUMBER_KINDS), laid_out).otherwise(_in_case_of(mention, surrogate))
+    return (
+        F.when(kind.isin(*NUMBER_KINDS), laid_out)
+        .when(mention == F.upper(mention), F.upper(surrogate))
+        .otherwise(_in_case_of(mention, surrogate))
+    )
 
 
 def _draw(seed: Column, place: Column, choices: Column | int) -> Column:

@@ -27,6 +27,8 @@ from tillwise.sources.scratch import materialize
 
 def supplied_data(scale: str) -> str:
     """The folder of the supplied tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

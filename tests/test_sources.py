@@ -14,6 +14,7 @@ import pytest
 
 from tests.support import add_file, assert_same_rows, write_shop
 from tillwise.sources import inbox, scratch
+from tillwise.sources.files import Location
 from tillwise.sources.schemas import RAW_SOURCES
 from tillwise.sources.store import COMPACT_AT, Store
 from tillwise.sources.tables import SourceError, Sources, load_raw_sources
@@ -146,6 +147,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_a_scratch_table_is_freed_when_it_is_superseded(spark, tmp_path):
+    first = scratch.materialize(spark.range(3), "numbers")
+    (file, *_) = first.inputFiles()
+    assert scratch.supersede(first, first.where("id > 0"), "numbers").count() == 2
+    assert not Location(spark, file).exists()
+    stored = Store(spark, str(tmp_path)).replace("t", spark.range(3))
+    with pytest.raises(KeyError):
+        scratch.supersede(stored, stored, "numbers")
+    assert stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

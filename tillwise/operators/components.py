@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup_join
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, supersede
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         "edges",
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(edges), "edges")
-        edges = materialize(_large_star(edges), "edges")
+        edges = supersede(edges, _small_star(edges), "edges")
+        edges = supersede(edges, _large_star(edges), "edges")
     return edges.withColumnRenamed("parent", "root")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -65,9 +67,16 @@ class Location:
         if not self._fs.rename(draft, self._hadoop_path):
             raise OSError(f"could not publish {self.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and drop it when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder under a unique name, dropped at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tillwise-{label}-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._hadoop_path)
         self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.files import Location
+from tillwise.sources.files import TemporaryFolder
+
+# The folders that this process has made for its scratch tables.
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,9 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared folder that lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"tillwise-{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -38,10 +39,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     columns they need from it, and its true size is known when joins are planned.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, label)
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    writer.mode("append").parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def supersede(table: DataFrame, successor: DataFrame, label: str) -> DataFrame:
+    """Materialize the next state of an iteration, and free the scratch table of the last."""
+    stored = materialize(successor, label)
+    _folders.pop(table).remove()
+    return stored
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:

@@ -65,6 +65,11 @@ def test_statements_written_for_the_database_keep_their_table_names_and_dates(sp
     assert_same_rows(got, [("2022-12", "31 at 23:59:59"), (None, None)])
 
 
+def test_a_mistyped_price_shows_in_a_raw_report(spark, tmp_path):
+    data_dir = write_shop(tmp_path, products=[(1,)], order_items=[(1, 1, 1, 3, 1e15, 0.5)])
+    assert rows_of(standing.category_revenue_all_statuses(spark, data_dir)) == [(None, 1.5e15, 1)]
+
+
 def test_date_codes_mean_what_they_mean_elsewhere(spark, data_dir):
     pattern = "%w|%j|%W|%U|%V|%u|%F %T|%%Y %%%m"
     start = datetime(2020, 12, 20, tzinfo=timezone.utc)

@@ -15,7 +15,8 @@ AMOUNT = "decimal(38,12)"
 # Prices count to seven decimals, since one capped at an interpolated fence has three more than
 # a list price; discounts count to five. Casting a double to a decimal takes it through text,
 # which costs more than all the rest of a revenue query. So ordinary values are scaled to 64-bit
-# integers, and only those too large for that take the cast. The SQL reports share these texts.
+# integers, and only those too large for that take the cast. From 1e14 on, a double has no cents
+# to keep. The SQL reports share these texts.
 EXACT_SQL = """if(
     abs({number}) < 1e8,
     cast(bigint(rint({number} * 1e7)) * 1e-7BD AS DECIMAL(21, 7)),
@@ -25,9 +26,11 @@ LINE_AMOUNT_SQL = """coalesce(
     1e-12BD * try_multiply(
         try_cast(rint({price} * 1e7) AS BIGINT), quantity * bigint(rint((1 - {discount}) * 1e5))
     ),
-    quantity * cast(
-        cast({price} AS DECIMAL(21, 7)) * (1 - cast({discount} AS DECIMAL(9, 5))) AS DECIMAL(27, 12)
-    )
+    quantity * try_cast(
+        try_cast({price} AS DECIMAL(21, 7)) * (1 - cast({discount} AS DECIMAL(9, 5)))
+        AS DECIMAL(27, 12)
+    ),
+    cast(quantity * {price} * (1 - {discount}) AS DECIMAL(38, 12))
 )"""
 
 

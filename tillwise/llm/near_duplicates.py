@@ -3,9 +3,10 @@
 1. Exact copies are folded into one node. Only digests and band keys leave the scan.
 2. Nodes that agree in a band share a bucket. Buckets with the same members count once.
 3. Each bucket's texts are compared exactly, in blocks of bounded size. A block gives at most
-   one link per member, and the links are closed into classes.
-4. A bucket of several blocks is finished if its members are now in one class, as after a flood
-   of near copies. Otherwise its strays meet all its other blocks, so that no link is lost.
+   one link per member, and the links are closed into classes. A text is sent to only two of its
+   buckets of several blocks, which is enough to unite a flood of near copies.
+4. Such a large bucket is finished if its members are now in one class. Otherwise its strays
+   meet all its other members, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -69,10 +70,6 @@ def _sketch(likeness: Likeness) -> Column:
     return map_texts(sketch, F.make_valid_utf8("text"), returns, row_cost=64 * length)
 
 
-def _blocks(load: Column) -> Column:
-    return F.ceil(F.sum(load) / BLOCK_SHINGLES).cast("int")
-
-
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """``bucket``, its ``blocks`` and ``leader``, and each ``node`` with its ``load``."""
     load = F.greatest("size", F.lit(BLOCK_SHINGLES // likeness.block_rows)).alias("load")
@@ -85,7 +82,7 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
             F.min("node").alias("leader"),
-            _blocks(F.col("load")).alias("blocks"),
+            F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"),
         )
         .where("members > 1")
         .groupBy("members", "roster", "leader", "blocks")
@@ -95,38 +92,50 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(lookup_join(entries, buckets, "bucket", ["node"]), "bucket-members")
 
 
-def _links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare the nodes seated at each tile of a bucket, and link each to its lowest relative."""
+def _links(guests: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the texts at each tile of a bucket, and link the classes of those that are alike.
+
+    ``guests`` has each ``node``, the ``root`` of its class so far, and the ``seats`` it takes.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.take(pc.sort_indices(pc.struct_field(tile["node"], "doc_id")))
+        tile = tile.take(pc.sort_indices(pc.struct_field(tile["root"], "doc_id")))
         similar = are_similar(tile["text"].combine_chunks(), likeness.width, likeness.threshold)
         lowest = lowest_reachable(similar)
-        links = pa.table({"one": tile["node"], "other": tile["node"].take(lowest)})
+        links = pa.table({"one": tile["root"], "other": tile["root"].take(lowest)})
         return links.filter(lowest != np.arange(len(tile)))
 
-    places = seats.groupBy("node").agg(F.collect_list(F.struct("bucket", "tiles")).alias("places"))
-    seated = texts.join(places, "node").select("node", "text", F.inline("places"))
     return (
-        seated.select("bucket", F.explode("tiles").alias("tile"), "node", "text")
-        .repartition(shuffle_width(seats.sparkSession), "bucket", "tile")
+        texts.join(guests, "node")
+        .select("root", "text", F.inline("seats"))
+        .select("bucket", F.explode("tiles").alias("tile"), "root", "text")
+        .repartition(shuffle_width(guests.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
         .applyInArrow(compare, f"one {DOCUMENT_KEY}, other {DOCUMENT_KEY}")
     )
 
 
-def _own_blocks(members: DataFrame) -> DataFrame:
-    """Seat each member in one block of its bucket, and the leader in all of them."""
-    is_leader = F.col("node") == F.col("leader")
-    tiles = F.when(is_leader, F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = F.array(F.pmod(F.hash("node", "bucket"), "blocks"))
-    return members.select("node", "bucket", tiles.otherwise(own).alias("tiles"))
-
-
-def _sociable(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that share enough shingles with all these texts together to resemble one.
+def _first_seats(members: DataFrame) -> DataFrame:
+    """Seat each node in its small buckets, and in a block of its largest and one other bucket.
 
-    Texts that only have a header or footer in common fill large buckets, and drop out here.
+    A bucket's leader sits in all of its blocks.
+    """
+    is_leader, draw = F.col("node") == F.col("leader"), F.xxhash64("node", "bucket")
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    tiles = F.when(is_leader, every_block).otherwise(F.array(F.pmod(draw, "blocks")))
+    seat = F.struct("bucket", tiles.alias("tiles"))
+    is_optional = (F.col("blocks") > 1) & ~is_leader
+    orders = (F.struct("blocks", "bucket"), draw)
+    chosen = (F.max_by(seat, F.when(is_optional, order)) for order in orders)
+    seats = F.array_union(F.collect_list(F.when(~is_optional, seat)), F.array(*chosen))
+    guests = members.groupBy("node").agg(F.array_compact(seats).alias("seats"))
+    return guests.withColumn("root", F.col("node"))
+
+
+def _loners(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that share too few shingles with all these texts together to resemble one.
+
+    Such are the texts that fill a large bucket only by having a header or footer in common.
     """
 
     def units(chunk: pa.Array) -> pa.Array:
@@ -134,7 +143,7 @@ def _sociable(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return lists(hashes.view(np.int64), offsets)
 
     listed = texts.select("node", map_texts(units, "text", "array<bigint>").alias("units"))
-    loners = (
+    return (
         listed.select("node.*", F.size("units").alias("size"), F.explode("units").alias("unit"))
         .groupBy("unit")
         .agg(*[F.max(c).alias(c) for c in ("doc_id", "variant", "size")], F.count("*").alias("n"))
@@ -144,10 +153,9 @@ def _sociable(texts: DataFrame, likeness: Likeness) -> DataFrame:
         .where(F.col("size") - F.col("count") < likeness.threshold * F.col("size") - SLACK)
         .select(F.struct("doc_id", "variant").alias("node"))
     )
-    return texts.select("node").join(loners, "node", "left_anti")
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
+def _second_seats(members: DataFrame) -> DataFrame:
     """Seat members such that any two of a bucket meet, unless both are in its largest class.
 
     The members outside that class, the strays, fill the first blocks. Each of those blocks
@@ -172,47 +180,48 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
         F.array_remove(others, own),
         lambda other: F.least(own, other) * (strays + cores) + F.greatest(own, other),
     )
-    planned = lookup_join(members, plans, "bucket", ["node"])
-    return planned.select("node", "bucket", tiles.alias("tiles"))
+    seats = F.collect_list(F.struct("bucket", tiles.alias("tiles"))).alias("seats")
+    return lookup_join(members, plans, "bucket", ["node"]).groupBy("node", "root").agg(seats)
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
-    joined = lookup_join(rows, roots, "node", [spread_by], "left")
-    return joined.withColumn("root", F.coalesce("root", "node"))
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _roots(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The lowest node of its class as ``root``, for every ``node`` that is not itself that."""
     members = _bucket_members(nodes, likeness)
     every_text = docs.select(document_key().alias("node"), F.make_valid_utf8("text").alias("text"))
-    texts = materialize(sift(every_text, members, "node")[0].distinct(), "candidate-texts")
-    roots = connected_components(_links(_own_blocks(members), texts, likeness))
 
-    in_large = _with_roots(members.where("blocks > 1"), roots, "bucket")
-    divided = in_large.groupBy("bucket").agg(F.count_distinct("root").alias("classes"))
-    unsettled = lookup_join(
-        in_large, divided.where("classes > 1"), "bucket", ["node"], "left_semi", census=members
-    )
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return sift(every_text, wanted, "node")[0].dropDuplicates(["node"])
+
+    roots = connected_components(_links(_first_seats(members), texts_of(members), likeness))
+    large = members.where("blocks > 1")
+    classed, root = _with_roots(large, roots), F.xxhash64("root")
+    divided = classed.groupBy("bucket").agg((F.min(root) < F.max(root)).alias("is_divided"))
+    unsettled = lookup_join(classed, divided.where("is_divided"), "bucket", ["node"], census=large)
     unsettled = materialize(unsettled, "unsettled")
     if unsettled.isEmpty():
         return roots
-    texts = sift(texts, unsettled, "node")[0]
-    unsettled = materialize(unsettled.join(_sociable(texts, likeness), "node"), "unsettled")
-    return connected_components(roots.union(_links(_stray_tiles(unsettled), texts, likeness)))
+
+    texts = texts_of(unsettled)
+    hopeful = materialize(unsettled.join(_loners(texts, likeness), "node", "left_anti"), "hopeful")
+    merged = connected_components(_links(_second_seats(hopeful), texts, likeness))
+    moved = lookup_join(roots, merged.toDF("root", "new_root"), "root", ["node"], "left")
+    return merged.union(moved.select("node", F.coalesce("new_root", "root")))
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row, its document ``key`` and the key of its class's first document as ``root``."""
     key, digest = document_key().alias("key"), text_digest().alias("digest")
-    sketches = docs.select(key, digest, _sketch(likeness).alias("sketch"))
-    sketches = materialize(sketches.select("key", "digest", "sketch.*"), "sketches")
-    firsts = sketches.groupBy("digest").agg(F.min("key").alias("node"))
-    copies = lookup_join(sketches.select("key", "digest"), firsts, "digest", ["key"])
-    copies = materialize(copies.select("key", "node"), "copies")
-
-    nodes = sketches.dropDuplicates(["key"]).join(copies.where("key = node"), "key", "left_semi")
-    nodes = materialize(nodes.select(F.col("key").alias("node"), "size", "buckets"), "nodes")
-    return _with_roots(copies, _roots(docs, nodes, likeness), "key").select("key", "root")
+    sketches = materialize(docs.select(key, digest, _sketch(likeness).alias("sketch")), "sketches")
+    firsts = sketches.groupBy("digest").agg(F.min("key"), F.first("sketch"))
+    nodes = materialize(firsts.toDF("digest", "node", "sketch"), "nodes")
+    roots = _roots(docs, nodes.select("node", "sketch.*"), likeness)
+    by_digest = _with_roots(nodes.select("digest", "node"), roots)
+    rows = sketches.select("key", "digest")
+    return lookup_join(rows, by_digest, "digest", ["key"]).select("key", "root")
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -119,8 +119,9 @@ def _suspected_spans(texts: DataFrame, width: int, shards: int) -> DataFrame:
         yield pieces.where(pieces.settled | _in_two_documents(pieces, _groups(pieces.key)))
 
     stretches = texts.select(document_key().alias("key"), F.lit(0).alias("start"), "text")
-    bundles = map_batches(stretches.select("key.*", "start", "text"), send_keys, BUNDLES)
-    return _spans_found(bundles, find_shared, width, shards)
+    # Where a piece goes depends on its neighbours, so a repeated task must see the same order.
+    stretches = stretches.select("key.*", "start", "text").sortWithinPartitions("doc_id", "variant")
+    return _spans_found(map_batches(stretches, send_keys, BUNDLES), find_shared, width, shards)
 
 
 def _settle_copies(pieces: Pieces) -> Pieces:

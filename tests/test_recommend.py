@@ -14,7 +14,7 @@ from tillwise.operators.cooccurrence import Cooccurrence
 from tillwise.operators.sparse import SparseProduct, unpacked
 from tillwise.operators.tiles import Tile
 from tillwise.recommend import recommender
-from tillwise.recommend.shortlist import shortlists
+from tillwise.recommend.shortlist import FEW_UNDECIDED, shortlists
 from tillwise.recommend.similarity import approx_similar_products, purchase_history
 from tillwise.sources.store import Store
 
@@ -101,6 +101,17 @@ def test_shortlists_never_lose_a_winner(spark, quantities, head, limits):
     assert_same_rows(offers, wanted)
 
 
+def test_the_last_undecided_customers_are_scored_in_full(spark, without_broadcasts):
+    quantities = random_quantities(1, 0, [1])
+    everyone = history_of(spark, quantities)
+    history, product = everyone.where(f"customer_id < {FEW_UNDECIDED}"), product_of(everyone, ROOMY)
+    listed, unlisted = shortlists(history, product, 3, 5)
+    in_full = {row.customer_id for row in rows_of(unlisted)}
+    assert in_full and in_full.isdisjoint(row.customer_id for row in rows_of(listed))
+    scores = np.where(quantities > 0, 0, quantities @ cosines(quantities))[:FEW_UNDECIDED]
+    assert_same_rows(recommender.scored_offers(history, product, 3, 5), best(scores, 3))
+
+
 @pytest.mark.parametrize("levels", [1, 4, 10**6])
 def test_a_wide_buyer_costs_a_few_terms_per_product_even_with_ties(monkeypatch, levels):
     shares = np.random.default_rng(0).integers(1, levels + 1, 3000) / levels

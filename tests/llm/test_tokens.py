@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable, Sized
+from functools import partial
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, in_order, tokenizer_path
@@ -11,18 +14,25 @@ from tillwise.llm.tokens import count_tokens
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x85  ̸́'.,=<|>-İΣßé😀日7",
     *["  ", "\n\n", "'s", "'ll", "the", "The", "don", "42", "<|endoftext|>", "<|startoftext|>"],
-    "<|ENDOFTEXT|>",
+    *["<|ENDOFTEXT|>", "<s>", "▁", "▁ ", " " * 20],
 ]
+TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def encoder(name: str) -> Callable[[str], Sized]:
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_path(name)).encode
+    return partial(Tokenizer.from_file(tokenizer_path(name)).encode, add_special_tokens=False)
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_counts_equal_those_of_encoding_each_text(spark, without_broadcasts, name):
     rng = random.Random(0)
     jumbles = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(800)]
     corpus = [*enumerate(jumbles), *ODD_ROWS, *UNKEYED_ROWS]
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encode = encoder(name)
     wanted = [
-        (doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False)))
+        (doc_id, len(text.encode()), len(encode(text)))
         for doc_id, text in ((doc_id, text or "") for doc_id, text in corpus)
     ]
     found = count_tokens(documents(spark, corpus), tokenizer_path(name))
@@ -38,6 +48,7 @@ def test_a_tokenizer_that_depends_on_context_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, "")]])
-def test_tables_without_any_text(spark, corpus):
-    found = count_tokens(documents(spark, corpus)).collect()
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_tables_without_any_text(spark, name, corpus):
+    found = count_tokens(documents(spark, corpus), tokenizer_path(name)).collect()
     assert in_order(found) == [(doc_id, 0, 0) for doc_id, _ in corpus]

@@ -12,24 +12,17 @@ per block, so there is no hot key and nothing to broadcast.
 
 from __future__ import annotations
 
-import os
-import string
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import (
     binaries,
-    chunk_slices,
-    excerpts,
     flat_bytes,
     group_offsets,
     lists,
@@ -37,89 +30,21 @@ from tillwise.llm.arrays import (
     offsets_of,
     owners,
     range_hashes,
-    runs,
     structs,
     text_chunks,
 )
 from tillwise.llm.compression import compress, decompress
+from tillwise.llm.pre_tokens import PreTokenizer, SubwordTokenizer, read_tokenizer
 from tillwise.operators.joins import shuffle_width
 from tillwise.sources.scratch import materialize
 
-DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Bytes of text behind a block, and behind a shard of the vocabularies.
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 64 << 20
-# Tokenizers whose pieces reach across the cuts made here give themselves away on this text.
-_PROBE = "It's  a well-known fact:\n\n\tx=1, isn't it?  Café (déjà vu)... 2024 of the end. "
-_SPACE, _LETTER, _PUNCTUATION, _PRINTABLE = 1, 2, 4, 8
 _BLOCKS = """doc_ids array<bigint>, n_bytes array<bigint>, frequencies binary,
     vocabulary array<struct<shard: int, pre_tokens: binary>>"""
 
 
-class PreTokenizer(NamedTuple):
-    """Cuts text where the tokenizer is sure to: at ASCII white space, and after a word.
-
-    What it leaves together, such as "l'été", the tokenizer still cuts when it counts pieces.
-    """
-
-    byte_traits: bytes
-    drops_space: bool
-
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All pre-tokens, and their offsets per text."""
-        data, offsets = flat_bytes(texts)
-        traits = np.frombuffer(data.tobytes().translate(self.byte_traits), np.uint8)
-        left, right = traits[:-1], traits[1:]
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (left & _LETTER > 0) & (right & _PUNCTUATION > 0)
-        cuts[1:-1] |= (left & _PRINTABLE > 0) & (right == _SPACE)
-        cuts[offsets] = True
-        kept = traits != _SPACE if self.drops_space else np.ones(len(data), bool)
-        starts, ends = runs(kept, cuts)
-        return excerpts(data, starts, ends), np.searchsorted(starts, offsets)
-
-
-def tokenizer_file(path: str | None = None) -> str:
-    """The given path, or else the default tokenizer in the folder named by TOKENIZER_DIR."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _piece_counts(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
-    counts = np.zeros(len(pre_tokens), np.int32)
-    for some in chunk_slices(pre_tokens, 1 << 13):
-        spelled = [pre_token.decode(errors="replace") for pre_token in pre_tokens[some].to_pylist()]
-        source = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False).word_ids
-        counts[some] = np.bincount(np.array(source, np.int64), minlength=len(spelled))
-    return counts
-
-
-def _pre_tokenizer_for(tokenizer: Tokenizer) -> PreTokenizer:
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    traits = np.zeros(256, np.uint8)
-    traits[0x21:0x7F] = _PRINTABLE
-    traits[list(b" \t\n\r")] = _SPACE
-    traits[list(string.ascii_letters.encode())] |= _LETTER
-    traits[list(map(ord, set(string.punctuation).difference(*specials)))] |= _PUNCTUATION
-
-    def whole(text: str) -> int:
-        return len(tokenizer.encode(text, add_special_tokens=False))
-
-    cutter = PreTokenizer(traits.tobytes(), drops_space=whole(" \t\n\r") == 0)
-    probe = _PROBE + "and".join(specials)
-    if _piece_counts(tokenizer, cutter.split(pa.array([probe]))[0]).sum() != whole(probe):
-        raise ValueError("this tokenizer doesn't encode words independently of each other")
-    return cutter
-
-
 def _block(chunk: pa.RecordBatch, cutter: PreTokenizer, shards: int) -> pa.RecordBatch:
     """A row of ``_BLOCKS``. The matrix has a line per pre-token, in the order of their shards."""
     pre_tokens, first = cutter.split(chunk["text"])
@@ -147,7 +72,7 @@ def _block(chunk: pa.RecordBatch, cutter: PreTokenizer, shards: int) -> pa.Recor
     return pa.record_batch(columns)
 
 
-def _counted_vocabularies(blocks: DataFrame, definition: str) -> DataFrame:
+def _counted_vocabularies(blocks: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
     """Per ``block``, the ``pieces`` of its pre-tokens, shard by shard."""
 
     def count(requests: pa.Table) -> pa.Table:
@@ -155,7 +80,7 @@ def _counted_vocabularies(blocks: DataFrame, definition: str) -> DataFrame:
         lengths, data = zip(*(decompress(part, np.int32, np.uint8) for part in parts))
         pre_tokens = binaries(np.concatenate(data), offsets_of(np.concatenate(lengths)))
         coded = pre_tokens.dictionary_encode()
-        pieces = _piece_counts(_load(definition), coded.dictionary)[coded.indices.to_numpy()]
+        pieces = tokenizer.piece_counts(coded.dictionary)[coded.indices.to_numpy()]
         answers = [compress(pieces[a:b]) for a, b in pairwise(offsets_of(list(map(len, lengths))))]
         return requests.select(["block", "shard"]).append_column("pieces", [answers])
 
@@ -185,12 +110,13 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``; both 0 if null or empty.
 
-    The file is in the JSON format of the ``tokenizers`` library and is read only where the
-    application starts. Counts equal that library's, without added special tokens, truncation
-    or padding; a special token's string inside a text counts as that token.
+    The file is a ``.json`` of the ``tokenizers`` library or a ``.model`` of ``sentencepiece``, and
+    is read only where the application starts. Counts equal that library's, without added special
+    tokens, truncation or padding. A special token's string inside a text counts as that token
+    for the first library, and as ordinary text for the second.
     """
-    definition = Path(tokenizer_file(tokenizer_path)).read_text("utf-8")
-    cutter = _pre_tokenizer_for(_load(definition))
+    tokenizer = read_tokenizer(tokenizer_path)
+    cutter = tokenizer.pre_tokenizer()
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_width(docs.sparkSession), size // SHARD_BYTES)
@@ -202,6 +128,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     # Once stored, the blocks and their numbers are the same for every attempt of a later task.
     blocks = map_batches(texts, index, _BLOCKS)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "frequencies")
-    pieces = _counted_vocabularies(blocks, definition)
+    pieces = _counted_vocabularies(blocks, tokenizer)
     counted = blocks.drop("vocabulary").join(pieces.hint("merge"), "block", "left")
     return counted.mapInArrow(_totals, "doc_id long, n_bytes long, n_tokens long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender, and the titles that stand before a surname.
+# Common given names by script and gender, and the titles and particles that stand before a surname.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Barbara Camille Carmen Claudia Elizabeth Emily Emma Jane Jennifer
         Jessica Julia Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine
@@ -19,6 +19,7 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+PARTICLES = "da de del della den der di du la le van von".split()
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -45,16 +46,22 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_WORD = r"(?:\p{Lu}['’]|Mac|Mc)?\p{Lu}\p{Ll}{1,30}+"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
+_LINKS = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) ){{0,3}}"
+_NAME = rf"{_LINKS}(?!{_TITLE}){_NAME_WORD}(?:-{_NAME_WORD})?"
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?={_TITLE}|{_GIVEN}\p{{Lu}})(?:{_TITLE}){{0,3}}+"
-    rf"((?:{_GIVEN}){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?){_END}"
+    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+(?:{_NAME} )?|{_GIVEN})"
+    rf"(?:{_GIVEN}){{0,2}}{_NAME}{_END}"
 )
 
 
 def name_words(text: Column) -> Column:
-    """The distinct words of the names that follow a title or begin with a known given name."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(people, F.lit("[^ -]+"), 0))
+    """The distinct words of the names that follow a title or begin with a known given name.
+
+    After a title, the given name need not be known. Initials and particles such as "van" don't
+    end a name, but are not among its words.
+    """
+    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
+    return F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
 
 
 def mention_pattern(names: Column) -> Column:

@@ -36,7 +36,7 @@ ISSUER = "^(AKIA|gh[opsu]_|sk[-_]|xox[abp]-)"
 TOP_LEVEL_DOMAIN = r"(\.[^.]+)$"
 GENDERED_ENDING = "(?<=..)([оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)$"
 
-NUMBER_KINDS = ("phone", "card", "national_id", "iban")
+NUMBER_KINDS = ("phone", "card", "national_id")
 # The digits that make up a number's value: all but a telephone's country code.
 DIGIT = r"(?<!\+|\+[2-689])\d"
 # After so many collisions a form counts as used up, and each further attempt is a digit longer.
@@ -46,8 +46,12 @@ FAITHFUL_ATTEMPTS = 8
 def entity_value(kind: Column, mention: Column) -> Column:
     """What all mentions of an entity have in common: a number's digits, or the lower case."""
     digits = F.array_join(F.regexp_extract_all(mention, F.lit(DIGIT), 0), "")
-    value = F.when(kind.isin(*NUMBER_KINDS), digits).when(kind == "secret", mention)
-    return value.otherwise(F.lower(mention))
+    return (
+        F.when(kind.isin(*NUMBER_KINDS), digits)
+        .when(kind == "iban", F.translate(mention, " ", ""))
+        .when(kind == "secret", mention)
+        .otherwise(F.lower(mention))
+    )
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -64,9 +68,10 @@ def _in_case_of(model: Column, text: Column) -> Column:
 
 def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate with the mention's separators or capitals."""
-    laid_out = interleave(F.split(mention, DIGIT), F.split(surrogate, ""))
+    characters = F.split(surrogate, "")
     return (
-        F.when(kind.isin(*NUMBER_KINDS), laid_out)
+        F.when(kind.isin(*NUMBER_KINDS), interleave(F.split(mention, DIGIT), characters))
+        .when(kind == "iban", interleave(F.split(mention, "[^ ]"), characters))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(_in_case_of(mention, surrogate))
     )
@@ -110,6 +115,20 @@ def _card_number(digits: Column, seed: Column) -> Column:
     return let(F.concat(F.left(digits, F.lit(1)), _scrambled(middle, seed)), completed)
 
 
+def _bank_account(iban: Column, seed: Column) -> Column:
+    """The same country, and valid check digits: modulo 97, with the letters as 10 to 35."""
+    country = F.left(iban, F.lit(2))
+
+    def carried(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def completed(account: Column) -> Column:
+        rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carried)
+        return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+    return let(F.upper(_scrambled(F.substr(iban, F.lit(5)), seed)), completed)
+
+
 def _ip_address(address: Column, seed: Column, same_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.length(old) if same_widths else F.lit(0)
@@ -126,6 +145,7 @@ def _offers(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     is_hex = (kind == "ipv6") | (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
     surrogate = (
         F.when(kind == "card", _card_number(value, seed))
+        .when(kind == "iban", _bank_account(value, seed))
         .when(kind == "ip", _ip_address(value, seed, attempt < FAITHFUL_ATTEMPTS // 2))
         .when(kind == "email", _keeping(TOP_LEVEL_DOMAIN, value, seed))
         .when(kind == "surname", _keeping(GENDERED_ENDING, value, seed))

@@ -21,21 +21,35 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 PARTICLES = "da de del della den der di du la le van von".split()
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+# How people introduce themselves.
+INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут"
+# The words for kinds of street that follow its name, end it, or come first; and their particles.
+STREET_AFTER = "Street|Avenue|Road|Lane|Boulevard"
+STREET_ENDING = "straße|strasse|gasse|allee|platz|weg"
+STREET_BEFORE = "rue|avenue|boulevard|Calle|Avenida|Paseo"
+STREET_PARTICLE = "de|del|des|du|la|las|los"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}"
+_HOUSE = r"[1-9]\d{0,4}+[a-zA-Z]?+"
+_PLACE_WORD = r"\p{Lu}\p{Ll}{1,30}+"
+_PLACE = rf"{_PLACE_WORD}(?:[ -]{_PLACE_WORD}){{0,2}}"
+_NAMED_STREET = rf"(?:{STREET_BEFORE}) (?:(?:{STREET_PARTICLE}) ){{0,2}}{_PLACE}"
 # The written forms of each kind of identifier. The first kind that fits a mention is its kind.
 FORMS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"\p{{XDigit}}{{4}}:(?:(?:{_GROUP}:){{6}}|(?:{_GROUP}:){{0,5}}:(?:{_GROUP}:){{0,5}})"
     + _GROUP,
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    # Books' numbers and clocks' milliseconds begin with digits that no card network uses.
+    "card": r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){7,14}",
     "secret": r"AKIA[A-Z\d]{16}|(?:gh[opsu]_|sk[-_]|xox[abp]-)[\w-]{20,}+",
+    "street": rf"{_HOUSE}(?: {_PLACE} (?:{STREET_AFTER})|,? {_NAMED_STREET})"
+    rf"|(?=\p{{Lu}})(?:{_PLACE_WORD}(?<={STREET_ENDING})|{_NAMED_STREET},?) (?!\d{{4}}){_HOUSE}",
 }
 # Anything long and not a plain word is a secret too, where it is assigned to a name like these.
 _ASSIGNED_SECRET = (
@@ -48,17 +62,18 @@ _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)}) "
 _LINKS = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) ){{0,3}}"
 _NAME = rf"{_LINKS}(?!{_TITLE}){_NAME_WORD}(?:-{_NAME_WORD})?"
+_CUE = rf"(?:(?:{_TITLE}){{1,3}}+|(?<=(?iu:{INTRODUCTIONS}) ))"
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+(?:{_NAME} )?|{_GIVEN})"
+    rf"(?=\p{{Lu}}){_START}(?:{_CUE}(?:{_NAME} )?|{_GIVEN})"
     rf"(?:{_GIVEN}){{0,2}}{_NAME}{_END}"
 )
 
 
 def name_words(text: Column) -> Column:
-    """The distinct words of the names that follow a title or begin with a known given name.
+    """The distinct words of the names that are announced or begin with a known given name.
 
-    After a title, the given name need not be known. Initials and particles such as "van" don't
-    end a name, but are not among its words.
+    After a title or "my name is", the given name need not be known. Initials and particles such
+    as "van" don't end a name, but are not among its words.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
     return F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))

@@ -80,11 +80,12 @@ def pseudonymise(
 ) -> DataFrame:
     """The documents, with all their columns, and with surrogates for personal data in the text.
 
-    It finds email and IP addresses, telephone, card, bank account and national id numbers,
-    secrets, and names that have a title or a common given name. Once found, a name's words are
-    replaced throughout their document. Texts without personal data, null and empty ones among
-    them, come back unchanged, and repeated rows get the same text. A ``length_column`` is set
-    to the number of characters of each changed text.
+    It finds street, email and IP addresses, telephone, card, bank account and national id
+    numbers, secrets, and names that have a title or a common given name, or by which someone
+    introduces themselves. Once found, a name's words are replaced throughout their document.
+    Texts without personal data, null and empty ones among them, come back unchanged, and
+    repeated rows get the same text. A ``length_column`` is set to the number of characters of
+    each changed text.
 
     The same ``key`` gives the same surrogates, in any corpus, but for rare collisions. It
     defaults to the session's ``spark.tillwise.surrogates.secret`` and then to a digest of the

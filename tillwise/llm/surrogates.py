@@ -12,7 +12,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.entities import GIVEN_NAMES
+from tillwise.llm.entities import (
+    GIVEN_NAMES,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_ENDING,
+    STREET_PARTICLE,
+)
 from tillwise.llm.expressions import let
 from tillwise.sources.scratch import materialize
 
@@ -31,10 +37,15 @@ ALPHABETS = {
 }
 HEX_ALPHABETS = {r"\d": "0123456789", "[a-f]": "abcdef"}
 # What a surrogate takes over: the beginnings of secrets that tell their issuer, the top-level
-# domain of an address, and the endings of surnames that tell the bearer's gender.
+# domain of an address, the endings of surnames that tell the bearer's gender, and the words that
+# make a name that of a street.
 ISSUER = "^(AKIA|gh[opsu]_|sk[-_]|xox[abp]-)"
 TOP_LEVEL_DOMAIN = r"(\.[^.]+)$"
 GENDERED_ENDING = "(?<=..)([оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η)$"
+STREET_WORDS = (
+    rf"(?i)(?<!\S)(?:{STREET_AFTER}|{STREET_BEFORE}|{STREET_PARTICLE})(?= \p{{L}}|$)"
+    rf"|(?:{STREET_ENDING})(?= \d)"
+)
 
 NUMBER_KINDS = ("phone", "card", "national_id")
 # The digits that make up a number's value: all but a telephone's country code.
@@ -138,6 +149,14 @@ def _ip_address(address: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _street_address(address: Column, seed: Column) -> Column:
+    """Another name and house number in the same kind of street."""
+    rest = F.split(address, STREET_WORDS)
+    drawn = F.transform(rest, lambda part, place: _scrambled(part, F.xxhash64(seed, place)))
+    kept = F.regexp_extract_all(address, F.lit(STREET_WORDS), 0)
+    return F.regexp_replace(interleave(drawn, kept), r"(?<!\d)0", "1")
+
+
 def _offers(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add the ``surrogate`` that each entity asks for in this attempt."""
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
@@ -147,6 +166,7 @@ def _offers(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "card", _card_number(value, seed))
         .when(kind == "iban", _bank_account(value, seed))
         .when(kind == "ip", _ip_address(value, seed, attempt < FAITHFUL_ATTEMPTS // 2))
+        .when(kind == "street", _street_address(value, seed))
         .when(kind == "email", _keeping(TOP_LEVEL_DOMAIN, value, seed))
         .when(kind == "surname", _keeping(GENDERED_ENDING, value, seed))
         .when(is_hex, _in_case_of(value, _scrambled(value, seed, HEX_ALPHABETS)))

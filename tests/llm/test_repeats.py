@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import removed_repeats
-from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, edited, in_order, prose
+from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, edited, in_order, prose
 from tillwise.llm import repeats
 from tillwise.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -78,5 +78,14 @@ def test_a_phrase_that_overfills_its_shard(spark, monkeypatch):
     assert_equals_brute_force(spark, list(enumerate(texts)), 50)
 
 
+def test_cleaned_documents_keep_characters_that_are_only_partly_repeated(spark):
+    passage = prose(1, 30)
+    # "é" and "ĩ" end in the same byte, and the two faces begin with the same three.
+    unchanged = [(1, f"é{passage}😀"), *ODD_ROWS[:5], *UNKEYED_ROWS]
+    docs = documents(spark, [*unchanged, (2, f"Xĩ{passage}😁Y"), (3, f"é{passage}😀")])
+    found = as_corpus(repeats.without_repeats(docs))
+    assert found == in_order([*unchanged, (2, "Xĩ😁Y"), (3, "")])
+
+
 def test_an_empty_table(spark):
     assert assert_equals_brute_force(spark, [], 50) == {}

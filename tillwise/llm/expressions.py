@@ -52,3 +52,18 @@ def without_spans(text: Column, spans: Column) -> Column:
         return F.array_join(gaps, "").cast("binary")
 
     return F.when(text.isNotNull(), let(text.cast("binary"), rest))
+
+
+def whole_characters(text: Column, spans: Column) -> Column:
+    """Byte spans of a text, narrowed to the UTF-8 characters that they cover in full."""
+
+    def narrowed(data: Column) -> Column:
+        def boundary(at: Column, step: int) -> Column:
+            nearby = [at + step * n for n in range(4)]
+            inside = [byte_range(data, p, p + 1).between(b"\x80", b"\xbf") for p in nearby]
+            return F.coalesce(*[F.when(~within, p) for p, within in zip(nearby, inside)], at)
+
+        moved = F.transform(spans, lambda s: F.struct(boundary(s.start, 1), boundary(s.end, -1)))
+        return F.filter(moved.cast(SPANS), lambda s: s.start < s.end)
+
+    return let(text.cast("binary"), narrowed)

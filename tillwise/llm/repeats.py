@@ -39,12 +39,20 @@ from tillwise.llm.arrays import (
 from tillwise.llm.corpus import (
     DOCUMENT_KEY,
     document_key,
+    rewritten,
     sift,
     text_digest,
     with_findings,
     without_documents,
 )
-from tillwise.llm.expressions import SPANS, byte_range, or_no_spans, without_spans
+from tillwise.llm.expressions import (
+    SPANS,
+    byte_range,
+    let,
+    or_no_spans,
+    whole_characters,
+    without_spans,
+)
 from tillwise.llm.pieces import BUNDLES, Pieces, bundle, cut_pieces, joined, unbundle
 from tillwise.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillwise.operators.joins import lookup_join, shuffle_width
@@ -258,3 +266,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         spans.alias("spans"),
         without_spans(text, spans).alias("kept"),
     )
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """The documents, with all their columns, and with the text that :func:`remove_repeats` keeps.
+
+    A character that is only partly repeated stays whole, so the text remains valid UTF-8. A null
+    text stays null, and a copy of an earlier text comes back empty unless it is too short.
+    """
+    found = with_findings(docs, materialize(repeated_spans(docs, min_bytes), "repeats"))
+    text = F.col("doc.text")
+    spans = whole_characters(text, or_no_spans(F.col("spans")))
+    return rewritten(found, text=let(spans, lambda own: without_spans(text, own)).cast("string"))

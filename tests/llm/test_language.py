@@ -8,11 +8,13 @@ import pytest
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, plan_of, prose
 from tests.support import table
 from tillwise.llm.language import (
+    LanguageModel,
     best_labels,
     identify_languages,
     keep_languages,
     train_language_model,
 )
+from tillwise.llm.models import load_model, save_model
 
 LABELLED = "text string, lang string"
 
@@ -90,3 +92,10 @@ def test_empty_tables(spark, model):
     assert verdicts(spark, model, []) == []
     ignorant = train_language_model(table(spark, [], LABELLED))
     assert verdicts(spark, ignorant, ["Some words"]) == [(0, "und", 0.0, [])]
+
+
+def test_a_stored_model_gives_the_same_verdicts(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model"))
+    loaded = load_model(spark, LanguageModel, str(tmp_path / "model"))
+    texts = [f"{prose(70, 30, 'south')} {prose(71, 20, 'east')}", prose(72, 30), None]
+    assert verdicts(spark, loaded, texts) == verdicts(spark, model, texts)

@@ -10,11 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import base_signals
-from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, in_order, plan_of, prose
+from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, in_order, plan_of, prose
 from tests.support import table
-from tillwise.llm.label_model import AGAINST, fit_label_model
-from tillwise.llm.quality_classifier import score_quality, train_quality_model
-from tillwise.llm.quality_rules import judge_quality, text_signals
+from tillwise.llm.label_model import AGAINST, LabelModel, fit_label_model
+from tillwise.llm.models import load_model, save_model
+from tillwise.llm.quality_classifier import (
+    QualityModel,
+    keep_high_quality,
+    score_quality,
+    train_quality_model,
+)
+from tillwise.llm.quality_rules import judge_quality, keep_passing, text_signals
 
 # Ways of corrupting a text on purpose, for the test.
 CORRUPTIONS = [
@@ -68,6 +74,14 @@ def test_a_corpus_without_junk_loses_nothing(spark):
     assert all(row.passed for row in judge_quality(documents(spark, corpus)).collect())
 
 
+def test_filtering_tells_apart_the_texts_under_one_id(spark):
+    good, wordless = [*mixed_corpus(0)[:200], *UNKEYED_ROWS[:-1]], [*ODD_ROWS[:3], (None, None)]
+    junk = [(n, text) for n, (_, text) in zip([None, *range(39)], mixed_corpus(0)[200:])]
+    kept = keep_passing(documents(spark, [*good, *junk, *wordless]))
+    assert not re.search("Python|Arrow|Pandas", plan_of(kept))
+    assert as_corpus(kept) == in_order(good)
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     docs = documents(spark, [*mixed_corpus(0), *ODD_ROWS, *UNKEYED_ROWS])
@@ -88,6 +102,16 @@ def test_the_classifier_scores_every_odd_row(spark, classifier):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_stored_classifier_keeps_the_good_documents(spark, classifier, tmp_path):
+    path, corpus = str(tmp_path / "model"), [*mixed_corpus(1000), *ODD_ROWS[:3]]
+    save_model(spark, classifier, path)
+    loaded = load_model(spark, QualityModel, path)
+    assert loaded.labellers.accuracies() == classifier.labellers.accuracies()
+    assert as_corpus(keep_high_quality(documents(spark, corpus), loaded)) == in_order(corpus[:200])
+    with pytest.raises(ValueError, match="LabelModel"):
+        load_model(spark, LabelModel, path)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     ignorant = train_quality_model(nothing)

@@ -2,9 +2,16 @@ from __future__ import annotations
 
 import pytest
 
-from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, in_order, prose
 from tests.support import table
-from tillwise.llm.toxicity import score_toxicity, train_toxicity_model
+from tillwise.llm.models import load_model, save_model
+from tillwise.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    labelled_examples,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 # Insults and their misspellings, all made up for the test.
 INSULTS = {"grumblewump": "grumbelwump", "zotwhiffle": "z0twhiffle", "quaxjibber": "QUAXJIBBA"}
@@ -61,6 +68,19 @@ def test_the_vocabulary_is_bounded(training):
     assert len(train_toxicity_model(*training, max_subwords=10).embeddings) == 11
 
 
+def test_the_sample_is_bounded_even_if_one_id_has_most_texts(spark):
+    docs = documents(spark, [(1, post(n)) for n in range(50)])
+    assert labelled_examples(docs, table(spark, [(1, 0)] * 20, LABELS), 10).count() == 10
+
+
+def test_a_stored_model_drops_the_toxic_documents_only(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model"))
+    loaded = load_model(spark, ToxicityModel, str(tmp_path / "model"))
+    harmless = [*ODD_ROWS, *UNKEYED_ROWS]
+    docs = documents(spark, [*harmless, (951, post(400, "zotwhiffle"))])
+    assert as_corpus(drop_toxic(docs, loaded)) == in_order(harmless)
+
+
 def test_empty_tables(spark):
     ignorant = train_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert scores(spark, ignorant, ["grumblewump", None]) == [0.5, 0.5]

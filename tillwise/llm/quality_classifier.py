@@ -122,15 +122,25 @@ def train_quality_model(
     return model
 
 
+def quality_of(text: Column | str, model: QualityModel) -> Column:
+    """The probability that a text is good."""
+
+    def score(texts: pa.Array) -> pa.Array:
+        features = hashed_features(texts)
+        has_words = np.bincount(features.row, minlength=len(texts)) > 0
+        return pa.array(model.probabilities(features) * has_words)
+
+    return map_texts(score, text, "double")
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: ``doc_id`` and ``score``, the probability that it is good. Nothing is shuffled.
 
     A null text or one without words scores 0.
     """
+    return docs.select("doc_id", quality_of("text", model).alias("score"))
 
-    def score(texts: pa.Array) -> pa.Array:
-        features = hashed_features(texts)
-        has_words = np.bincount(features.row, minlength=len(texts)) > 0
-        return pa.array(model.probabilities(features) * has_words)
 
-    return docs.select("doc_id", map_texts(score, "text", "double").alias("score"))
+def keep_high_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose :func:`score_quality` reaches ``min_score``."""
+    return docs.where(quality_of("text", model) >= min_score)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.corpus import document_key, without_documents
 from tillwise.llm.expressions import let
 from tillwise.llm.label_model import LabelModel, fit_label_model, vote
 from tillwise.sources.scratch import materialize
@@ -138,3 +139,12 @@ def judge_quality(
     """
     scored, _ = weigh_votes(text_signals(docs), rules)
     return scored.withColumn("passed", F.col("quality") >= min_quality)
+
+
+def keep_passing(
+    docs: DataFrame, rules: Mapping[str, Column] | None = None, min_quality: float = 0.5
+) -> DataFrame:
+    """The documents, with all their columns, that :func:`judge_quality` lets pass."""
+    scored, _ = weigh_votes(text_signals(docs, document_key().alias("key")), rules)
+    failed = scored.where(F.col("quality") < min_quality).select("key").distinct()
+    return without_documents(docs, materialize(failed, "failed"))

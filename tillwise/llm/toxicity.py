@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
@@ -28,6 +28,7 @@ from tillwise.llm.training import SPARSE_ROW, SparseRows, adam, bounded_sample
 from tillwise.llm.words import Spellings, spell_words
 from tillwise.sources.scratch import materialize
 
+TOXIC_FROM = 0.7
 GRAM_SIZES = (3, 4, 5, 6, 7)
 GRAM_BITS = 40
 _FILTER_BITS = 20
@@ -146,6 +147,18 @@ def fit_embeddings(
     return model
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct labelled texts: a hash as ``order``, ``text`` and ``toxic``."""
+    usable = labels.where(F.col("toxic").isin(0, 1))
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    known = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled = docs.select("doc_id", "text").join(bounded_sample(known, limit), "doc_id")
+    texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = materialize(texts.withColumn("order", F.xxhash64("text")), "examples")
+    # One id may stand for any number of texts, so those are bounded in their turn.
+    return texts.join(bounded_sample(texts.select("order"), limit), "order", "left_semi")
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -160,26 +173,31 @@ def train_toxicity_model(
     ``max_subwords`` n-grams get a vector of their own, if their link to the label is worth
     ``min_evidence`` nats. Without any example, the model scores every text 0.5.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long"))
-    sample = bounded_sample(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-    examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
-
+    examples = labelled_examples(docs, labels, max_examples)
     subwords = _telling_subwords(examples, max_subwords, min_evidence)
     bag = map_texts(lambda texts: subword_bags(texts, subwords).to_arrow(), "text", SPARSE_ROW)
-    table = examples.select(F.xxhash64("text").alias("order"), "toxic", bag.alias("bag")).toArrow()
-    table = table.sort_by("order")
+    table = examples.select("order", "toxic", bag.alias("bag")).toArrow().sort_by("order")
     bags = SparseRows.from_arrow(table["bag"], len(subwords) + 1)
     return fit_embeddings(subwords, bags, table["toxic"].to_numpy())
 
 
+def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
+    """The probability that a text is toxic."""
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(subword_bags(texts, model.subwords))[:, 1])
+
+    return map_texts(score, text, "double")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and ``score``, the probability that it is toxic. Nothing is shuffled.
 
     A null text or one without words gets the score of a text with no telling subword.
     """
+    return docs.select("doc_id", toxicity_of("text", model).alias("score"))
 
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(subword_bags(texts, model.subwords))[:, 1])
 
-    return docs.select("doc_id", map_texts(score, "text", "double").alias("score"))
+def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The documents, with all their columns, that :func:`score_toxicity` puts below the bar."""
+    return docs.where(toxicity_of("text", model) < toxic_from)

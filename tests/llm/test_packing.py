@@ -3,16 +3,19 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter, defaultdict
+from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import in_order
+from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, in_order, prose
 from tests.support import settings, table
-from tillwise.llm.packing import optimal_bounds, pack_batches
+from tillwise.llm.packing import optimal_bounds, pack_batches, pack_documents
+from tillwise.llm.tokens import count_tokens
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -65,6 +68,25 @@ def test_every_token_is_packed_once_into_full_batches(spark):
         assert sorted(again.collect()) == sorted(rows)
 
 
+def test_written_batches_follow_the_plan_and_lie_whole_in_their_files(spark, tmp_path):
+    docs = documents(spark, [*[(n, prose(n, n)) for n in range(80)], *ODD_ROWS, *UNKEYED_ROWS])
+    room = {"max_length": 64, "buckets": 4, "batch_tokens": 500}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pack_documents(docs, pad_id=-1, **room).write.parquet(str(tmp_path / "batches"))
+    files = [pq.read_table(file).to_pylist() for file in tmp_path.glob("batches/part-*")]
+    rows = list(itertools.chain(*files))
+
+    plan = pack_batches(count_tokens(docs), **room).where("n_tokens > 0")
+    assert in_order(map(itemgetter(*plan.columns), rows)) == in_order(plan.collect())
+    for row in rows:
+        is_padding = [at >= row["n_tokens"] for at in range(row["padded_length"])]
+        assert [token == -1 for token in row["token_ids"]] == is_padding
+    by_batch = (itertools.groupby(file, itemgetter("batch_id")) for file in files)
+    runs = [[row["slot"] for row in run] for _, run in itertools.chain(*by_batch)]
+    assert len(files) > 1 and len(runs) == len({row["batch_id"] for row in rows})
+    assert all(slots == list(range(len(slots))) for slots in runs)
+
+
 def test_odd_rows(spark):
     lengths = table(spark, [(1, 0), (2, None), (3, -5), (4, 3), (4, 3), (None, 3)], LENGTHS)
     rows = in_order(pack_batches(lengths).collect())

@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Sized
-from functools import partial
+from collections.abc import Callable
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, documents, in_order, tokenizer_path
+from tillwise.llm.packing import encode_sequences
 from tillwise.llm.tokens import count_tokens
 
 FRAGMENTS = [
@@ -19,18 +19,22 @@ FRAGMENTS = [
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
-def encoder(name: str) -> Callable[[str], Sized]:
+def encoder(name: str) -> Callable[[str], list[int]]:
     if name.endswith(".model"):
         return SentencePieceProcessor(model_file=tokenizer_path(name)).encode
-    return partial(Tokenizer.from_file(tokenizer_path(name)).encode, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name", TOKENIZERS)
-def test_counts_equal_those_of_encoding_each_text(spark, without_broadcasts, name):
+def jumbled_corpus() -> list[tuple]:
     rng = random.Random(0)
     jumbles = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(800)]
-    corpus = [*enumerate(jumbles), *ODD_ROWS, *UNKEYED_ROWS]
-    encode = encoder(name)
+    return [*enumerate(jumbles), *ODD_ROWS, *UNKEYED_ROWS]
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_counts_equal_those_of_encoding_each_text(spark, without_broadcasts, name):
+    corpus, encode = jumbled_corpus(), encoder(name)
     wanted = [
         (doc_id, len(text.encode()), len(encode(text)))
         for doc_id, text in ((doc_id, text or "") for doc_id, text in corpus)
@@ -39,6 +43,18 @@ def test_counts_equal_those_of_encoding_each_text(spark, without_broadcasts, nam
     assert in_order(found.collect()) == in_order(wanted)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_sequences_hold_the_ids_of_encoding_each_text(spark, name):
+    corpus, encode = jumbled_corpus(), encoder(name)
+    wanted = [
+        (doc_id, at, len(ids[at : at + 16]), ids[at : at + 16])
+        for doc_id, ids in ((doc_id, encode(text or "")) for doc_id, text in corpus)
+        for at in range(0, len(ids), 16)
+    ]
+    found = encode_sequences(documents(spark, corpus), 16, tokenizer_path(name))
+    assert in_order(found.collect()) == in_order(wanted)
+
+
 def test_a_tokenizer_that_depends_on_context_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -52,3 +68,4 @@ def test_a_tokenizer_that_depends_on_context_is_refused(spark, tmp_path):
 def test_tables_without_any_text(spark, name, corpus):
     found = count_tokens(documents(spark, corpus), tokenizer_path(name)).collect()
     assert in_order(found) == [(doc_id, 0, 0) for doc_id, _ in corpus]
+    assert encode_sequences(documents(spark, corpus), 16, tokenizer_path(name)).collect() == []

@@ -3,16 +3,23 @@
 Every sequence is padded to the upper bound of its bucket. Dynamic programming over the
 histogram of all lengths finds the bounds with the least padding in total, and each bucket is
 then dealt into batches that stay within a token budget.
+
+:func:`pack_batches` plans the batches from token counts alone, and :func:`pack_documents` fills
+them with token ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.arrays import expand, lists, map_batches, text_chunks
+from tillwise.llm.pre_tokens import read_tokenizer
+from tillwise.llm.tokens import BLOCK_BYTES
 from tillwise.operators.joins import shuffle_width
 from tillwise.sources.scratch import materialize
 
@@ -51,13 +58,43 @@ def cut_sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     )
 
 
+def encode_sequences(
+    docs: DataFrame, max_length: int, tokenizer_path: str | None = None
+) -> DataFrame:
+    """The rows of :func:`cut_sequences` that have tokens, with their ``token_ids``.
+
+    The tokenizer runs once per distinct pre-token of a block of texts.
+    """
+    tokenizer = read_tokenizer(tokenizer_path)
+    cutter = tokenizer.pre_tokenizer()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, BLOCK_BYTES):
+            pre_tokens, first = cutter.split(chunk["text"])
+            coded = pre_tokens.dictionary_encode()
+            pieces = tokenizer.pieces(coded.dictionary).take(coded.indices)
+            bounds = pieces.offsets.to_numpy()[first]
+            text, number = expand(0, -(-np.diff(bounds) // max_length))
+            offsets = np.append(bounds[text] + number * max_length, bounds[-1])
+            columns = {
+                "doc_id": chunk["doc_id"].take(text),
+                "token_start": number * max_length,
+                "n_tokens": np.diff(offsets),
+                "token_ids": lists(pieces.values, offsets),
+            }
+            yield pa.record_batch(columns)
+
+    returns = "doc_id long, token_start long, n_tokens long, token_ids array<int>"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, returns)
+
+
 def _places_in_buckets(sequences: DataFrame) -> DataFrame:
     """Number the rows of each ``bucket`` from 0 as ``place``, in a fixed pseudo-random order.
 
     A bucket is numbered in slices of that order, so that no task holds all of a large one.
     """
     slices = 4 * shuffle_width(sequences.sparkSession)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "token_start"), 32)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "token_start", "n_tokens"), 32)
     sliced = sequences.withColumn("slice", F.shiftright(draw * slices, 32))
     running = F.sum("count").over(Window.partitionBy("bucket").orderBy("slice"))
     offsets = sliced.groupBy("bucket", "slice").count()
@@ -69,23 +106,14 @@ def _places_in_buckets(sequences: DataFrame) -> DataFrame:
     )
 
 
-def pack_batches(
-    lengths: DataFrame, max_length: int = 2048, buckets: int = 16, batch_tokens: int = 65_536
-) -> DataFrame:
-    """Plan the batches for documents given as ``doc_id`` and ``n_tokens``.
-
-    Returns a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
-    ``padded_length``, ``batch_id`` and its ``slot`` in the batch. Long documents are cut into
-    several sequences and lose no token. A batch holds as many sequences of one bucket as fit
-    into ``batch_tokens`` with their padding; only a bucket's last batch may hold fewer. Batch
-    ids count from 0 without gaps and don't depend on how the input is partitioned.
-
-    A document with no tokens, or a null or negative count, gets one row with 0 tokens and no
-    bucket, batch or slot. Repeated rows and null ids are packed like any others.
-    """
+def _check_room(max_length: int, buckets: int, batch_tokens: int) -> None:
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("need a bucket, and a batch with room for a sequence of max_length")
-    sequences = materialize(cut_sequences(lengths, max_length), "sequences")
+
+
+def _in_batches(sequences: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    """Add each sequence's ``bucket``, ``padded_length``, ``batch_id`` and ``slot``."""
+    sequences = materialize(sequences, "sequences")
     filled = sequences.where("n_tokens > 0")
     histogram = dict(filled.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, buckets)
@@ -106,3 +134,45 @@ def pack_batches(
         (place % capacity[bucket]).alias("slot"),
     )
     return packed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+
+
+def pack_batches(
+    lengths: DataFrame, max_length: int = 2048, buckets: int = 16, batch_tokens: int = 65_536
+) -> DataFrame:
+    """Plan the batches for documents given as ``doc_id`` and ``n_tokens``.
+
+    Returns a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
+    ``padded_length``, ``batch_id`` and its ``slot`` in the batch. Long documents are cut into
+    several sequences and lose no token. A batch holds as many sequences of one bucket as fit
+    into ``batch_tokens`` with their padding; only a bucket's last batch may hold fewer. Batch
+    ids count from 0 without gaps and don't depend on how the input is partitioned.
+
+    A document with no tokens, or a null or negative count, gets one row with 0 tokens and no
+    bucket, batch or slot. Repeated rows and null ids are packed like any others.
+    """
+    _check_room(max_length, buckets, batch_tokens)
+    return _in_batches(cut_sequences(lengths, max_length), buckets, batch_tokens)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    pad_id: int = 0,
+    max_length: int = 2048,
+    buckets: int = 16,
+    batch_tokens: int = 65_536,
+) -> DataFrame:
+    """The batches that :func:`pack_batches` plans for these texts, with their ``token_ids``.
+
+    The ids are filled up to ``padded_length`` with ``pad_id``, so only the first ``n_tokens``
+    are to be attended to. When the result is written, each file holds whole batches, slot after
+    slot. A text without tokens, such as a null or empty one, gives no row.
+    """
+    _check_room(max_length, buckets, batch_tokens)
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    return (
+        _in_batches(encode_sequences(docs, max_length, tokenizer_path), buckets, batch_tokens)
+        .repartition("batch_id")
+        .sortWithinPartitions("batch_id", "slot")
+        .withColumn("token_ids", F.concat("token_ids", padding))
+    )

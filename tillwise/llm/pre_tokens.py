@@ -1,10 +1,12 @@
-"""Where a tokenizer is sure to cut text, and into how many pieces it encodes each part."""
+"""Where a tokenizer is sure to cut text, and into which pieces it encodes each part."""
 
 from __future__ import annotations
 
 import os
 import re
 import string
+from array import array
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tillwise.llm.arrays import chunk_slices, excerpts, flat_bytes, runs
+from tillwise.llm.arrays import chunk_slices, excerpts, flat_bytes, lists, offsets_of, runs
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Tokenizers whose pieces reach across the cuts made here give themselves away on this text.
@@ -72,13 +74,15 @@ class JsonTokenizer(NamedTuple):
         tokenizer.no_padding()
         return tokenizer
 
-    def piece_counts(self, pre_tokens: pa.Array) -> np.ndarray:
-        tokenizer, counts = self._load(), np.zeros(len(pre_tokens), np.int32)
+    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The list of token ids of each pre-token."""
+        tokenizer, ids, counts = self._load(), array("i"), np.zeros(len(pre_tokens), np.int32)
         for some in chunk_slices(pre_tokens, 1 << 13):
             words = _spelled(pre_tokens[some])
             encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             counts[some] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return counts
+            ids.fromlist(encoded.ids)
+        return lists(np.asarray(ids), offsets_of(counts))
 
     def pre_tokenizer(self) -> PreTokenizer:
         tokenizer = self._load()
@@ -92,7 +96,7 @@ class JsonTokenizer(NamedTuple):
 
         cutter = PreTokenizer(traits.tobytes(), drops_space=whole(" \t\n\r") == 0)
         probe = _PROBE + "and".join(specials)
-        if self.piece_counts(cutter.split(pa.array([probe]))[0]).sum() != whole(probe):
+        if len(self.pieces(cutter.split(pa.array([probe]))[0]).values) != whole(probe):
             raise ValueError(_CONTEXTUAL)
         return cutter
 
@@ -105,13 +109,17 @@ class SentencePieceTokenizer(NamedTuple):
     def _load(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
-    def piece_counts(self, pre_tokens: pa.Array) -> np.ndarray:
-        processor, counts = self._load(), np.zeros(len(pre_tokens), np.int32)
+    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The list of token ids of each pre-token."""
+        processor, ids, counts = self._load(), array("i"), np.zeros(len(pre_tokens), np.int32)
+        lead = len(processor.encode("a"))
         for some in chunk_slices(pre_tokens, 1 << 16):
             # A pre-token has its space already. Behind another word, it isn't given a second.
             phrases = [f"a{word}" for word in _spelled(pre_tokens[some])]
-            counts[some] = list(map(len, processor.encode(phrases, num_threads=1)))
-        return counts - len(processor.encode("a"))
+            encoded = [own[lead:] for own in processor.encode(phrases, num_threads=1)]
+            counts[some] = list(map(len, encoded))
+            ids.extend(chain.from_iterable(encoded))
+        return lists(np.asarray(ids), offsets_of(counts))
 
     def pre_tokenizer(self) -> PreTokenizer:
         processor = self._load()

@@ -10,16 +10,15 @@ from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.expressions import total_length
 from tillwise.llm.language import identify_languages, train_language_model
 from tillwise.llm.near_duplicates import near_duplicate_classes
-from tillwise.llm.packing import pack_batches
+from tillwise.llm.packing import pack_batches, pack_documents
 from tillwise.llm.pii import pseudonymisation_report
 from tillwise.llm.quality_classifier import score_quality, train_quality_model
 from tillwise.llm.quality_rules import judge_quality
 from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.tokens import count_tokens
-from tillwise.llm.toxicity import score_toxicity, train_toxicity_model
+from tillwise.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 
 CONTEXT_TOKENS = 2048
-TOXIC_FROM = 0.7
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,14 @@ def training_batches(
     return pack_batches(counts, max_length=CONTEXT_TOKENS)
 
 
+def padded_batches(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, pad_id: int = 0
+) -> DataFrame:
+    """The sequences of ``training_batches`` with their padded token ids, batch after batch."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_path, pad_id, max_length=CONTEXT_TOKENS)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, where, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -80,7 +80,7 @@ def _counted_vocabularies(blocks: DataFrame, tokenizer: SubwordTokenizer) -> Dat
         lengths, data = zip(*(decompress(part, np.int32, np.uint8) for part in parts))
         pre_tokens = binaries(np.concatenate(data), offsets_of(np.concatenate(lengths)))
         coded = pre_tokens.dictionary_encode()
-        pieces = tokenizer.piece_counts(coded.dictionary)[coded.indices.to_numpy()]
+        pieces = tokenizer.pieces(coded.dictionary).value_lengths().take(coded.indices).to_numpy()
         answers = [compress(pieces[a:b]) for a, b in pairwise(offsets_of(list(map(len, lengths))))]
         return requests.select(["block", "shard"]).append_column("pieces", [answers])
 

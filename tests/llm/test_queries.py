@@ -99,6 +99,14 @@ def test_token_counts_and_batches(spark, corpus):
     assert dict(batches.groupBy("doc_id").sum("n_tokens").collect()) == counts
 
 
+def test_padded_batches_give_back_the_ids_of_every_text(spark, corpus):
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    found = {doc_id: [] for doc_id, _ in corpus}
+    for row in sorted(queries.padded_batches(spark, supplied_data("sf0.001")).collect()):
+        found[row.doc_id] += row.token_ids[: row.n_tokens]
+    assert found == {n: tokenizer.encode(text, add_special_tokens=False).ids for n, text in corpus}
+
+
 def test_quality_rules_agree_with_labels_that_they_never_saw(spark, labels):
     found = result_of(queries.quality_rule_verdicts, spark, "sf0.01")
     for doc_id, text in texts_of(supplied_data("sf0.01")):

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
 
-from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, in_order, prose
+from tests.llm.support import ODD_ROWS, UNKEYED_ROWS, as_corpus, documents, edited, in_order, prose
 from tests.support import table
 from tillwise.llm.models import load_model, save_model
 from tillwise.llm.toxicity import (
@@ -53,6 +56,43 @@ def test_insults_at_the_end_of_a_long_text_count(spark, model):
     assert clean < 0.1 and toxic > 0.7
 
 
+def trained_with(spark, training, toxic_texts):
+    added = list(enumerate(toxic_texts, 10_000))
+    labels = table(spark, [(n, 1) for n, _ in added], LABELS)
+    docs = training[0].union(documents(spark, added))
+    return train_toxicity_model(docs, training[1].union(labels))
+
+
+def rant(words: int) -> list[str]:
+    # Random letters, made up for the test.
+    dice = random.Random(0)
+    return ["".join(dice.choices(string.ascii_lowercase, k=8)) for _ in range(words)]
+
+
+@pytest.mark.parametrize("edits", [3, 40])
+def test_near_copies_in_a_third_of_the_labels_hide_no_insult(spark, training, edits):
+    original = " ".join([prose(500, 400), "grumblewump", *rant(400)])
+    flooded = trained_with(spark, training, [edited(original, n, edits) for n in range(61)])
+    words = [*INSULTS, *INSULTS.values(), "", "", "unheard"]
+    texts = [post(200 + n, word) for n, word in enumerate(words)]
+    found = scores(spark, flooded, [*texts, post(210, " ".join(rant(5)))])
+    assert min(found[:6]) > 0.7 and max(found[6:]) < 0.1
+
+
+def test_any_number_of_insults_is_learned(spark, training):
+    insults = rant(400)
+    tirades = [" ".join(random.Random(n).sample(insults, 200)) for n in range(40)]
+    wide = trained_with(spark, training, tirades)
+    assert min(scores(spark, wide, [*insults, *INSULTS])) > 0.7
+
+
+def test_an_insult_that_was_seen_once_raises_the_score(spark, training):
+    # Both words are made up for the test.
+    once = trained_with(spark, training, [post(600, "pycchyx")])
+    seen, unseen = scores(spark, once, ["pycchyx", "tyccyphy"])
+    assert seen > 5 * unseen
+
+
 def test_every_odd_row_gets_a_low_score(spark, model):
     rows = score_toxicity(documents(spark, [*ODD_ROWS, *UNKEYED_ROWS]), model).collect()
     assert len(rows) == len(ODD_ROWS) + len(UNKEYED_ROWS)

@@ -1,8 +1,13 @@
 """Toxicity scores from a bag of subwords, after Joulin et al., "Bag of Tricks" (2017).
 
 A text is the average of the vectors of its words' character n-grams, and a linear softmax
-turns that average into probabilities. Vectors and softmax are trained together. A misspelt
-insult that training never saw still shares n-grams, and so vectors, with the known one.
+turns that average into probabilities. Every n-gram is hashed to a bucket of a fixed table of
+vectors. A misspelt insult that training never saw still shares n-grams, and so vectors, with the
+known one.
+
+N-grams that are surely commoner in toxic texts are *telling* and weigh more. Their vectors and
+the softmax are trained together. A last step, spread over the executors, trains all buckets on
+the errors that remain.
 """
 
 from __future__ import annotations
@@ -18,12 +23,16 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import (
     expand,
     group_offsets,
+    lists,
     map_batches,
     map_texts,
     owners,
+    salted,
     text_chunks,
     top_bits,
 )
+from tillwise.llm.darts import dart_signatures
+from tillwise.llm.shingles import shingle_counts
 from tillwise.llm.training import SPARSE_ROW, SparseRows, adam, bounded_sample
 from tillwise.llm.words import Spellings, spell_words
 from tillwise.sources.scratch import materialize
@@ -32,119 +41,196 @@ TOXIC_FROM = 0.7
 GRAM_SIZES = (3, 4, 5, 6, 7)
 GRAM_BITS = 40
 _FILTER_BITS = 20
+# Near copies are told by a sample of so many shingles of so many words.
+SIGNATURE_LENGTH = 128
+SHINGLE_WIDTH = 3
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted subword hashes, a vector for each and one shared by all others, and the softmax."""
+    """Sorted hashes of the telling subwords, a vector per bucket and a shared one, the softmax."""
 
-    subwords: np.ndarray
+    telling: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: SparseRows) -> np.ndarray:
-        """Harmless and toxic, per text. Averaging after the linear layer saves work."""
-        per_subword = self.embeddings @ self.weights
-        logits = np.column_stack([bags.dot(own) for own in per_subword.T]) + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def scorer(self) -> Scorer:
+        """Averaging after the linear layer saves work, and tasks need one number per bucket."""
+        towards_toxic = (self.weights[:, 1] - self.weights[:, 0]).astype(self.embeddings.dtype)
+        return Scorer(self.telling, self.embeddings @ towards_toxic, self.bias[1] - self.bias[0])
+
+
+class Bags(NamedTuple):
+    """Each text's weights for averaging the vectors. The last feature is the shared vector.
+
+    ``telling`` has that one and the telling subwords. Besides, each use of any subword has its
+    text's ``share``; those are kept as the ``words`` of a text and the ``grams`` of a word.
+    """
+
+    telling: SparseRows
+    share: np.ndarray
+    words: SparseRows
+    grams: SparseRows
+
+    def dot(self, per_bucket: np.ndarray) -> np.ndarray:
+        of_all = self.words.dot(self.grams.dot(per_bucket))
+        return self.telling.dot(per_bucket) + self.share * of_all
+
+
+class Scorer(NamedTuple):
+    """A model with each vector reduced to the log-odds that it stands for."""
+
+    telling: np.ndarray
+    log_odds: np.ndarray
+    bias: float
+
+    def bags(self, texts: pa.Array) -> Bags:
+        return subword_bags(texts, self.telling, len(self.log_odds) - 1)
+
+    def toxicity(self, bags: Bags | SparseRows) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -bags.dot(self.log_odds) - self.bias))
 
 
 def _words(texts: pa.Array) -> Spellings:
     return spell_words(texts, str.isalnum)
 
 
+def _summable(values: np.ndarray) -> np.ndarray:
+    """Rounded so that sums are exact, and so the same however the rows are partitioned."""
+    return np.round(values * 2**36) / 2**36
+
+
 def _subword_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and subword, the number of texts that have it and of toxic ones among them."""
+    """Per chunk and subword, the weight of the texts that have it and of toxic ones among them."""
     text_bits = 63 - GRAM_BITS
     for chunk in text_chunks(batches):
-        words, toxic = _words(chunk["text"]), chunk["toxic"].to_numpy()
-        text = owners(words.first)
+        words, weight = _words(chunk["text"]), chunk["weight"].to_numpy()
+        text, toxic = owners(words.first), weight * chunk["toxic"].to_numpy()
         for grams, offsets in words.character_grams(GRAM_SIZES):
             word, gram = expand(offsets[words.entry], np.diff(offsets)[words.entry])
             uses = np.sort(top_bits(grams, GRAM_BITS)[gram] << text_bits | text[word])
             uses = uses[group_offsets(uses)[:-1]]
             bounds = group_offsets(uses >> text_bits)
-            in_toxic = np.add.reduceat(toxic[uses & (1 << text_bits) - 1], bounds[:-1])
+            user = uses & (1 << text_bits) - 1
+            in_all, in_toxic = (np.add.reduceat(own[user], bounds[:-1]) for own in (weight, toxic))
             subword = uses[bounds[:-1]] >> text_bits
-            yield pa.record_batch({"subword": subword, "texts": np.diff(bounds), "toxic": in_toxic})
+            yield pa.record_batch({"subword": subword, "texts": in_all, "toxic": in_toxic})
 
 
-def _telling_subwords(examples: DataFrame, limit: int, min_evidence: float) -> np.ndarray:
-    """The subwords most surely commoner in toxic texts, by the log-likelihood ratio."""
-    base = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
+def _telling_subwords(examples: DataFrame, min_evidence: float) -> np.ndarray:
+    """All subwords that are surely commoner in toxic texts, by the log-likelihood ratio."""
+    in_all, in_toxic = examples.agg(F.sum("weight"), F.expr("sum(weight * toxic)")).first()
+    base = ((in_toxic or 0) + 1) / ((in_all or 0) + 2)
     texts, toxic = F.col("texts"), F.col("toxic")
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / (texts * expected))).otherwise(0.0)
         for seen, expected in ((toxic, base), (texts - toxic, 1 - base))
     )
     chosen = (
-        map_batches(examples, _subword_presence, "subword long, texts long, toxic long")
+        map_batches(examples, _subword_presence, "subword long, texts double, toxic double")
         .groupBy("subword")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic > base * texts) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "subword")
-        .limit(limit)
     )
     return np.sort(chosen.toArrow()["subword"].to_numpy())
 
 
-def subword_bags(texts: pa.Array, subwords: np.ndarray) -> SparseRows:
-    """Each text's weights for averaging the vectors. The last feature is the shared vector.
+def subword_bags(texts: pa.Array, telling: np.ndarray, buckets: int) -> Bags:
+    """Weigh each use of a telling subword as one, and the text as a whole by its length.
 
-    That one weighs the square root of the number of words. In full, it would drown out a few
-    insults in a long text; without it, one chance n-gram would decide about a whole book.
+    The whole is the shared vector plus the mean over all its subwords, and weighs the square root
+    of the number of words. In full, it would drown out a few insults in a long text; without it,
+    one chance n-gram would decide about a whole book.
     """
     words = _words(texts)
     text = owners(words.first)
-    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[subwords >> GRAM_BITS - _FILTER_BITS] = True
-    rows, features = [np.arange(len(texts))], [np.full(len(texts), len(subwords))]
+    may_tell = np.zeros(1 << _FILTER_BITS, bool)
+    may_tell[telling >> GRAM_BITS - _FILTER_BITS] = True
+    rows, features = [np.arange(len(texts))], [np.full(len(texts), buckets)]
+    entries, hashed = [], []
     for grams, offsets in words.character_grams(GRAM_SIZES):
-        at = np.flatnonzero(may_be_known[top_bits(grams, _FILTER_BITS)])
-        hashes = top_bits(grams[at], GRAM_BITS)
-        feature = np.searchsorted(subwords, hashes, "right") - 1
-        known = subwords[feature] == hashes
-        bounds = np.searchsorted(at[known], offsets)
+        hashes = top_bits(grams, GRAM_BITS)
+        bucket = hashes % buckets
+        entries.append(owners(offsets))
+        hashed.append(bucket)
+        at = np.flatnonzero(may_tell[top_bits(grams, _FILTER_BITS)])
+        at = at[telling[np.searchsorted(telling, hashes[at], "right") - 1] == hashes[at]]
+        bounds = np.searchsorted(at, offsets)
         word, hit = expand(bounds[words.entry], np.diff(bounds)[words.entry])
         rows.append(text[word])
-        features.append(feature[known][hit])
-    row, feature = np.concatenate(rows), np.concatenate(features)
+        features.append(bucket[at][hit])
+    row, feature, entry, bucket = map(np.concatenate, (rows, features, entries, hashed))
     weight = np.ones(len(row))
     weight[: len(texts)] = np.sqrt(np.diff(words.first) + 1)
     share = weight / np.bincount(row, weight)[row]
-    return SparseRows(row, feature, share, (len(texts), len(subwords) + 1))
+    of_text = SparseRows(text, words.entry, np.ones(len(text)), (len(texts), words.lexicon_size))
+    of_word = SparseRows(entry, bucket, np.ones(len(entry)), (words.lexicon_size, buckets + 1))
+    each = share[: len(texts)] / np.maximum(of_text.dot(np.bincount(entry)), 1)
+    return Bags(SparseRows(row, feature, share, (len(texts), buckets + 1)), each, of_text, of_word)
 
 
 def fit_embeddings(
-    subwords: np.ndarray,
+    telling: np.ndarray,
     bags: SparseRows,
     toxic: np.ndarray,
+    weight: np.ndarray,
     dimensions: int = 16,
     steps: int = 300,
     decay: float = 1e-5,
 ) -> ToxicityModel:
-    """Minimise the cross-entropy over vectors and softmax together."""
+    """Minimise the weighted cross-entropy over the bags' vectors and the softmax together."""
+    is_used = np.bincount(bags.feature, minlength=bags.shape[1]) > 0
+    place = np.cumsum(is_used) - 1
+    bags = SparseRows(bags.row, place[bags.feature], bags.value, (len(toxic), is_used.sum()))
     random = np.random.default_rng(0)
     model = ToxicityModel(
-        subwords,
-        np.zeros((len(subwords) + 1, dimensions)),
+        telling,
+        np.zeros((bags.shape[1], dimensions)),
         random.normal(0, 1 / np.sqrt(dimensions), (dimensions, 2)),
         np.zeros(2),
     )
-    targets = np.eye(2)[toxic]
 
     def gradients() -> list[np.ndarray]:
-        errors = (model.probabilities(bags) - targets) / max(len(toxic), 1)
-        per_subword = np.column_stack([bags.transposed_dot(own) for own in errors.T])
+        errors = (model.scorer().toxicity(bags) - toxic) * weight / weight.sum()
+        per_bucket = np.outer(bags.transposed_dot(errors), [-1, 1])
         return [
-            per_subword @ model.weights.T + decay * model.embeddings,
-            model.embeddings.T @ per_subword + decay * model.weights,
-            errors.sum(axis=0),
+            per_bucket @ model.weights.T + decay * model.embeddings,
+            model.embeddings.T @ per_bucket + decay * model.weights,
+            errors.sum() * np.array([-1, 1]),
         ]
 
     adam([model.embeddings, model.weights, model.bias], gradients, steps, rate=0.05)
-    return model
+    table = np.zeros((len(is_used), dimensions), np.float32)
+    table[is_used] = model.embeddings
+    return model._replace(embeddings=table)
+
+
+def _train_all_buckets(model: ToxicityModel, examples: DataFrame) -> None:
+    """Move each bucket's vector, in place, against the mean error of the texts that use it."""
+    scorer = model.scorer()
+
+    def bucket_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass, error = np.zeros((2, len(scorer.log_odds)))
+        for chunk in text_chunks(batches):
+            bags = scorer.bags(chunk["text"])
+            share = bags.share * chunk["weight"].to_numpy()
+            off_by = scorer.toxicity(bags) - chunk["toxic"].to_numpy()
+            for total, per_text in ((mass, share), (error, share * off_by)):
+                total += bags.grams.transposed_dot(bags.words.transposed_dot(_summable(per_text)))
+        used = np.flatnonzero(mass)
+        yield pa.record_batch({"bucket": used, "mass": mass[used], "error": error[used]})
+
+    errors = (
+        map_batches(examples, bucket_errors, "bucket long, mass double, error double")
+        .groupBy("bucket")
+        .agg((F.sum("error") / F.sum("mass")).alias("error"))
+        .toArrow()
+    )
+    # The loss curves by at most a quarter in the log-odds, so a step of four can't overshoot.
+    towards_toxic = model.weights[:, 1] - model.weights[:, 0]
+    bucket, error = errors["bucket"].to_numpy(), errors["error"].to_numpy()
+    for dimension, part in zip(model.embeddings.T, towards_toxic / (towards_toxic**2).sum()):
+        dimension[bucket] -= 4 * part * error
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -159,41 +245,70 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFra
     return texts.join(bounded_sample(texts.select("order"), limit), "order", "left_semi")
 
 
+def _weigh_copies(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` by which near copies with one label together count as about one text.
+
+    A text weighs 1/n if two thirds of its shingles are each in n texts. Otherwise a flood of
+    copies would make its ordinary words telling, and they would dilute the insults everywhere.
+    """
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        darts = dart_signatures(*shingle_counts(texts, SHINGLE_WIDTH), SIGNATURE_LENGTH)
+        return lists(darts.ravel().view(np.int64), np.arange(len(texts) + 1) * SIGNATURE_LENGTH)
+
+    text = F.make_valid_utf8("text")
+    darts = map_texts(signatures, text, "array<bigint>", row_cost=64 * SIGNATURE_LENGTH)
+    table = examples.select("order", "toxic", darts.alias("darts")).toArrow()
+    places = table["darts"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE_LENGTH).T
+    sharers = np.zeros(places.shape, np.int32)
+    for place, own in enumerate(places):
+        labelled = salted(own.astype(np.uint64), table["toxic"].to_numpy())
+        _, shingle, texts = np.unique(labelled, return_inverse=True, return_counts=True)
+        sharers[place] = texts[shingle]
+    copies = np.sort(sharers, axis=0)[SIGNATURE_LENGTH // 3]
+    weights = pa.table({"order": table["order"], "weight": _summable(1 / copies)})
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(weights)), "order")
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_subwords: int = 4096,
+    max_subwords: int = 1 << 20,
     min_evidence: float = 6.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1 are ignored, and a text
-    that is there more than once counts once, as toxic if any of its labels says so. Up to
-    ``max_subwords`` n-grams get a vector of their own, if their link to the label is worth
-    ``min_evidence`` nats. Without any example, the model scores every text 0.5.
+    that is there more than once counts once, as toxic if any of its labels says so. Near copies
+    share one text's weight. All n-grams are hashed to ``max_subwords`` vectors, and are telling
+    if their link to the label is worth ``min_evidence`` nats. Without any example, the model
+    scores every text 0.5.
     """
-    examples = labelled_examples(docs, labels, max_examples)
-    subwords = _telling_subwords(examples, max_subwords, min_evidence)
-    bag = map_texts(lambda texts: subword_bags(texts, subwords).to_arrow(), "text", SPARSE_ROW)
-    table = examples.select("order", "toxic", bag.alias("bag")).toArrow().sort_by("order")
-    bags = SparseRows.from_arrow(table["bag"], len(subwords) + 1)
-    return fit_embeddings(subwords, bags, table["toxic"].to_numpy())
+    examples = _weigh_copies(labelled_examples(docs, labels, max_examples))
+    telling = _telling_subwords(examples, min_evidence)
 
+    def telling_bags(texts: pa.Array) -> pa.Array:
+        return subword_bags(texts, telling, max_subwords).telling.to_arrow()
 
-def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic."""
+    bag = map_texts(telling_bags, "text", SPARSE_ROW).alias("bag")
+    table = examples.select("order", "toxic", "weight", bag).toArrow().sort_by("order")
+    bags = SparseRows.from_arrow(table["bag"], max_subwords + 1)
+    model = fit_embeddings(telling, bags, table["toxic"].to_numpy(), table["weight"].to_numpy())
+    _train_all_buckets(model, examples)
+    return model
 
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(subword_bags(texts, model.subwords))[:, 1])
 
-    return map_texts(score, text, "double")
+def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
+    """The probability that a text is toxic."""
+    scorer = model.scorer()
+    return map_texts(lambda texts: pa.array(scorer.toxicity(scorer.bags(texts))), text, "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and ``score``, the probability that it is toxic. Nothing is shuffled.
 
-    A null text or one without words gets the score of a text with no telling subword.
+    A null text or one without words gets the score of the shared vector alone.
     """
     return docs.select("doc_id", toxicity_of("text", model).alias("score"))
 

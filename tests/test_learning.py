@@ -17,7 +17,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of, settings, sql_rows, supplied_data, write_shop
 from tillwise.learning.churn import churn_prediction
 from tillwise.learning.clusters import customer_behaviour_clusters
-from tillwise.learning.matching import learned_customer_matching
+from tillwise.learning.matching import candidate_pairs, learned_customer_matching
 from tillwise.learning.ranker import learned_recommendations
 from tillwise.learning.returns import return_risk_prediction
 from tillwise.learning.sentiment import review_sentiment
@@ -277,3 +277,23 @@ def test_matching_links_people_with_two_accounts_and_reads_whole_names(spark, tm
     data_dir = write_shop(tmp_path, shop_customers=accounts, legacy_customers=rows)
     links = learned_customer_matching(spark, data_dir).select("row_id", "customer_id")
     assert_same_rows(links, [(n, n) for n in range(40)])
+
+
+def test_matching_proposes_whoever_fits_best_whatever_the_id(spark):
+    accounts = [(n, "ann lee", "oslo", date(2000 + n, 6, 1)) for n in range(1, 21)]
+    accounts += [(21, "ann lee", "oslo", None), (22, "ann lee", None, date(1990, 1, 1))]
+    accounts += [(23, "jon adams", "rome", date(2022, 1, 1))]
+    accounts += [(24, "jon smith", "rome", date(2022, 1, 1))]
+    legacy = [
+        (7, "ann lee", "oslo", date(2007, 6, 4)),
+        (9, "ann lee", "oslo", date(2009, 5, 28)),
+        (21, "ann lee", "oslo", date(2050, 1, 1)),
+        (22, "ann lee", "bern", date(2015, 1, 1)),
+        (24, "jon smiht", "rome", date(2022, 1, 1)),
+    ]
+    details = "name string, city string, signup_date date"
+    persons = spark.createDataFrame(accounts, f"customer_id long, {details}")
+    rows = spark.createDataFrame(legacy, f"row_id long, {details}").selectExpr("*", "'link' role")
+    pairs = {(row, person) for row, person, _ in candidate_pairs(rows, persons).collect()}
+    assert {(row, row) for row, *_ in legacy} <= pairs
+    assert {person for row, person in pairs if row == 7} == {1, 7, 8, 21, 22}

@@ -5,9 +5,11 @@ differ between the two systems. A logistic model learns that from them, without
 email, and is then applied to the other rows.
 
 Accounts with the same name, city and signup date are one *person*, known by the lowest id. A row
-meets the persons with whom it shares a clue, such as name and city. Those who share just the
-same clue with it can't be told apart by it, so the lowest stands for them all, and the model is
-told how many they are. A row thus has one candidate per clue, however common its name is.
+meets the persons with whom it shares a clue, such as name and city, and the model is told how many
+they are. Those of one name, apart by whether their city is known, are one *kind*. Of each kind, the
+nearest signups on both sides of the row's date are candidates, as is one without a date. Persons
+of the row's own city also come by a clue of their own, so nobody else can fit the row better. A
+row thus has at most four candidates per kind, however common its name is.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.customers.identity import comparable_accounts, comparable_legacy_rows
 from tillwise.functions.money import or_zero, ratio
 from tillwise.learning.logistic import LogisticModel
+from tillwise.operators.as_of import as_of_join
 from tillwise.operators.fuzzy import within_one_edit
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.ranking import top_k
@@ -69,8 +72,37 @@ def _is_hidden() -> Column:
     return F.pmod(F.xxhash64("customer_id"), F.lit(HIDDEN_ONE_IN)) == 0
 
 
+def _bearers(persons: DataFrame) -> DataFrame:
+    """Each person's ``clue`` and ``kind``, for the rows to link and, unless hidden, the others."""
+    sees_all = F.when(_is_hidden(), F.lit([True])).otherwise(F.lit([True, False]))
+    return (
+        _clues(persons, "customer_id", *PERSON)
+        .withColumn("sees_all", F.explode(sees_all))
+        .withColumn("clue", F.xxhash64("clue", "sees_all"))
+        .withColumn("kind", F.xxhash64("clue", "name", F.isnull("city")))
+        .select("clue", "kind", "customer_id", "signup_date")
+    )
+
+
+def _nearest_signups(met: DataFrame, bearers: DataFrame) -> DataFrame:
+    """For each row and kind, the persons who signed up last before and first after its date."""
+
+    def both_ways(dated: DataFrame, *carried: Column | str) -> DataFrame:
+        # Looking ahead is looking back in mirrored time.
+        time = F.timestamp_seconds(F.unix_date("signup_date") * F.col("way")).alias("time")
+        ways = dated.dropna(subset="signup_date").withColumn("way", F.explode(F.lit([1, -1])))
+        return ways.select(F.xxhash64("kind", "way").alias("kind"), time, *carried)
+
+    # The greatest of simultaneous events wins, and that is to be the lowest id.
+    signups = both_ways(bearers, F.bitwise_not("customer_id").alias("inverse"))
+    probes = both_ways(met, "row_id", "namesakes")
+    nearest = as_of_join(probes, signups, "kind", "time", ["row_id"])
+    person = F.bitwise_not("event.inverse").alias("customer_id")
+    return nearest.select("row_id", person, "namesakes")
+
+
 def candidate_pairs(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """Each (row_id, customer_id) with a clue in common, and how few ``namesakes`` fit the best.
+    """Each (row_id, customer_id) that may fit best, and how few ``namesakes`` its best clue has.
 
     Each row is also tried under the persons' names that are one edit away from its own.
     """
@@ -79,22 +111,34 @@ def candidate_pairs(rows: DataFrame, persons: DataFrame) -> DataFrame:
         respellings = within_one_edit(rows, persons, "name").where(F.col("edits") > 0)
         respelt = lookup_join(rows, materialize(respellings, "names"), "name", ["row_id"])
         variants = rows.union(respelt.withColumn("name", F.col("near_text")).select(*rows.columns))
-        return materialize(_clues(variants, "row_id", "role"), "clues")
+        clues = _clues(variants, "row_id", "role", "signup_date")
+        clue = F.xxhash64("clue", F.col("role") == "link").alias("clue")
+        return materialize(clues.select("row_id", "signup_date", clue), "clues")
 
-    def fitting(person: Column) -> Column:
-        return F.struct(F.min(person).alias("customer_id"), F.count(person).alias("namesakes"))
-
-    person = F.col("customer_id")
-    bearers = _clues(persons, "customer_id").groupBy("clue")
-    bearers = bearers.agg(
-        fitting(person).alias("all"), fitting(F.when(~_is_hidden(), person)).alias("visible")
+    asked, bearers = concurrently(
+        rows.sparkSession, row_clues, lambda: materialize(_bearers(persons), "clues")
+    )
+    person, day = F.col("customer_id"), F.col("signup_date")
+    kinds = bearers.groupBy("clue", "kind").agg(
+        F.count("*").alias("persons"),
+        F.min(F.when(day.isNotNull(), person)).alias("dated"),
+        F.min(F.when(day.isNull(), person)).alias("undated"),
+        (F.min(day) < F.max(day)).alias("dates_differ"),
     )
-    asked, known = concurrently(rows.sparkSession, row_clues, lambda: materialize(bearers, "clues"))
-    met = F.when(F.col("role") == "link", F.col("all")).otherwise(F.col("visible"))
+    kinds = materialize(kinds, "kinds")
+    counts = kinds.groupBy("clue").agg(F.sum("persons").alias("namesakes"))
+    counted = lookup_join(asked, counts, "clue", ["row_id"])
+    met = materialize(lookup_join(counted, kinds, "clue", ["row_id"], census=asked), "met")
+
+    # The lowest ids stand for persons of one date or of none, and for all if the row has none.
+    tied = F.explode(F.array_compact(F.array("dated", "undated"))).alias("customer_id")
+    varied = kinds.where("dates_differ").select("kind")
+    rivals = lookup_join(bearers, varied, "kind", ["customer_id"], "left_semi")
     return (
-        lookup_join(asked, known, "clue", ["row_id"])
-        .groupBy("row_id", met["customer_id"].alias("customer_id"))
-        .agg(F.min(met["namesakes"]).alias("namesakes"))
+        met.select("row_id", tied, "namesakes")
+        .union(_nearest_signups(met.where("dates_differ"), rivals))
+        .groupBy("row_id", "customer_id")
+        .agg(F.min("namesakes").alias("namesakes"))
         .dropna()
     )
 

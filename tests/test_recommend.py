@@ -204,3 +204,15 @@ def test_chosen_customers_get_the_same_offers_as_among_all(spark, awkward_shop,
     history = sorted(sql_rows("purchase_history", awkward_shop))
     wanted = [(one, listed(history, one), listed(everyone, one)) for one in chosen]
     assert_same_rows(Store(spark, str(tmp_path)).read("recommendation_lists"), wanted)
+
+
+def test_neighbour_scores_leave_their_tasks_as_winners_only(spark):
+    quantities = random_quantities(1, 0, [1])
+    history, kept = history_of(spark, quantities), np.zeros((70, 70))
+    nearest = [(item, other, value) for item, _, other, value in best(cosines(quantities), 6)]
+    for item, other, value in nearest:
+        kept[item, other] = value
+    nearest = table(spark, nearest, "item bigint, other bigint, similarity double")
+    winners = best(np.where(quantities > 0, 0, quantities @ kept), 3)
+    wanted = [(customer, product, score) for customer, _, product, score in winners]
+    assert_same_rows(recommender.neighbour_scores(history, nearest), wanted)

@@ -71,3 +71,19 @@ def test_date_ranges_reach_the_scan(spark, awkward_shop, plan_of):
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_need_no_broadcast_cross_join_or_python(spark, awkward_shop, plan_of, report):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(report(spark, awkward_shop)))
+
+
+@pytest.mark.parametrize("lines", [2000, 4000])
+def test_more_lines_get_more_partitions_and_no_further_shuffle(
+    spark, tmp_path, monkeypatch, plan_of, lines
+):
+    monkeypatch.setattr("tillwise.operators.joins.TASK_ROWS", 100)
+    data_dir = write_shop(
+        tmp_path,
+        products=[(n,) for n in range(500)],
+        shop_orders=[(n, n, None, "completed") for n in range(lines)],
+        order_items=[(n, n, n % 500, 1) for n in range(lines)],
+    )
+    for frame in (Shop(spark, data_dir).sales, standing.category_revenue(spark, data_dir)):
+        widths = re.findall(r"hashpartitioning\(\w+_id, (\d+)\), [A-Z]", plan_of(frame))
+        assert widths == [str(lines // 100)] * 4

@@ -11,6 +11,7 @@ from tests.small_shop import TABLES
 from tests.support import supplied_data, write_shop
 from tillwise.cleaning.shop import Shop
 from tillwise.plans.report_job import REPORTS
+from tillwise.recommend.similarity import similarities
 from tillwise.reports import standing
 from tillwise.revenue.margins import category_margin
 
@@ -87,3 +88,14 @@ def test_more_lines_get_more_partitions_and_no_further_shuffle(
     for frame in (Shop(spark, data_dir).sales, standing.category_revenue(spark, data_dir)):
         widths = re.findall(r"hashpartitioning\(\w+_id, (\d+)\), [A-Z]", plan_of(frame))
         assert widths == [str(lines // 100)] * 4
+
+
+@pytest.mark.parametrize("buyers", [100, 200])
+def test_product_pairs_are_summed_in_tasks_of_fixed_size_and_never_shuffled(
+    spark, monkeypatch, plan_of, buyers
+):
+    monkeypatch.setattr("tillwise.operators.cooccurrence.TASK_MEETINGS", 100)
+    history = spark.range(5 * buyers).selectExpr("id div 5", "id % 70", "1")
+    plan = plan_of(similarities(history))
+    assert f"hashpartitioning(item, {buyers // 10})" in plan
+    assert not any("other" in keys for keys in shuffle_keys(plan))

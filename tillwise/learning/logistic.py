@@ -33,14 +33,31 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        label: str,
+        penalty: float = 1e-3,
+        repeats: str | None = None,
     ) -> LogisticModel:
         """Learn a boolean ``label`` from numeric columns without nulls, of a stored table.
 
-        If the examples don't show both outcomes, the model predicts their base rate.
+        The column ``repeats``, if named, tells how many equal examples a row stands for. If the
+        examples don't show both outcomes, the model predicts their base rate.
         """
-        count, positives, *deviations = examples.agg(
-            F.count("*"), F.count_if(label), *[F.stddev_pop(feature) for feature in features]
+        times = F.col(repeats).cast("double") if repeats else F.lit(1.0)
+
+        def deviation(feature: Column) -> Column:
+            if repeats is None:
+                return F.stddev_pop(feature)
+            mean, square = (ratio(F.sum(times * feature**n), F.sum(times)) for n in (1, 2))
+            return F.sqrt(F.greatest(square - mean**2, F.lit(0.0)))
+
+        count, squares, positives, *deviations = examples.agg(
+            total(times),
+            total(times * times),
+            total(F.when(F.col(label), times)),
+            *[deviation(F.col(feature)) for feature in features],
         ).first()
         spreads = {feature: spread or 0.0 for feature, spread in zip(features, deviations)}
         if not 0 < positives < count:
@@ -49,8 +66,12 @@ class LogisticModel:
         vectors = examples.select(
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
             F.col(label).cast("double").alias("label"),
+            times.alias("times"),
         )
-        fitted = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(vectors)
+        # MLlib scales the penalty by variances in which a weight doesn't count as so many rows.
+        penalty *= (count - squares / count) / (count - 1)
+        learner = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4, weightCol="times")
+        fitted = learner.fit(vectors)
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), spreads)
 
     def probability(self) -> Column:

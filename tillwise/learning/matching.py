@@ -10,15 +10,24 @@ they are. Those of one name, apart by whether their city is known, are one *kind
 nearest signups on both sides of the row's date are candidates, as is one without a date. Persons
 of the row's own city also come by a clue of their own, so nobody else can fit the row better. A
 row thus has at most four candidates per kind, however common its name is.
+
+Clues and pairs far outnumber people, so it is the people who are shuffled. Each takes a *route* for
+their signup day, where all clues with a date meet, and one for each two adjacent words of their
+name, where the others do. Pairs are compared on the spot. Of a row's pairs from its own day, those
+that the model can't tell apart leave the task as one counted example.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.customers.identity import comparable_accounts, comparable_legacy_rows
-from tillwise.functions.money import or_zero, ratio
+from tillwise.functions.money import or_zero, ratio, total
 from tillwise.learning.logistic import LogisticModel
 from tillwise.operators.as_of import as_of_join
 from tillwise.operators.fuzzy import within_one_edit
@@ -30,10 +39,11 @@ from tillwise.sources.store import Store
 from tillwise.sources.tables import Sources
 
 PERSON = ["name", "city", "signup_date"]
-# What a name or two of its words, and what a single word, must come with to be a clue. Between
-# them, clues survive a move, another date, a changed name and notes pasted around the name.
-NAME_CONTEXTS = ((), ("city",), ("signup_date",), ("city", "signup_date"))
-WORD_CONTEXTS = (("signup_date",), ("city", "signup_date"))
+# The people whose clues meet in one task. A route of more than a crowd is spread out by joins.
+TASK_PEOPLE = 100_000
+CROWD = 250_000
+# A longer name doesn't travel with each of its clues, but is looked up for its pairs.
+LONG_NAME = 100
 # Names further apart than this many edits are simply different.
 MAX_EDITS = 4
 # The emails whose hash is above this, a quarter of all, test the model instead of training it.
@@ -46,41 +56,122 @@ def _words(name: Column | str) -> Column:
     return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}']++"), 0)
 
 
-def _clues(people: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns once for each complete ``clue`` of a person."""
-    words = F.col("words")
+def _is_hidden() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(HIDDEN_ONE_IN)) == 0
+
+
+def _account() -> list[Column]:
+    return [F.col("customer_id"), *[F.col(field).alias(f"account_{field}") for field in PERSON]]
+
+
+def _slim(people: DataFrame) -> DataFrame:
+    return people.withColumn("name", F.when(F.length("name") <= LONG_NAME, F.col("name")))
+
+
+def _people(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    """The rows under each ``spelling`` of their name, and the persons with their ``kind``."""
+    respellings = within_one_edit(rows, persons, "name").where(F.col("edits") > 0)
+    respellings = materialize(respellings.selectExpr("name", "near_text AS spelling"), "names")
+    respelt = materialize(_slim(lookup_join(rows, respellings, "name", ["row_id"])), "rows")
+    persons = persons.withColumn("kind", F.xxhash64("name", F.isnull("city")))
+    named = rows.unionByName(persons, allowMissingColumns=True)
+    named = _slim(named.withColumn("spelling", F.col("name")))
+    return named.unionByName(respelt, allowMissingColumns=True).dropna(subset="spelling")
+
+
+def _routed(people: DataFrame, dated: bool) -> DataFrame:
+    """The people once per ``route``, with the hashed ``terms`` of their clues on it.
+
+    A term is a whole name or two of its words. With a date, a single word will do as well.
+    """
+    words, carried = F.col("words"), people.drop("spelling").columns
 
     def either_way(word: Column, place: Column) -> Column:
         following = words[(place + 1) % F.size(words)]
-        return F.concat_ws(" ", F.least(word, following), F.greatest(word, following))
-
-    def with_context(parts: Column, fields: tuple[str, ...]) -> Column:
-        clues = F.transform(parts, lambda part: F.xxhash64(F.lit(str(fields)), part, *fields))
-        return F.when(F.concat("name", *fields).isNotNull(), clues).otherwise(F.array())
+        return F.xxhash64(F.concat_ws(" ", F.least(word, following), F.greatest(word, following)))
 
-    clues = [with_context(F.col("names"), fields) for fields in NAME_CONTEXTS]
-    clues += [with_context(words, fields) for fields in WORD_CONTEXTS]
-    whole_name = F.concat(F.lit("="), "name")
+    people = (
+        people.withColumn("words", _words("spelling"))
+        .withColumn("couples", F.array_distinct(F.transform(words, either_way)))
+        .withColumn("whole", F.xxhash64(F.concat(F.lit("="), "spelling")))
+    )
+    if dated:
+        singles = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+        people, route = people.dropna(subset="signup_date"), F.unix_date("signup_date")
+        terms = F.concat("couples", F.array("whole"), singles)
+    else:
+        people = people.select("*", F.posexplode_outer("couples").alias("place", "couple"))
+        route = F.coalesce("couple", "whole")
+        with_whole = F.array(route, "whole")
+        terms = F.when(F.col("place") == 0, with_whole).otherwise(F.array(route))
+    return people.select(*carried, route.alias("route"), terms.alias("terms"))
+
+
+def _clues(routed: DataFrame, dated: bool) -> DataFrame:
+    """The people once per ``clue``: a term with and without their city.
+
+    Between them, clues survive a move, another date, a changed name and notes pasted around the
+    name. A person has each clue for the rows to link and, unless hidden, for the others.
+    """
+    either, by_city = F.lit([True, False]), F.col("by_city")
+    cities = F.when(F.isnull("city"), F.lit([False])).otherwise(either)
+    views = F.when(F.isnull("kind"), F.array(F.col("role") == "link"))
+    views = views.when(_is_hidden(), F.lit([True])).otherwise(either)
+    context = [by_city, F.when(by_city, F.col("city")), *(["signup_date"] if dated else [])]
     return (
-        people.withColumn("words", _words("name"))
-        .withColumn("names", F.array_append(F.transform(words, either_way), whole_name))
-        .select(*carried, F.explode(F.array_distinct(F.concat(*clues))).alias("clue"))
+        routed.withColumn("term", F.explode("terms"))
+        .withColumn("by_city", F.explode(cities))
+        .withColumn("sees_all", F.explode(views))
+        .withColumn("clue", F.xxhash64("term", "sees_all", *context))
     )
 
 
-def _is_hidden() -> Column:
-    return F.pmod(F.xxhash64("customer_id"), F.lit(HIDDEN_ONE_IN)) == 0
+def _met_by_day(clues: DataFrame) -> DataFrame:
+    """Each row's clue with, as ``account``, the lowest id of each kind under it."""
+    clue = Window.partitionBy("clue", "task")
+    previous = F.lag("kind").over(clue.orderBy("kind", F.asc_nulls_last("customer_id")))
+    leaders = F.collect_list(F.when(F.col("leads"), F.struct(*_account())))
+    return (
+        clues.withColumn("leads", ~F.col("kind").eqNullSafe(previous))
+        .withColumns({"namesakes": F.count("kind").over(clue), "leaders": leaders.over(clue)})
+        .where(F.isnull("kind"))
+        .withColumn("account", F.explode("leaders"))
+    )
+
 
+def _met_by_name(clues: DataFrame) -> DataFrame:
+    """Each row's clue with, as ``account``, the four candidates of each kind under it."""
+    clue, day = Window.partitionBy("clue", "task"), F.unix_date("signup_date")
+    figures = {
+        "namesakes": F.count("kind"),
+        "rows": F.count("role"),
+        "kinds": F.collect_set("kind"),
+    }
+    kinds = F.when(F.isnull("kind"), F.col("kinds")).otherwise(F.array("kind"))
+    lined_up = (
+        clues.withColumns({name: figure.over(clue) for name, figure in figures.items()})
+        .where(F.col("rows") > 0)
+        .withColumn("kind", F.explode(kinds))
+    )
 
-def _bearers(persons: DataFrame) -> DataFrame:
-    """Each person's ``clue`` and ``kind``, for the rows to link and, unless hidden, the others."""
-    sees_all = F.when(_is_hidden(), F.lit([True])).otherwise(F.lit([True, False]))
+    def least(rank: Column) -> Column:
+        entry = F.struct(rank.alias("rank"), F.struct(*_account()).alias("account"))
+        return F.min(F.when(F.isnotnull("customer_id") & rank.isNotNull(), entry))
+
+    kind = Window.partitionBy("clue", "kind", "task")
+    earlier = kind.orderBy(F.asc_nulls_first("signup_date"))
+    later = kind.orderBy(F.desc_nulls_first("signup_date"))
+    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    candidates = F.array(
+        least(-day).over(earlier),
+        least(day).over(later),
+        least(F.when(day.isNotNull(), 0)).over(every),
+        least(F.when(day.isNull(), 0)).over(every),
+    )
     return (
-        _clues(persons, "customer_id", *PERSON)
-        .withColumn("sees_all", F.explode(sees_all))
-        .withColumn("clue", F.xxhash64("clue", "sees_all"))
-        .withColumn("kind", F.xxhash64("clue", "name", F.isnull("city")))
-        .select("clue", "kind", "customer_id", "signup_date")
+        lined_up.withColumn("candidates", candidates)
+        .where(F.isnotnull("role"))
+        .withColumn("account", F.explode("candidates.account"))
     )
 
 
@@ -101,23 +192,12 @@ def _nearest_signups(met: DataFrame, bearers: DataFrame) -> DataFrame:
     return nearest.select("row_id", person, "namesakes")
 
 
-def candidate_pairs(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """Each (row_id, customer_id) that may fit best, and how few ``namesakes`` its best clue has.
-
-    Each row is also tried under the persons' names that are one edit away from its own.
-    """
-
-    def row_clues() -> DataFrame:
-        respellings = within_one_edit(rows, persons, "name").where(F.col("edits") > 0)
-        respelt = lookup_join(rows, materialize(respellings, "names"), "name", ["row_id"])
-        variants = rows.union(respelt.withColumn("name", F.col("near_text")).select(*rows.columns))
-        clues = _clues(variants, "row_id", "role", "signup_date")
-        clue = F.xxhash64("clue", F.col("role") == "link").alias("clue")
-        return materialize(clues.select("row_id", "signup_date", clue), "clues")
-
-    asked, bearers = concurrently(
-        rows.sparkSession, row_clues, lambda: materialize(_bearers(persons), "clues")
-    )
+def _met_by_joins(clues: DataFrame) -> DataFrame:
+    """The candidates (row_id, customer_id, namesakes) under clues of any number of people."""
+    clues = clues.select("clue", "kind", "row_id", "customer_id", "signup_date")
+    clues = materialize(clues, "clues")
+    asked = clues.where(F.isnull("kind")).select("row_id", "signup_date", "clue")
+    bearers = clues.dropna(subset="kind").withColumn("kind", F.xxhash64("clue", "kind"))
     person, day = F.col("customer_id"), F.col("signup_date")
     kinds = bearers.groupBy("clue", "kind").agg(
         F.count("*").alias("persons"),
@@ -143,37 +223,128 @@ def candidate_pairs(rows: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+def _with_details(pairs: DataFrame, rows: DataFrame, persons: DataFrame) -> DataFrame:
+    theirs = persons.select(*_account())
+    return lookup_join(pairs, theirs, "customer_id", ["row_id"]).join(rows, "row_id")
+
+
+class _Meetings(NamedTuple):
+    """Rows beside their candidates: those found in one of so many ``tasks``, and any others."""
+
+    local: DataFrame
+    crowded: list[DataFrame]
+    tasks: int
+
+
+def _meetings(people: DataFrame, rows: DataFrame, persons: DataFrame, dated: bool) -> _Meetings:
+    """The candidates of a row's own day, or all its others; some of them more than once."""
+    routed, size = _routed(people, dated), F.col("count")
+    crowds = F.collect_list(F.when(size > CROWD, F.col("route")))
+    travellers, crowds = routed.groupBy("route").count().agg(total(size), crowds).first()
+    cores = people.sparkSession.sparkContext.defaultParallelism
+    tasks, in_crowd = max(cores, math.ceil(travellers / TASK_PEOPLE)), F.col("route").isin(crowds)
+    # A candidate of the row's own day also comes by the same clue with the date, a rarer one.
+    is_wanted = F.coalesce(F.col("signup_date") == F.col("account_signup_date"), F.lit(False))
+    is_wanted = is_wanted == dated
+
+    dealt = routed.where(~in_crowd).withColumn("task", F.pmod("route", tasks).cast("int"))
+    clues = _clues(dealt.repartitionById(tasks, "task"), dated)
+    local = _met_by_day(clues) if dated else _met_by_name(clues)
+    local = local.select("task", *rows.columns, "namesakes", "account.*")
+    crowded = []
+    if crowds:
+        pairs = materialize(_met_by_joins(_clues(routed.where(in_crowd), dated)), "pairs")
+        crowded.append(_with_details(pairs, _slim(rows), _slim(persons)).where(is_wanted))
+    local = local.dropna(subset=["row_id", "customer_id"]).where(is_wanted)
+    return _Meetings(local, crowded, tasks)
+
+
+def candidate_pairs(rows: DataFrame, persons: DataFrame, **signals: Column) -> DataFrame:
+    """Each (row_id, customer_id) that may fit best, and how few ``namesakes`` its best clue has.
+
+    Each row is also tried under the persons' names that are one edit away from its own.
+
+    ``signals`` are further columns to work out from a row's fields and the ``account_<field>``,
+    in which a name beyond ``LONG_NAME`` is null. With signals, the lowest id may stand for a
+    number of ``pairs`` that agree in everything else.
+    """
+    meet = partial(_meetings, _people(rows, persons), rows, persons)
+    by_day, by_name = concurrently(rows.sparkSession, partial(meet, True), partial(meet, False))
+    pair, fewest = ["row_id", "customer_id", *signals], F.min("namesakes").alias("namesakes")
+
+    def judged(met: DataFrame, *kept: str) -> DataFrame:
+        values = [signal.alias(name) for name, signal in signals.items()]
+        return met.select(*kept, "row_id", "customer_id", *values, "namesakes")
+
+    same_day, others = (
+        judged(met.local, "task").groupBy("task", *pair).agg(fewest) for met in (by_day, by_name)
+    )
+    crowded = map(judged, by_day.crowded + by_name.crowded)
+    others = reduce(DataFrame.union, crowded, others.drop("task"))
+    others = others.repartition(by_name.tasks, "row_id").groupBy(*pair).agg(fewest)
+    if signals:
+        alike = same_day.groupBy("task", "row_id", "namesakes", *signals)
+        same_day = alike.agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("pairs"))
+        others = others.withColumn("pairs", F.lit(1))
+    return others.unionByName(same_day.drop("task"))
+
+
+def _differences() -> dict[str, Column]:
+    """How a row's fields compare with an account's; null where a value is missing."""
+    edits = F.levenshtein("name", "account_name", MAX_EDITS)
+    lacking = F.size(F.array_except(_words("account_name"), _words("name")))
+    return {
+        "edits": edits,
+        "is_extended": (edits < 0) & (lacking == 0),
+        "in_city": F.col("city") == F.col("account_city"),
+        "days_apart": F.abs(F.datediff("signup_date", "account_signup_date")),
+    }
+
+
 def _comparisons() -> dict[str, Column]:
-    """How a row's fields compare with an account's; a missing value says nothing either way."""
-    name, city, signup = F.col("account_name"), F.col("account_city"), F.col("account_signup_date")
-    edits = F.levenshtein("name", name, MAX_EDITS)
-    lacking = F.size(F.array_except(_words(name), _words("name")))
+    """The model's features, from the differences; a missing value says nothing either way."""
+    edits, is_extended, in_city, days_apart = map(F.col, _differences())
     signals = {
         "same_name": edits == 0,
         "name_one_edit_off": edits == 1,
         "name_a_few_edits_off": edits > 1,
-        "name_extended": (edits < 0) & (lacking == 0),
-        "same_city": F.col("city") == city,
-        "other_city": F.col("city") != city,
-        "same_date": F.col("signup_date") == signup,
-        "other_date": F.col("signup_date") != signup,
-        "years_apart": F.abs(F.datediff("signup_date", signup)) / 365,
+        "name_extended": is_extended,
+        "same_city": in_city,
+        "other_city": ~in_city,
+        "same_date": days_apart == 0,
+        "other_date": days_apart > 0,
+        "years_apart": days_apart / 365,
         "log_namesakes": F.log("namesakes"),
     }
     return {feature: or_zero(signal.cast("double")) for feature, signal in signals.items()}
 
 
 def compared_pairs(rows: DataFrame, persons: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The candidate pairs with their features and, as ``is_same``, whether the emails agree."""
-    theirs = persons.select("customer_id", *[F.col(c).alias(f"account_{c}") for c in PERSON])
-    pairs = materialize(candidate_pairs(rows, persons), "pairs")
-    compared = lookup_join(pairs, theirs, "customer_id", ["row_id"]).join(rows, "row_id")
-    owned = addresses.withColumn("is_same", F.lit(True))
-    return compared.join(owned, ["customer_id", "email"], "left").select(
+    """The candidate pairs with their features and, as ``is_same``, whether the emails agree.
+
+    Each stands for so many ``repeats``: pairs of its row with the same features and no lower id.
+    """
+    signals = {"role": F.col("role"), "copies": F.col("copies"), **_differences()}
+    is_same = (F.col("role") != "link") & (F.col("customer_id") == F.col("owner"))
+    # Pairs with a long name or an email of several persons stay apart, to be compared by joins.
+    pending = F.when(signals["edits"].isNull() | is_same.isNull(), F.col("customer_id"))
+    found = candidate_pairs(
+        rows.drop("email"), persons, **signals, is_same=is_same, pending=pending
+    )
+    found = materialize(found, "pairs")
+    settled = found.where(F.isnull("pending")).drop("pending")
+    rest = found.dropna(subset="pending").select("row_id", "customer_id", "namesakes", "pairs")
+    rest = (
+        _with_details(materialize(rest, "pairs"), rows, persons)
+        .join(addresses.withColumn("is_owned", F.lit(True)), ["customer_id", "email"], "left")
+        .withColumns({**_differences(), "is_same": F.isnotnull("is_owned")})
+    )
+    return settled.union(materialize(rest.select(*settled.columns), "pairs")).select(
         "row_id",
         "customer_id",
         "role",
-        F.isnotnull("is_same").alias("is_same"),
+        "is_same",
+        (F.col("pairs") * F.col("copies")).alias("repeats"),
         *[value.alias(feature) for feature, value in _comparisons().items()],
     )
 
@@ -186,8 +357,14 @@ def _by_person(accounts: DataFrame) -> DataFrame:
 
 
 def _with_roles(rows: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add ``role``: 'link' if the email matches no account, else 'train', 'test' or 'stranger'."""
-    emails = addresses.groupBy("email").agg(F.bool_and(_is_hidden()).alias("is_hidden"))
+    """The distinct rows with their ``copies``, their email's sole ``owner`` and a ``role``.
+
+    That is 'link' if the email matches no account, else 'train', 'test' or 'stranger'.
+    """
+    emails = addresses.groupBy("email").agg(
+        F.bool_and(_is_hidden()).alias("is_hidden"),
+        F.when(F.count("*") == 1, F.min("customer_id")).alias("owner"),
+    )
     held_out = F.when(F.col("is_hidden"), "stranger").otherwise("test")
     role = (
         F.when(F.isnull("is_hidden"), "link")
@@ -195,7 +372,8 @@ def _with_roles(rows: DataFrame, addresses: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     matched = lookup_join(rows, emails, "email", ["row_id"], "left")
-    return matched.select(*rows.columns, role.alias("role"))
+    alike = matched.groupBy(*rows.columns, "owner", role.alias("role"))
+    return alike.agg(F.count("*").alias("copies"))
 
 
 def learned_customer_matching(
@@ -216,8 +394,9 @@ def learned_customer_matching(
         lambda: materialize(rows, "rows"),
         lambda: materialize(accounts.drop("email").distinct(), "persons"),
     )
-    pairs, role = materialize(compared_pairs(rows, persons, addresses), "examples"), F.col("role")
-    model = LogisticModel.fit(pairs.where(role == "train"), list(_comparisons()), "is_same")
+    pairs, role = compared_pairs(rows, persons, addresses), F.col("role")
+    examples = pairs.where(role == "train")
+    model = LogisticModel.fit(examples, list(_comparisons()), "is_same", repeats="repeats")
 
     likely = pairs.withColumn("match_probability", model.probability()).where(
         F.col("match_probability") > min_probability

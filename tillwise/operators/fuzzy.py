@@ -4,36 +4,58 @@ A text is cut into pieces, and filed once per piece under everything *but* that
 edit touches one piece, so two texts within one edit always meet under some key, while texts
 that meet agree everywhere else and are few. A text of ordinary length has one piece per
 character; a long one has longer pieces, which keeps the work linear in its length.
+
+Texts that meet under a piece of one half agree in all of the other half. So a text is shuffled
+only once per half, and filed where it arrives. A very common half is split up beforehand.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import shuffle_width
+from tillwise.operators.joins import TASK_ROWS, has_hot_key, shuffle_width
+from tillwise.sources.scratch import materialize
 
 MAX_PIECES = 24
 
 
-def _filed(texts: DataFrame, text: str, block: Sequence[str], length: Column) -> DataFrame:
-    """A row per piece of a text of ``length`` characters, keyed by what surrounds the piece."""
-    size = F.col("_length")
-    pieces = F.greatest(F.least(size, F.lit(MAX_PIECES)), F.lit(1))
-    start = F.floor(F.col("_piece") * size / pieces).cast("int")
-    end = F.floor((F.col("_piece") + 1) * size / pieces).cast("int")
-    surroundings = F.left(text, start), F.right(text, (size - end).cast("int"))
-    # The width is fixed because filing is far more work than the size of the texts suggests.
+def _surroundings(block: Sequence[str]) -> Column:
+    """A hash of all but ``_count`` pieces from the ``_first``, for a text of that ``_length``."""
+    size, first, count = F.col("_length"), F.col("_first"), F.col("_count")
+    start, end = (F.floor(n * size / F.col("_pieces")).cast("int") for n in (first, first + count))
+    rest = F.left("_text", start), F.right("_text", (size - end).cast("int"))
+    return F.xxhash64(*block, size, first, count, *rest)
+
+
+def _cut(runs: DataFrame, step: Column) -> DataFrame:
+    """Each run of ``_count`` pieces as runs of at most ``step``."""
+    end = F.col("_first") + F.col("_count")
     return (
-        texts.repartition(shuffle_width(texts.sparkSession), F.xxhash64(*texts.columns))
-        .withColumn("_length", length)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .select(*texts.columns, F.xxhash64(*block, size, "_piece", *surroundings).alias("_key"))
+        runs.withColumn("_next", F.explode(F.sequence("_first", end - 1, step)))
+        .withColumns({"_first": F.col("_next"), "_count": F.least(step, end - F.col("_next"))})
+        .drop("_next")
     )
 
 
+def _filed(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """A row per piece of a text, in one ``_task`` with all others that have its ``_key``."""
+    pieces = F.greatest(F.least("_length", F.lit(MAX_PIECES)), F.lit(1)).cast("int")
+    whole = texts.withColumns({"_pieces": pieces, "_first": F.lit(0), "_count": pieces})
+    # Filing is far more work than the size of the texts suggests.
+    (filings,) = whole.agg(F.sum("_pieces")).first()
+    tasks = max(shuffle_width(texts.sparkSession), math.ceil((filings or 0) / (2 * TASK_ROWS)))
+    halves = _cut(whole, F.ceil(F.col("_pieces") / 2).cast("int"))
+    halves = halves.withColumn("_key", _surroundings(block))
+    runs = _cut(halves, F.when(has_hot_key(halves, "_key"), 1).otherwise(F.col("_count")))
+    runs = runs.drop("_key").withColumn("_task", F.pmod(_surroundings(block), tasks).cast("int"))
+    filed = _cut(runs.repartitionById(tasks, "_task"), F.lit(1))
+    return filed.withColumn("_key", _surroundings(block))
+
+
 def within_one_edit(
     probes: DataFrame, targets: DataFrame, text: str, block: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,15 +65,19 @@ def within_one_edit(
     columns. An edit inserts, deletes or replaces one code point. Both sides are reduced to
     distinct texts first, so a text that occurs a billion times costs as much as any other.
     """
-    wanted = probes.select(*block, text).dropna().distinct()
-    offered = targets.select(*block, F.col(text).alias("near_text")).dropna().distinct()
-    own_length = F.length(text).cast("bigint")
-    near_lengths = F.explode(F.sequence(own_length - 1, own_length + 1))
-    filed = _filed(offered, "near_text", block, F.length("near_text").cast("bigint"))
-    # Spark's size estimate misses that a text becomes many rows, and would have a side broadcast.
+    wanted, offered = (
+        side.select(*block, F.col(text).alias("_text"), F.lit(is_wanted).alias("_wanted"))
+        for side, is_wanted in ((probes, True), (targets, False))
+    )
+    texts = materialize(wanted.union(offered).dropna().distinct(), "texts")
+    length, leeway = F.length("_text").cast("bigint"), F.col("_wanted").cast("int")
+    texts = texts.withColumn("_length", F.explode(F.sequence(length - leeway, length + leeway)))
+    near = F.collect_list(F.when(~F.col("_wanted"), F.col("_text")))
     return (
-        _filed(wanted, text, block, near_lengths)
-        .join(filed.hint("merge"), ["_key", *block])
+        _filed(texts, block)
+        .withColumn("_near", near.over(Window.partitionBy("_key", "_task", *block)))
+        .where("_wanted")
+        .select(*block, F.col("_text").alias(text), F.explode("_near").alias("near_text"))
         .select(*block, text, "near_text", F.levenshtein(text, "near_text", 1).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()

@@ -11,6 +11,7 @@ from tillwise.cleaning.shop import Shop, dated
 from tillwise.functions.dates import is_before
 from tillwise.functions.money import or_zero
 from tillwise.learning.logistic import LogisticModel, base_rate, prediction_quality
+from tillwise.operators.grouping import figures_by
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
@@ -26,19 +27,33 @@ def _log_odds(rate: str) -> Column:
     return F.log(F.col(rate) / (1 - F.col(rate)))
 
 
+def _records(table: DataFrame, key: str) -> DataFrame:
+    """A table of each key's training lines and returns, in all and per fold."""
+    training, kinds = table.where(F.isnotnull("fold")), {"lines": "true", "returns": "is_return"}
+    counts = {
+        f"{kind}_{fold}": F.count_if((F.col("fold") == fold) & F.expr(is_counted))
+        for kind, is_counted in kinds.items()
+        for fold in range(FOLDS)
+    }
+    if key == "category":
+        # Categories stay few, so their lines are counted where they are read.
+        records = training.groupBy(key).agg(*[count.alias(name) for name, count in counts.items()])
+    else:
+        figures = {name: (count, F.sum) for name, count in counts.items()}
+        records = figures_by(training, key, figures, ["order_item_id"], table)
+    for kind in kinds:
+        own = [F.col(f"{kind}_{fold}") for fold in range(FOLDS)]
+        records = records.withColumns({f"_{kind}": sum(own), f"_fold_{kind}": F.array(*own)})
+    return materialize(records.drop(*counts), "records")
+
+
 def _with_return_rate(lines: DataFrame, table: DataFrame, key: str, prior: Column) -> DataFrame:
     """Add ``<key>_rate``: the key's rate among ``table``'s training lines, shrunk to ``prior``.
 
     A training line sees only the orders of the other folds. Its own outcome would otherwise
     leak into the feature, and the model would trust the rate far too much.
     """
-    in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
-    records = table.groupBy(key).agg(
-        F.count("fold").alias("_lines"),
-        F.count_if(F.isnotnull("fold") & F.col("is_return")).alias("_returns"),
-        F.array(*[F.count_if(own) for own in in_fold]).alias("_fold_lines"),
-        F.array(*[F.count_if(own & F.col("is_return")) for own in in_fold]).alias("_fold_returns"),
-    )
+    records = _records(table, key)
     seen, returned = (
         or_zero(f"_{count}") - or_zero(F.get(f"_fold_{count}", "fold"))
         for count in ("lines", "returns")

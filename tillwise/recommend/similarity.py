@@ -12,7 +12,7 @@ from tillwise.cleaning.shop import Shop
 from tillwise.functions.money import or_zero
 from tillwise.operators.components import label_components
 from tillwise.operators.cooccurrence import Cooccurrence
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import is_skewed, lookup_join, sized_width
 from tillwise.operators.sparse import rank_value
 from tillwise.operators.tiles import RANK_DECIMALS
 from tillwise.sources.scratch import materialize
@@ -24,11 +24,15 @@ def purchase_history(shop: Shop, *periods: Column) -> DataFrame:
 
     ``periods`` are expressions of ``order_date`` by which the quantities are kept apart.
     """
-    bought = shop.purchases.groupBy("customer_id", "product_id", *periods).agg(
-        F.sum("quantity").alias("quantity")
-    )
+    purchases, keys = shop.purchases, ["customer_id", "product_id"]
+    orders = shop.orders.where(F.isnotnull("customer_id"))
+    if width := sized_width(orders):
+        # Unless one customer is hot, a single shuffle serves the sums and the join with accounts.
+        shuffled_by = keys if is_skewed(orders, "customer_id") else keys[:1]
+        purchases = purchases.where(F.isnotnull("customer_id")).repartition(width, *shuffled_by)
+    bought = purchases.groupBy(*keys, *periods).agg(F.sum("quantity").alias("quantity"))
     accounts = shop.accounts.select("customer_id")
-    known = lookup_join(bought, accounts, "customer_id", ["product_id"], census=shop.orders)
+    known = lookup_join(bought, accounts, "customer_id", ["product_id"], census=orders)
     return materialize(known, "history")
 
 

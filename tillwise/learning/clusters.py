@@ -126,7 +126,8 @@ def customer_behaviour_clusters(
     Also stores ``behaviour_cluster_centres``, with each cluster's size and mean point.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    points = materialize(standardised_buyers(rfm_measures(shop.sales, shop.accounts)), "points")
+    measures = rfm_measures(shop.sales, shop.accounts, shop.orders)
+    points = materialize(standardised_buyers(measures), "points")
     assigned = points.withColumn("cluster_id", nearest_centre(find_centres(points, clusters)))
     stored = store.replace("customer_behaviour_clusters", assigned)
     centres = stored.groupBy("cluster_id").agg(
